@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from collections.abc import Iterable, Mapping
 from pathlib import Path
@@ -21,6 +22,19 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted((tuple(row) for row in rows.select(*columns).collect()), key=_sort_key)
 
 
+def csv_lines(folder: Path) -> list[dict[str, str]]:
+    """The lines of a folder of CSV files in name order, read without Spark."""
+    lines = []
+    for path in sorted(folder.glob("*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            lines += csv.DictReader(file)
+    return lines
+
+
+def text_of(folder: Path) -> str:
+    return "".join(path.read_text(encoding="utf-8") for path in sorted(folder.glob("*.txt")))
+
+
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -34,7 +48,9 @@ def run_sql(statement: str, data_dir: str) -> list[dict]:
         return [dict(zip(names, row)) for row in result.fetchall()]
 
 
-def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | Iterable[Mapping]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Mapping], expected: DataFrame | Iterable[Mapping]
+) -> None:
     """Same columns and the same rows in any order, with doubles equal up to rounding noise."""
     left, right = (records(r) if isinstance(r, DataFrame) else list(r) for r in (actual, expected))
     assert len(left) == len(right), f"{len(left)} rows, expected {len(right)}"

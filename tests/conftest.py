@@ -8,6 +8,8 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.building import add_file
+from tests.messy import clean_cells, messy_tables, planner_books, report_books
 from traywise.runtime import build_session
 
 
@@ -39,3 +41,36 @@ def small_tables() -> str:
 def tables() -> str:
     """Enough stores for the models' accuracy to mean something."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The made-up dirty tables."""
+    data_dir = tmp_path_factory.mktemp("messy")
+    for name, rows in messy_tables().items():
+        add_file(data_dir, name, rows[::2])
+        add_file(data_dir, name, rows[1::2])
+    return str(data_dir)
+
+
+@pytest.fixture(scope="session")
+def built_cells(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Cell tables with exactly what was put into the made-up workbooks."""
+    data_dir = tmp_path_factory.mktemp("built")
+    add_file(data_dir, "report_cells", clean_cells(report_books()))
+    add_file(data_dir, "plan_cells", clean_cells(planner_books()))
+    add_file(data_dir, "tracked_items", messy_tables()["tracked_items"])
+    return str(data_dir)
+
+
+@pytest.fixture(scope="session")
+def store_folders(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The made-up workbooks as files, under both ways of naming a store's folder."""
+    root = tmp_path_factory.mktemp("store uploads")
+    for file in messy_tables()["workbook_files"]:
+        store = file["store_id"]
+        path = root / (f"store_id={store}" if store % 2 else str(store)) / file["folder"]
+        path.mkdir(parents=True, exist_ok=True)
+        (path / file["file_name"]).write_bytes(file["file_bytes"])
+    (root / "README.xlsx").write_bytes(b"belongs to no store")
+    return str(root)

@@ -72,7 +72,9 @@ def report_efficiency(compared: DataFrame, output_dir: str) -> None:
     concurrently(
         compared.sparkSession,
         lambda: write_summary(efficiency.summarize(compared), f"{output_dir}/efficiency_summary"),
-        lambda: write_csv(matrix, f"{output_dir}/efficiency_correlations", ["column_a", "column_b"]),
+        lambda: write_csv(
+            matrix, f"{output_dir}/efficiency_correlations", ["column_a", "column_b"]
+        ),
         lambda: _write_preview(
             compared, efficiency.PREVIEW_COLUMNS, f"{output_dir}/efficiency_preview"
         ),

@@ -99,7 +99,7 @@ def store_cells(uploads: DataFrame, output_dir: str) -> DataFrame:
 def audit_uploads(
     uploads: DataFrame, items: DataFrame, output_dir: str, year: int = PLAN_YEAR
 ) -> DataFrame:
-    """Write the table ``audit``: what extraction gets out of each upload, or why it gets nothing."""
+    """Write the table ``audit``: what extraction gets out of each upload, or why nothing."""
     is_read = is_workbook_in(REPORT_FOLDER, PLANNER_FOLDER)
     decoded = store_decoded(uploads.where(is_read), output_dir)
     items_found = weekly_usage_in(decoded, items, "file_id").groupBy("file_id").count()
@@ -155,7 +155,8 @@ def require_rows(extracted: DataFrame, sought: str) -> None:
 
 
 def _reason_to_skip() -> Column:
-    lacks_tab = (F.col("folder") == PLANNER_FOLDER) & ~F.array_contains("sheet_names", PLANNER_SHEET)
+    is_planner = F.col("folder") == PLANNER_FOLDER
+    lacks_tab = is_planner & ~F.array_contains("sheet_names", PLANNER_SHEET)
     return F.when(F.col("problem").isNotNull(), "unsupported_format").when(lacks_tab, "no_sheet")
 
 

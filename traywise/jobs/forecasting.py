@@ -75,10 +75,18 @@ def predict(
     output_dir: str,
     first_day: date,
     tray_size: int = TRAY_SIZE,
+    by_store: bool = False,
 ) -> DataFrame:
-    """Score the days from ``first_day`` on with the saved model, into the table ``predictions``."""
+    """Score the days from ``first_day`` on into the table ``predictions``.
+
+    Uses the saved chain-wide model, or with ``by_store`` each store's own.
+    """
     rows = same_day_features(usage_days(daily_usage)).where(F.col("business_date") >= first_day)
-    scored = boosting.score(boosting.load_model(model_dir), rows)
+    if by_store:
+        models = rows.sparkSession.read.parquet(f"{model_dir}/store_models")
+        scored = per_store.score_with_store_models(models, rows)
+    else:
+        scored = boosting.score(boosting.load_model(model_dir), rows)
     return _store_predictions(scored, output_dir, tray_size)
 
 
@@ -149,7 +157,7 @@ def rank_features(
 def train_store_models(
     daily_usage: DataFrame, model_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
-    """Backtest and fit a model per store, into the tables ``store_models`` and ``skipped_stores``."""
+    """Backtest and fit a model per store, into tables ``store_models`` and ``skipped_stores``."""
     rows = same_day_features(usage_days(daily_usage))
     models = per_store.fit_store_models(rows, FEATURES, settings)
     models = write_table(models, f"{model_dir}/store_models")

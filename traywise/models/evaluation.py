@@ -46,7 +46,7 @@ _ROWS_PER_CIRCLE = 100_000
 def out_of_fold_predictions(
     rows: DataFrame, features: Sequence[str], folds: Sequence[Fold], settings: BoostingSettings
 ) -> DataFrame:
-    """Every tested row with the prediction of a model fitted afresh on the dates before its fold."""
+    """Every tested row with the prediction of a model fitted on the dates before its fold."""
 
     def predict(fold: Fold) -> DataFrame:
         model = fit_model(fold.training_set(rows), features, settings)

@@ -55,10 +55,9 @@ def backtest_errors(models: DataFrame) -> DataFrame:
 
 
 def score_with_store_models(models: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each row's ``prediction`` by its own store's model; null for a store without one."""
+    """Add each row's ``prediction`` by its own store's model; null for a store without one."""
     groups = rows.groupBy("store_id").cogroup(models.drop("backtest").groupBy("store_id"))
-    schema = "store_id bigint, business_date date, prediction double"
-    return groups.applyInPandas(_score_store, schema)
+    return groups.applyInPandas(_score_store, f"{rows.schema.toDDL()}, prediction double")
 
 
 def _fit_store(
@@ -96,10 +95,9 @@ def _fit_store(
 
 
 def _score_store(rows: pd.DataFrame, models: pd.DataFrame) -> pd.DataFrame:
-    days = rows[list(STORE_DAY)]
     if models.empty:
-        return days.assign(prediction=np.nan)
+        return rows.assign(prediction=np.nan)
     saved = models.iloc[0]
     arrays = [np.reshape(saved[name], (saved["n_trees"], -1)) for name in _TREE_ARRAYS]
     x = rows[list(saved["feature_names"])].to_numpy(float)
-    return days.assign(prediction=small_trees.Ensemble(saved["baseline"], *arrays).predict(x))
+    return rows.assign(prediction=small_trees.Ensemble(saved["baseline"], *arrays).predict(x))

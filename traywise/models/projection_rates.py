@@ -43,7 +43,11 @@ class RateModel:
 
     @classmethod
     def fit(
-        cls, projected_sales: DataFrame, daily_usage: DataFrame, before: date | None, quantile: float
+        cls,
+        projected_sales: DataFrame,
+        daily_usage: DataFrame,
+        before: date | None,
+        quantile: float,
     ) -> RateModel:
         """Learn from the two feeds' current records that are dated ``before`` a day."""
         earlier, total = F.col("business_date") < F.lit(before).cast("date"), projected_total()

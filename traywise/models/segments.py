@@ -44,7 +44,10 @@ def segment_stores(days: DataFrame, n_segments: int = N_SEGMENTS) -> DataFrame:
     squares = F.zip_with("profile", "centre", lambda share, mean: F.pow(share - mean, 2))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     return grouped.join(F.broadcast(segments), "cluster").select(  # At most n_segments rows.
-        "store_id", "segment", distance.alias("distance"), F.array_max("profile").alias("peak_share")
+        "store_id",
+        "segment",
+        distance.alias("distance"),
+        F.array_max("profile").alias("peak_share"),
     )
 
 

@@ -55,7 +55,7 @@ def mean_intervals(
         .withColumn("replicate", replicate)
         .withColumn("copies", _poisson_draw(F.xxhash64(member, "replicate")))
         .groupBy("key", "replicate")
-        .agg(F.try_divide(F.sum(F.col("copies") * F.col(value)), F.sum("copies")).alias("resampled"))
+        .agg(_weighted_mean(F.col(value), F.col("copies")).alias("resampled"))
         .drop("replicate")
     )
     tail = (1 - confidence) / 2
@@ -79,6 +79,10 @@ def _mean_of_resample(values: Column, replicate: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), size), F.lit(0.0), add_draw) / size
 
 
+def _weighted_mean(value: Column, weight: Column) -> Column:
+    return F.try_divide(F.sum(weight * value), F.sum(weight))
+
+
 def _poisson_draw(random_bits: Column) -> Column:
     uniform = F.shiftrightunsigned(random_bits, 11) / float(2**53)
     counts = [F.when(uniform < bound, count) for count, bound in enumerate(_POISSON_CDF)]

@@ -115,7 +115,7 @@ def compare_with_usage(
     """One row per report of the planned item that has a weekly plan, with the gaps between them.
 
     Gaps are positive when too much was planned. The gap in dollars uses the unit cost that the
-    report's two variances imply. The last three columns judge the plan after calibration, that is
+    report's two variances imply. The last three columns rate the plan after calibration, that is
     with the store's own mean usage per tray in place of the nominal tray size.
     """
     trays, actual, theoretical, variance = map(

@@ -18,7 +18,7 @@ def usable_policies(policies: DataFrame) -> DataFrame:
 
 
 def complete_weeks(projected_weeks: DataFrame, reports: DataFrame) -> DataFrame:
-    """The periods that can judge a policy: 14 shifts projected, none negative, and usage counted.
+    """The periods that can test a policy: 14 shifts projected, none negative, and usage counted.
 
     ``projected_weeks`` comes from :func:`traywise.operators.feeds.current_weeks`. The result has
     the seven amounts of each shift in the arrays ``am`` and ``pm``, and ``actual_usage``. It is
@@ -102,7 +102,7 @@ def leanest_tray_value(
 
 
 def miss_differences(weeks: DataFrame, scenarios: TrayScenarios = TrayScenarios()) -> DataFrame:
-    """Per store, by how many breads a week the second tray value misses usage more than the first."""
+    """Per store, the mean weekly miss in breads of the second tray value less that of the first."""
 
     def miss(value: int) -> Column:
         trays = _week_trays(value, scenarios.am_cover, scenarios.pm_cover)

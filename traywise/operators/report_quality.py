@@ -19,7 +19,8 @@ _SKETCH_BITS = 14
 def submission_calendar(uploads: DataFrame, horizon: Horizon = Horizon()) -> DataFrame:
     """Each store's weeks of the horizon's year as missing, single or repeated, by file name."""
     period = period_in_name("file_name")
-    due = (period["report_year"] == horizon.start.year) & period["week_no"].between(1, horizon.weeks)
+    in_year = period["report_year"] == horizon.start.year
+    due = in_year & period["week_no"].between(1, horizon.weeks)
     newest_file = F.max_by("file_name", F.struct("modified_at", "file_id")).alias("newest_file")
     # Files for no due week gather under week 0, which keeps their store in the calendar.
     sent = uploads.groupBy("store_id", F.when(due, period["week_no"]).otherwise(0).alias("week_no"))

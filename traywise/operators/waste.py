@@ -132,10 +132,10 @@ def outlying_weeks(reports: DataFrame, min_weeks: int = 8, max_score: float = 5.
     return (
         reports.where(upk.isNotNull())
         .withColumns(
-            {"n_weeks": F.count("*").over(series), "median_upk": F.percentile(upk, 0.5).over(series)}
+            {"n_weeks": F.count("*").over(series), "median_upk": F.median(upk).over(series)}
         )
         .where(F.col("n_weeks") >= min_weeks)
-        .withColumn("mad_upk", F.percentile(F.abs(deviation), 0.5).over(series))
+        .withColumn("mad_upk", F.median(F.abs(deviation)).over(series))
         .withColumn("score", F.try_divide(deviation, "mad_upk"))
         .where((F.col("mad_upk") >= 0.000001) & (F.abs(F.round("score", 6)) > max_score))
         .select(*STORE_ITEM_PERIOD, "record_id", upk, "median_upk", "mad_upk", "score")

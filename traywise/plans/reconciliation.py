@@ -28,7 +28,8 @@ def projection_efficiency_from_csv(
 ) -> DataFrame:
     """The plan-against-usage comparison for the stores that report by CSV."""
     files = read_table(spark, data_dir, "csv_files")
-    return analysis.analyze_efficiency_from_csv(files, output_dir or run_folder(spark, "efficiency"))
+    folder = output_dir or run_folder(spark, "efficiency")
+    return analysis.analyze_efficiency_from_csv(files, folder)
 
 
 def weekly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ training AS (
     SELECT *, unnest(range(5 - train_folds, 5)) AS fold FROM assigned
 ),
 by_store AS (
-    SELECT fold, store_id, if(sum(total_sales) > 0, sum(bread_used_est) / sum(total_sales), NULL) AS rate
+    SELECT
+        fold, store_id,
+        if(sum(total_sales) > 0, sum(bread_used_est) / sum(total_sales), NULL) AS rate
     FROM training
     GROUP BY fold, store_id
 ),

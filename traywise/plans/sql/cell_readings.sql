@@ -9,7 +9,9 @@ texts AS (
         regexp_replace(text_value, '^[\t-\r\x{85}\pZ]+|[\t-\r\x{85}\pZ]+$', '', 'g') AS label,
         [
             TRY_CAST(regexp_extract(
-                bare, '^[\t-\r\x{85}\pZ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\t-\r\x{85}\pZ]*$', 1
+                bare,
+                '^[\t-\r\x{85}\pZ]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[\t-\r\x{85}\pZ]*$',
+                1
             ) AS DOUBLE)
             FOR bare IN [translate(text_value, ',$', ''), translate(text_value, ',$%', '')]
         ] AS written
@@ -17,8 +19,9 @@ texts AS (
 )
 SELECT
     source, store_id, file_name, sheet_idx, sheet, row_no, col_no, label, ts_value,
-    CASE WHEN isfinite(num_value) THEN num_value WHEN isfinite(written[1]) THEN written[1] END AS amount,
-    CASE WHEN isfinite(num_value) THEN num_value WHEN isfinite(written[2]) THEN written[2] END AS metric,
+    if(isfinite(num_value), num_value, if(isfinite(written[1]), written[1], NULL)) AS amount,
+    if(isfinite(num_value), num_value, if(isfinite(written[2]), written[2], NULL)) AS metric,
     ts_value IS NOT NULL OR regexp_full_match(label, '\d{1,2}/\d{1,2}') AS date_like,
-    if(date_like, coalesce(ts_value, try_strptime(label || '/2025', '%m/%d/%Y')), NULL)::DATE AS cell_date
+    if(date_like, coalesce(ts_value, try_strptime(label || '/2025', '%m/%d/%Y')), NULL)::DATE
+        AS cell_date
 FROM texts

@@ -3,7 +3,9 @@
 WITH weeks AS (
     SELECT
         store_id, report_year, week_no,
-        sum(total_sales) AS sales, sum(am + pm) AS projected, 12 * sum(bread_total_projection) AS breads
+        sum(total_sales) AS sales,
+        sum(am + pm) AS projected,
+        12 * sum(bread_total_projection) AS breads
     FROM current_sales
     JOIN current_projections USING (store_id, business_date, report_year, week_no)
     GROUP BY store_id, report_year, week_no

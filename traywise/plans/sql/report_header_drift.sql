@@ -8,10 +8,14 @@ WITH headers AS (
     HAVING bool_or(lower(label) = 'item')
 ),
 pieces AS (
-    SELECT layout, unnest(string_split(layout, '|')) AS label FROM (SELECT DISTINCT layout FROM headers)
+    SELECT layout, unnest(string_split(layout, '|')) AS label
+    FROM (SELECT DISTINCT layout FROM headers)
 ),
 present AS (
-    SELECT layout, count(*) AS copies FROM pieces JOIN metric_headers USING (label) GROUP BY layout, label
+    SELECT layout, count(*) AS copies
+    FROM pieces
+    JOIN metric_headers USING (label)
+    GROUP BY layout, label
 )
 SELECT
     layout,
@@ -19,6 +23,7 @@ SELECT
     count(DISTINCT (store_id, file_name)) AS n_files,
     count(DISTINCT store_id) AS n_stores,
     (SELECT 11 - count(*) FROM present p WHERE p.layout = h.layout)::INT AS missing_metrics,
-    (SELECT count(*) FROM present p WHERE p.layout = h.layout AND copies > 1)::INT AS repeated_metrics
+    (SELECT count(*) FROM present p WHERE p.layout = h.layout AND copies > 1)::INT
+        AS repeated_metrics
 FROM headers h
 GROUP BY layout

@@ -3,7 +3,8 @@
 WITH lines AS (
     SELECT *,
         item_row AS row_no,
-        regexp_extract(file_name, '(?i)week\s*(\d{1,2})\s*[, -]?\s*(\d{4})', ['week', 'year']) AS named
+        regexp_extract(file_name, '(?i)week\s*(\d{1,2})\s*[, -]?\s*(\d{4})', ['week', 'year'])
+            AS named
     FROM item_searches
     WHERE item_row IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY store_id, file_name, item ORDER BY sheet_idx) = 1

@@ -3,7 +3,7 @@
 WITH side_rows AS (
     SELECT
         sheet_key, store_id, file_name, sheet_idx, row_no,
-        count(*) FILTER ((col_no = 16 AND lower(label) = 'am') OR (col_no = 18 AND lower(label) = 'pm'))
+        count(*) FILTER (col_no = 16 AND lower(label) = 'am' OR col_no = 18 AND lower(label) = 'pm')
             = 2 AS is_header,
         max(cell_date) FILTER (col_no = 15) AS business_date,
         max(amount) FILTER (col_no = 16) AS bread_am_projection,

@@ -9,12 +9,14 @@ WITH RECURSIVE series AS (
     WHERE bread_used_est > 0
 ),
 states AS (
-    SELECT store_id, dow, step, n_days, unnest(range(1, 10)) / 10 AS alpha, y AS level, 0e0 AS missed
+    SELECT
+        store_id, dow, step, n_days, unnest(range(1, 10)) / 10 AS alpha, y AS level, 0e0 AS missed
     FROM series
     WHERE step = 1
     UNION ALL
     SELECT
-        s.store_id, s.dow, s.step, s.n_days, alpha, level + alpha * (y - level), missed + abs(y - level)
+        s.store_id, s.dow, s.step, s.n_days, alpha,
+        level + alpha * (y - level), missed + abs(y - level)
     FROM states t
     JOIN series s ON s.store_id = t.store_id AND s.dow = t.dow AND s.step = t.step + 1
 ),

@@ -8,7 +8,10 @@ WITH findings AS (
                 OR bread_pm_projection < 0 OR bread_total_projection < 0,
             'negative_value', NULL
         ),
-        if((bread_am_projection IS NULL) <> (bread_pm_projection IS NULL), 'one_shift_missing', NULL),
+        if(
+            (bread_am_projection IS NULL) <> (bread_pm_projection IS NULL),
+            'one_shift_missing', NULL
+        ),
         if(
             abs(bread_total_projection - (bread_am_projection + bread_pm_projection)) > 0.000001
                 OR (bread_total_projection IS NULL)

@@ -6,7 +6,10 @@ WITH findings AS (
         if(week_no < 1 OR week_no > 53, 'week_out_of_range', NULL),
         if(actual_usage IS NULL OR theoretical_usage IS NULL, 'missing_usage', NULL),
         if(actual_usage < 0 OR theoretical_usage < 0, 'negative_usage', NULL),
-        if(abs(usage_variance - (theoretical_usage - actual_usage)) > 0.015, 'variance_mismatch', NULL),
+        if(
+            abs(usage_variance - (theoretical_usage - actual_usage)) > 0.015,
+            'variance_mismatch', NULL
+        ),
         if(sign(usage_variance) * sign(usage_variance_usd) < 0, 'cost_sign', NULL)
     ]) AS rule
     FROM usage_records

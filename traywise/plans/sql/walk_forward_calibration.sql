@@ -15,4 +15,5 @@ SELECT
 FROM weeks w
 LEFT JOIN weeks e
     ON e.store_id = w.store_id AND (e.report_year, e.week_no) < (w.report_year, w.week_no)
-GROUP BY w.store_id, w.report_year, w.week_no, w.projected_total, w.theoretical_usage, w.actual_usage
+GROUP BY
+    w.store_id, w.report_year, w.week_no, w.projected_total, w.theoretical_usage, w.actual_usage

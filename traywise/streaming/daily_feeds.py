@@ -73,7 +73,7 @@ def start_shortage_alerts(
     days = (
         plans.unionByName(usage, allowMissingColumns=True)
         .groupBy(*STORE_DAY)
-        .agg(F.max("plan").alias("plan"), F.max("usage").alias("usage"), corrected.alias("corrected"))
+        .agg(*(F.max(side).alias(side) for side in ("plan", "usage")), corrected.alias("corrected"))
         .withColumns(
             {
                 "plan_record_id": F.col("plan.record_id"),
