@@ -158,8 +158,7 @@ def train_store_models(
     daily_usage: DataFrame, model_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Backtest and fit a model per store, into tables ``store_models`` and ``skipped_stores``."""
-    rows = same_day_features(usage_days(daily_usage))
-    models = per_store.fit_store_models(rows, FEATURES, settings)
+    models = per_store.fit_store_models(usage_days(daily_usage), settings)
     models = write_table(models, f"{model_dir}/store_models")
     skipped = daily_usage.select("store_id").distinct().join(models, "store_id", "left_anti")
     write_table(skipped, f"{model_dir}/skipped_stores")

@@ -1,23 +1,30 @@
-"""The chain-wide demand model: gradient-boosted trees, trained by MLlib on all stores at once."""
+"""The chain-wide demand model: gradient-boosted trees, trained by MLlib on all stores at once.
+
+Boosting passes over its training set once per tree level, 300 times in all. But a tree only sees
+which bin each feature falls in, and under squared loss all rows that share their bins act as one
+row with their mean label and their number as its weight. So the rows are aggregated first, and the
+300 passes run over a table whose size is set by the bins rather than by the number of stores.
+"""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from traywise.domain import STORE_DAY
+from traywise.functions.numbers import repeatable_percentile
 from traywise.operators.features import LABEL
-from traywise.runtime import shared_folder
+from traywise.runtime import checkpoint
 
-# Boosting runs a Spark stage per tree level, so a task should be neither tiny nor too big to cache.
-_MIN_ROWS_PER_TASK = 25_000
-_MAX_ROWS_PER_TASK = 2_000_000
+# Each pass is a Spark stage, so smaller tasks would spend their time being scheduled.
+_CELLS_PER_TASK = 20_000
 
 
 @dataclass(frozen=True)
@@ -28,30 +35,29 @@ class BoostingSettings:
     max_depth: int = 3
     learning_rate: float = 0.1
     seed: int = 42
-    max_bins: int = 128
+    max_bins: int = 32
 
 
 def fit_model(
-    rows: DataFrame,
-    features: Sequence[str],
-    settings: BoostingSettings = BoostingSettings(),
+    rows: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> PipelineModel:
-    """Fit a pipeline that predicts the label from ``features`` and remembers their names.
-
-    MLlib picks its split candidates from a sample that depends on how rows are laid out. They are
-    therefore arranged by their own keys, which makes the model a function of these rows alone.
-    """
-    spark = rows.sparkSession
-    shared_folder(spark)  # MLlib checkpoints there, or its lineage would grow with every tree.
-    n_rows = rows.count()
-    n_tasks = max(
-        min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism),
-        math.ceil(n_rows / _MAX_ROWS_PER_TASK),
+    """Fit a pipeline that predicts the label from ``features`` and remembers their names."""
+    binning = _quantile_bins(rows, features, settings.max_bins)
+    bins = binning.getOutputCols()
+    # Without their metadata the bins are ordered numbers to MLlib; with it, unordered categories.
+    binned = binning.transform(rows).select(LABEL, *(F.col(b).alias(b, metadata={}) for b in bins))
+    # Rounding and sorting make the model depend on the rows alone, not on the order they came in.
+    cells = checkpoint(
+        binned.groupBy(*bins).agg(F.round(F.avg(LABEL), 9).alias(LABEL), F.count("*").alias("n"))
     )
-    if n_tasks == 0:
-        raise ValueError("There are no rows to train on")
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(math.ceil(cells.count() / _CELLS_PER_TASK), cores)
+    arranged = cells.repartition(n_tasks, *bins).sortWithinPartitions(*bins)
+
+    assembler = VectorAssembler(inputCols=bins, outputCol="features")
     trees = GBTRegressor(
         labelCol=LABEL,
+        weightCol="n",
         lossType="squared",
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
@@ -59,9 +65,7 @@ def fit_model(
         seed=settings.seed,
         maxBins=settings.max_bins,
     )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    arranged = rows.repartition(n_tasks, *STORE_DAY).sortWithinPartitions(*STORE_DAY)
-    return Pipeline(stages=[assembler, trees]).fit(arranged)
+    return PipelineModel([binning, assembler, trees.fit(assembler.transform(arranged))])
 
 
 def feature_names(model: PipelineModel) -> list[str]:
@@ -74,13 +78,13 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     missing = [name for name in feature_names(model) if name not in rows.columns]
     if missing:
         raise ValueError(f"The input lacks features that the model needs: {', '.join(missing)}")
-    return model.transform(rows).drop("features")
+    return model.transform(rows).select(*rows.columns, "prediction")
 
 
 def errors_by_tree_count(model: PipelineModel, rows: DataFrame) -> list[float]:
     """The mean absolute error on ``rows`` of the first tree, of the first two, and so on."""
-    assembler, trees = model.stages
-    return trees.evaluateEachIteration(assembler.transform(rows), "absolute")
+    *preparation, trees = model.stages
+    return trees.evaluateEachIteration(PipelineModel(preparation).transform(rows), "absolute")
 
 
 def save_model(model: PipelineModel, model_dir: str) -> None:
@@ -91,3 +95,17 @@ def save_model(model: PipelineModel, model_dir: str) -> None:
 def load_model(model_dir: str) -> PipelineModel:
     """The model that :func:`save_model` stored."""
     return PipelineModel.load(f"{model_dir}/demand_model")
+
+
+def _quantile_bins(rows: DataFrame, features: Sequence[str], n_bins: int) -> Bucketizer:
+    """Bins of about equal row counts. Edges lie between values, so each weekday gets its own."""
+    centres = [(index + 0.5) / n_bins for index in range(n_bins)]
+    quantiles = rows.agg(*(repeatable_percentile(F.col(f), centres) for f in features)).first()
+    if None in quantiles:
+        raise ValueError("There are no rows to train on")
+    edges = [
+        [-math.inf, *((low + high) / 2 for low, high in pairwise(sorted(set(values)))), math.inf]
+        for values in quantiles
+    ]
+    bins = [f"{name}_bin" for name in features]
+    return Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=bins)

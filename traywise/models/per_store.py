@@ -5,18 +5,15 @@ A store has at most one feature row per day, so the calendar bounds what a task
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traywise.domain import STORE_DAY
 from traywise.models import small_trees
 from traywise.models.boosting import BoostingSettings
 from traywise.models.folds import N_FOLDS
-from traywise.operators.features import LABEL
+from traywise.operators.features import FEATURES, LABEL, same_day_features
 from traywise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__, small_trees.__name__)
@@ -31,22 +28,18 @@ _TREE_ARRAYS = ("split_features", "split_thresholds", "leaf_values")
 
 
 def fit_store_models(
-    rows: DataFrame,
-    features: Sequence[str],
-    settings: BoostingSettings = BoostingSettings(),
-    n_folds: int = N_FOLDS,
+    days: DataFrame, settings: BoostingSettings = BoostingSettings(), n_folds: int = N_FOLDS
 ) -> DataFrame:
-    """One row per store with enough rows: its model, fitted on all of them, and its backtest."""
-    names, tree_settings = list(features), (settings.n_trees, settings.max_depth)
-    rate = settings.learning_rate
+    """One row per store with enough feature rows: its model on all of them, and its backtest."""
+    tree_settings = (settings.n_trees, settings.max_depth, settings.learning_rate)
 
     def fit(store: pd.DataFrame) -> pd.DataFrame:
-        return _fit_store(store.sort_values("business_date"), names, n_folds, *tree_settings, rate)
+        return _fit_store(store.sort_values("business_date"), n_folds, *tree_settings)
 
     # Left to itself, Spark would merge these partitions, which are small but slow to work through.
-    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = rows.select(*STORE_DAY, *names, LABEL).repartition(n_tasks, "store_id")
-    return dealt.groupBy("store_id").applyInPandas(fit, MODEL_SCHEMA)
+    n_tasks = int(days.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = same_day_features(days.repartition(n_tasks, "store_id"))
+    return rows.groupBy("store_id").applyInPandas(fit, MODEL_SCHEMA)
 
 
 def backtest_errors(models: DataFrame) -> DataFrame:
@@ -61,12 +54,12 @@ def score_with_store_models(models: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def _fit_store(
-    store: pd.DataFrame, features: list[str], n_folds: int, n_trees: int, depth: int, rate: float
+    store: pd.DataFrame, n_folds: int, n_trees: int, depth: int, rate: float
 ) -> pd.DataFrame:
     n_rows, test_rows = len(store), len(store) // (n_folds + 1)
     if test_rows == 0:
         return pd.DataFrame()
-    x, y = store[features].to_numpy(float), store[LABEL].to_numpy(float)
+    x, y = store[list(FEATURES)].to_numpy(float), store[LABEL].to_numpy(float)
     dates = store["business_date"].tolist()
     sizes = range(n_rows - n_folds * test_rows, n_rows + 1, test_rows)
     *fold_models, final = small_trees.fit_on_first_rows(x, y, sizes, n_trees, depth, rate)
@@ -85,7 +78,7 @@ def _fit_store(
         )
     saved = {
         "store_id": store["store_id"].iloc[0],
-        "feature_names": features,
+        "feature_names": list(FEATURES),
         "n_trees": n_trees,
         "baseline": final.baseline,
         **{name: getattr(final, name).ravel() for name in _TREE_ARRAYS},

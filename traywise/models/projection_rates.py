@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from traywise.domain import DAYS_PER_WEEK, SHIFT_SALES, STORE_DAY, TrayScenarios
+from traywise.functions.numbers import repeatable_percentile
 from traywise.functions.trays import trays_for_breads, trays_needed
 from traywise.operators.features import LABEL
 from traywise.operators.feeds import current_days
@@ -63,7 +64,7 @@ class RateModel:
                 F.when(total <= 0, usage).alias("idle_usage"),
             )
         )
-        chain = [F.percentile(_coarse(F.col(name)), quantile) for name in ("rate", "idle_usage")]
+        chain = [repeatable_percentile(F.col(name), quantile) for name in ("rate", "idle_usage")]
         chain_rate, idle_usage = days.agg(*chain).first()
 
         rate = F.col("rate")
@@ -151,12 +152,3 @@ def _shrunk_quantile(values: Column, quantile: float, prior: Column) -> Column:
     n_values = F.count(values)
     evidence = F.coalesce(F.percentile(values, quantile) * n_values, F.lit(0.0))
     return (evidence + prior * PRIOR_DAYS) / (n_values + PRIOR_DAYS)
-
-
-def _coarse(value: Column) -> Column:
-    """A non-negative value to within 0.1%.
-
-    An exact percentile keeps a count per distinct value. On this grid those are few at any scale,
-    and unlike a sketch the answer does not depend on the order of the rows.
-    """
-    return F.when(value > 0, F.exp(F.rint(F.log(value) * 1_000) / 1_000)).otherwise(value)

@@ -68,17 +68,19 @@ def _best_splits(
     columns: np.ndarray, by_value: np.ndarray, residual: np.ndarray, node: np.ndarray, n_nodes: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each node's feature and threshold of least squared error; infinity where none helps."""
-    feature_row = np.arange(len(columns))[:, None]
-    compact_node = node.astype(np.min_scalar_type(n_nodes))
-    order = by_value[feature_row, np.argsort(compact_node[by_value], axis=1, kind="stable")]
-    values, owner = columns[feature_row, order], node[order[0]]
+    # Per feature, the rows by node and then by value. Narrow integers get numpy's radix sort.
+    feature_start = np.arange(len(columns))[:, None] * len(node)
+    nodes_by_value = node.astype(np.min_scalar_type(n_nodes)).take(by_value)
+    order = by_value.take(feature_start + np.argsort(nodes_by_value, axis=1, kind="stable"))
+    values, owner = columns.take(feature_start + order), node[order[0]]
     counts = np.bincount(node, None, n_nodes)
     starts = np.cumsum(counts) - counts
     n_left = np.arange(1, len(node) + 1) - starts[owner]
     n_right = counts[owner] - n_left
 
     # With each node's mean taken out, a running sum starts afresh at every node by itself.
-    left_sum = np.cumsum((residual - _node_means(residual, node, n_nodes)[node])[order], axis=1)
+    centred = residual - _node_means(residual, node, n_nodes)[node]
+    left_sum = np.cumsum(centred.take(order), axis=1)
     gain = left_sum**2 * ((n_right > 0) * counts[owner] / (n_left * np.maximum(n_right, 1)))
     gain[:, :-1] *= values[:, :-1] < values[:, 1:]
 
