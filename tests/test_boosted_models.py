@@ -129,6 +129,30 @@ def test_a_tuning_tie_goes_to_the_simplest_model(spark, tmp_path):
     assert (trees.getMaxDepth(), trees.getNumTrees) == (1, 2)
 
 
+def test_merging_similar_rows_loses_none_and_keeps_weekdays_apart(spark):
+    def features_of(n_stores):
+        days = [
+            row | {LABEL: row[LABEL] + store / 1_000_000}
+            for store in range(n_stores)
+            for row in rising_series(20, store)
+        ]
+        return same_day_features(table(spark, "daily_usage", days))
+
+    rows = features_of(50)
+    merged = boosting.merge_similar_rows(rows, FEATURES).toPandas()
+    assert len(merged) == features_of(1).count()
+    assert merged[boosting.WEIGHT].sum() == rows.count()
+    assert merged[LABEL] @ merged[boosting.WEIGHT] == pytest.approx(rows.toPandas()[LABEL].sum())
+    assert tuples(boosting.merge_similar_rows(rows, ["dow"]), "dow") == [(n,) for n in range(7)]
+
+
+def test_a_merged_row_weighs_as_much_as_the_rows_in_it(spark):
+    rows = spark.createDataFrame([(1, 0.0)] * 9 + [(2, 10.0), (3, 100.0)], f"x int, {LABEL} double")
+    stump = boosting.fit_model(rows, ["x"], BoostingSettings(n_trees=1, max_depth=1))
+    fitted = boosting.score(stump, rows.distinct())
+    assert tuples(fitted, "x", "prediction") == [(1, 1), (2, 1), (3, 100)]
+
+
 def test_donors_are_a_permutation(spark):
     rows = table(spark, "daily_usage", rising_series(300))
     pairs = tuples(evaluation.with_donors(rows, [LABEL], 4, seed=1), LABEL, f"donor.{LABEL}")

@@ -57,14 +57,19 @@ def sum_or_zero(number: Column | str) -> Column:
     return F.coalesce(F.sum(number), F.lit(0))
 
 
+def on_log_grid(number: Column, step: float) -> Column:
+    """The nearest point of a grid on which neighbours differ by the share ``step``; 0 stays 0."""
+    magnitude = F.exp(F.rint(F.log(F.abs(number)) / step) * step)
+    return F.when(number == 0, 0.0).otherwise(F.signum(number) * magnitude)
+
+
 def repeatable_percentile(number: Column, fractions: float | list[float]) -> Column:
     """Percentiles of a group of any size, to within 0.05% of their value.
 
     An exact percentile keeps a count per distinct value. Moved onto a logarithmic grid, those stay
     few at any scale, and unlike with a sketch the answer does not depend on the order of the rows.
     """
-    magnitude = F.exp(F.rint(F.log(F.abs(number)) * 1_000) / 1_000)
-    return F.percentile(F.when(number == 0, 0.0).otherwise(F.signum(number) * magnitude), fractions)
+    return F.percentile(on_log_grid(number, 0.001), fractions)
 
 
 def varies(number: Column | str) -> Column:

@@ -1,9 +1,9 @@
 """The chain-wide demand model: gradient-boosted trees, trained by MLlib on all stores at once.
 
-Boosting passes over its training set once per tree level, 300 times in all. But a tree only sees
-which bin each feature falls in, and under squared loss all rows that share their bins act as one
-row with their mean label and their number as its weight. So the rows are aggregated first, and the
-300 passes run over a table whose size is set by the bins rather than by the number of stores.
+Boosting passes over its training set once per tree level, 300 times in all. Under squared loss,
+rows that no split tells apart act as one row with their mean label and their number as its weight.
+So near-identical rows are merged first. Every row still counts, but the 300 passes run over a table
+that stops growing once the kinds of day that occur have all been seen.
 """
 
 from __future__ import annotations
@@ -11,20 +11,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traywise.functions.numbers import repeatable_percentile
+from traywise.functions.numbers import on_log_grid
 from traywise.operators.features import LABEL
 from traywise.runtime import checkpoint
 
-# Each pass is a Spark stage, so smaller tasks would spend their time being scheduled.
-_CELLS_PER_TASK = 20_000
+WEIGHT = "n_rows"
+
+# Features that differ by less than this share are finer than the trees' split candidates.
+MERGE_TOLERANCE = 0.02
+
+# MLlib caches every partition anew for each tree, at a fixed cost that dwarfs a small task's work.
+_MIN_ROWS_PER_TASK = 100_000
+_MAX_ROWS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -35,29 +40,28 @@ class BoostingSettings:
     max_depth: int = 3
     learning_rate: float = 0.1
     seed: int = 42
-    max_bins: int = 32
+    max_bins: int = 128
 
 
 def fit_model(
     rows: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> PipelineModel:
-    """Fit a pipeline that predicts the label from ``features`` and remembers their names."""
-    binning = _quantile_bins(rows, features, settings.max_bins)
-    bins = binning.getOutputCols()
-    # Without their metadata the bins are ordered numbers to MLlib; with it, unordered categories.
-    binned = binning.transform(rows).select(LABEL, *(F.col(b).alias(b, metadata={}) for b in bins))
-    # Rounding and sorting make the model depend on the rows alone, not on the order they came in.
-    cells = checkpoint(
-        binned.groupBy(*bins).agg(F.round(F.avg(LABEL), 9).alias(LABEL), F.count("*").alias("n"))
-    )
+    """Fit a pipeline that predicts the label from ``features`` and remembers their names.
+
+    MLlib picks its split candidates from a sample that depends on how rows are laid out. They are
+    therefore arranged by their own values, which makes the model a function of these rows alone.
+    """
+    merged = checkpoint(merge_similar_rows(rows, features))
+    n_rows = merged.count()
+    if n_rows == 0:
+        raise ValueError("There are no rows to train on")
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_tasks = min(math.ceil(cells.count() / _CELLS_PER_TASK), cores)
-    arranged = cells.repartition(n_tasks, *bins).sortWithinPartitions(*bins)
-
-    assembler = VectorAssembler(inputCols=bins, outputCol="features")
+    n_tasks = max(
+        min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
+    )
     trees = GBTRegressor(
         labelCol=LABEL,
-        weightCol="n",
+        weightCol=WEIGHT,
         lossType="squared",
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
@@ -65,7 +69,18 @@ def fit_model(
         seed=settings.seed,
         maxBins=settings.max_bins,
     )
-    return PipelineModel([binning, assembler, trees.fit(assembler.transform(arranged))])
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
+    arranged = merged.repartition(n_tasks, *features).sortWithinPartitions(*merged.columns)
+    return Pipeline(stages=[assembler, trees]).fit(arranged)
+
+
+def merge_similar_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The mean and the number of each set of rows whose features all round to the same values."""
+    cell = [on_log_grid(F.col(name), MERGE_TOLERANCE).alias(f"{name}_cell") for name in features]
+    # Rounding keeps the order in which rows were added up out of the model.
+    means = [F.round(F.avg(name), 9).alias(name) for name in (*features, LABEL)]
+    merged = rows.groupBy(*cell).agg(*means, F.count("*").alias(WEIGHT))
+    return merged.select(*features, LABEL, WEIGHT)
 
 
 def feature_names(model: PipelineModel) -> list[str]:
@@ -83,8 +98,9 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def errors_by_tree_count(model: PipelineModel, rows: DataFrame) -> list[float]:
     """The mean absolute error on ``rows`` of the first tree, of the first two, and so on."""
-    *preparation, trees = model.stages
-    return trees.evaluateEachIteration(PipelineModel(preparation).transform(rows), "absolute")
+    assembler, trees = model.stages
+    unweighted = assembler.transform(rows).withColumn(WEIGHT, F.lit(1))
+    return trees.evaluateEachIteration(unweighted, "absolute")
 
 
 def save_model(model: PipelineModel, model_dir: str) -> None:
@@ -95,17 +111,3 @@ def save_model(model: PipelineModel, model_dir: str) -> None:
 def load_model(model_dir: str) -> PipelineModel:
     """The model that :func:`save_model` stored."""
     return PipelineModel.load(f"{model_dir}/demand_model")
-
-
-def _quantile_bins(rows: DataFrame, features: Sequence[str], n_bins: int) -> Bucketizer:
-    """Bins of about equal row counts. Edges lie between values, so each weekday gets its own."""
-    centres = [(index + 0.5) / n_bins for index in range(n_bins)]
-    quantiles = rows.agg(*(repeatable_percentile(F.col(f), centres) for f in features)).first()
-    if None in quantiles:
-        raise ValueError("There are no rows to train on")
-    edges = [
-        [-math.inf, *((low + high) / 2 for low, high in pairwise(sorted(set(values)))), math.inf]
-        for values in quantiles
-    ]
-    bins = [f"{name}_bin" for name in features]
-    return Bucketizer(splitsArray=edges, inputCols=list(features), outputCols=bins)
