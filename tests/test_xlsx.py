@@ -89,6 +89,14 @@ def test_positions_and_tab_order():
     ]
 
 
+def test_a_sheet_of_many_chunks_loses_no_cell():
+    grid = {row: {1: f"Crème {row}", 26: row / 4} for row in range(1, 5_001)}
+    [(_, decoded)] = xlsx.read_sheets(workbook({"Long": grid}))
+    assert decoded == {
+        row: {1: (cells[1], None, None), 26: (None, cells[26], None)} for row, cells in grid.items()
+    }
+
+
 # These files are made up, and broken on purpose.
 SOUND = workbook({"S": {1: {1: "Item", 2: 3.5}}})
 BROKEN = {

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,5 +21,9 @@ def trimmed(text: Column | str) -> Column:
 
 
 def says(label: Column | str, marker: str) -> Column:
-    """Whether a trimmed label is ``marker`` in any case; null for a missing label."""
-    return F.lower(label) == marker.lower()
+    """Whether a trimmed label is the ASCII word ``marker`` in any case; null without a label.
+
+    Nearly every label is ruled out by its length, so long notes cost no more than short ones.
+    """
+    spelling = F.lit(f"(?i){re.escape(marker)}")
+    return (F.octet_length(label) == len(marker)) & F.rlike(label, spelling)

@@ -28,24 +28,23 @@ CELL = (*SHEET_ROW, "col_no")
 
 def rows_from_cells(cells: DataFrame) -> DataFrame:
     """Gather a table of single cells into sheet rows. Repeats merge before the shuffle."""
-    cell = _tidy_cell(F.col("text_value"), finite(F.col("num_value")), F.col("ts_value"))
-    entries = F.collect_set(F.struct("col_no", cell))
-    return cells.groupBy(*SHEET_ROW).agg(F.map_from_entries(entries).alias("cells"))
+    fields = _cell_fields(F.col("text_value"), finite(F.col("num_value")), F.col("ts_value"))
+    rows = cells.groupBy(*SHEET_ROW).agg(F.collect_set(F.struct("col_no", *fields)).alias("cells"))
+    return rows.withColumn("cells", F.map_from_arrays("cells.col_no", "cells"))
 
 
 def rows_from_workbooks(decoded_rows: DataFrame, *carried: str) -> DataFrame:
     """Sheet rows of decoded workbooks, with the ``carried`` file columns. Needs no shuffle."""
-    cells = F.transform_values(
-        "cells", lambda _, cell: _tidy_cell(cell["text_value"], cell["num_value"], cell["ts_value"])
-    )
+
+    def tidy(_: Column, cell: Column) -> Column:
+        return F.struct(*_cell_fields(cell["text_value"], cell["num_value"], cell["ts_value"]))
+
     rows = decoded_rows.select(*SHEET_ROW, *carried, "cells")
-    return with_column_once(rows, "cells", cells)
+    return with_column_once(rows, "cells", F.transform_values("cells", tidy))
 
 
-def _tidy_cell(text: Column, number: Column, timestamp: Column) -> Column:
-    return F.struct(
-        trimmed(text).alias("label"), number.alias("number"), timestamp.cast("date").alias("day")
-    )
+def _cell_fields(text: Column, number: Column, moment: Column) -> list[Column]:
+    return [trimmed(text).alias("label"), number.alias("number"), moment.cast("date").alias("day")]
 
 
 def file_columns(rows: DataFrame) -> list[str]:

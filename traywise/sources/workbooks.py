@@ -26,7 +26,7 @@ _DECODED_SCHEMA = (
     "problem string, sheet_names array<string>, sheet_idx int, sheet string, row_no int, "
     "cells map<int, struct<text_value: string, num_value: double, ts_value: timestamp_ntz>>"
 )
-_CELLS_PER_BATCH = 200_000
+_CELLS_PER_BATCH = 20_000
 
 
 def is_workbook_in(*folders: str) -> Column:

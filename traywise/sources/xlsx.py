@@ -9,8 +9,10 @@ import posixpath
 import re
 import string
 import zlib
+from collections.abc import Iterator
 from datetime import datetime, timedelta
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from typing import IO
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import BadZipFile, ZipFile
 
 # A cell is (text, number, timestamp) with exactly one of them set; a grid is row -> column -> cell.
@@ -41,6 +43,7 @@ _FORMAT_LITERALS = re.compile(r'"[^"]*"|[\\_*].|\[(?![hms]+\])[^\]]*\]', re.IGNO
 _DATE_CODES = re.compile("[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile("_x([0-9A-Fa-f]{4})_")
 _LETTER_VALUES = {letter: index % 26 + 1 for index, letter in enumerate(string.ascii_letters)}
+_CHUNK_BYTES = 2**16
 
 
 def read_sheets(content: bytes) -> list[tuple[str, Grid]]:
@@ -80,23 +83,20 @@ class _SheetReader:
         grid: Grid = {}
         row_no = 0
         with self.archive.open(path) as stream:
-            for _, row in iterparse(stream):
-                if not row.tag.endswith("row"):
-                    continue
+            for row in _row_elements(stream):
                 row_no = int(row.get("r", row_no + 1))
                 if cells := self._row(row):
                     if not (0 < row_no <= MAX_ROWS and 0 < min(cells) <= max(cells) <= MAX_COLUMNS):
                         raise ValueError("A cell lies outside the sheet")
                     grid.setdefault(row_no, {}).update(cells)
-                row.clear()
         return grid
 
     def _row(self, row: Element) -> dict[int, Cell]:
         namespace = row.tag.removesuffix("row")
         value_tag, col_no, cells = f"{namespace}v", 0, {}
         for element in row.findall(f"{namespace}c"):
-            address = element.get("r")
-            col_no = _column_number(address) if address else col_no + 1
+            letters = element.get("r", "").rstrip(string.digits)
+            col_no = _LETTER_VALUES.get(letters) or _column_number(letters) or col_no + 1
             if cell := self._cell(element, element.findtext(value_tag)):
                 cells[col_no] = cell
         return cells
@@ -134,6 +134,19 @@ class _SheetReader:
             return None, number, None
 
 
+def _row_elements(stream: IO[bytes]) -> Iterator[Element]:
+    """A sheet's rows as soon as each is complete, so that its XML is never held whole."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    while chunk := stream.read(_CHUNK_BYTES):
+        parser.feed(chunk)
+        for rows in document.findall("*/{*}sheetData"):
+            yield from rows[:-1]
+            del rows[:-1]
+    parser.close()
+    yield from document.findall("*/{*}sheetData/*")
+
+
 def _related_parts(archive: ZipFile, path: str) -> dict[str, tuple[str, str]]:
     """Relationship id -> (kind, path in the archive) of the parts that ``path`` points to."""
     folder, name = posixpath.split(path)
@@ -173,8 +186,8 @@ def _unescape(text: str) -> str:
     return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip(string.digits):
+    for letter in letters:
         number = number * 26 + _LETTER_VALUES[letter]
     return number
