@@ -37,6 +37,18 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     assert tuples(stored.read(wanted), "*") == [("b", 5)]
 
 
+def test_a_lookup_asks_parquet_only_for_the_days_of_the_batch(spark, tmp_path, capsys):
+    schema, keys = "business_date date, value int", ("business_date",)
+    stored = KeyedTable(spark, str(tmp_path), schema, keys, time_keys=keys, compact_after=1)
+    for value in (1, 2):
+        stored.upsert(literal_rows(spark, [(day(n), value) for n in range(value, 99)], schema))
+    found = stored.read(literal_rows(spark, [(day(1),), (day(3),)], "business_date date"))
+    assert tuples(found, "*") == [(day(1), 1), (day(3), 2)]
+    found.explain("formatted")
+    assert "LessThanOrEqual(business_date,2025-01-03)" in capsys.readouterr().out
+    assert stored.read(literal_rows(spark, [], "business_date date")).isEmpty()
+
+
 def test_a_half_written_upsert_is_never_read(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
     for value in (1, 2):

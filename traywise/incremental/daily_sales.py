@@ -26,9 +26,9 @@ class CurrentDailySales:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.days = KeyedTable(spark, f"{folder}/current_days", _DAYS_SCHEMA, STORE_DAY)
-        ledger_keys = (*STORE_DAY, "record_id")
-        self.seen = KeyedTable(spark, f"{folder}/seen_records", _SEEN_SCHEMA, ledger_keys)
+        dated, ledger_keys = ("business_date",), (*STORE_DAY, "record_id")
+        self.days = KeyedTable(spark, f"{folder}/current_days", _DAYS_SCHEMA, STORE_DAY, dated)
+        self.seen = KeyedTable(spark, f"{folder}/seen_records", _SEEN_SCHEMA, ledger_keys, dated)
 
     def merge(self, batch: DataFrame) -> None:
         """Take in rows of the ``daily_sales`` feed."""

@@ -27,6 +27,9 @@ class KeyedTable:
     state readable, and writing the same rows again changes nothing. After ``compact_after``
     upserts the folders are folded into a snapshot.
 
+    Rows are stored in the order of ``time_keys``. A batch concerns the last few weeks, so a lookup
+    for it skips the years before them by Parquet's statistics instead of reading them.
+
     Nothing is ever deleted, which keeps a DataFrame from :meth:`read` valid while the table moves
     on; folders numbered below the newest snapshot are free for a retention rule to remove. A table
     takes one writer at a time.
@@ -36,6 +39,7 @@ class KeyedTable:
     path: str
     schema: str
     keys: tuple[str, ...]
+    time_keys: tuple[str, ...] = ()
     compact_after: int = 16
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
@@ -46,6 +50,8 @@ class KeyedTable:
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
         if matching is not None:
+            for name, span in self._time_spans(matching).items():
+                rows = rows.where(F.col(name).between(*span))
             rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(folders) > 1:
             rows = keep_last(rows, self.keys, ["_version"])
@@ -56,7 +62,8 @@ class KeyedTable:
         folders = self._live_folders()
         self._append(rows, delete_when, _CHANGES, folders)
         if len(folders) >= self.compact_after:
-            self._append(self.read(), None, _SNAPSHOT, self._live_folders())
+            in_time_order = self.read().repartitionByRange(*self.time_keys, *self.keys)
+            self._append(in_time_order, None, _SNAPSHOT, self._live_folders())
 
     def _append(
         self, rows: DataFrame, delete_when: Column | None, kind: str, folders: list[str]
@@ -68,7 +75,14 @@ class KeyedTable:
             F.lit(version).cast("bigint").alias("_version"),
             deleted.alias("_deleted"),
         )
-        write_table(stamped, f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+        ordered = stamped.sortWithinPartitions(*self.time_keys) if self.time_keys else stamped
+        write_table(ordered, f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+
+    def _time_spans(self, matching: DataFrame) -> dict[str, list]:
+        """The least and the greatest value of each time key that ``matching`` has."""
+        names = [name for name in self.time_keys if name in matching.columns]
+        spans = [F.array(F.min(name), F.max(name)).alias(name) for name in names]
+        return matching.agg(*spans).first().asDict() if spans else {}
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traywise.domain import METRICS, STORE_ITEM_PERIOD
+from traywise.domain import METRICS, PERIOD, STORE_ITEM_PERIOD
 from traywise.functions.dates import has_period
 from traywise.jobs.extraction import weekly_usage_in
 from traywise.operators.feeds import keep_last
@@ -44,7 +44,7 @@ def start_workbook_intake(
     The checkpoint records which input is done, so a restart decodes no finished file again.
     """
     spark = uploads.sparkSession
-    usage = KeyedTable(spark, f"{folder}/weekly_usage", _USAGE_SCHEMA, STORE_ITEM_PERIOD)
+    usage = KeyedTable(spark, f"{folder}/weekly_usage", _USAGE_SCHEMA, STORE_ITEM_PERIOD, PERIOD)
     quarantine = quarantine_table(spark, folder)
 
     def take_in(batch: DataFrame) -> None:
