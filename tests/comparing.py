@@ -75,5 +75,6 @@ def _sort_key(values: Iterable) -> tuple:
 
 def _same_value(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, (int, float)):
-        return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
+        both_nan = math.isnan(got) and math.isnan(wanted)
+        return both_nan or math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-7)
     return got == wanted

@@ -8,6 +8,7 @@ from tests.building import across, midnight, workbook
 from tests.comparing import csv_lines, text_of, tuples
 from traywise import cli
 from traywise.domain import PLANNER_SHEET
+from traywise.models.boosting import load_model
 
 WEEKS = range(1, 5)
 
@@ -66,6 +67,23 @@ def test_from_workbooks_to_predictions_step_by_step(spark, run, tmp_path):
     assert tuples(predictions, "store_id", "prediction", "predicted_trays") == [(7, 70, 6)]
 
 
+def test_tuning_saves_the_better_of_the_given_settings(spark, run, tmp_path, small_tables):
+    usage = f"--daily-usage {small_tables}/daily_usage.parquet --format parquet"
+    run(f"tune {usage} --model-dir @/model --depths 1 4 --tree-counts 2")
+    assert load_model(str(tmp_path / "model")).stages[-1].getMaxDepth() == 4
+
+
+def test_loading_a_folder_of_csv_files(spark, run, tmp_path):
+    (tmp_path / "weeks" / "7").mkdir(parents=True)
+    (tmp_path / "weeks" / "7" / "export.csv").write_text("week,actual_usage\n7.0,490\n8,many\n")
+    run("load-csv --input @/weeks --kind weekly_usage --output @/out")
+    lines = spark.read.parquet(str(tmp_path / "out/weekly_usage"))
+    assert tuples(lines, "week_no", "actual_usage", "status", "reason") == [
+        (7, 490, "accepted", None),
+        (8, None, "rejected", "bad_actual_usage"),
+    ]
+
+
 def test_other_commands_on_workbooks(spark, run, tmp_path):
     rules = "--item Baguette --tray-values 275 200 --pm-cover 1"
     run(f"compare-trays --input @/in --output @/out {rules}")

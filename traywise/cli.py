@@ -14,16 +14,19 @@ from traywise.domain import PLAN_YEAR, PLANNED_ITEM, TRAY_SIZE, Horizon, TraySce
 from traywise.incremental import efficiency as stored_efficiency
 from traywise.incremental.daily_sales import CurrentDailySales
 from traywise.incremental.report_history import ReportHistory
-from traywise.jobs import analysis, extraction, forecasting
+from traywise.jobs import analysis, extraction, forecasting, handoffs
 from traywise.jobs.workflow import Workflow
 from traywise.models.boosting import BoostingSettings
 from traywise.plans.catalog import all_queries
 from traywise.runtime import build_session
+from traywise.sources.csv_files import DAILY_SALES_CSV, WEEKLY_USAGE_CSV
 from traywise.sources.folders import read_csv_folder, read_workbook_folder
 from traywise.sources.outputs import read_dataset, write_table
 from traywise.sources.tables import SCHEMAS
 from traywise.sources.workbooks import PLANNER_FOLDER, REPORT_FOLDER
 
+_CSV_LAYOUTS = {layout.kind: layout for layout in (DAILY_SALES_CSV, WEEKLY_USAGE_CSV)}
+
 
 def extract_weekly_usage(spark: SparkSession, args: Namespace) -> None:
     """Turn the stores' weekly report workbooks into a usage table."""
@@ -50,6 +53,13 @@ def audit(spark: SparkSession, args: Namespace) -> None:
     statuses.groupBy("status").count().show()
 
 
+def load_csv(spark: SparkSession, args: Namespace) -> None:
+    """Load the stores' CSV files of one kind into a typed table, and quarantine bad lines."""
+    files = read_csv_folder(spark, args.input, args.kind)
+    lines = handoffs.load_csv_files(files, _CSV_LAYOUTS[args.kind], args.output)
+    lines.groupBy("status", "reason").count().show()
+
+
 def efficiency(spark: SparkSession, args: Namespace) -> None:
     """Compare planned bread with weekly usage, and write each store's reports."""
     days, usage = _dataset(spark, args, "daily_sales"), _dataset(spark, args, "weekly_usage")
@@ -84,6 +94,12 @@ def train(spark: SparkSession, args: Namespace) -> None:
     job(_dataset(spark, args, "daily_usage"), args.model_dir, _boosting(args))
 
 
+def tune(spark: SparkSession, args: Namespace) -> None:
+    """Try several depths and numbers of trees on the last 28 days, and save the best model."""
+    usage = _dataset(spark, args, "daily_usage")
+    forecasting.tune_model(usage, args.model_dir, args.depths, args.tree_counts).show()
+
+
 def predict(spark: SparkSession, args: Namespace) -> None:
     """Score days with a saved demand model, in breads and in trays."""
     usage = _dataset(spark, args, "daily_usage")
@@ -130,9 +146,9 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query over a folder of tables, and store its rows under OUTPUT/results."""
     plan = all_queries()[args.name]
-    stores_more = "output_dir" in inspect.signature(plan).parameters
-    rows = plan(spark, args.tables, args.output) if stores_more else plan(spark, args.tables)
-    write_table(rows, f"{args.output}/results/{args.name}").show()
+    offered = {"output_dir": args.output, "interval": args.interval}
+    taken = {name: offered[name] for name in inspect.signature(plan).parameters if name in offered}
+    write_table(plan(spark, args.tables, **taken), f"{args.output}/results/{args.name}").show()
 
 
 _OPTIONS = {
@@ -144,6 +160,8 @@ _OPTIONS = {
     "--daily-usage": {"required": True, "help": "where the daily usage is"},
     "--new": {"nargs": "*", "default": (), "help": "batches added since the last refresh"},
     "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "format of the inputs"},
+    "--kind": {"choices": list(_CSV_LAYOUTS), "required": True, "help": "what the files hold"},
+    "--interval": {"help": "keep a stream running, with a batch this often, such as '1 minute'"},
     "--output": {"required": True, "help": "folder that receives the job's subfolders"},
     "--model-dir": {"required": True, "help": "folder of the saved model"},
     "--items": {"nargs": "+", "default": [PLANNED_ITEM], "help": "exact names to look for"},
@@ -162,6 +180,13 @@ _OPTIONS = {
     "--pm-cover": {"type": float, "default": TrayScenarios.pm_cover, "help": "share of PM sales"},
     "--trees": {"type": int, "default": BoostingSettings.n_trees, "help": "number of trees"},
     "--depth": {"type": int, "default": BoostingSettings.max_depth, "help": "depth of each tree"},
+    "--depths": {"type": int, "nargs": "+", "default": forecasting.DEPTHS, "help": "depths to try"},
+    "--tree-counts": {
+        "type": int,
+        "nargs": "+",
+        "default": forecasting.TREE_COUNTS,
+        "help": "numbers of trees to try",
+    },
     "--per-store": {"action": "store_true", "help": "use one model for each store"},
 }
 
@@ -174,17 +199,19 @@ _COMMANDS = {
     extract_daily_sales: ("--input", "--output", "--year"),
     decode_cells: ("--input", "--output"),
     audit: ("--input", "--output", "--items", "--year"),
+    load_csv: ("--input", "--kind", "--output"),
     efficiency: (*_FEEDS, "--format", "--output", "--item", *_PLAN),
     efficiency_from_csv: (*_FEEDS, "--output", *_PLAN),
     compare_trays: ("--input", "--output", *_RULES),
     estimate_usage: (*_FEEDS, "--format", "--output", "--item"),
     train: (*_MODEL, "--trees", "--depth"),
+    tune: ("--daily-usage", "--format", "--model-dir", "--depths", "--tree-counts"),
     predict: (*_MODEL, "--output", "--start", "--tray-size"),
     run_all: ("--input", "--output", "--items", *_RULES, "--trees", "--depth"),
     merge_sales: ("--daily-sales", "--format", "--output"),
     merge_reports: ("--weekly-usage", "--format", "--output"),
     refresh: (*_FEEDS, "--new", "--format", "--output", "--item", *_PLAN),
-    query: ("name", "--tables", "--output"),
+    query: ("name", "--tables", "--output", "--interval"),
 }
 
 

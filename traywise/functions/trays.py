@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from traywise.domain import TRAY_SIZE
+from traywise.domain import TRAY_SIZE, TrayScenarios
 
 
 def trays_needed(sales: Column, tray_value: Column | float, cover: Column | float) -> Column:
@@ -17,6 +17,15 @@ def trays_needed(sales: Column, tray_value: Column | float, cover: Column | floa
     return F.ceil((sales / tray_value) * cover)
 
 
+def baseline_trays(am_sales: Column, pm_sales: Column, rule: TrayScenarios) -> Column:
+    """Both shifts' trays at the rule's first tray value; null if a shift is missing."""
+    tray_value = rule.tray_values[0]
+    return F.try_add(
+        trays_needed(am_sales, tray_value, rule.am_cover),
+        trays_needed(pm_sales, tray_value, rule.pm_cover),
+    )
+
+
 def breads_on_trays(am_trays: Column, pm_trays: Column, tray_size: int = TRAY_SIZE) -> Column:
     """A day's breads. Null if a shift is missing, or so badly mistyped that it overflows."""
     return F.try_multiply(F.try_add(am_trays, pm_trays), F.lit(tray_size))

@@ -33,6 +33,9 @@ from traywise.sources.outputs import write_report, write_table
 
 log = logging.getLogger(__name__)
 
+DEPTHS = (2, 3, 5)
+TREE_COUNTS = (50, 100)
+
 _TUNING_SCHEMA = (
     "max_depth int, n_trees int, train_rows bigint, test_rows bigint, mae double, is_best boolean"
 )
@@ -119,8 +122,8 @@ def backtest_day_ahead(
 def tune_model(
     daily_usage: DataFrame,
     model_dir: str,
-    depths: Sequence[int] = (2, 3, 5),
-    tree_counts: Sequence[int] = (50, 100),
+    depths: Sequence[int] = DEPTHS,
+    tree_counts: Sequence[int] = TREE_COUNTS,
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
     """Try each depth and number of trees on the last 28 days, and save the best model.

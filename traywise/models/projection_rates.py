@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from traywise.domain import DAYS_PER_WEEK, SHIFT_SALES, STORE_DAY, TrayScenarios
 from traywise.functions.numbers import repeatable_percentile
-from traywise.functions.trays import trays_for_breads, trays_needed
+from traywise.functions.trays import baseline_trays, trays_for_breads
 from traywise.operators.features import LABEL
 from traywise.operators.feeds import current_days
 from traywise.runtime import checkpoint, literal_rows
@@ -129,11 +129,7 @@ def service_level_plan(
     model = RateModel.fit(projected_sales, daily_usage, first_day, quantile=0.9)
     day_no = F.datediff("business_date", F.lit(first_day).cast("date"))
     planned = day_no.between(0, n_days - 1)
-    tray_value = rule.tray_values[0]
-    rule_trays = F.try_add(
-        trays_needed(F.col("am_projected_sales"), tray_value, rule.am_cover),
-        trays_needed(F.col("pm_projected_sales"), tray_value, rule.pm_cover),
-    )
+    rule_trays = baseline_trays(F.col("am_projected_sales"), F.col("pm_projected_sales"), rule)
     return (
         model.predict(current_days(projected_sales.where(planned), *SHIFT_SALES))
         .where(F.col("prediction").isNotNull())

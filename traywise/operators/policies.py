@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from traywise.domain import DAYS_PER_WEEK, STORE_DAY, STORE_PERIOD, TRAY_SIZE, TrayScenarios
 from traywise.functions.numbers import sum_or_zero
-from traywise.functions.trays import trays_needed
+from traywise.functions.trays import baseline_trays, trays_needed
 from traywise.operators.distribution import with_each
 from traywise.operators.feeds import null_non_finite
 
@@ -147,6 +147,39 @@ def followed_policy(plans: DataFrame, projections: DataFrame, policies: DataFram
     )
 
 
+def override_value(
+    plans: DataFrame,
+    projections: DataFrame,
+    usage: DataFrame,
+    rule: TrayScenarios = TrayScenarios(),
+) -> DataFrame:
+    """Whether a store's managers get nearer to the day's usage when they depart from the rule.
+
+    The inputs have one row per store and day. A miss is the mean distance from usage in breads,
+    and ``breads_saved`` is the total by which the written plans missed less than the rule.
+    """
+    written, used = F.col("bread_total_projection"), F.col("bread_used_est")
+    by_rule = baseline_trays(F.col("am_projected_sales"), F.col("pm_projected_sales"), rule)
+    written_miss, rule_miss = (
+        F.abs(trays * float(rule.tray_size) - used) for trays in (written, by_rule)
+    )
+    return (
+        plans.join(projections, list(STORE_DAY))
+        .join(usage, list(STORE_DAY))
+        .where(written_miss.isNotNull() & rule_miss.isNotNull())
+        .groupBy("store_id")
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(written != by_rule).alias("override_days"),
+            F.count_if(written_miss < rule_miss).alias("better_days"),
+            F.count_if(written_miss > rule_miss).alias("worse_days"),
+            F.avg(written_miss).alias("written_miss"),
+            F.avg(rule_miss).alias("rule_miss"),
+            F.sum(rule_miss - written_miss).alias("breads_saved"),
+        )
+    )
+
+
 def _week_trays(
     tray_value: Column | float, am_cover: Column | float, pm_cover: Column | float
 ) -> Column:

@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from traywise.domain import DAYS_PER_WEEK, PERIOD, SHIFT_SALES, STORE_DAY, STORE_PERIOD, TRAY_SIZE
-from traywise.operators.feeds import current_days
+from traywise.operators.feeds import current_days, with_period
 
 MIN_STREAK_WEEKS = 2
 
+# Three days either way reach every weekday on which a week could begin.
+MAX_WEEK_SHIFT = 3
+
 
 def full_week_sums(days: DataFrame, *values: str) -> DataFrame:
     """The sums of ``values`` over the periods in which all seven days have every one of them."""
@@ -65,6 +68,45 @@ def reconcile_periods(days: DataFrame, reports: DataFrame, tray_size: int = TRAY
     )
 
 
+def week_alignment(days: DataFrame, reports: DataFrame) -> DataFrame:
+    """By how many days each store's reported weeks start later than all comparisons assume.
+
+    A report states its week's sales, so the seven days that it covers are those whose sales add up
+    to that figure. ``assumed_error`` and ``best_error`` are the median relative differences without
+    a shift and with ``shift_days``, over the weeks that are complete under every shift.
+    """
+    shifts = list(range(-MAX_WEEK_SHIFT, MAX_WEEK_SHIFT + 1))
+    shift, reported = F.col("shift_days"), F.col("adjusted_sales")
+    moved = (
+        days.dropna(subset=["total_sales"])
+        .repartition("store_id")
+        .withColumn("shift_days", F.explode(F.lit(shifts)))
+        .withColumn("business_date", F.date_sub("business_date", shift))
+    )
+    sums = F.array(*(F.sum(F.when(shift == n, F.col("total_sales"))) for n in shifts))
+    errors = (
+        with_period(moved)
+        .groupBy(*STORE_PERIOD)
+        .agg(F.count("*").alias("n_days"), F.map_from_arrays(F.lit(shifts), sums).alias("sums"))
+        .where(F.col("n_days") == DAYS_PER_WEEK * len(shifts))
+        .join(reports.where(reported > 0), list(STORE_PERIOD))
+        .repartition("store_id")
+        .select("store_id", reported, F.explode("sums").alias("shift_days", "sales"))
+        .groupBy("store_id", "shift_days")
+        .agg(
+            F.count("*").alias("n_weeks"),
+            F.median(F.abs(F.try_divide("sales", reported) - 1)).alias("error"),
+        )
+    )
+    best_then_smallest = F.struct(F.round("error", 9), F.abs(shift), shift)
+    return errors.groupBy("store_id").agg(
+        F.max("n_weeks").alias("n_weeks"),
+        F.min_by(shift, best_then_smallest).alias("shift_days"),
+        F.min("error").alias("best_error"),
+        F.max(F.when(shift == 0, F.col("error"))).alias("assumed_error"),
+    )
+
+
 def walk_forward(days: DataFrame, reports: DataFrame) -> DataFrame:
     """Predict each fully planned week's usage from the usage per tray of earlier weeks only."""
     trays, theoretical = F.col("projected_total"), F.col("theoretical_usage")

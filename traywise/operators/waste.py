@@ -169,6 +169,30 @@ def year_over_year(reports: DataFrame) -> DataFrame:
     )
 
 
+def unit_cost_changes(reports: DataFrame) -> DataFrame:
+    """Each item's chain-wide unit cost per period, and what a change in it did to waste cost.
+
+    Reports state no price, but the two variances imply one wherever their signs agree.
+    ``price_effect_usd`` is the part of the period's waste cost that the previous price would not
+    have caused, so that a dearer item is not mistaken for more careless stores.
+    """
+    units, dollars = F.col("usage_variance"), F.col("usage_variance_usd")
+    cost, previous = F.col("unit_cost"), F.col("previous_unit_cost")
+    in_time = Window.partitionBy("item").orderBy(*PERIOD)
+    return (
+        reports.where(F.signum(units) * F.signum(dollars) > 0)
+        .groupBy("item", *PERIOD)
+        .agg(
+            F.count("*").alias("n_reports"),
+            negated(F.sum(units)).alias("unused_units"),
+            (F.sum(F.abs(dollars)) / F.sum(F.abs(units))).alias("unit_cost"),
+        )
+        .withColumn("previous_unit_cost", F.lag(cost).over(in_time))
+        .withColumn("cost_change", F.try_divide(cost - previous, previous))
+        .withColumn("price_effect_usd", (cost - previous) * F.col("unused_units"))
+    )
+
+
 def cost_quantiles(reports: DataFrame) -> DataFrame:
     """Approximate deciles and median of weekly waste cost, per item and period and per item."""
     keys = ["item", *PERIOD]

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from traywise.jobs import forecasting
 from traywise.models import folds
 from traywise.models.baselines import backtest_baselines
+from traywise.models.drift import feature_drift
 from traywise.models.projection_rates import service_level_plan
 from traywise.models.segments import segment_stores
 from traywise.models.week_ahead import forecast_week
 from traywise.operators import demand_patterns
-from traywise.operators.features import LABEL, day_ahead_features, same_day_features
+from traywise.operators.features import FEATURES, LABEL, day_ahead_features, same_day_features
 from traywise.operators.feeds import current_days
 from traywise.runtime import checkpoint, run_folder
 from traywise.sources.tables import read_table
@@ -80,6 +81,12 @@ def demand_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.rank_features(_feed(spark, data_dir))
 
 
+def demand_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature and the label have moved in the last 28 days, as a cue to retrain."""
+    first_recent = folds.holdout_start(_feed(spark, data_dir))
+    return feature_drift(demand_features(spark, data_dir), (*FEATURES, LABEL), first_recent)
+
+
 def week_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts for the last seven days, made from the days before them, beside the real usage."""
     end = folds.last_date(_feed(spark, data_dir))

@@ -64,6 +64,15 @@ def plan_policy_adherence(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def plan_override_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each store's written plans come nearer to daily usage than the 275 rule alone."""
+    return policies.override_value(
+        feeds.current_days(read_table(spark, data_dir, "daily_sales"), "bread_total_projection"),
+        feeds.current_days(read_table(spark, data_dir, "projected_sales"), *SHIFT_SALES),
+        feeds.current_days(read_table(spark, data_dir, "daily_usage"), "bread_used_est"),
+    )
+
+
 def policy_difference_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per market, whether 300 misses usage by less than 275 does, with a 95% interval."""
     stores = policies.miss_differences(_complete_weeks(spark, data_dir))

@@ -85,6 +85,15 @@ def plan_usage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.reconcile_periods(days, _bread_reports(spark, data_dir))
 
 
+def report_week_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each store's reports cover the same seven days as the plans they are set against."""
+    sales, usage = (read_table(spark, data_dir, name) for name in ("daily_sales", "weekly_usage"))
+    return reconciliation.week_alignment(
+        feeds.current_days(sales, "total_sales"),
+        feeds.current_item_reports(usage, PLANNED_ITEM, "adjusted_sales"),
+    )
+
+
 def walk_forward_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the usage per tray of a store's earlier weeks predicts each next one."""
     days = _period_days(spark, data_dir, "daily_sales", "bread_total_projection")

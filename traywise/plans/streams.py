@@ -1,6 +1,7 @@
 """Queries that run a stream over whatever the tables hold so far, and return its live table.
 
-Give the same ``output_dir`` each time and only the files added since the last run are read.
+Give the same ``output_dir`` each time and only the files added since the last run are read. Give an
+``interval`` such as "1 minute" and the call keeps the table live until the stream is stopped.
 """
 
 from __future__ import annotations
@@ -15,61 +16,64 @@ from traywise.streaming import daily_feeds, demand, workbook_intake
 
 
 def stream_workbook_intake(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The newest uploaded figures per store, item and week."""
     live = workbook_intake.start_workbook_intake(
         stream_table(spark, data_dir, "workbook_files"),
         read_table(spark, data_dir, "tracked_items"),
         output_dir or run_folder(spark, "intake"),
+        interval=interval,
     )
     return live.result().drop("modified_at")
 
 
 def stream_weekly_rollup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Each store's weekly plan and sales totals, with all corrections applied."""
     records = stream_table(spark, data_dir, "daily_sales")
     folder = output_dir or run_folder(spark, "weekly-totals")
-    return daily_feeds.start_weekly_totals(records, folder).result()
+    return daily_feeds.start_weekly_totals(records, folder, interval=interval).result()
 
 
 def stream_shortage_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The open alerts: days on which a store used more bread than it planned."""
     live = daily_feeds.start_shortage_alerts(
         stream_table(spark, data_dir, "daily_sales"),
         stream_table(spark, data_dir, "daily_usage"),
         output_dir or run_folder(spark, "alerts"),
+        interval=interval,
     )
     return live.result()
 
 
 def stream_feed_lateness(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The daily feed's volume and lateness per market and sending day."""
     live = daily_feeds.start_feed_lateness(
         stream_table(spark, data_dir, "daily_sales"),
         read_table(spark, data_dir, "store_directory"),
         output_dir or run_folder(spark, "lateness"),
+        interval=interval,
     )
     return live.result()
 
 
 def stream_latest_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """The model features of every store's newest day."""
     records = stream_table(spark, data_dir, "daily_usage")
     folder = output_dir or run_folder(spark, "features")
-    return demand.start_latest_features(records, folder).result().drop("last_days")
+    return demand.start_latest_features(records, folder, interval).result().drop("last_days")
 
 
 def stream_demand_scoring(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, interval: str | None = None
 ) -> DataFrame:
     """Predicted bread for the recent and coming sales projections.
 
@@ -82,4 +86,4 @@ def stream_demand_scoring(
         projections = read_table(spark, data_dir, "projected_sales")
         RateModel.fit(projections, usage, holdout_start(usage), quantile=0.5).save(model_path)
     arriving = stream_table(spark, data_dir, "projected_sales")
-    return demand.start_demand_scoring(arriving, model_path, folder).result()
+    return demand.start_demand_scoring(arriving, model_path, folder, interval).result()

@@ -39,6 +39,12 @@ def year_over_year_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     return waste.year_over_year(reports)
 
 
+def unit_cost_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's implied unit cost week by week, and the waste cost that is due to its changes."""
+    reports = _reports(spark, data_dir, "usage_variance", "usage_variance_usd")
+    return waste.unit_cost_changes(reports)
+
+
 def adjusted_store_waste(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores' usage ratios, made comparable although they report on different weeks."""
     return adjusted_usage_ratios(_reports(spark, data_dir, "actual_usage", "theoretical_usage"))
