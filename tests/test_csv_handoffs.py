@@ -146,12 +146,13 @@ def test_each_record_is_stored_once_as_clean_or_quarantined(spark, messy, tmp_pa
     assert clean == sorted(set(tuples(feed, "record_id")) - broken)
 
 
+@pytest.mark.parametrize("max_store_rows", [10, 10_000])
 def test_publishing_again_replaces_all_files_even_for_stores_that_must_be_split(
-    spark, messy, tmp_path
+    spark, messy, tmp_path, max_store_rows
 ):
     handoffs.publish_usage(table(spark, "weekly_usage", [{"store_id": 404}]), str(tmp_path))
     feed = read_table(spark, messy, "weekly_usage")
-    published = handoffs.publish_usage(feed, str(tmp_path), max_store_rows=10)
+    published = handoffs.publish_usage(feed, str(tmp_path), max_store_rows)
     assert_same_rows(published, run_sql(sql_for("publish_weekly_usage_csv"), messy))
     numbers = [int(line["line_no"]) for line in csv_lines(tmp_path / "usage_by_store/store_id=1")]
     assert numbers == list(range(1, len(numbers) + 1)) and len(numbers) > 10

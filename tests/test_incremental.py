@@ -34,7 +34,7 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     assert all(dict(rows.collect()) == then for rows, then in snapshots)
     assert list(tmp_path.glob("*snapshot*"))
     wanted = literal_rows(spark, [("b",), ("b",), ("z",)], "key string")
-    assert tuples(stored.read(wanted), "*") == [("b", 5)]
+    assert tuples(stored.lookup(wanted), "*") == [("b", 5)]
 
 
 def test_a_lookup_asks_parquet_only_for_the_days_of_the_batch(spark, tmp_path, capsys):
@@ -42,11 +42,11 @@ def test_a_lookup_asks_parquet_only_for_the_days_of_the_batch(spark, tmp_path, c
     stored = KeyedTable(spark, str(tmp_path), schema, keys, time_keys=keys, compact_after=1)
     for value in (1, 2):
         stored.upsert(literal_rows(spark, [(day(n), value) for n in range(value, 99)], schema))
-    found = stored.read(literal_rows(spark, [(day(1),), (day(3),)], "business_date date"))
+    found = stored.lookup(literal_rows(spark, [(day(1),), (day(3),)], "business_date date"))
     assert tuples(found, "*") == [(day(1), 1), (day(3), 2)]
     found.explain("formatted")
     assert "LessThanOrEqual(business_date,2025-01-03)" in capsys.readouterr().out
-    assert stored.read(literal_rows(spark, [], "business_date date")).isEmpty()
+    assert stored.lookup(literal_rows(spark, [], "business_date date")).isEmpty()
 
 
 def test_a_half_written_upsert_is_never_read(spark, tmp_path):
@@ -134,3 +134,11 @@ def test_a_refresh_recomputes_only_the_stores_that_changed(spark, messy, tmp_pat
 
     _, again = efficiency.refresh_efficiency(daily, weekly, str(tmp_path), changed)
     assert_same_rows(again, expected)
+
+
+def test_too_many_changed_stores_to_broadcast(spark, messy):
+    feed = read_table(spark, messy, "daily_sales").select("record_id", "store_id")
+    stores = literal_rows(spark, [(1,), (1,), (3,), (404,)], "store_id bigint")
+    for max_broadcast in (1, 10):
+        [found] = efficiency.records_of(stores, feed, max_broadcast=max_broadcast)
+        assert_same_rows(found, feed.where("store_id IN (1, 3)"))

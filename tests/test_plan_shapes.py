@@ -11,7 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from traywise.operators import efficiency, summaries
+from traywise.operators.distribution import having_keys, use_all_cores
 from traywise.plans.catalog import all_queries
+from traywise.sources.outputs import write_csv
 from traywise.sources.tables import read_table
 
 # Those that store their work or fit a model return a plan that only reads the outcome.
@@ -83,6 +85,30 @@ def test_a_hot_week_is_split_when_reports_meet_plans(spark):
         assert "skew=true" in plan_of(matched)
 
 
+def test_a_hot_store_is_split_when_rows_are_looked_up_by_key(spark):
+    reports = hot_reports(spark)
+    found = having_keys(reports, reports.select("store_id"))
+    skew = {**EAGER_TO_SPLIT, "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    with settings(spark, skew):
+        assert found.toArrow().num_rows == 90_000
+        assert "skew=true" in plan_of(found)
+
+
+def test_a_hot_week_is_written_by_several_tasks(spark, tmp_path):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_csv(hot_reports(spark), str(tmp_path / "weeks"), ["week_no"])
+    sizes = [len(path.read_text().splitlines()) - 1 for path in tmp_path.glob("weeks/*.csv")]
+    assert sum(sizes) == 90_000
+    assert max(sizes) < 20_000
+
+
+def test_uploads_in_one_row_group_are_dealt_to_all_cores(spark, tables):
+    with settings(spark, {"spark.sql.files.openCostInBytes": "1"}):
+        dealt = use_all_cores(read_table(spark, tables, "workbook_files"), "file_id")
+        busy_tasks = dealt.select(F.spark_partition_id()).distinct().count()
+    assert busy_tasks >= min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_a_hot_store_is_split_before_its_correlations_are_summed(spark):
     matrix = summaries.correlation_matrix(hot_reports(spark), ["actual_usage", "week_no"])
     with settings(spark, EAGER_TO_SPLIT):

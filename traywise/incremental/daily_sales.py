@@ -32,15 +32,14 @@ class CurrentDailySales:
 
     def merge(self, batch: DataFrame) -> None:
         """Take in rows of the ``daily_sales`` feed."""
-        touched = batch.select(*STORE_DAY)
         self.seen.upsert(batch.select(*STORE_DAY, *VERSION).distinct())
         versions = (
-            self.seen.read(touched)
+            self.seen.read(during=batch)
             .groupBy(*STORE_DAY)
             .agg(F.count("*").alias("n_versions"), F.min("reported_at").alias("first_reported_at"))
         )
-        contenders = self.days.read(touched).select(*batch.columns).unionByName(batch)
-        newest = keep_last(contenders, STORE_DAY, VERSION)
+        stored = self.days.lookup(batch.select(*STORE_DAY)).select(*batch.columns)
+        newest = keep_last(stored.unionByName(batch), STORE_DAY, VERSION)
         self.days.upsert(newest.join(versions, list(STORE_DAY)))
 
     def read(self) -> DataFrame:

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traywise.domain import PLANNED_ITEM, TRAY_SIZE, Horizon
+from traywise.operators.distribution import having_keys
 from traywise.operators.efficiency import plan_efficiency
+from traywise.runtime import checkpoint
 from traywise.sources.keyed_table import KeyedTable
 
+# A hash table of this many ids takes about 60 MB.
+MAX_BROADCAST_STORES = 1_000_000
+
 _KEYS = ("store_id", "record_id")
 _WATCHED = ("projected_breads", "projected_as_theoretical_usage")
 
@@ -20,6 +25,16 @@ def stores_in(*batches: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, (batch.select("store_id") for batch in batches)).distinct()
 
 
+def records_of(
+    stores: DataFrame, *feeds: DataFrame, max_broadcast: int = MAX_BROADCAST_STORES
+) -> list[DataFrame]:
+    """Each feed's records of ``stores``. Unless those are very many, no feed is shuffled for it."""
+    ids = checkpoint(stores.select("store_id"))
+    if ids.count() > max_broadcast:
+        return [having_keys(feed, ids) for feed in feeds]
+    return [feed.join(F.broadcast(ids), "store_id", "left_semi") for feed in feeds]
+
+
 def refresh_efficiency(
     daily_sales: DataFrame,
     weekly_usage: DataFrame,
@@ -35,8 +50,7 @@ def refresh_efficiency(
     can move every row. Feeds only grow, so a recomputed store has a new row for each old one.
     """
     if stores is not None:
-        daily_sales = daily_sales.join(stores, "store_id", "left_semi")
-        weekly_usage = weekly_usage.join(stores, "store_id", "left_semi")
+        daily_sales, weekly_usage = records_of(stores, daily_sales, weekly_usage)
     fresh = plan_efficiency(daily_sales, weekly_usage, item, horizon, tray_size)
     table = KeyedTable(fresh.sparkSession, f"{folder}/efficiency", fresh.schema.toDDL(), _KEYS)
     before = table.read()

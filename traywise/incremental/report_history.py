@@ -37,7 +37,7 @@ class ReportHistory:
         neighbours and corrects their validity.
         """
         arrived = batch.where(has_period()).select(*STORE_ITEM_PERIOD, *VERSION, *FIGURES)
-        stored = self.versions.read(arrived.select(*STORE_ITEM_PERIOD))
+        stored = self.versions.lookup(arrived.select(*STORE_ITEM_PERIOD))
         known = stored.withColumnRenamed("valid_from", "reported_at").select(*arrived.columns)
         self.versions.upsert(number_versions(known.unionByName(arrived)))
 

@@ -13,7 +13,7 @@ from traywise.operators.distribution import MAX_GROUP_ROWS, has_oversized_group,
 from traywise.operators.feeds import distinct_records, null_non_finite
 from traywise.operators.validation import check_records
 from traywise.sources.csv_files import CsvLayout, parse_csv_files
-from traywise.sources.outputs import ascending, read_csv, write_csv, write_table
+from traywise.sources.outputs import ascending, read_csv, write_csv_per_store, write_table
 
 USAGE_COLUMNS = ("item", "week_no", "report_year", "file_name", *METRICS)
 
@@ -62,5 +62,7 @@ def publish_usage(
         "record_id", "store_id", (F.col("earlier") + 1).alias("line_no"), *USAGE_COLUMNS
     ).replace("", None, ["item", "file_name"])
     path = f"{output_dir}/usage_by_store"
-    write_csv(lines, path, ["line_no"], per_store=True)
+    # Unless a store had to be split, numbering has already brought its lines into one task.
+    sort = lines.orderBy if split else lines.sortWithinPartitions
+    write_csv_per_store(sort("store_id", "line_no"), path)
     return read_csv(lines.sparkSession, path, lines.schema).select(*lines.columns)

@@ -12,16 +12,30 @@ from pyspark.sql.types import ArrayType
 from traywise.runtime import checkpoint
 
 # The largest group that one task is asked to sort.
-MAX_GROUP_ROWS = 1_000_000
+MAX_GROUP_ROWS = 250_000
 
 # The longest list of options that is sent to every task as part of the plan.
 MAX_INLINE_OPTIONS = 1_000
 
 
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal out a scan with fewer splits than the cluster has cores; leave a larger one in place."""
+    """Deal out a scan whose rows are costly, unless it is large enough to occupy every core.
+
+    Spark cuts a small input into about one split per core, but a Parquet row group cannot be
+    divided, so all rows may well be in one of them.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
+    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < 4 * cores else rows
+
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys``. Either side may repeat a key very often.
+
+    Spark splits a hot key only if both sides are shuffled for the join itself. Deduplicating the
+    keys as structs keeps them from arriving in the partitions of that step instead.
+    """
+    distinct = keys.select(F.struct("*").alias("key")).distinct().select("key.*")
+    return rows.join(distinct, keys.columns, "left_semi")
 
 
 def bring_together(rows: DataFrame, *keys: str) -> DataFrame:

@@ -58,7 +58,6 @@ def costliest_stores(reports: DataFrame, directory: DataFrame, top: int = 10) ->
     item_cost = F.col("item_cost")
     stores = (
         reports.dropna(subset=["usage_variance_usd"])
-        .repartition("store_id")
         .groupBy("store_id", "report_year", "item")
         .agg(negated(F.sum("usage_variance_usd")).alias("item_cost"))
         .groupBy("store_id", "report_year")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from traywise.domain import PLANNED_ITEM
 from traywise.jobs import extraction, handoffs
 from traywise.operators import validation
+from traywise.operators.distribution import use_all_cores
 from traywise.operators.feeds import distinct_records
 from traywise.plans import cells
 from traywise.runtime import run_folder
@@ -26,7 +27,7 @@ def load_daily_sales_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The sound lines of all daily sales CSV files, typed; the others are quarantined."""
-    files, folder = read_table(spark, data_dir, "csv_files"), output_dir or run_folder(spark, "csv")
+    files, folder = _csv_files(spark, data_dir), output_dir or run_folder(spark, "csv")
     return accepted_lines(handoffs.load_csv_files(files, DAILY_SALES_CSV, folder), DAILY_SALES_CSV)
 
 
@@ -34,14 +35,14 @@ def load_weekly_usage_csv(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """The sound lines of all weekly usage CSV files, typed; the others are quarantined."""
-    files, folder = read_table(spark, data_dir, "csv_files"), output_dir or run_folder(spark, "csv")
+    files, folder = _csv_files(spark, data_dir), output_dir or run_folder(spark, "csv")
     lines = handoffs.load_csv_files(files, WEEKLY_USAGE_CSV, folder)
     return accepted_lines(lines, WEEKLY_USAGE_CSV)
 
 
 def rejected_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every CSV line that the loads set aside, with its place and fault, for the store to fix."""
-    files = read_table(spark, data_dir, "csv_files")
+    files = _csv_files(spark, data_dir)
     daily, weekly = (
         rejected_lines(parse_csv_files(files, layout)).withColumn("kind", F.lit(layout.kind))
         for layout in (DAILY_SALES_CSV, WEEKLY_USAGE_CSV)
@@ -63,7 +64,7 @@ def consolidate_weekly_usage(
     """The weekly usage of all four reporting channels in one table, each row with its source."""
     uploads = read_table(spark, data_dir, "workbook_files").where(is_workbook_in(REPORT_FOLDER))
     items = read_table(spark, data_dir, "tracked_items")
-    csv_lines = parse_csv_files(read_table(spark, data_dir, "csv_files"), WEEKLY_USAGE_CSV)
+    csv_lines = parse_csv_files(_csv_files(spark, data_dir), WEEKLY_USAGE_CSV)
     sources = {
         "feed": distinct_records(read_table(spark, data_dir, "weekly_usage")),
         "cells": cells.report_item_metrics(spark, data_dir),
@@ -95,3 +96,7 @@ def validate_weekly_usage(
         output_dir or run_folder(spark, "weekly-checks"),
     )
     return validation.violations(checked, "store_id", "item", "file_name")
+
+
+def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return use_all_cores(read_table(spark, data_dir, "csv_files"), "file_id")

@@ -60,7 +60,7 @@ def stream_feed_lateness(
         output_dir or run_folder(spark, "lateness"),
         interval=interval,
     )
-    return live.result()
+    return live.result().drop("batch_id")
 
 
 def stream_latest_features(

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from traywise.operators.distribution import having_keys
 from traywise.operators.feeds import keep_last
 from traywise.runtime import literal_rows
 from traywise.sources import paths
@@ -42,21 +43,24 @@ class KeyedTable:
     time_keys: tuple[str, ...] = ()
     compact_after: int = 16
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching``, a frame of key columns."""
+    def read(self, during: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those in the span of time that the rows of ``during`` cover."""
         folders = self._live_folders()
         if not folders:
             return literal_rows(self.spark, [], self.schema)
         reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        if matching is not None:
-            for name, span in self._time_spans(matching).items():
+        if during is not None:
+            for name, span in self._time_spans(during).items():
                 rows = rows.where(F.col(name).between(*span))
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
         if len(folders) > 1:
             rows = keep_last(rows, self.keys, ["_version"])
         return rows.where(~F.col("_deleted")).select(*self._fields().names)
 
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with ``keys``, a frame of some or all of the key columns."""
+        return having_keys(self.read(during=keys), keys)
+
     def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Insert or replace ``rows``, at most one per key; those that meet ``delete_when`` go."""
         folders = self._live_folders()
@@ -78,11 +82,11 @@ class KeyedTable:
         ordered = stamped.sortWithinPartitions(*self.time_keys) if self.time_keys else stamped
         write_table(ordered, f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
 
-    def _time_spans(self, matching: DataFrame) -> dict[str, list]:
-        """The least and the greatest value of each time key that ``matching`` has."""
-        names = [name for name in self.time_keys if name in matching.columns]
+    def _time_spans(self, rows: DataFrame) -> dict[str, list]:
+        """The least and the greatest value of each time key that ``rows`` have."""
+        names = [name for name in self.time_keys if name in rows.columns]
         spans = [F.array(F.min(name), F.max(name)).alias(name) for name in names]
-        return matching.agg(*spans).first().asDict() if spans else {}
+        return rows.agg(*spans).first().asDict() if spans else {}
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)

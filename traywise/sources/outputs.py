@@ -39,14 +39,19 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def write_csv(rows: DataFrame, path: str, order: Sequence[str], per_store: bool = False) -> None:
+def write_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
     """Store ``rows`` as CSV files that, taken in name order, are sorted by store and ``order``.
 
-    The sort splits by range, so a store with very many rows is written by several tasks.
-    ``per_store`` gives each store a ``store_id=<id>`` folder of its own.
+    The sort splits by range and a hash of the row breaks ties, so a store with very many rows is
+    written by several tasks even if they are all equal in ``order``.
     """
-    writer = _replacing(rows.orderBy("store_id", *ascending(order))).options(**CSV_DIALECT)
-    (writer.partitionBy("store_id") if per_store else writer).csv(path)
+    ordered = rows.orderBy("store_id", *ascending(order), F.xxhash64(*rows.columns))
+    _replacing(ordered).options(**CSV_DIALECT).csv(path)
+
+
+def write_csv_per_store(rows: DataFrame, path: str) -> None:
+    """Store ``rows``, which come sorted by store, in that order in ``store_id=<id>`` folders."""
+    _replacing(rows).options(**CSV_DIALECT).partitionBy("store_id").csv(path)
 
 
 def write_report(paragraphs: DataFrame, path: str) -> None:

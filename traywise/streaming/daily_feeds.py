@@ -9,6 +9,7 @@ from traywise.domain import STORE_DAY, STORE_WEEK, TRAY_SIZE, Horizon
 from traywise.functions.numbers import finite
 from traywise.operators.efficiency import WEEKLY_TOTALS
 from traywise.operators.feeds import VERSION, current_weeks, in_horizon
+from traywise.runtime import cached
 from traywise.sources.keyed_table import KeyedTable
 from traywise.sources.tables import doubles
 from traywise.streaming.live_table import LiveTable, keep_live
@@ -26,8 +27,9 @@ _ALERTS_SCHEMA = (
 )
 _LATENESS_SCHEMA = (
     "market string, reported_day date, n_records bigint, late_records bigint, "
-    "future_records bigint, max_delay_days int"
+    "future_records bigint, max_delay_days int, batch_id bigint"
 )
+_LATENESS_COUNTS = ("n_records", "late_records", "future_records")
 
 
 def start_weekly_totals(
@@ -87,30 +89,49 @@ def start_shortage_alerts(
         .where(is_short | F.col("corrected"))
     )
     table = KeyedTable(days.sparkSession, f"{folder}/shortage_alerts", _ALERTS_SCHEMA, STORE_DAY)
-    return keep_live(days, table, interval, lambda batch: table.upsert(batch, ~is_short))
+    return keep_live(days, table, interval, lambda batch, _: table.upsert(batch, ~is_short))
 
 
 def start_feed_lateness(
     daily_sales: DataFrame, directory: DataFrame, folder: str, interval: str | None = None
 ) -> LiveTable:
-    """Keep counts of all, late and future-dated records per market and sending day."""
+    """Keep counts of all, late and future-dated records per market and sending day.
+
+    The stream passes each record on once. A batch's counts are added to the stored ones, which
+    remember the last batch that they include, so a repeated batch is not added again.
+    """
+    keys, path = ("market", "reported_day"), f"{folder}/feed_lateness"
+    table = KeyedTable(daily_sales.sparkSession, path, _LATENESS_SCHEMA, keys, ("reported_day",))
+
+    def add_counts(records: DataFrame, batch_id: int) -> None:
+        with cached(_lateness_by_store(records)) as by_store:
+            placed = by_store.join(directory.select("store_id", "market"), "store_id", "left")
+            totals = (
+                table.read(during=by_store)
+                .unionByName(placed.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+                .groupBy(*keys)
+                .agg(
+                    *(F.sum(name).alias(name) for name in _LATENESS_COUNTS),
+                    *(F.max(name).alias(name) for name in ("max_delay_days", "batch_id", "is_new")),
+                )
+            )
+            is_due = F.col("is_new") & ~F.col("batch_id").eqNullSafe(batch_id)
+            table.upsert(totals.where(is_due).withColumn("batch_id", F.lit(batch_id)))
+
+    records = daily_sales.select(*STORE_DAY, *VERSION).dropDuplicates(["record_id"])
+    return keep_live(records, table, interval, add_counts)
+
+
+def _lateness_by_store(records: DataFrame) -> DataFrame:
+    """Counts per store and sending day, so that a flood from one store is small when joined."""
     reported_day = F.col("reported_at").cast("date")
     delay = F.datediff(reported_day, "business_date")
-    counts = (
-        daily_sales.select(*STORE_DAY, *VERSION)
-        .dropDuplicates(["record_id"])
-        .join(directory.select("store_id", "market"), "store_id", "left")
-        .groupBy("market", reported_day.alias("reported_day"))
-        .agg(
-            F.count("*").alias("n_records"),
-            F.count_if(delay > DUE_AFTER_DAYS).alias("late_records"),
-            F.count_if(delay < 0).alias("future_records"),
-            F.max(delay).alias("max_delay_days"),
-        )
+    return records.groupBy("store_id", reported_day.alias("reported_day")).agg(
+        F.count("*").alias("n_records"),
+        F.count_if(delay > DUE_AFTER_DAYS).alias("late_records"),
+        F.count_if(delay < 0).alias("future_records"),
+        F.max(delay).alias("max_delay_days"),
     )
-    keys = ("market", "reported_day")
-    table = KeyedTable(counts.sparkSession, f"{folder}/feed_lateness", _LATENESS_SCHEMA, keys)
-    return keep_live(counts, table, interval)
 
 
 def _as_side(feed: DataFrame, side: str, breads: Column) -> DataFrame:

@@ -38,8 +38,8 @@ def start_latest_features(
     store = Window.partitionBy("store_id")
     record = F.struct("business_date", *VERSION, *USAGE_COLUMNS)
 
-    def take_in(batch: DataFrame) -> None:
-        known = table.read(batch.select("store_id")).select("store_id", F.inline("last_days"))
+    def take_in(batch: DataFrame, _: int) -> None:
+        known = table.lookup(batch.select("store_id")).select("store_id", F.inline("last_days"))
         last_days = (
             current_days(known.unionByName(batch.select(*known.columns)), *USAGE_COLUMNS)
             .withColumn("recency", F.row_number().over(store.orderBy(F.desc("business_date"))))
@@ -60,4 +60,4 @@ def start_demand_scoring(
     unseen = F.col("business_date") >= F.lit(model.trained_before).cast("date")
     table = KeyedTable(spark, f"{folder}/demand_scores", _SCORES_SCHEMA, STORE_DAY)
     newest = current_days(projected_sales.where(unseen), *SHIFT_SALES)
-    return keep_live(newest, table, interval, lambda batch: table.upsert(model.predict(batch)))
+    return keep_live(newest, table, interval, lambda batch, _: table.upsert(model.predict(batch)))

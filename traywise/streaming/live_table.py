@@ -28,19 +28,18 @@ def keep_live(
     changes: DataFrame,
     table: KeyedTable,
     interval: str | None,
-    apply: Callable[[DataFrame], None] | None = None,
+    apply: Callable[[DataFrame, int], None] | None = None,
 ) -> LiveTable:
     """Start upserting each micro-batch of ``changes`` into ``table``, or handing it to ``apply``.
 
-    After a stop Spark repeats the unfinished micro-batch. That is harmless as long as what is
-    written are whole values rather than increments.
+    After a stop Spark repeats the unfinished micro-batch. That is harmless for whole values, while
+    increments have to recognize the repeat by its number, which ``apply`` is also given.
     """
-    apply = apply or table.upsert
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     query = (
         changes.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}_checkpoint")
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply or (lambda batch, _: table.upsert(batch)))
         .trigger(**trigger)
         .start()
     )

@@ -47,13 +47,13 @@ def start_workbook_intake(
     usage = KeyedTable(spark, f"{folder}/weekly_usage", _USAGE_SCHEMA, STORE_ITEM_PERIOD, PERIOD)
     quarantine = quarantine_table(spark, folder)
 
-    def take_in(batch: DataFrame) -> None:
+    def take_in(batch: DataFrame, _: int) -> None:
         with (
             cached(decode_workbooks(batch)) as decoded,
             cached(weekly_usage_in(decoded, items, *_UPLOAD_ORDER)) as extracted,
         ):
             dated = extracted.where(has_period())
-            contenders = usage.read(dated.select(*STORE_ITEM_PERIOD)).unionByName(dated)
+            contenders = usage.lookup(dated.select(*STORE_ITEM_PERIOD)).unionByName(dated)
             usage.upsert(keep_last(contenders, STORE_ITEM_PERIOD, _UPLOAD_ORDER))
 
             undated = extracted.where(~has_period()).withColumn("problem", F.lit("no_period"))
