@@ -7,7 +7,7 @@ import pytest
 from tests.building import across, midnight, workbook
 from tests.comparing import csv_lines, text_of, tuples
 from traywise import cli
-from traywise.domain import PLANNER_SHEET
+from traywise.domain import METRICS, PLANNER_SHEET
 from traywise.models.boosting import load_model
 
 WEEKS = range(1, 5)
@@ -67,6 +67,33 @@ def test_from_workbooks_to_predictions_step_by_step(spark, run, tmp_path):
     assert tuples(predictions, "store_id", "prediction", "predicted_trays") == [(7, 70, 6)]
 
 
+def test_one_store_names_its_own_folder_and_planner(run, tmp_path):
+    (tmp_path / "plan.xlsx").write_bytes((tmp_path / "in/7/planning/Planner.xlsx").read_bytes())
+    command = "compare-trays --reports @/in/7/weekly --item Baguette --output @/out"
+    for incomplete in ("--planners @/plan.xlsx", "--store 12", "--input @/in"):
+        with pytest.raises(SystemExit, match="either"):
+            run(f"{command} {incomplete}")
+    run(f"{command} --planners @/plan.xlsx --store 12")
+    assert column(tmp_path / "out/scenarios", "store_id") == ["12"] * 4
+    assert column(tmp_path / "out/scenarios", "difference_300_minus_275") == ["-84"] * 4
+
+
+def test_one_stores_own_csv_files_need_no_store_or_item_column(run, tmp_path):
+    trays = "bread_am_projection,bread_pm_projection,bread_total_projection"
+    days = [f"date,total_sales,{trays}", *(f"2025-01-{n:02d},1000.0,4,2,6" for n in range(1, 15))]
+    header = ",".join([*METRICS, "week", "year", "file"]).replace("_usd", "_$")
+    weeks = [header, "490, 480,,-10, -4.5,,,,,,,2.0,2025.0,a.xls", "1,1,,0,0,,,,,,,,,undated.xls"]
+    (tmp_path / "days.csv").write_text("\n".join(days))
+    (tmp_path / "weeks.csv").write_text("\n".join(weeks))
+    command = "efficiency --daily-sales @/days.csv --weekly-usage @/weeks.csv --output @/out"
+    with pytest.raises(SystemExit, match="--store"):
+        run(command)
+    run(f"{command} --store 12")
+    [week] = csv_lines(tmp_path / "out/efficiency")
+    assert (week["store_id"], week["week_no"]) == ("12", "2")
+    assert float(week["projected_vs_actual_usage_usd"]) == pytest.approx(14 * 0.45)
+
+
 def test_tuning_saves_the_better_of_the_given_settings(spark, run, tmp_path, small_tables):
     usage = f"--daily-usage {small_tables}/daily_usage.parquet --format parquet"
     run(f"tune {usage} --model-dir @/model --depths 1 4 --tree-counts 2")
@@ -76,7 +103,7 @@ def test_tuning_saves_the_better_of_the_given_settings(spark, run, tmp_path, sma
 def test_loading_a_folder_of_csv_files(spark, run, tmp_path):
     (tmp_path / "weeks" / "7").mkdir(parents=True)
     (tmp_path / "weeks" / "7" / "export.csv").write_text("week,actual_usage\n7.0,490\n8,many\n")
-    run("load-csv --input @/weeks --kind weekly_usage --output @/out")
+    run("load-csv --csv-dir @/weeks --kind weekly_usage --output @/out")
     lines = spark.read.parquet(str(tmp_path / "out/weekly_usage"))
     assert tuples(lines, "week_no", "actual_usage", "status", "reason") == [
         (7, 490, "accepted", None),

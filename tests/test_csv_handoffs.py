@@ -8,6 +8,7 @@ import re
 from collections import Counter
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.building import add_file, day, table

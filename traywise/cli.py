@@ -7,8 +7,10 @@ import logging
 from argparse import ArgumentDefaultsHelpFormatter, ArgumentParser, Namespace
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from traywise.domain import PLAN_YEAR, PLANNED_ITEM, TRAY_SIZE, Horizon, TrayScenarios
 from traywise.incremental import efficiency as stored_efficiency
@@ -20,8 +22,9 @@ from traywise.models.boosting import BoostingSettings
 from traywise.plans.catalog import all_queries
 from traywise.runtime import build_session
 from traywise.sources.csv_files import DAILY_SALES_CSV, WEEKLY_USAGE_CSV
-from traywise.sources.folders import read_csv_folder, read_workbook_folder
-from traywise.sources.outputs import read_dataset, write_table
+from traywise.sources.datasets import read_dataset
+from traywise.sources.folders import read_csv_folder, read_store_workbooks, read_workbook_folder
+from traywise.sources.outputs import write_table
 from traywise.sources.tables import SCHEMAS
 from traywise.sources.workbooks import PLANNER_FOLDER, REPORT_FOLDER
 
@@ -30,24 +33,24 @@ _CSV_LAYOUTS = {layout.kind: layout for layout in (DAILY_SALES_CSV, WEEKLY_USAGE
 
 def extract_weekly_usage(spark: SparkSession, args: Namespace) -> None:
     """Turn the stores' weekly report workbooks into a usage table."""
-    uploads = read_workbook_folder(spark, args.input, REPORT_FOLDER)
+    uploads = _uploads(spark, args, REPORT_FOLDER)
     extraction.extract_weekly_usage(uploads, extraction.item_list(spark, args.items), args.output)
 
 
 def extract_daily_sales(spark: SparkSession, args: Namespace) -> None:
     """Turn the stores' planning workbooks into daily sales and planned trays."""
-    uploads = read_workbook_folder(spark, args.input, PLANNER_FOLDER)
+    uploads = _uploads(spark, args, PLANNER_FOLDER)
     extraction.extract_daily_sales(uploads, args.output, args.year)
 
 
 def decode_cells(spark: SparkSession, args: Namespace) -> None:
     """Store every cell of every workbook in one table."""
-    extraction.store_cells(read_workbook_folder(spark, args.input), args.output)
+    extraction.store_cells(_uploads(spark, args), args.output)
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Tell for every uploaded file what extraction makes of it."""
-    uploads = read_workbook_folder(spark, args.input)
+    uploads = _uploads(spark, args)
     items = extraction.item_list(spark, args.items)
     statuses = extraction.audit_uploads(uploads, items, args.output, args.year)
     statuses.groupBy("status").count().show()
@@ -55,7 +58,7 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 
 def load_csv(spark: SparkSession, args: Namespace) -> None:
     """Load the stores' CSV files of one kind into a typed table, and quarantine bad lines."""
-    files = read_csv_folder(spark, args.input, args.kind)
+    files = read_csv_folder(spark, args.csv_dir, args.kind)
     lines = handoffs.load_csv_files(files, _CSV_LAYOUTS[args.kind], args.output)
     lines.groupBy("status", "reason").count().show()
 
@@ -78,7 +81,7 @@ def efficiency_from_csv(spark: SparkSession, args: Namespace) -> None:
 
 def compare_trays(spark: SparkSession, args: Namespace) -> None:
     """Replan every week under several tray values and compare each with usage."""
-    uploads = read_workbook_folder(spark, args.input, REPORT_FOLDER, PLANNER_FOLDER)
+    uploads = _uploads(spark, args, REPORT_FOLDER, PLANNER_FOLDER)
     analysis.compare_tray_values(uploads, args.output, _scenarios(args), args.item, _horizon(args))
 
 
@@ -111,7 +114,7 @@ def predict(spark: SparkSession, args: Namespace) -> None:
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Run or resume every stage from the workbooks to the saved model."""
     workflow = Workflow(
-        uploads=read_workbook_folder(spark, args.input, REPORT_FOLDER, PLANNER_FOLDER),
+        uploads=_uploads(spark, args, REPORT_FOLDER, PLANNER_FOLDER),
         items=extraction.item_list(spark, [*args.items, args.item]),
         work_dir=args.output,
         planned_item=args.item,
@@ -153,7 +156,11 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 _OPTIONS = {
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
-    "--input": {"required": True, "help": "folder that has a subfolder per store"},
+    "--input": {"help": "folder of uploads that has a subfolder per store"},
+    "--store": {"type": int, "help": "the store that inputs without a store belong to"},
+    "--reports": {"help": "in place of --input: one store's weekly report or folder of them"},
+    "--planners": {"help": "in place of --input: one store's planner or folder of them"},
+    "--csv-dir": {"required": True, "help": "folder of CSV files that has a subfolder per store"},
     "--tables": {"required": True, "help": "folder of <table>.parquet"},
     "--daily-sales": {"required": True, "help": "where the daily sales are"},
     "--weekly-usage": {"required": True, "help": "where the weekly usage is"},
@@ -190,24 +197,25 @@ _OPTIONS = {
     "--per-store": {"action": "store_true", "help": "use one model for each store"},
 }
 
+_UPLOADS = ("--input", "--store", "--reports", "--planners", "--output")
 _FEEDS = ("--daily-sales", "--weekly-usage")
 _PLAN = ("--start", "--weeks", "--tray-size")
 _RULES = ("--item", *_PLAN, "--tray-values", "--am-cover", "--pm-cover")
-_MODEL = ("--daily-usage", "--format", "--model-dir", "--per-store")
+_MODEL = ("--daily-usage", "--format", "--store", "--model-dir")
 _COMMANDS = {
-    extract_weekly_usage: ("--input", "--output", "--items"),
-    extract_daily_sales: ("--input", "--output", "--year"),
-    decode_cells: ("--input", "--output"),
-    audit: ("--input", "--output", "--items", "--year"),
-    load_csv: ("--input", "--kind", "--output"),
-    efficiency: (*_FEEDS, "--format", "--output", "--item", *_PLAN),
+    extract_weekly_usage: (*_UPLOADS, "--items"),
+    extract_daily_sales: (*_UPLOADS, "--year"),
+    decode_cells: _UPLOADS,
+    audit: (*_UPLOADS, "--items", "--year"),
+    load_csv: ("--csv-dir", "--kind", "--output"),
+    efficiency: (*_FEEDS, "--format", "--store", "--output", "--item", *_PLAN),
     efficiency_from_csv: (*_FEEDS, "--output", *_PLAN),
-    compare_trays: ("--input", "--output", *_RULES),
-    estimate_usage: (*_FEEDS, "--format", "--output", "--item"),
-    train: (*_MODEL, "--trees", "--depth"),
-    tune: ("--daily-usage", "--format", "--model-dir", "--depths", "--tree-counts"),
-    predict: (*_MODEL, "--output", "--start", "--tray-size"),
-    run_all: ("--input", "--output", "--items", *_RULES, "--trees", "--depth"),
+    compare_trays: (*_UPLOADS, *_RULES),
+    estimate_usage: (*_FEEDS, "--format", "--store", "--output", "--item"),
+    train: (*_MODEL, "--per-store", "--trees", "--depth"),
+    tune: (*_MODEL, "--depths", "--tree-counts"),
+    predict: (*_MODEL, "--per-store", "--output", "--start", "--tray-size"),
+    run_all: (*_UPLOADS, "--items", *_RULES, "--trees", "--depth"),
     merge_sales: ("--daily-sales", "--format", "--output"),
     merge_reports: ("--weekly-usage", "--format", "--output"),
     refresh: (*_FEEDS, "--new", "--format", "--output", "--item", *_PLAN),
@@ -240,8 +248,28 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.run(build_session(f"traywise {args.command}"), args)
 
 
+def _uploads(spark: SparkSession, args: Namespace, *folders: str) -> DataFrame:
+    """The whole chain's uploads, or those that are given for one store."""
+    offered = {REPORT_FOLDER: args.reports, PLANNER_FOLDER: args.planners}
+    given = {folder: path for folder, path in offered.items() if path}
+    if args.input and not given and args.store is None:
+        return read_workbook_folder(spark, args.input, *folders)
+    if args.input or args.store is None or not given or not given.keys() >= set(folders):
+        raise SystemExit("Give either --input, or --store with the --reports or --planners needed")
+    parts = [read_store_workbooks(spark, path, args.store, name) for name, path in given.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _dataset(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
-    return read_dataset(spark, getattr(args, table), args.format, SCHEMAS[table])
+    """An input table. One about a single store or item takes that column from the options."""
+    rows = read_dataset(spark, getattr(args, table), args.format, SCHEMAS[table])
+    if "store_id" not in rows.columns:
+        if getattr(args, "store", None) is None:
+            raise SystemExit(f"{getattr(args, table)} has no store_id, and no --store is given")
+        rows = rows.withColumn("store_id", F.lit(args.store).cast("bigint"))
+    if table == "weekly_usage" and "item" not in rows.columns and "item" in args:
+        rows = rows.withColumn("item", F.lit(args.item))
+    return rows
 
 
 def _horizon(args: Namespace) -> Horizon:

@@ -20,14 +20,20 @@ def read_workbook_folder(spark: SparkSession, input_dir: str, *folders: str) ->
 
     Given ``folders``, only files directly inside them are opened; otherwise all files are.
     """
-    uploads = _read_store_files(spark, input_dir, "*", folders)
-    return uploads.withColumnRenamed("content", "file_bytes")
+    uploads = _as_uploads(_read_files(spark, input_dir, parents=folders))
+    return uploads.where(F.col("folder").isin(*folders)) if folders else uploads
+
+
+def read_store_workbooks(spark: SparkSession, path: str, store_id: int, folder: str) -> DataFrame:
+    """One file, or a folder's files, as if ``store_id`` had uploaded them to its ``folder``."""
+    placed = F.concat(F.lit(f"{store_id}/{folder}/"), "path")
+    return _as_uploads(_read_files(spark, path).withColumn("path", placed))
 
 
 def read_csv_folder(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
     """Files at ``<input_dir>/<store>/*.csv``, with the columns of ``csv_files``."""
     return (
-        _read_store_files(spark, input_dir, "*.csv", ())
+        _as_uploads(_read_files(spark, input_dir, "*.csv"))
         .where(F.col("folder") == "")
         .select(
             "file_id",
@@ -35,41 +41,44 @@ def read_csv_folder(spark: SparkSession, input_dir: str, kind: str) -> DataFrame
             F.lit(kind).alias("kind"),
             "file_name",
             "modified_at",
-            F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+            F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("csv_text"),
         )
     )
 
 
-def _read_store_files(
-    spark: SparkSession, input_dir: str, name_pattern: str, folders: tuple[str, ...]
+def _read_files(
+    spark: SparkSession, root: str, name_pattern: str = "*", parents: tuple[str, ...] = ()
 ) -> DataFrame:
-    paths.require(spark, input_dir)
+    """The ``path`` below ``root``, ``modified_at`` and ``file_bytes`` of the files there."""
+    paths.require(spark, root)
     reader = spark.read.format("binaryFile")
-    scan = reader.load(input_dir, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    listing = literal_rows(spark, [(unquote(uri),) for uri in scan.inputFiles()], "path string")
-    if folders:
+    scan = reader.load(root, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    names = literal_rows(spark, [(unquote(uri),) for uri in scan.inputFiles()], "path string")
+    if parents:
         # A condition on file metadata is applied to the listing, before anything is opened.
-        scan = scan.where(F.element_at(F.split("_metadata.file_path", "/"), -2).isin(*folders))
+        scan = scan.where(F.element_at(F.split("_metadata.file_path", "/"), -2).isin(*parents))
 
-    relative = _relative_path(F.col("path"), paths.depth(spark, input_dir)).alias("path")
+    relative = _relative_path(F.col("path"), paths.depth(spark, root)).alias("path")
     modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    filled = scan.select(relative, modified_at, "content")
+    filled = scan.select(relative, modified_at, F.col("content").alias("file_bytes"))
     # The scan passes over files of zero bytes, but an empty upload is a fault worth reporting.
-    empty = listing.select(relative).join(filled.select("path"), "path", "left_anti")
-    files = filled.unionByName(empty.withColumn("content", F.lit(b"")), allowMissingColumns=True)
+    empty = names.select(relative).join(filled.select("path"), "path", "left_anti")
+    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
+
 
+def _as_uploads(files: DataFrame) -> DataFrame:
+    """Take each path apart into store, folder and name. Files of no store are left out."""
     store = F.regexp_extract("path", r"^(?:store_id=)?(-?\d+)/", 1)
-    located = files.select(
+    return files.select(
         F.xxhash64("path").alias("file_id"),
         store.try_cast("bigint").alias("store_id"),
         F.regexp_extract("path", r"(?s)^[^/]+/(.+)/[^/]+\z", 1).alias("folder"),
         F.substring_index("path", "/", -1).alias("file_name"),
         "modified_at",
-        "content",
+        "file_bytes",
     ).where(F.col("store_id").isNotNull())
-    return located.where(F.col("folder").isin(*folders)) if folders else located
 
 
 def _relative_path(uri: Column, root_depth: int) -> Column:
     """What is left of a file's address after its scheme, its host and the input folder."""
-    return F.regexp_replace(uri, rf"^[^:/]+:(?://[^/]*)?/(?:[^/]+/){{{root_depth}}}", "")
+    return F.regexp_replace(uri, rf"^[^:/]+:(?://[^/]*)?/(?:[^/]+/){{0,{root_depth}}}", "")
