@@ -12,7 +12,13 @@ from tests.comparing import assert_same_rows, records, run_sql, text_of, tuples
 from traywise.jobs import forecasting
 from traywise.models import boosting, evaluation, folds, small_trees
 from traywise.models.boosting import BoostingSettings
-from traywise.operators.features import FEATURES, LABEL, same_day_features
+from traywise.operators.features import (
+    FEATURES,
+    LABEL,
+    day_ahead_features,
+    next_day_features,
+    same_day_features,
+)
 from traywise.plans import demand
 from traywise.plans.catalog import sql_for
 from traywise.runtime import concurrently
@@ -97,6 +103,22 @@ def test_later_figures_never_reach_a_day_ahead_prediction(spark, small_tables, t
     assert_same_rows(first, second)
 
 
+def test_the_next_day_gets_the_features_that_it_will_have_once_it_is_past(spark):
+    usage = table(spark, "daily_usage", rising_series(20) + rising_series(6, store_id=2))
+    in_advance = next_day_features(usage.where(F.col("business_date") < day(20)))
+    afterwards = day_ahead_features(usage).where(F.col("business_date") == day(20))
+    assert in_advance.count() == 1
+    assert_same_rows(in_advance, afterwards.drop(LABEL))
+
+
+def test_the_next_day_follows_the_weekday_pattern(spark, tmp_path):
+    days = rising_series(40) + rising_series(37, store_id=2)
+    weekly = [row | {LABEL: 100 if row["business_date"].weekday() == 0 else 50} for row in days]
+    usage = table(spark, "daily_usage", weekly)
+    forecasts = forecasting.forecast_next_day(usage, str(tmp_path), FEW_TREES)
+    assert tuples(forecasts, "*") == [(1, day(41), 100, 9), (2, day(38), 50, 5)]
+
+
 def test_folds_report_and_saved_model(spark, tmp_path):
     usage = table(spark, "daily_usage", rising_series(20))
     errors = forecasting.train_model(usage, str(tmp_path), FEW_TREES)

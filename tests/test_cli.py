@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.building import across, midnight, workbook
+from tests.building import across, add_file, day, midnight, workbook
 from tests.comparing import csv_lines, text_of, tuples
 from traywise import cli
 from traywise.domain import METRICS, PLANNER_SHEET
@@ -100,6 +100,23 @@ def test_tuning_saves_the_better_of_the_given_settings(spark, run, tmp_path, sma
     assert load_model(str(tmp_path / "model")).stages[-1].getMaxDepth() == 4
 
 
+def test_forecasts_and_plans_are_for_days_yet_to_come(spark, run, tmp_path):
+    used = {"total_sales": 1375, "bread_used_est": 55}
+    projected = {"am_projected_sales": 825, "pm_projected_sales": 550}
+    for name, figures, n_days in (("daily_usage", used, 30), ("projected_sales", projected, 32)):
+        add_file(tmp_path, name, [{"business_date": day(n + 1), **figures} for n in range(n_days)])
+    usage = "--daily-usage @/daily_usage.parquet --format parquet --output @/out"
+    run(f"forecast {usage} --trees 2")
+    run(f"plan-trays {usage} --projected-sales @/projected_sales.parquet")
+
+    def stored(name, *columns):
+        return tuples(spark.read.parquet(f"{tmp_path}/out/{name}"), "business_date", *columns)
+
+    assert stored("next_day", "prediction") == [(day(31), 55)]
+    assert stored("next_week", "forecast") == [(day(n), 55) for n in range(31, 38)]
+    assert stored("tray_plan", "model_trays", "rule_trays") == [(day(31), 5, 4), (day(32), 5, 4)]
+
+
 def test_loading_a_folder_of_csv_files(spark, run, tmp_path):
     (tmp_path / "weeks" / "7").mkdir(parents=True)
     (tmp_path / "weeks" / "7" / "export.csv").write_text("week,actual_usage\n7.0,490\n8,many\n")

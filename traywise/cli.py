@@ -111,6 +111,19 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     )
 
 
+def forecast(spark: SparkSession, args: Namespace) -> None:
+    """Forecast each store's usage for its next day and for the coming week."""
+    usage = _dataset(spark, args, "daily_usage")
+    forecasting.forecast_next_day(usage, args.output, _boosting(args), args.tray_size)
+    forecasting.forecast_next_week(usage, args.output)
+
+
+def plan_trays(spark: SparkSession, args: Namespace) -> None:
+    """Turn the coming week's sales projections into trays that suffice on nine days in ten."""
+    feeds = _dataset(spark, args, "projected_sales"), _dataset(spark, args, "daily_usage")
+    forecasting.plan_next_week(*feeds, args.output, _scenarios(args))
+
+
 def run_all(spark: SparkSession, args: Namespace) -> None:
     """Run or resume every stage from the workbooks to the saved model."""
     workflow = Workflow(
@@ -165,6 +178,7 @@ _OPTIONS = {
     "--daily-sales": {"required": True, "help": "where the daily sales are"},
     "--weekly-usage": {"required": True, "help": "where the weekly usage is"},
     "--daily-usage": {"required": True, "help": "where the daily usage is"},
+    "--projected-sales": {"required": True, "help": "where the sales projections are"},
     "--new": {"nargs": "*", "default": (), "help": "batches added since the last refresh"},
     "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "format of the inputs"},
     "--kind": {"choices": list(_CSV_LAYOUTS), "required": True, "help": "what the files hold"},
@@ -200,8 +214,10 @@ _OPTIONS = {
 _UPLOADS = ("--input", "--store", "--reports", "--planners", "--output")
 _FEEDS = ("--daily-sales", "--weekly-usage")
 _PLAN = ("--start", "--weeks", "--tray-size")
-_RULES = ("--item", *_PLAN, "--tray-values", "--am-cover", "--pm-cover")
-_MODEL = ("--daily-usage", "--format", "--store", "--model-dir")
+_POLICY = ("--tray-values", "--am-cover", "--pm-cover")
+_RULES = ("--item", *_PLAN, *_POLICY)
+_USAGE = ("--daily-usage", "--format")
+_MODEL = (*_USAGE, "--store", "--model-dir")
 _COMMANDS = {
     extract_weekly_usage: (*_UPLOADS, "--items"),
     extract_daily_sales: (*_UPLOADS, "--year"),
@@ -215,6 +231,8 @@ _COMMANDS = {
     train: (*_MODEL, "--per-store", "--trees", "--depth"),
     tune: (*_MODEL, "--depths", "--tree-counts"),
     predict: (*_MODEL, "--per-store", "--output", "--start", "--tray-size"),
+    forecast: (*_USAGE, "--store", "--output", "--trees", "--depth", "--tray-size"),
+    plan_trays: ("--projected-sales", *_USAGE, "--output", "--tray-size", *_POLICY),
     run_all: (*_UPLOADS, "--items", *_RULES, "--trees", "--depth"),
     merge_sales: ("--daily-sales", "--format", "--output"),
     merge_reports: ("--weekly-usage", "--format", "--output"),

@@ -9,16 +9,18 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traywise.domain import STORE_DAY, TRAY_SIZE
+from traywise.domain import DAYS_PER_WEEK, STORE_DAY, TRAY_SIZE, TrayScenarios
 from traywise.functions.trays import trays_for_breads
 from traywise.models import boosting, evaluation, per_store
 from traywise.models.boosting import BoostingSettings
-from traywise.models.folds import expanding_folds, holdout_fold, holdout_start
+from traywise.models.folds import expanding_folds, holdout_fold, holdout_start, last_date
+from traywise.models.projection_rates import service_level_plan
+from traywise.models.week_ahead import forecast_week
 from traywise.operators import feeds
 from traywise.operators.features import (
     CAUSAL_FEATURES,
@@ -26,6 +28,7 @@ from traywise.operators.features import (
     LABEL,
     USAGE_COLUMNS,
     day_ahead_features,
+    next_day_features,
     same_day_features,
 )
 from traywise.runtime import checkpoint, concurrently, literal_rows
@@ -100,7 +103,7 @@ def predict_holdout(
     rows = checkpoint(same_day_features(usage_days(daily_usage)))
     holdout = holdout_fold(rows, holdout_start(daily_usage))
     if holdout is None:
-        scored = rows.limit(0).withColumn("prediction", F.lit(0.0))
+        scored = _no_predictions(rows)
     else:
         fit_and_save(holdout.training_set(rows), output_dir, settings)
         scored = boosting.score(boosting.load_model(output_dir), holdout.test_set(rows))
@@ -119,6 +122,42 @@ def backtest_day_ahead(
     return predictions
 
 
+def forecast_next_day(
+    daily_usage: DataFrame,
+    output_dir: str,
+    settings: BoostingSettings = BoostingSettings(),
+    tray_size: int = TRAY_SIZE,
+) -> DataFrame:
+    """Fit the day-ahead model on all days, and write each store's next day to ``next_day``."""
+    days = checkpoint(usage_days(daily_usage))
+    known, coming = day_ahead_features(days), next_day_features(days)
+    if known.isEmpty():
+        scored = _no_predictions(coming)
+    else:
+        scored = boosting.score(boosting.fit_model(known, CAUSAL_FEATURES, settings), coming)
+    forecasts = scored.select(*STORE_DAY, "prediction", _predicted_trays(tray_size))
+    return write_table(forecasts, f"{output_dir}/next_day")
+
+
+def forecast_next_week(daily_usage: DataFrame, output_dir: str) -> DataFrame:
+    """Write each store's usage for the seven days after the chain's last to ``next_week``."""
+    forecasts = forecast_week(usage_days(daily_usage), last_date(daily_usage)).drop(LABEL)
+    return write_table(forecasts, f"{output_dir}/next_week")
+
+
+def plan_next_week(
+    projected_sales: DataFrame,
+    daily_usage: DataFrame,
+    output_dir: str,
+    rule: TrayScenarios = TrayScenarios(),
+) -> DataFrame:
+    """From the two feeds, write safe tray counts for the coming projected days to ``tray_plan``."""
+    end = last_date(daily_usage)
+    first_day = end and end + timedelta(days=1)
+    plan = service_level_plan(projected_sales, daily_usage, first_day, DAYS_PER_WEEK, rule)
+    return write_table(plan.drop(LABEL), f"{output_dir}/tray_plan")
+
+
 def tune_model(
     daily_usage: DataFrame,
     model_dir: str,
@@ -168,9 +207,16 @@ def train_store_models(
     return per_store.backtest_errors(models)
 
 
+def _no_predictions(rows: DataFrame) -> DataFrame:
+    return rows.limit(0).withColumn("prediction", F.lit(0.0))
+
+
+def _predicted_trays(tray_size: int) -> Column:
+    return trays_for_breads(F.col("prediction"), tray_size).alias("predicted_trays")
+
+
 def _store_predictions(scored: DataFrame, output_dir: str, tray_size: int) -> DataFrame:
-    trays = trays_for_breads(F.col("prediction"), tray_size).alias("predicted_trays")
-    predictions = scored.select(*STORE_DAY, LABEL, "prediction", trays)
+    predictions = scored.select(*STORE_DAY, LABEL, "prediction", _predicted_trays(tray_size))
     return write_table(predictions, f"{output_dir}/predictions")
 
 

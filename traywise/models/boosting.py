@@ -28,7 +28,7 @@ WEIGHT = "n_rows"
 MERGE_TOLERANCE = 0.02
 
 # MLlib caches every partition anew for each tree, at a fixed cost that dwarfs a small task's work.
-_MIN_ROWS_PER_TASK = 100_000
+_MIN_ROWS_PER_TASK = 50_000
 _MAX_ROWS_PER_TASK = 2_000_000
 
 

@@ -45,5 +45,13 @@ def day_ahead_features(days: DataFrame) -> DataFrame:
     return with_history(days, rows_back=1).select(*STORE_DAY, *CAUSAL_FEATURES, LABEL).dropna()
 
 
+def next_day_features(days: DataFrame) -> DataFrame:
+    """:data:`CAUSAL_FEATURES` for the day after each store's last, where all of them are known."""
+    tomorrow = F.date_add(F.max("business_date"), 1).alias("business_date")
+    coming = days.groupBy("store_id").agg(tomorrow, F.lit(True).alias("is_coming"))
+    extended = with_history(days.unionByName(coming, allowMissingColumns=True), rows_back=1)
+    return extended.where("is_coming").select(*STORE_DAY, *CAUSAL_FEATURES).dropna()
+
+
 def _mean_of_full_week(column: str, week: WindowSpec) -> Column:
     return F.when(F.count(column).over(week) == DAYS_PER_WEEK, F.avg(column).over(week))

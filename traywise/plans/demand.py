@@ -60,6 +60,14 @@ def causal_backtest(spark: SparkSession, data_dir: str, output_dir: str | None =
     return forecasting.backtest_day_ahead(_feed(spark, data_dir), folder)
 
 
+def next_day_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Breads and trays for the day after each store's last, from the day-ahead model."""
+    folder = output_dir or run_folder(spark, "next-day")
+    return forecasting.forecast_next_day(_feed(spark, data_dir), folder)
+
+
 def per_store_demand_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
