@@ -168,6 +168,23 @@ def test_merging_similar_rows_loses_none_and_keeps_weekdays_apart(spark):
     assert tuples(boosting.merge_similar_rows(rows, ["dow"]), "dow") == [(n,) for n in range(7)]
 
 
+def test_merging_once_gives_each_fold_what_merging_its_own_rows_would(spark):
+    alike = [
+        row | {"total_sales": 1000 + n % 3, LABEL: 50 + n / 1_000}
+        for n, row in enumerate(rising_series(150))
+    ]
+    rows = same_day_features(table(spark, "daily_usage", alike))
+    all_folds = folds.expanding_folds(rows)
+    merged = evaluation.merge_for_folds(rows, FEATURES, all_folds)
+    assert merged.count() < rows.count() / 2
+    for fold in all_folds:
+        from_merged, from_rows = (
+            boosting.merge_similar_rows(fold.training_set(source), FEATURES)
+            for source in (merged, rows)
+        )
+        assert_same_rows(from_merged, from_rows)
+
+
 def test_a_merged_row_weighs_as_much_as_the_rows_in_it(spark):
     rows = spark.createDataFrame([(1, 0.0)] * 9 + [(2, 10.0), (3, 100.0)], f"x int, {LABEL} double")
     stump = boosting.fit_model(rows, ["x"], BoostingSettings(n_trees=1, max_depth=1))

@@ -55,12 +55,13 @@ def train_model(
     daily_usage: DataFrame, model_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Backtest the model on five folds, refit it on all rows and save it. Returns the errors."""
-    rows = checkpoint(same_day_features(usage_days(daily_usage)))
+    rows = _store_features(same_day_features(usage_days(daily_usage)), f"{model_dir}/features")
     folds = expanding_folds(rows)
+    merged = evaluation.merge_for_folds(rows, FEATURES, folds)
     predictions, _ = concurrently(
         rows.sparkSession,
-        lambda: evaluation.out_of_fold_predictions(rows, FEATURES, folds, settings),
-        lambda: fit_and_save(rows, model_dir, settings),
+        lambda: evaluation.out_of_fold_predictions(rows, merged, FEATURES, folds, settings),
+        lambda: fit_and_save(merged, model_dir, settings),
     )
     errors = evaluation.fold_errors(predictions, folds)
     _report_errors(errors, f"{model_dir}/backtest_report")
@@ -114,9 +115,11 @@ def backtest_day_ahead(
     daily_usage: DataFrame, output_dir: str, settings: BoostingSettings = BoostingSettings()
 ) -> DataFrame:
     """Backtest on features known the evening before, and keep every out-of-fold prediction."""
-    rows = checkpoint(day_ahead_features(usage_days(daily_usage)))
+    rows = day_ahead_features(usage_days(daily_usage))
+    rows = _store_features(rows, f"{output_dir}/day_ahead_features")
     folds = expanding_folds(rows)
-    predictions = evaluation.out_of_fold_predictions(rows, CAUSAL_FEATURES, folds, settings)
+    merged = evaluation.merge_for_folds(rows, CAUSAL_FEATURES, folds)
+    predictions = evaluation.out_of_fold_predictions(rows, merged, CAUSAL_FEATURES, folds, settings)
     predictions = write_table(predictions, f"{output_dir}/out_of_fold_predictions")
     _report_errors(evaluation.fold_errors(predictions, folds), f"{output_dir}/day_ahead_report")
     return predictions
@@ -207,6 +210,11 @@ def train_store_models(
     return per_store.backtest_errors(models)
 
 
+def _store_features(rows: DataFrame, path: str) -> DataFrame:
+    """Store feature rows in date order, so that scoring a fold reads only that fold's dates."""
+    return write_table(rows.sortWithinPartitions("business_date"), path)
+
+
 def _no_predictions(rows: DataFrame) -> DataFrame:
     return rows.limit(0).withColumn("prediction", F.lit(0.0))
 

@@ -74,13 +74,20 @@ def fit_model(
     return Pipeline(stages=[assembler, trees]).fit(arranged)
 
 
-def merge_similar_rows(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The mean and the number of each set of rows whose features all round to the same values."""
+def merge_similar_rows(rows: DataFrame, features: Sequence[str], *kept_apart: str) -> DataFrame:
+    """The mean and the number of each set of rows whose features all round to the same values.
+
+    Rows that differ in the columns ``kept_apart`` stay apart. Merged rows can be merged again.
+    """
+    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
     cell = [on_log_grid(F.col(name), MERGE_TOLERANCE).alias(f"{name}_cell") for name in features]
     # Rounding keeps the order in which rows were added up out of the model.
-    means = [F.round(F.avg(name), 9).alias(name) for name in (*features, LABEL)]
-    merged = rows.groupBy(*cell).agg(*means, F.count("*").alias(WEIGHT))
-    return merged.select(*features, LABEL, WEIGHT)
+    means = [
+        F.round(F.sum(weight * F.col(name)) / F.sum(weight), 9).alias(name)
+        for name in (*features, LABEL)
+    ]
+    merged = rows.groupBy(*kept_apart, *cell).agg(*means, F.sum(weight).alias(WEIGHT))
+    return merged.select(*kept_apart, *features, LABEL, WEIGHT)
 
 
 def feature_names(model: PipelineModel) -> list[str]:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from traywise.domain import METRIC_HEADERS, METRICS, Horizon
 from traywise.functions.dates import period_in_name
 from traywise.functions.text import says, trimmed
-from traywise.operators.distribution import with_each
 from traywise.operators.grid import CELL, FILE, cell_at, metric_in
 from traywise.operators.usage_reports import KEY_LABEL, item_lines
 
@@ -69,14 +68,17 @@ def header_layouts(rows: DataFrame) -> DataFrame:
 
 
 def near_misses(cells: DataFrame, items: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Texts within a few edits of an item, in the files that never spell that item exactly."""
+    """Texts within a few edits of an item, in the files that never spell that item exactly.
+
+    An edit changes a text's length by one at most, so a text only meets the items of a like size.
+    """
     texts = cells.where(F.col("text_value").isNotNull())
     texts = texts.select(*CELL, trimmed("text_value").alias("found_text"))
     folded = texts.withColumn("text", F.lower("found_text")).withColumn("size", F.length("text"))
     targets = items.select("item", F.lower("item").alias("target"))
+    like_sizes = F.sequence(F.length("target") - max_distance, F.length("target") + max_distance)
     close = (
-        with_each(folded, targets.withColumn("target_size", F.length("target")))
-        .where(F.abs(F.col("size") - F.col("target_size")) <= max_distance)
+        folded.join(targets.withColumn("size", F.explode(like_sizes)), "size")
         .withColumn("distance", F.levenshtein("text", "target", max_distance))
         .where(F.col("distance") >= 0)
     )

@@ -6,6 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from traywise.domain import STORE_DAY
 from traywise.jobs import forecasting
 from traywise.models import folds
 from traywise.models.baselines import backtest_baselines
@@ -32,7 +33,7 @@ def causal_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_series_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature row's place in the five expanding backtest folds."""
-    return folds.fold_assignments(checkpoint(demand_features(spark, data_dir)))
+    return folds.fold_assignments(checkpoint(demand_features(spark, data_dir).select(*STORE_DAY)))
 
 
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
