@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -88,6 +88,13 @@ def test_a_merge_that_fails_halfway_can_be_repeated(spark, tmp_path):
     assert tuples(sales.read(), "total_sales", "n_versions") == [(6, 2)]
 
 
+def test_a_mistyped_year_is_merged_like_any_other_day(spark, tmp_path):
+    sales, days = CurrentDailySales(spark, str(tmp_path)), [date(25, 3, 1), date(9999, 12, 31)]
+    for _ in range(2):
+        sales.merge(table(spark, "daily_sales", [{"business_date": when} for when in days]))
+    assert tuples(sales.read(), "business_date", "n_versions") == [(when, 1) for when in days]
+
+
 def test_a_late_version_is_slotted_in(spark, tmp_path):
     first, late, last = (
         {"report_year": 2025, "week_no": 1, **version}

@@ -8,7 +8,7 @@ several, so each operator says which entry wins, in order of file name and posit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from traywise.domain import PLAN_YEAR, SHIFT_SALES, STORE_DAY, TRAY_COLUMNS
@@ -72,7 +72,8 @@ def shift_plans(rows: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
             "bread_pm_projection": amount_in(cell_at(PM_COLUMN)),
         }
     ).where(F.col("header_row").isNotNull() | F.col("business_date").isNotNull())
-    just_above = within_sheet(rows).orderBy("row_no").rangeBetween(-TRAY_TABLE_ROWS, -1)
+    top_down = within_sheet(rows).orderBy(F.col("row_no").cast("bigint"))
+    just_above = top_down.rangeBetween(-TRAY_TABLE_ROWS, -1)
     entries = (
         side_rows.withColumn("header_row", F.max("header_row").over(just_above))
         .dropna(subset=["header_row", "business_date"])
@@ -136,7 +137,7 @@ def block_audit(rows: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
     dated = _date_rows(rows, MIN_AUDITED_DATES).withColumn("total_row", F.col("total.row_no"))
     # A block's total lies at or below it, so the least total further down is the next block's.
     bottom_up = within_sheet(rows).orderBy(F.desc("row_no"))
-    next_total = F.min("total_row").over(bottom_up.rangeBetween(-TOTAL_REACH, -1))
+    next_total = F.min("total_row").over(bottom_up.rowsBetween(Window.unboundedPreceding, -1))
     status = (
         F.when(F.size("dates") < MIN_WEEK_DATES, "too_few_dates")
         .when(F.col("total_row").isNull(), "no_total")

@@ -82,11 +82,14 @@ class KeyedTable:
         ordered = stamped.sortWithinPartitions(*self.time_keys) if self.time_keys else stamped
         write_table(ordered, f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
 
-    def _time_spans(self, rows: DataFrame) -> dict[str, list]:
-        """The least and the greatest value of each time key that ``rows`` have."""
+    def _time_spans(self, rows: DataFrame) -> dict[str, list[str]]:
+        """The least and the greatest value of each time key that ``rows`` have.
+
+        They are fetched as text, because PySpark cannot send a date before the year 1000 back.
+        """
         names = [name for name in self.time_keys if name in rows.columns]
-        spans = [F.array(F.min(name), F.max(name)).alias(name) for name in names]
-        return rows.agg(*spans).first().asDict() if spans else {}
+        spans = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in names]
+        return dict(zip(names, rows.agg(*spans).first())) if spans else {}
 
     def _fields(self) -> StructType:
         return StructType.fromDDL(self.schema)
