@@ -24,8 +24,8 @@ from traywise.runtime import checkpoint
 
 WEIGHT = "n_rows"
 
-# Features that differ by less than this share are finer than the trees' split candidates.
-MERGE_TOLERANCE = 0.02
+# Merged rows keep their exact means, so this share only limits how finely the trees can split.
+MERGE_TOLERANCE = 0.05
 
 # MLlib caches every partition anew for each tree, at a fixed cost that dwarfs a small task's work.
 _MIN_ROWS_PER_TASK = 50_000
