@@ -23,13 +23,14 @@ def workflow_in(spark, small_tables, tmp_path):
     return build
 
 
+def break_down(self):
+    raise OSError("disk full")
+
+
 def test_a_failed_run_resumes_to_the_result_of_a_clean_one(workflow_in, tmp_path, monkeypatch):
     def finish_times():
         return {p.parent.name: p.stat().st_mtime_ns for p in tmp_path.glob("resumed/*/_SUCCESS")}
 
-    def break_down(self):
-        raise OSError("disk full")
-
     clean, resumed = records(workflow_in("clean").run()), workflow_in("resumed")
     assert len(clean) == 6
     with monkeypatch.context() as patch, pytest.raises(WorkflowError, match="daily_sales"):
@@ -52,6 +53,19 @@ def test_a_failed_run_resumes_to_the_result_of_a_clean_one(workflow_in, tmp_path
     assert feature_names(load_model(resumed.work_dir)) == list(FEATURES)
 
 
+def test_an_interrupted_redo_leaves_no_stale_stage_finished(workflow_in, monkeypatch):
+    first = {row["stage"]: row["n_rows"] for row in records(workflow_in("run").run())}
+    narrowed = workflow_in("run", workflow_in("run").items.where("item != 'Sub Roll'"))
+    with monkeypatch.context() as patch, pytest.raises(WorkflowError, match="daily_usage"):
+        patch.setattr(Workflow, "daily_usage", break_down)
+        narrowed.run(redo=["weekly_usage"])
+    assert [s for s in STAGE_INPUTS if not narrowed.is_finished(s)] == ["daily_usage", "model"]
+
+    second = {row["stage"]: row["n_rows"] for row in records(narrowed.run())}
+    assert second["daily_sales"] == first["daily_sales"]
+    assert second["efficiency"] == second["model"] == 0 < first["model"]
+
+
 def test_stages_equal_the_separate_jobs_also_if_the_bread_is_not_tracked(
     spark, small_tables, workflow_in
 ):

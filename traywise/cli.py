@@ -17,7 +17,7 @@ from traywise.incremental import efficiency as stored_efficiency
 from traywise.incremental.daily_sales import CurrentDailySales
 from traywise.incremental.report_history import ReportHistory
 from traywise.jobs import analysis, extraction, forecasting, handoffs
-from traywise.jobs.workflow import Workflow
+from traywise.jobs.workflow import STAGE_INPUTS, Workflow
 from traywise.models.boosting import BoostingSettings
 from traywise.plans.catalog import all_queries
 from traywise.runtime import build_session
@@ -135,7 +135,7 @@ def run_all(spark: SparkSession, args: Namespace) -> None:
         rules=_scenarios(args),
         settings=_boosting(args),
     )
-    workflow.run().show()
+    workflow.run(args.redo).show()
 
 
 def merge_sales(spark: SparkSession, args: Namespace) -> None:
@@ -179,6 +179,12 @@ _OPTIONS = {
     "--weekly-usage": {"required": True, "help": "where the weekly usage is"},
     "--daily-usage": {"required": True, "help": "where the daily usage is"},
     "--projected-sales": {"required": True, "help": "where the sales projections are"},
+    "--redo": {
+        "nargs": "+",
+        "choices": list(STAGE_INPUTS),
+        "default": (),
+        "help": "finished stages to run again, with all that is built on them",
+    },
     "--new": {"nargs": "*", "default": (), "help": "batches added since the last refresh"},
     "--format": {"choices": ("csv", "parquet"), "default": "csv", "help": "format of the inputs"},
     "--kind": {"choices": list(_CSV_LAYOUTS), "required": True, "help": "what the files hold"},
@@ -233,7 +239,7 @@ _COMMANDS = {
     predict: (*_MODEL, "--per-store", "--output", "--start", "--tray-size"),
     forecast: (*_USAGE, "--store", "--output", "--trees", "--depth", "--tray-size"),
     plan_trays: ("--projected-sales", *_USAGE, "--output", "--tray-size", *_POLICY),
-    run_all: (*_UPLOADS, "--items", *_RULES, "--trees", "--depth"),
+    run_all: (*_UPLOADS, "--redo", "--items", *_RULES, "--trees", "--depth"),
     merge_sales: ("--daily-sales", "--format", "--output"),
     merge_reports: ("--weekly-usage", "--format", "--output"),
     refresh: (*_FEEDS, "--new", "--format", "--output", "--item", *_PLAN),

@@ -1,13 +1,14 @@
 """All stages from raw workbooks to the saved demand model, in a run that can be resumed.
 
 Each stage writes one Parquet table into the work folder, and later stages read it from there. A
-table counts as finished only once Spark has marked it so. Use a new work folder for new uploads
-or other settings: a finished stage is not checked against either.
+table counts as finished only once Spark has marked it so, and only while none of its inputs is
+newer. New uploads or other settings go unnoticed: name the first stage they affect in ``redo``.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -56,19 +57,18 @@ class Workflow:
     rules: TrayScenarios = TrayScenarios()
     settings: BoostingSettings = BoostingSettings()
 
-    def run(self) -> DataFrame:
-        """Run the unfinished stages and those built on them, and return the control totals."""
-        redone, blocked, failures = set(), set(), {}
+    def run(self, redo: Collection[str] = ()) -> DataFrame:
+        """Run what is unfinished or in ``redo`` and all built on it; return the control totals."""
+        blocked, failures = set(), {}
         for stage, inputs in STAGE_INPUTS.items():
             if blocked.intersection(inputs):
                 log.warning("Stage %s cannot run without its inputs", stage)
                 blocked.add(stage)
-            elif self.is_finished(stage) and not redone.intersection(inputs):
+            elif stage not in redo and self.is_finished(stage):
                 log.info("Stage %s is already finished", stage)
             else:
                 try:
-                    write_table(getattr(self, stage)(), f"{self.work_dir}/{stage}")
-                    redone.add(stage)
+                    write_table(getattr(self, stage)(), self._table(stage))
                 except Exception as error:
                     log.exception("Stage %s failed", stage)
                     failures[stage] = error
@@ -79,14 +79,21 @@ class Workflow:
         return self.control_totals()
 
     def is_finished(self, stage: str) -> bool:
-        """Whether a stage's table is completely written."""
-        return paths.is_complete(self.uploads.sparkSession, f"{self.work_dir}/{stage}")
+        """Whether a stage's table was completely written, from its inputs as they are now."""
+        spark = self.uploads.sparkSession
+        if not paths.is_complete(spark, self._table(stage)):
+            return False
+        written = paths.completed_at(spark, self._table(stage))
+        return all(
+            self.is_finished(source) and paths.completed_at(spark, self._table(source)) <= written
+            for source in STAGE_INPUTS[stage]
+        )
 
     def output(self, stage: str) -> DataFrame:
         """A finished stage's table."""
         if not self.is_finished(stage):
             raise WorkflowError(f"Stage {stage} has not finished")
-        return self.uploads.sparkSession.read.parquet(f"{self.work_dir}/{stage}")
+        return self.uploads.sparkSession.read.parquet(self._table(stage))
 
     def control_totals(self) -> DataFrame:
         """Rows, stores and the sum of a telling column of each result, for comparing runs."""
@@ -145,3 +152,6 @@ class Workflow:
         rows = checkpoint(same_day_features(self.output("daily_usage")))
         forecasting.fit_and_save(rows, self.work_dir, self.settings)
         return rows
+
+    def _table(self, stage: str) -> str:
+        return f"{self.work_dir}/{stage}"

@@ -38,6 +38,12 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/{SUCCESS_MARKER}")
 
 
+def completed_at(spark: SparkSession, path: str) -> int:
+    """When Spark finished writing ``path``, in milliseconds by the file system's clock."""
+    file_system, marker = _resolve(spark, f"{path}/{SUCCESS_MARKER}")
+    return file_system.getFileStatus(marker).getModificationTime()
+
+
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the completely written folders directly under ``path``."""
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
