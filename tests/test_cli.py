@@ -117,11 +117,13 @@ def test_forecasts_and_plans_are_for_days_yet_to_come(spark, run, tmp_path):
     assert stored("tray_plan", "model_trays", "rule_trays") == [(day(31), 5, 4), (day(32), 5, 4)]
 
 
-def test_loading_a_folder_of_csv_files(spark, run, tmp_path):
-    (tmp_path / "weeks" / "7").mkdir(parents=True)
-    (tmp_path / "weeks" / "7" / "export.csv").write_text("week,actual_usage\n7.0,490\n8,many\n")
-    run("load-csv --csv-dir @/weeks --kind weekly_usage --output @/out")
-    lines = spark.read.parquet(str(tmp_path / "out/weekly_usage"))
+def test_loading_csv_files_beside_their_folder_leaves_them_alone(spark, run, tmp_path):
+    export = tmp_path / "weekly_usage" / "7" / "export.csv"
+    export.parent.mkdir(parents=True)
+    export.write_text("week,actual_usage\n7.0,490\n8,many\n")
+    run("load-csv --csv-dir @/weekly_usage --kind weekly_usage --output @")
+    assert export.exists()
+    lines = spark.read.parquet(str(tmp_path / "weekly_usage_lines"))
     assert tuples(lines, "week_no", "actual_usage", "status", "reason") == [
         (7, 490, "accepted", None),
         (8, None, "rejected", "bad_actual_usage"),
@@ -138,7 +140,7 @@ def test_other_commands_on_workbooks(spark, run, tmp_path):
     run("decode-cells --input @/in --output @/out")
     assert spark.read.parquet(str(tmp_path / "out/cells")).where("num_value = 490").count() == 4
     run("run-all --input @/in --output @/work --item Baguette --trees 2")
-    assert spark.read.parquet(str(tmp_path / "work/model")).count() == 22
+    assert spark.read.parquet(str(tmp_path / "work/stages/model")).count() == 22
 
 
 def test_efficiency_from_csv_folders(run, tmp_path):

@@ -135,7 +135,7 @@ def test_a_refresh_recomputes_only_the_stores_that_changed(spark, messy, tmp_pat
 
     before, after = efficiency.refresh_efficiency(daily, weekly, str(tmp_path), changed)
     assert_same_rows(after, expected)
-    written = spark.read.parquet(str(max((tmp_path / "efficiency").iterdir())))
+    written = spark.read.parquet(str(max((tmp_path / "current_efficiency").iterdir())))
     assert tuples(written.select("store_id").distinct(), "store_id") == [(1,), (3,)]
     assert set(tuples(efficiency.movements(before, after).where("is_new"), "store_id")) == {(3,)}
 

@@ -29,7 +29,8 @@ def break_down(self):
 
 def test_a_failed_run_resumes_to_the_result_of_a_clean_one(workflow_in, tmp_path, monkeypatch):
     def finish_times():
-        return {p.parent.name: p.stat().st_mtime_ns for p in tmp_path.glob("resumed/*/_SUCCESS")}
+        markers = tmp_path.glob("resumed/stages/*/_SUCCESS")
+        return {marker.parent.name: marker.stat().st_mtime_ns for marker in markers}
 
     clean, resumed = records(workflow_in("clean").run()), workflow_in("resumed")
     assert len(clean) == 6
@@ -40,8 +41,8 @@ def test_a_failed_run_resumes_to_the_result_of_a_clean_one(workflow_in, tmp_path
     assert set(first) == {"decoded_workbooks", "weekly_usage", "scenarios"}
 
     # A made-up leftover of a write that was cut off.
-    (tmp_path / "resumed/daily_sales").mkdir()
-    (tmp_path / "resumed/daily_sales/part-0.parquet").write_bytes(b"PAR1")
+    (tmp_path / "resumed/stages/daily_sales").mkdir()
+    (tmp_path / "resumed/stages/daily_sales/part-0.parquet").write_bytes(b"PAR1")
     with pytest.raises(WorkflowError):
         resumed.output("daily_sales")
     assert_same_rows(resumed.run(), clean)

@@ -52,7 +52,8 @@ def refresh_efficiency(
     if stores is not None:
         daily_sales, weekly_usage = records_of(stores, daily_sales, weekly_usage)
     fresh = plan_efficiency(daily_sales, weekly_usage, item, horizon, tray_size)
-    table = KeyedTable(fresh.sparkSession, f"{folder}/efficiency", fresh.schema.toDDL(), _KEYS)
+    path = f"{folder}/current_efficiency"
+    table = KeyedTable(fresh.sparkSession, path, fresh.schema.toDDL(), _KEYS)
     before = table.read()
     table.upsert(fresh)
     return before, table.read()

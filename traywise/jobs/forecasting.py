@@ -106,8 +106,9 @@ def predict_holdout(
     if holdout is None:
         scored = _no_predictions(rows)
     else:
-        fit_and_save(holdout.training_set(rows), output_dir, settings)
-        scored = boosting.score(boosting.load_model(output_dir), holdout.test_set(rows))
+        model_dir = f"{output_dir}/rehearsal"
+        fit_and_save(holdout.training_set(rows), model_dir, settings)
+        scored = boosting.score(boosting.load_model(model_dir), holdout.test_set(rows))
     return _store_predictions(scored, output_dir, TRAY_SIZE)
 
 

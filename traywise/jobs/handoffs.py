@@ -21,10 +21,11 @@ USAGE_COLUMNS = ("item", "week_no", "report_year", "file_name", *METRICS)
 def load_csv_files(files: DataFrame, layout: CsvLayout, output_dir: str) -> DataFrame:
     """Store all data lines of one kind of CSV file, and return them.
 
-    One pass writes the typed table to ``<kind>/status=accepted`` and the quarantine to
-    ``<kind>/status=rejected``, so the two always add up to the input.
+    One pass writes the typed table to ``<kind>_lines/status=accepted`` and the quarantine to
+    ``<kind>_lines/status=rejected``, so the two always add up to the input.
     """
-    return write_table(parse_csv_files(files, layout), f"{output_dir}/{layout.kind}", ["status"])
+    path = f"{output_dir}/{layout.kind}_lines"
+    return write_table(parse_csv_files(files, layout), path, ["status"])
 
 
 def validate_feed(feed: DataFrame, rules: Mapping[str, Column], output_dir: str) -> DataFrame:

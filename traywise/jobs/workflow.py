@@ -1,6 +1,6 @@
 """All stages from raw workbooks to the saved demand model, in a run that can be resumed.
 
-Each stage writes one Parquet table into the work folder, and later stages read it from there. A
+Each stage writes the Parquet table ``stages/<name>``, and later stages read it from there. A
 table counts as finished only once Spark has marked it so, and only while none of its inputs is
 newer. New uploads or other settings go unnoticed: name the first stage they affect in ``redo``.
 """
@@ -154,4 +154,4 @@ class Workflow:
         return rows
 
     def _table(self, stage: str) -> str:
-        return f"{self.work_dir}/{stage}"
+        return f"{self.work_dir}/stages/{stage}"

@@ -81,7 +81,7 @@ def validate_daily_sales(
     checked = handoffs.validate_feed(
         read_table(spark, data_dir, "daily_sales"),
         validation.daily_sales_rules(),
-        output_dir or run_folder(spark, "daily-checks"),
+        f"{output_dir or run_folder(spark, 'checks')}/daily_sales_checks",
     )
     return validation.violations(checked, "store_id", "business_date")
 
@@ -93,7 +93,7 @@ def validate_weekly_usage(
     checked = handoffs.validate_feed(
         read_table(spark, data_dir, "weekly_usage"),
         validation.weekly_usage_rules(),
-        output_dir or run_folder(spark, "weekly-checks"),
+        f"{output_dir or run_folder(spark, 'checks')}/weekly_usage_checks",
     )
     return validation.violations(checked, "store_id", "item", "file_name")
 

@@ -44,7 +44,7 @@ def start_workbook_intake(
     The checkpoint records which input is done, so a restart decodes no finished file again.
     """
     spark = uploads.sparkSession
-    usage = KeyedTable(spark, f"{folder}/weekly_usage", _USAGE_SCHEMA, STORE_ITEM_PERIOD, PERIOD)
+    usage = KeyedTable(spark, f"{folder}/uploaded_usage", _USAGE_SCHEMA, STORE_ITEM_PERIOD, PERIOD)
     quarantine = quarantine_table(spark, folder)
 
     def take_in(batch: DataFrame, _: int) -> None:
