@@ -71,10 +71,11 @@ def named(columns: str, rows: Iterable[tuple]) -> list[dict]:
 
 
 def add_file(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
-    """Append one Parquet file to a table of a data folder."""
+    """Append one Parquet file to a table. It appears whole, since a stream may be watching."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(name, rows), folder / "_arriving")
+    (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def across(first_column: int, *values: object) -> dict[int, object]:

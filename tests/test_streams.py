@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,6 +74,29 @@ def test_a_running_stream_opens_and_withdraws_an_alert(spark, tmp_path):
         live.query.stop()
 
 
+def test_lateness_keeps_counting_while_its_query_is_left_running(spark, tmp_path):
+    def send(*numbers):
+        dated = {"business_date": day(1), "reported_at": midnight(5)}
+        add_file(tmp_path, "daily_sales", [{"record_id": n, **dated} for n in numbers])
+
+    add_file(tmp_path, "store_directory", [])
+    send(1, 2)
+    folders = str(tmp_path), str(tmp_path / "output")
+    with ThreadPoolExecutor(1) as pool:
+        call = pool.submit(streams.stream_feed_lateness, spark, *folders, "100 milliseconds")
+        while not (spark.streams.active or call.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for numbers in ((2, 3), (1,), (4,)):
+                query.processAllAvailable()
+                send(*numbers)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert tuples(call.result(), "*") == [(None, day(5), 4, 4, 0, 4)]
+
+
 def test_workbook_intake(spark, built_cells, tmp_path):
     uploads = {(f["store_id"], f["file_name"]): f for f in messy_tables()["workbook_files"]}
     found = run_sql(sql_for("report_item_metrics"), built_cells)
