@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 # What identifies and orders documents inside the operators. Neither part is ever null.
 KEY = ["doc", "variant"]
 
+# Letters, their marks and digits, for a character class. Naming ASCII first makes Java faster.
+TERM_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
+
 _FIRST_STAND_IN_ID = 1 << 62
 
 
@@ -26,6 +29,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def terms_of(text: Column | str) -> Column:
+    """The runs of letters and digits in a text, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(f"[{TERM_CHARACTERS}]+"), 0)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """Only the key and the text of each row."""
     return docs.select(*_key(), or_empty("text").alias("text"))

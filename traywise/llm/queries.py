@@ -4,11 +4,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from traywise.llm.chat import format_reply_trees, read_masked_text, read_turns
+from traywise.llm.decontamination import find_contamination
+from traywise.llm.documents import or_empty
+from traywise.llm.line_dedup import remove_repeated_lines
+from traywise.llm.near_dedup import near_duplicate_classes
+from traywise.llm.neighbours import nearest_neighbours
 from traywise.llm.packing import pack
+from traywise.llm.pii import IDENTIFIERS, sanitise
 from traywise.llm.quality import fit_quality, score_quality
+from traywise.llm.reply_trees import chain_turns
+from traywise.llm.substring_dedup import remove_repeated_passages
 from traywise.llm.tokenizing import cut_into_pieces
 from traywise.llm.toxicity import fit_toxicity, score_toxicity
 from traywise.llm.training import is_held_out
@@ -16,6 +25,9 @@ from traywise.llm.training import is_held_out
 TOXIC_FROM = 0.5
 GOOD_QUALITY_FROM = 0.3
 
+NEIGHBOURS = 20
+QUERY_EVERY = 20
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
 SEQUENCE_TOKENS = 4096
@@ -45,6 +57,84 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _verdicts(score_quality(docs, model), "quality", GOOD_QUALITY_FROM)
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are much like an earlier one."""
+    cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_removed", "text")
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to earlier ones, and a digest of the words that stay."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    single_spaced = F.trim(F.regexp_replace(or_empty("text"), r"\s{2,}|[\t-\r]", " "))
+    kept = F.col("kept")
+    spaces = F.octet_length(kept) - F.octet_length(F.replace(kept, F.lit(" ")))
+    return cleaned.withColumn("kept", single_spaced).select(
+        "doc_id",
+        (F.col("n_removed") + spaces + (kept != "").cast("int")).alias("n_words"),
+        "n_removed",
+        F.sha2(kept, 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates."""
+    classes = near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    return classes.select("doc_id", "class_id", "class_size", "is_representative")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, and which."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    leaks = find_contamination(docs, benchmark)
+    return leaks.select("doc_id", "contaminated", "item_ids", "similarity")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers by kind, all spans as ``kind:start:end``, and its clean text."""
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def as_text(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return sanitise(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in IDENTIFIERS),
+        F.sha2(as_text(of_kind(*IDENTIFIERS)), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+        "text",
+    )
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest rows to each vector whose id is a multiple of :data:`QUERY_EVERY`."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(queries, vectors, NEIGHBOURS)
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format each conversation, then count and digest what can be read back from that text."""
+    chats = format_reply_trees(chain_turns(turns)).select(
+        "conv_id",
+        read_turns(F.col("formatted")).alias("turns"),
+        read_masked_text(F.col("formatted"), F.col("loss_mask")).alias("masked"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    return chats.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("masked").cast("long").alias("loss_chars"),
+        F.sha2("masked", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in a training sequence."""
     return packing_manifest(read_table(spark, data_dir, "documents"))

@@ -100,12 +100,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     It depends on the text alone, so equal texts tie. A null or empty text scores as one without
     any known term. Other columns pass through, but for one named ``toxicity``.
     """
+    return docs.withColumn("toxicity", _toxicity(model))
 
+
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
+    """The rows whose toxicity is below ``threshold``, with their columns as given."""
+    return docs.where(_toxicity(model) < threshold)
+
+
+def _toxicity(model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> np.ndarray:
         row, slot = _slots(*_hashed_terms(texts), model.terms)
         return sigmoid(_logits(model, row, slot, len(texts))[0])
 
-    return docs.withColumn("toxicity", scores_of_text(score))
+    return scores_of_text(score)
 
 
 def _hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

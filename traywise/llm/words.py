@@ -91,16 +91,16 @@ def sequence_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return mix(combined)
 
 
-def text_bites(texts: pa.Array) -> Iterator[slice]:
-    """Slices of whole texts that hold about :data:`BITE_BYTES` each."""
-    # A text also costs memory that does not depend on its length.
-    return bites(pc.binary_length(texts).to_numpy() + 256, BITE_BYTES)
+def text_bites(*columns: pa.Array) -> Iterator[slice]:
+    """Slices of whole rows in which these text columns hold about :data:`BITE_BYTES`."""
+    # A row also costs memory that does not depend on its length.
+    return bites(sum(pc.binary_length(texts).to_numpy() for texts in columns) + 256, BITE_BYTES)
 
 
-def in_bites(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches whose ``text`` column holds about :data:`BITE_BYTES`."""
+def in_bites(batches: Iterable[pa.RecordBatch], *columns: str) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches whose ``text``, or these columns, hold about :data:`BITE_BYTES`."""
     for batch in batches:
-        for bite in text_bites(batch["text"]):
+        for bite in text_bites(*(batch[name] for name in columns or ["text"])):
             yield batch[bite]
 
 
