@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from tests.comparing import assert_same_rows, records, run_sql
-from traywise.operators.bootstrap import mean_intervals
+from traywise.operators.bootstrap import draws_in_block, mean_intervals
 from traywise.plans import policies, waste
 from traywise.plans.catalog import sql_for
 from traywise.runtime import literal_rows
@@ -22,7 +23,15 @@ def assert_bootstrap_bounds(interval, values):
     assert p95 - 1e-9 <= interval["ci_high"] <= p99 + 1e-9
 
 
-def test_bootstrap_for_tiny_skewed_and_large_groups(spark):
+@pytest.mark.parametrize("size", [1, 3, 40, 700])
+def test_every_replicate_draws_as_many_members_as_the_group_has(size):
+    blocks = [draws_in_block(block, size, 16, 2_000) for block in range(-(-size // 16))]
+    assert (sum(blocks) == size).all()
+    assert blocks[-1].mean() == pytest.approx((size - 1) % 16 + 1, rel=0.05)
+
+
+@pytest.mark.parametrize("block_members", [16, 10_000])
+def test_bootstrap_for_tiny_skewed_and_large_groups(spark, block_members):
     random = np.random.default_rng(1)
     groups = {
         "one": [4.25],
@@ -33,13 +42,14 @@ def test_bootstrap_for_tiny_skewed_and_large_groups(spark):
     }
     members = [(name, n, x) for name, values in groups.items() for n, x in enumerate(values)]
     rows = literal_rows(spark, members, "market string, store bigint, x double")
-    intervals = records(mean_intervals(rows, "market", "store", "x"))
+    resample = partial(mean_intervals, block_members=block_members)
+    intervals = records(resample(rows, "market", "store", "x"))
     assert len(intervals) == len(groups)
     for interval in intervals:
         values = groups[interval["market"]]
         assert (interval["size"], interval["mean"]) == pytest.approx((len(values), np.mean(values)))
         assert_bootstrap_bounds(interval, values)
-    assert_same_rows(mean_intervals(rows.repartition(5), "market", "store", "x"), intervals)
+    assert_same_rows(resample(rows.repartition(5), "market", "store", "x"), intervals)
 
 
 @pytest.mark.parametrize("data", ["messy", "tables"])

@@ -1,24 +1,25 @@
 """Bootstrap confidence intervals for group means.
 
-Every random draw is a hash of a member and a replicate number, so reruns and retried tasks give
-the same bounds however the rows are ordered or partitioned.
+Every replicate draws as many members as its group has, with replacement. A group is cut into
+blocks, the draws are shared among the blocks multinomially, and each block makes its own. That is
+exactly the same distribution at any size, and no task holds more than a block. All seeds come from
+block numbers, so reruns and retried tasks give the same bounds.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traywise.runtime import checkpoint
+from traywise.operators.distribution import has_oversized_group, look_back
+from traywise.runtime import checkpoint, ship_with_tasks
 
-REPLICATES = 2_000
-MAX_LISTED_MEMBERS = 500
+ship_with_tasks(__name__)
 
-# P(X <= k) for a Poisson variable of mean 1; larger counts are rarer than one in a billion.
-_POISSON_CDF = list(accumulate(math.exp(-1) / math.factorial(k) for k in range(12)))
+REPLICATES = 2_000
+BLOCK_MEMBERS = 10_000
 
 
 def mean_intervals(
@@ -28,62 +29,52 @@ def mean_intervals(
     value: str,
     confidence: float = 0.95,
     replicates: int = REPLICATES,
-    max_listed: int = MAX_LISTED_MEMBERS,
+    block_members: int = BLOCK_MEMBERS,
 ) -> DataFrame:
-    """Each group's ``size`` and ``mean``, and the percentile bounds ``ci_low`` and ``ci_high``.
+    """Each group's ``size`` and ``mean``, and the percentile bounds ``ci_low`` and ``ci_high``."""
 
-    Groups of up to ``max_listed`` members are resampled from a list of their values. Larger ones
-    are never gathered: each member draws its own number of copies from a Poisson distribution
-    (Hanley and MacGibbon, 2006), which at such sizes is equivalent and needs only partial sums.
-    """
-    # A struct around the key lets the null group take part in joins.
-    members = checkpoint(rows.select(F.struct(group).alias("key"), member, value))
-    sizes = members.groupBy("key").agg(F.count("*").alias("size"), F.avg(value).alias("mean"))
-    large = sizes.where(F.col("size") > max_listed).select("key")
-    replicate = F.explode(F.sequence(F.lit(1), F.lit(replicates)))
+    def resample(members: pa.Table) -> pa.Table:
+        values = members.sort_by("number")["value"].to_numpy()
+        block, size = members["block"][0].as_py(), members["size"][0].as_py()
+        random = np.random.default_rng(block)
+        draws = draws_in_block(block, size, block_members, replicates)
+        totals = [random.choice(values, count).sum() for count in draws]
+        return pa.table({"key": members["key"][:1], "totals": [totals]})
 
-    listed = (
-        members.join(large, "key", "left_anti")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(value)).alias("values"))
-        .withColumn("replicate", replicate)
-        .select("key", _mean_of_resample(F.col("values"), F.col("replicate")).alias("resampled"))
-    )
-    weighted = (
-        members.join(large, "key", "left_semi")
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, member)
-        .withColumn("replicate", replicate)
-        .withColumn("copies", _poisson_draw(F.xxhash64(member, "replicate")))
-        .groupBy("key", "replicate")
-        .agg(_weighted_mean(F.col(value), F.col("copies")).alias("resampled"))
-        .drop("replicate")
-    )
+    # A struct around the key lets the null group take part in joins.
+    members = checkpoint(rows.select(F.struct(group), member, value).toDF("key", "member", "value"))
+    sizes = members.groupBy("key").agg(F.count("*").alias("size"), F.avg("value").alias("mean"))
+    split = has_oversized_group(members, ["key"])
+    numbered = look_back(members, ["key"], ["member"], split=split, sums={"number": F.lit(1)})
     tail = (1 - confidence) / 2
     bounds = (
-        listed.unionByName(weighted)
+        numbered.join(sizes.drop("mean"), "key")
+        .withColumn("block", F.floor(F.col("number") / block_members))
+        .repartition("key", "block")
+        .groupBy("key", "block")
+        .applyInArrow(resample, f"{members.select('key').schema.toDDL()}, totals array<double>")
+        .select("key", F.posexplode("totals").alias("replicate", "total"))
+        .groupBy("key", "replicate")
+        .agg(F.sum("total").alias("total"))
         .groupBy("key")
-        .agg(
-            F.percentile("resampled", tail).alias("ci_low"),
-            F.percentile("resampled", 1 - tail).alias("ci_high"),
-        )
+        .agg(F.percentile("total", [tail, 1 - tail]).alias("totals"))
+    )
+    return sizes.join(bounds, "key").selectExpr(
+        "key.*", "size", "mean", "totals[0] / size AS ci_low", "totals[1] / size AS ci_high"
     )
-    return sizes.join(bounds, "key").select("key.*", "size", "mean", "ci_low", "ci_high")
-
-
-def _mean_of_resample(values: Column, replicate: Column) -> Column:
-    size = F.size(values)
-
-    def add_draw(total: Column, draw: Column) -> Column:
-        return total + values[F.pmod(F.xxhash64(replicate, draw), size)]
-
-    return F.aggregate(F.sequence(F.lit(1), size), F.lit(0.0), add_draw) / size
-
 
-def _weighted_mean(value: Column, weight: Column) -> Column:
-    return F.try_divide(F.sum(weight * value), F.sum(weight))
 
+def draws_in_block(block: int, size: int, block_members: int, replicates: int) -> np.ndarray:
+    """How many of each replicate's ``size`` draws fall on this block of a group.
 
-def _poisson_draw(random_bits: Column) -> Column:
-    uniform = F.shiftrightunsigned(random_bits, 11) / float(2**53)
-    counts = [F.when(uniform < bound, count) for count, bound in enumerate(_POISSON_CDF)]
-    return F.coalesce(*counts, F.lit(len(counts)))
+    The blocks are halved again and again, with a binomial split each time. Both halves use the same
+    seed for it, so the counts add up although the blocks never meet.
+    """
+    low, high, draws = 0, -(-size // block_members), np.full(replicates, size)
+    while high - low > 1:
+        middle = (low + high) // 2
+        members = min(high * block_members, size) - low * block_members
+        share = (middle - low) * block_members / members
+        left = np.random.default_rng([low, high]).binomial(draws, share)
+        low, high, draws = (low, middle, left) if block < middle else (middle, high, draws - left)
+    return draws
