@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import numpy as np
 import pytest
 
 from tests.building import day, named, table
@@ -72,3 +73,14 @@ def test_drift_shows_only_in_the_column_that_moved(spark):
         ("total_sales", 40, 20, 0, 0),
     ]
     assert feature_drift(rows, ["total_sales"], first_recent=day(1)).isEmpty()
+
+
+def test_drift_is_exact_for_values_less_than_one_percent_apart(spark):
+    random = np.random.default_rng(5)
+    earlier, recent = random.uniform(1000, 1003, 300).round(2), random.uniform(1001, 1004, 80).round(2)
+    days = [(day(1), x) for x in earlier] + [(day(2), x) for x in recent]
+    rows = table(spark, "daily_usage", named("business_date total_sales", days))
+    [found] = records(feature_drift(rows, ["total_sales"], first_recent=day(2)))
+    gaps = [abs((earlier <= x).mean() - (recent <= x).mean()) for _, x in days]
+    assert found["ks_distance"] == pytest.approx(max(gaps), abs=1e-12)
+    assert found["unseen_share"] == (recent > earlier.max()).mean()

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traywise.functions.numbers import on_log_grid
+from traywise.operators.distribution import look_back
+from traywise.runtime import checkpoint
 
-# Values within this share of each other are counted together.
-RESOLUTION = 0.01
+_SIDES = ("earlier", "recent")
 
 
 def feature_drift(rows: DataFrame, columns: Sequence[str], first_recent: date | None) -> DataFrame:
@@ -19,32 +19,32 @@ def feature_drift(rows: DataFrame, columns: Sequence[str], first_recent: date |
 
     ``ks_distance`` is the greatest gap between the two cumulative distributions, from 0 to 1.
     ``unseen_share`` is the share of recent values beyond the earlier range, where trees can only
-    repeat their outermost leaf. Values are counted on a logarithmic grid, so the windows hold a few
-    hundred counts per column rather than rows. A column that lacks either side is left out.
+    repeat their outermost leaf. Both are exact. A column that lacks either side is left out.
     """
     is_recent = F.col("business_date") >= F.lit(first_recent).cast("date")
-    counts = (
+    counts = checkpoint(
         rows.unpivot("business_date", list(columns), "feature", "value")
         .dropna(subset=["value"])
-        .groupBy("feature", on_log_grid(F.col("value"), RESOLUTION).alias("level"))
+        .groupBy("feature", "value")
         .agg(F.count_if(~is_recent).alias("earlier"), F.count_if(is_recent).alias("recent"))
     )
-    feature = Window.partitionBy("feature")
-    earlier_so_far, recent_so_far = (
-        F.try_divide(F.sum(side).over(feature.orderBy("level")), F.sum(side).over(feature))
-        for side in ("earlier", "recent")
+    seen = F.when(F.col("earlier") > 0, F.col("value"))
+    totals = counts.groupBy("feature").agg(
+        *(F.sum(side).alias(f"{side}_rows") for side in _SIDES),
+        F.min(seen).alias("least"),
+        F.max(seen).alias("greatest"),
     )
-    seen = F.when(F.col("earlier") > 0, F.col("level"))
-    in_range = F.col("level").between(F.min(seen).over(feature), F.max(seen).over(feature))
+    below = {f"{side}_below": F.col(side) for side in _SIDES}
+    earlier_share, recent_share = (F.try_divide(f"{side}_below", f"{side}_rows") for side in _SIDES)
+    is_seen = F.col("value").between(F.col("least"), F.col("greatest"))
+    unseen = F.sum(F.when(is_seen, 0).otherwise(F.col("recent")))
     return (
-        counts.withColumn("gap", F.abs(earlier_so_far - recent_so_far))
-        .withColumn("unseen", F.when(in_range, 0).otherwise(F.col("recent")))
-        .groupBy("feature")
+        look_back(counts, ["feature"], ["value"], split=True, sums=below)
+        .join(F.broadcast(totals), "feature")  # One row per column.
+        .groupBy("feature", "earlier_rows", "recent_rows")
         .agg(
-            F.sum("earlier").alias("earlier_rows"),
-            F.sum("recent").alias("recent_rows"),
-            F.max("gap").alias("ks_distance"),
-            F.try_divide(F.sum("unseen"), F.sum("recent")).alias("unseen_share"),
+            F.max(F.abs(earlier_share - recent_share)).alias("ks_distance"),
+            F.try_divide(unseen, "recent_rows").alias("unseen_share"),
         )
         .dropna(subset=["ks_distance"])
     )

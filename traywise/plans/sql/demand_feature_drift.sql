@@ -1,4 +1,4 @@
--- Each model column's last 28 days against its earlier ones, with values rounded to 1% steps.
+-- Each model column's last 28 days against its earlier ones.
 -- uses: demand_features
 WITH stacked AS (
     UNPIVOT demand_features
@@ -8,7 +8,7 @@ WITH stacked AS (
     SELECT
         feature,
         business_date > (SELECT max(business_date) - 28 FROM daily_usage) AS recent,
-        coalesce(sign(x) * exp(round(ln(abs(nullif(x, 0))) / 0.01) * 0.01), 0) AS x
+        x
     FROM stacked
 ), gaps AS (
     SELECT
