@@ -116,7 +116,23 @@ def test_the_next_day_follows_the_weekday_pattern(spark, tmp_path):
     weekly = [row | {LABEL: 100 if row["business_date"].weekday() == 0 else 50} for row in days]
     usage = table(spark, "daily_usage", weekly)
     forecasts = forecasting.forecast_next_day(usage, str(tmp_path), FEW_TREES)
-    assert tuples(forecasts, "*") == [(1, day(41), 100, 9), (2, day(38), 50, 5)]
+    assert tuples(forecasts, "*") == [(1, day(41), 100, 9, "model"), (2, day(38), 50, 5, "model")]
+
+
+def test_every_store_gets_a_next_day(spark, tmp_path):
+    steady = [row | {LABEL: 50} for row in rising_series(9)]
+    recent_null = [row | {LABEL: None} if row[LABEL] == 80 else row for row in rising_series(9, 2)]
+    silent = [row | {LABEL: None} for row in rising_series(8, store_id=4)]
+    usage = table(spark, "daily_usage", steady + recent_null + rising_series(3, 3) + silent)
+    others = [
+        (2, day(10), 360 / 7, 5, "recent_mean"),
+        (3, day(4), 20, 2, "recent_mean"),
+        (4, day(9), None, None, "no_usage"),
+    ]
+    forecasts = forecasting.forecast_next_day(usage, str(tmp_path), FEW_TREES)
+    assert tuples(forecasts, "*") == [(1, day(10), 50, 5, "model"), *others]
+    without_model = forecasting.forecast_next_day(usage.where("store_id > 1"), str(tmp_path))
+    assert tuples(without_model, "*") == others
 
 
 def test_folds_report_and_saved_model(spark, tmp_path):
@@ -151,45 +167,19 @@ def test_a_tuning_tie_goes_to_the_simplest_model(spark, tmp_path):
     assert (trees.getMaxDepth(), trees.getNumTrees) == (1, 2)
 
 
-def test_merging_similar_rows_loses_none_and_keeps_weekdays_apart(spark):
-    def features_of(n_stores):
-        days = [
-            row | {LABEL: row[LABEL] + store / 1_000_000}
-            for store in range(n_stores)
-            for row in rising_series(20, store)
-        ]
-        return same_day_features(table(spark, "daily_usage", days))
+def test_a_step_within_a_narrow_band_of_sales_is_learnt(spark):
+    steps = [{"total_sales": x, LABEL: 100 + 200 * (x >= 4025)} for x in range(3970, 4080)]
+    rows = table(spark, "daily_usage", steps)
+    model = boosting.fit_model(rows, ["total_sales"], FEW_TREES)
+    assert mae(boosting.score(model, rows).toPandas(), "prediction") == 0
 
-    rows = features_of(50)
-    merged = boosting.merge_similar_rows(rows, FEATURES).toPandas()
-    assert len(merged) == features_of(1).count()
-    assert merged[boosting.WEIGHT].sum() == rows.count()
-    assert merged[LABEL] @ merged[boosting.WEIGHT] == pytest.approx(rows.toPandas()[LABEL].sum())
-    assert tuples(boosting.merge_similar_rows(rows, ["dow"]), "dow") == [(n,) for n in range(7)]
 
-
-def test_merging_once_gives_each_fold_what_merging_its_own_rows_would(spark):
-    alike = [
-        row | {"total_sales": 1000 + n % 3, LABEL: 50 + n / 1_000}
-        for n, row in enumerate(rising_series(150))
-    ]
-    rows = same_day_features(table(spark, "daily_usage", alike))
-    all_folds = folds.expanding_folds(rows)
-    merged = evaluation.merge_for_folds(rows, FEATURES, all_folds)
-    assert merged.count() < rows.count() / 2
-    for fold in all_folds:
-        from_merged, from_rows = (
-            boosting.merge_similar_rows(fold.training_set(source), FEATURES)
-            for source in (merged, rows)
-        )
-        assert_same_rows(from_merged, from_rows)
-
-
-def test_a_merged_row_weighs_as_much_as_the_rows_in_it(spark):
-    rows = spark.createDataFrame([(1, 0.0)] * 9 + [(2, 10.0), (3, 100.0)], f"x int, {LABEL} double")
-    stump = boosting.fit_model(rows, ["x"], BoostingSettings(n_trees=1, max_depth=1))
-    fitted = boosting.score(stump, rows.distinct())
-    assert tuples(fitted, "x", "prediction") == [(1, 1), (2, 1), (3, 100)]
+def test_a_later_tree_adds_the_learning_rate_of_its_fit(spark):
+    rows = spark.createDataFrame([(1, 0.0), (2, 20.0), (3, 100.0)], f"x int, {LABEL} double")
+    stumps = boosting.fit_model(rows, ["x"], BoostingSettings(n_trees=2, max_depth=1))
+    # The first stump gives 10, 10 and 100, and the second fits -10, 5 and 5 to what is left.
+    fitted = tuples(boosting.score(stumps, rows), "prediction")
+    assert [value for (value,) in fitted] == pytest.approx([9, 10.5, 100.5])
 
 
 def test_donors_are_a_permutation(spark):

@@ -59,6 +59,14 @@ def test_week_ahead_follows_weekday_and_level_but_not_the_future(spark):
     assert_same_rows(without_future.drop(LABEL), found.drop(LABEL))
 
 
+def test_a_shorter_history_picks_up_a_new_weekday_pattern(spark):
+    series = [(day(n), 30 if n > 70 and n % 7 == 1 else 10) for n in range(1, 99)]
+    days = table(spark, "daily_usage", named(f"business_date {LABEL}", series))
+    for history_days, forecast in ((182, 10), (28, 30)):
+        found = forecast_week(days, day(98), history_days).where("horizon = 1")
+        assert tuples(found, "forecast") == [(forecast,)]
+
+
 def test_the_service_level_plan_covers_nine_days_in_ten(spark, tables):
     usage, projections = frame("current_usage", tables), frame("current_projections", tables)
     start, end = days_before_end(usage, 27), days_before_end(usage, 0)

@@ -19,6 +19,7 @@ from traywise.incremental.report_history import ReportHistory
 from traywise.jobs import analysis, extraction, forecasting, handoffs
 from traywise.jobs.workflow import STAGE_INPUTS, Workflow
 from traywise.models.boosting import BoostingSettings
+from traywise.models.week_ahead import HISTORY_DAYS
 from traywise.plans.catalog import all_queries
 from traywise.runtime import build_session
 from traywise.sources.csv_files import DAILY_SALES_CSV, WEEKLY_USAGE_CSV
@@ -115,7 +116,7 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     """Forecast each store's usage for its next day and for the coming week."""
     usage = _dataset(spark, args, "daily_usage")
     forecasting.forecast_next_day(usage, args.output, _boosting(args), args.tray_size)
-    forecasting.forecast_next_week(usage, args.output)
+    forecasting.forecast_next_week(usage, args.output, args.history_days)
 
 
 def plan_trays(spark: SparkSession, args: Namespace) -> None:
@@ -214,6 +215,11 @@ _OPTIONS = {
         "default": forecasting.TREE_COUNTS,
         "help": "numbers of trees to try",
     },
+    "--history-days": {
+        "type": int,
+        "default": HISTORY_DAYS,
+        "help": "days from which next week's weekday pattern is taken",
+    },
     "--per-store": {"action": "store_true", "help": "use one model for each store"},
 }
 
@@ -222,6 +228,7 @@ _FEEDS = ("--daily-sales", "--weekly-usage")
 _PLAN = ("--start", "--weeks", "--tray-size")
 _POLICY = ("--tray-values", "--am-cover", "--pm-cover")
 _RULES = ("--item", *_PLAN, *_POLICY)
+_TREES = ("--trees", "--depth")
 _USAGE = ("--daily-usage", "--format")
 _MODEL = (*_USAGE, "--store", "--model-dir")
 _COMMANDS = {
@@ -234,12 +241,12 @@ _COMMANDS = {
     efficiency_from_csv: (*_FEEDS, "--output", *_PLAN),
     compare_trays: (*_UPLOADS, *_RULES),
     estimate_usage: (*_FEEDS, "--format", "--store", "--output", "--item"),
-    train: (*_MODEL, "--per-store", "--trees", "--depth"),
+    train: (*_MODEL, "--per-store", *_TREES),
     tune: (*_MODEL, "--depths", "--tree-counts"),
     predict: (*_MODEL, "--per-store", "--output", "--start", "--tray-size"),
-    forecast: (*_USAGE, "--store", "--output", "--trees", "--depth", "--tray-size"),
+    forecast: (*_USAGE, "--store", "--output", *_TREES, "--tray-size", "--history-days"),
     plan_trays: ("--projected-sales", *_USAGE, "--output", "--tray-size", *_POLICY),
-    run_all: (*_UPLOADS, "--redo", "--items", *_RULES, "--trees", "--depth"),
+    run_all: (*_UPLOADS, "--redo", "--items", *_RULES, *_TREES),
     merge_sales: ("--daily-sales", "--format", "--output"),
     merge_reports: ("--weekly-usage", "--format", "--output"),
     refresh: (*_FEEDS, "--new", "--format", "--output", "--item", *_PLAN),

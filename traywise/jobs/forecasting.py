@@ -20,7 +20,7 @@ from traywise.models import boosting, evaluation, per_store
 from traywise.models.boosting import BoostingSettings
 from traywise.models.folds import expanding_folds, holdout_fold, holdout_start, last_date
 from traywise.models.projection_rates import service_level_plan
-from traywise.models.week_ahead import forecast_week
+from traywise.models.week_ahead import HISTORY_DAYS, forecast_week
 from traywise.operators import feeds
 from traywise.operators.features import (
     CAUSAL_FEATURES,
@@ -29,6 +29,7 @@ from traywise.operators.features import (
     USAGE_COLUMNS,
     day_ahead_features,
     next_day_features,
+    next_days,
     same_day_features,
 )
 from traywise.runtime import checkpoint, concurrently, literal_rows
@@ -57,11 +58,10 @@ def train_model(
     """Backtest the model on five folds, refit it on all rows and save it. Returns the errors."""
     rows = _store_features(same_day_features(usage_days(daily_usage)), f"{model_dir}/features")
     folds = expanding_folds(rows)
-    merged = evaluation.merge_for_folds(rows, FEATURES, folds)
     predictions, _ = concurrently(
         rows.sparkSession,
-        lambda: evaluation.out_of_fold_predictions(rows, merged, FEATURES, folds, settings),
-        lambda: fit_and_save(merged, model_dir, settings),
+        lambda: evaluation.out_of_fold_predictions(rows, FEATURES, folds, settings),
+        lambda: fit_and_save(rows, model_dir, settings),
     )
     errors = evaluation.fold_errors(predictions, folds)
     _report_errors(errors, f"{model_dir}/backtest_report")
@@ -119,8 +119,7 @@ def backtest_day_ahead(
     rows = day_ahead_features(usage_days(daily_usage))
     rows = _store_features(rows, f"{output_dir}/day_ahead_features")
     folds = expanding_folds(rows)
-    merged = evaluation.merge_for_folds(rows, CAUSAL_FEATURES, folds)
-    predictions = evaluation.out_of_fold_predictions(rows, merged, CAUSAL_FEATURES, folds, settings)
+    predictions = evaluation.out_of_fold_predictions(rows, CAUSAL_FEATURES, folds, settings)
     predictions = write_table(predictions, f"{output_dir}/out_of_fold_predictions")
     _report_errors(evaluation.fold_errors(predictions, folds), f"{output_dir}/day_ahead_report")
     return predictions
@@ -132,21 +131,32 @@ def forecast_next_day(
     settings: BoostingSettings = BoostingSettings(),
     tray_size: int = TRAY_SIZE,
 ) -> DataFrame:
-    """Fit the day-ahead model on all days, and write each store's next day to ``next_day``."""
+    """Fit the day-ahead model on all days, and write every store's next day to ``next_day``.
+
+    ``basis`` says where a forecast comes from. It is "model" if the store's last seven rows are
+    complete, or else "recent_mean" for the mean of its last seven known figures. A store that has
+    never sent a figure gets "no_usage" and nulls.
+    """
     days = checkpoint(usage_days(daily_usage))
-    known, coming = day_ahead_features(days), next_day_features(days)
-    if known.isEmpty():
-        scored = _no_predictions(coming)
-    else:
-        scored = boosting.score(boosting.fit_model(known, CAUSAL_FEATURES, settings), coming)
-    forecasts = scored.select(*STORE_DAY, "prediction", _predicted_trays(tray_size))
+    known, coming = checkpoint(day_ahead_features(days)), next_day_features(days)
+    scored = boosting.fit_and_score(known, coming, CAUSAL_FEATURES, settings)
+    stores = next_days(days).join(scored.select("store_id", "prediction"), "store_id", "left")
+    basis = (
+        F.when(F.col("prediction").isNotNull(), "model")
+        .when(F.col("recent_mean").isNotNull(), "recent_mean")
+        .otherwise("no_usage")
+    )
+    best = stores.withColumns({"basis": basis, "prediction": F.coalesce("prediction", "recent_mean")})
+    forecasts = best.select(*STORE_DAY, "prediction", _predicted_trays(tray_size), "basis")
     return write_table(forecasts, f"{output_dir}/next_day")
 
 
-def forecast_next_week(daily_usage: DataFrame, output_dir: str) -> DataFrame:
+def forecast_next_week(
+    daily_usage: DataFrame, output_dir: str, history_days: int = HISTORY_DAYS
+) -> DataFrame:
     """Write each store's usage for the seven days after the chain's last to ``next_week``."""
-    forecasts = forecast_week(usage_days(daily_usage), last_date(daily_usage)).drop(LABEL)
-    return write_table(forecasts, f"{output_dir}/next_week")
+    forecasts = forecast_week(usage_days(daily_usage), last_date(daily_usage), history_days)
+    return write_table(forecasts.drop(LABEL), f"{output_dir}/next_week")
 
 
 def plan_next_week(

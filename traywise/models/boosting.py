@@ -1,10 +1,4 @@
-"""The chain-wide demand model: gradient-boosted trees, trained by MLlib on all stores at once.
-
-Boosting passes over its training set once per tree level, 300 times in all. Under squared loss,
-rows that no split tells apart act as one row with their mean label and their number as its weight.
-So near-identical rows are merged first. Every row still counts, but the 300 passes run over a table
-that stops growing once the kinds of day that occur have all been seen.
-"""
+"""The chain-wide demand model: gradient-boosted trees, trained by MLlib on all stores' rows."""
 
 from __future__ import annotations
 
@@ -18,14 +12,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from traywise.functions.numbers import on_log_grid
 from traywise.operators.features import LABEL
-from traywise.runtime import checkpoint
-
-WEIGHT = "n_rows"
-
-# Merged rows keep their exact means, so this share only limits how finely the trees can split.
-MERGE_TOLERANCE = 0.05
 
 # MLlib caches every partition anew for each tree, at a fixed cost that dwarfs a small task's work.
 _MIN_ROWS_PER_TASK = 50_000
@@ -34,7 +21,7 @@ _MAX_ROWS_PER_TASK = 2_000_000
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Boosting with squared loss and no subsampling."""
+    """Boosting with squared loss and no subsampling. A tree adds ``learning_rate`` of its fit."""
 
     n_trees: int = 100
     max_depth: int = 3
@@ -50,9 +37,9 @@ def fit_model(
 
     MLlib picks its split candidates from a sample that depends on how rows are laid out. They are
     therefore arranged by their own values, which makes the model a function of these rows alone.
+    The rows are read twice, so pass a checkpoint or a stored table.
     """
-    merged = checkpoint(merge_similar_rows(rows, features))
-    n_rows = merged.count()
+    n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("There are no rows to train on")
     cores = rows.sparkSession.sparkContext.defaultParallelism
@@ -61,33 +48,26 @@ def fit_model(
     )
     trees = GBTRegressor(
         labelCol=LABEL,
-        weightCol=WEIGHT,
         lossType="squared",
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
-        stepSize=settings.learning_rate,
+        # MLlib fits each later tree to the gradient of the squared error, twice the residual.
+        stepSize=settings.learning_rate / 2,
         seed=settings.seed,
         maxBins=settings.max_bins,
     )
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    arranged = merged.repartition(n_tasks, *features).sortWithinPartitions(*merged.columns)
-    return Pipeline(stages=[assembler, trees]).fit(arranged)
+    dealt = rows.repartition(n_tasks, *rows.columns).select(*features, LABEL)
+    return Pipeline(stages=[assembler, trees]).fit(dealt.sortWithinPartitions(*dealt.columns))
 
 
-def merge_similar_rows(rows: DataFrame, features: Sequence[str], *kept_apart: str) -> DataFrame:
-    """The mean and the number of each set of rows whose features all round to the same values.
-
-    Rows that differ in the columns ``kept_apart`` stay apart. Merged rows can be merged again.
-    """
-    weight = F.col(WEIGHT) if WEIGHT in rows.columns else F.lit(1)
-    cell = [on_log_grid(F.col(name), MERGE_TOLERANCE).alias(f"{name}_cell") for name in features]
-    # Rounding keeps the order in which rows were added up out of the model.
-    means = [
-        F.round(F.sum(weight * F.col(name)) / F.sum(weight), 9).alias(name)
-        for name in (*features, LABEL)
-    ]
-    merged = rows.groupBy(*kept_apart, *cell).agg(*means, F.sum(weight).alias(WEIGHT))
-    return merged.select(*kept_apart, *features, LABEL, WEIGHT)
+def fit_and_score(
+    known: DataFrame, coming: DataFrame, features: Sequence[str], settings: BoostingSettings
+) -> DataFrame:
+    """Score ``coming`` with a model of ``known``. If nothing is known, no row is scored."""
+    if known.isEmpty():
+        return coming.limit(0).withColumn("prediction", F.lit(0.0))
+    return score(fit_model(known, features, settings), coming)
 
 
 def feature_names(model: PipelineModel) -> list[str]:
@@ -106,8 +86,7 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 def errors_by_tree_count(model: PipelineModel, rows: DataFrame) -> list[float]:
     """The mean absolute error on ``rows`` of the first tree, of the first two, and so on."""
     assembler, trees = model.stages
-    unweighted = assembler.transform(rows).withColumn(WEIGHT, F.lit(1))
-    return trees.evaluateEachIteration(unweighted, "absolute")
+    return trees.evaluateEachIteration(assembler.transform(rows), "absolute")
 
 
 def save_model(model: PipelineModel, model_dir: str) -> None:

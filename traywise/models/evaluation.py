@@ -9,7 +9,6 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import timedelta
 from functools import partial, reduce
 
 from pyspark.ml import PipelineModel
@@ -23,12 +22,11 @@ from traywise.models.boosting import (
     errors_by_tree_count,
     feature_names,
     fit_model,
-    merge_similar_rows,
     score,
 )
 from traywise.models.folds import Fold
 from traywise.operators.features import LABEL
-from traywise.runtime import checkpoint, concurrently, literal_rows
+from traywise.runtime import concurrently, literal_rows
 
 PREDICTION_SCHEMA = (
     f"store_id bigint, business_date date, fold int, {LABEL} double, prediction double"
@@ -45,30 +43,13 @@ IMPORTANCE_SCHEMA = (
 _ROWS_PER_CIRCLE = 100_000
 
 
-def merge_for_folds(rows: DataFrame, features: Sequence[str], folds: Sequence[Fold]) -> DataFrame:
-    """Merge similar rows in one pass for all folds, never across the start of a fold.
-
-    A merged row is dated to the start of its run of dates, which puts it in the same training sets
-    as the rows in it.
-    """
-    day = F.col("business_date")
-    starts = [F.when(day >= fold.test_start, fold.test_start) for fold in reversed(folds)]
-    before_all = folds[0].test_start - timedelta(days=1) if folds else None
-    dated = rows.withColumn("business_date", F.coalesce(*starts, F.lit(before_all).cast("date")))
-    return checkpoint(merge_similar_rows(dated, features, "business_date"))
-
-
 def out_of_fold_predictions(
-    rows: DataFrame,
-    merged: DataFrame,
-    features: Sequence[str],
-    folds: Sequence[Fold],
-    settings: BoostingSettings,
+    rows: DataFrame, features: Sequence[str], folds: Sequence[Fold], settings: BoostingSettings
 ) -> DataFrame:
-    """Every tested row with the prediction of a model of the ``merged`` rows before its fold."""
+    """Every tested row with the prediction of a model of all rows before its fold."""
 
     def predict(fold: Fold) -> DataFrame:
-        model = fit_model(fold.training_set(merged), features, settings)
+        model = fit_model(fold.training_set(rows), features, settings)
         tested = score(model, fold.test_set(rows))
         return tested.select(*STORE_DAY, F.lit(fold.number).alias("fold"), LABEL, "prediction")
 

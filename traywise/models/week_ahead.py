@@ -10,21 +10,23 @@ from pyspark.sql import functions as F
 from traywise.domain import DAYS_PER_WEEK, STORE_DAY
 from traywise.operators.features import LABEL
 
-SHAPE_DAYS = 26 * DAYS_PER_WEEK
+HISTORY_DAYS = 26 * DAYS_PER_WEEK
 LEVEL_DAYS = 4 * DAYS_PER_WEEK
 MIN_RECENT_DAYS = 14
 
 
-def forecast_week(days: DataFrame, origin: date | None) -> DataFrame:
+def forecast_week(
+    days: DataFrame, origin: date | None, history_days: int = HISTORY_DAYS
+) -> DataFrame:
     """Forecast the seven days after ``origin``, beside the usage seen on them if there is any.
 
-    A forecast is the store's median usage on that weekday over half a year, scaled by how its last
-    four weeks ran against those medians. Medians keep closures, catering orders and typos out of
-    it. ``days`` has one row per store and day; a store needs 14 of the last 28 to take part.
+    A forecast is the store's median usage on that weekday over the last ``history_days``, scaled
+    by how its last four weeks ran against those medians. Medians keep closures, catering orders and
+    typos out of it. ``days`` has one row per store and day; a store needs 14 of the last 28.
     """
     last_known, usage = F.lit(origin).cast("date"), F.col(LABEL)
     day, dow = F.col("business_date"), F.weekday("business_date")
-    history = days.where(day.between(F.date_sub(last_known, SHAPE_DAYS - 1), last_known))
+    history = days.where(day.between(F.date_sub(last_known, history_days - 1), last_known))
     usual = [
         F.coalesce(F.median(F.when(dow == weekday, usage)), F.median(usage))
         for weekday in range(DAYS_PER_WEEK)

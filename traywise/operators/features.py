@@ -45,10 +45,20 @@ def day_ahead_features(days: DataFrame) -> DataFrame:
     return with_history(days, rows_back=1).select(*STORE_DAY, *CAUSAL_FEATURES, LABEL).dropna()
 
 
+def next_days(days: DataFrame) -> DataFrame:
+    """The day after each store's last, with the ``recent_mean`` of its last seven known labels."""
+    known = F.when(F.col(LABEL).isNotNull(), F.struct("business_date", LABEL))
+    recent = F.slice(F.sort_array(F.collect_list(known), asc=False), 1, DAYS_PER_WEEK)
+    total = F.aggregate(recent, F.lit(0.0), lambda so_far, day: so_far + day[LABEL])
+    return days.groupBy("store_id").agg(
+        F.date_add(F.max("business_date"), 1).alias("business_date"),
+        F.try_divide(total, F.size(recent)).alias("recent_mean"),
+    )
+
+
 def next_day_features(days: DataFrame) -> DataFrame:
     """:data:`CAUSAL_FEATURES` for the day after each store's last, where all of them are known."""
-    tomorrow = F.date_add(F.max("business_date"), 1).alias("business_date")
-    coming = days.groupBy("store_id").agg(tomorrow, F.lit(True).alias("is_coming"))
+    coming = next_days(days).select(*STORE_DAY, F.lit(True).alias("is_coming"))
     extended = with_history(days.unionByName(coming, allowMissingColumns=True), rows_back=1)
     return extended.where("is_coming").select(*STORE_DAY, *CAUSAL_FEATURES).dropna()
 
