@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -16,10 +17,19 @@ from traywise.incremental.report_history import ReportHistory, number_versions
 from traywise.operators.feeds import null_non_finite
 from traywise.plans.catalog import sql_for
 from traywise.runtime import literal_rows
-from traywise.sources.keyed_table import KeyedTable
+from traywise.sources.keyed_table import BY_WEEK, KeyedTable
 from traywise.sources.tables import read_table
 
 SCHEMA = "key string, value int"
+DATED = "business_date date, value int"
+
+
+def week_of(day_number):
+    return (day(day_number) - date(1970, 1, 1)).days // 7
+
+
+def weeks_in(files):
+    return {int(re.search(r"_part=(\d+)", str(file))[1]) for file in files}
 
 
 def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
@@ -37,18 +47,39 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
     assert tuples(stored.lookup(wanted), "*") == [("b", 5)]
 
 
-def test_a_lookup_asks_parquet_only_for_the_days_of_the_batch(spark, tmp_path, capsys):
-    schema, keys = "business_date date, value int", ("business_date",)
-    stored = KeyedTable(spark, str(tmp_path), schema, keys, time_keys=keys, compact_after=1)
+def test_a_lookup_opens_only_the_weeks_of_the_batch(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), DATED, ("business_date",), BY_WEEK, compact_after=1)
     for value in (1, 2):
-        stored.upsert(literal_rows(spark, [(day(n), value) for n in range(value, 99)], schema))
-    found = stored.lookup(literal_rows(spark, [(day(1),), (day(3),)], "business_date date"))
-    assert tuples(found, "*") == [(day(1), 1), (day(3), 2)]
-    found.explain("formatted")
-    assert "LessThanOrEqual(business_date,2025-01-03)" in capsys.readouterr().out
+        stored.upsert(literal_rows(spark, [(day(n), value) for n in range(value, 99)], DATED))
+    found = stored.lookup(literal_rows(spark, [(day(1),), (day(90),)], "business_date date"))
+    assert tuples(found, "*") == [(day(1), 1), (day(90), 2)]
+    assert weeks_in(found.inputFiles()) == {week_of(1), week_of(90)}
     assert stored.lookup(literal_rows(spark, [], "business_date date")).isEmpty()
 
 
+def test_small_batches_leave_other_weeks_alone_and_few_folders(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), DATED, ("business_date",), BY_WEEK, compact_after=3)
+
+    state = {day(n): 0 for n in (-265, -100, 30, 60, 100)}
+    opened().upsert(literal_rows(spark, state.items(), DATED))
+    [earlier_run] = tmp_path.iterdir()
+    its_files, stored = set(earlier_run.rglob("*.parquet")), opened()
+    for number in range(1, 41):
+        changes = {day(100): number} | ({day(-265): number} if number == 40 else {})
+        batch = literal_rows(spark, changes.items(), DATED)
+        stored.upsert(batch)
+        state |= changes
+        assert len(list(tmp_path.iterdir())) <= 13
+
+    touched = {week_of(100), week_of(-265)}
+    assert weeks_in(stored.read(during=batch).inputFiles()) == touched
+    assert weeks_in(set(tmp_path.rglob("*.parquet")) - its_files) == touched
+    assert dict(opened().read().collect()) == state
+    assert all(path.exists() for path in its_files)
+    assert stored.outdated() == [(earlier_run.name, week_of(100))]
+
+
 def test_a_half_written_upsert_is_never_read(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
     for value in (1, 2):

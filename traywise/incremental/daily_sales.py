@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from traywise.domain import STORE_DAY, TRAY_COLUMNS
 from traywise.operators.feeds import VERSION, keep_last
-from traywise.sources.keyed_table import KeyedTable
+from traywise.sources.keyed_table import BY_WEEK, KeyedTable
 from traywise.sources.tables import doubles
 
 _DAYS_SCHEMA = (
@@ -26,9 +26,9 @@ class CurrentDailySales:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        dated, ledger_keys = ("business_date",), (*STORE_DAY, "record_id")
-        self.days = KeyedTable(spark, f"{folder}/current_days", _DAYS_SCHEMA, STORE_DAY, dated)
-        self.seen = KeyedTable(spark, f"{folder}/seen_records", _SEEN_SCHEMA, ledger_keys, dated)
+        record_keys = (*STORE_DAY, "record_id")
+        self.days = KeyedTable(spark, f"{folder}/current_days", _DAYS_SCHEMA, STORE_DAY, BY_WEEK)
+        self.seen = KeyedTable(spark, f"{folder}/seen_records", _SEEN_SCHEMA, record_keys, BY_WEEK)
 
     def merge(self, batch: DataFrame) -> None:
         """Take in rows of the ``daily_sales`` feed."""

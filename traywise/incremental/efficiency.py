@@ -11,7 +11,7 @@ from traywise.domain import PLANNED_ITEM, TRAY_SIZE, Horizon
 from traywise.operators.distribution import having_keys
 from traywise.operators.efficiency import plan_efficiency
 from traywise.runtime import checkpoint
-from traywise.sources.keyed_table import KeyedTable
+from traywise.sources.keyed_table import BY_STORE, KeyedTable
 
 # A hash table of this many ids takes about 60 MB.
 MAX_BROADCAST_STORES = 1_000_000
@@ -53,7 +53,7 @@ def refresh_efficiency(
         daily_sales, weekly_usage = records_of(stores, daily_sales, weekly_usage)
     fresh = plan_efficiency(daily_sales, weekly_usage, item, horizon, tray_size)
     path = f"{folder}/current_efficiency"
-    table = KeyedTable(fresh.sparkSession, path, fresh.schema.toDDL(), _KEYS)
+    table = KeyedTable(fresh.sparkSession, path, fresh.schema.toDDL(), _KEYS, BY_STORE)
     before = table.read()
     table.upsert(fresh)
     return before, table.read()

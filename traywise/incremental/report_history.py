@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traywise.domain import PERIOD, STORE_ITEM_PERIOD
+from traywise.domain import STORE_ITEM_PERIOD
 from traywise.functions.dates import has_period
 from traywise.operators.distribution import MAX_GROUP_ROWS, has_oversized_group, look_back
 from traywise.operators.feeds import VERSION, distinct_records
-from traywise.sources.keyed_table import KeyedTable
+from traywise.sources.keyed_table import BY_PERIOD, KeyedTable
 from traywise.sources.tables import doubles
 
 FIGURES = ("actual_usage", "theoretical_usage", "usage_variance_usd")
@@ -28,7 +28,7 @@ class ReportHistory:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         keys = (*STORE_ITEM_PERIOD, "record_id")
-        self.versions = KeyedTable(spark, f"{folder}/report_history", _SCHEMA, keys, PERIOD)
+        self.versions = KeyedTable(spark, f"{folder}/report_history", _SCHEMA, keys, BY_PERIOD)
 
     def merge(self, batch: DataFrame) -> None:
         """Take in rows of the ``weekly_usage`` feed.

@@ -14,6 +14,7 @@ from traywise.operators.feeds import distinct_records, null_non_finite
 from traywise.operators.validation import check_records
 from traywise.sources.csv_files import CsvLayout, parse_csv_files
 from traywise.sources.outputs import ascending, read_csv, write_csv_per_store, write_table
+from traywise.sources.tables import reading_uploads
 
 USAGE_COLUMNS = ("item", "week_no", "report_year", "file_name", *METRICS)
 
@@ -25,7 +26,8 @@ def load_csv_files(files: DataFrame, layout: CsvLayout, output_dir: str) -> Data
     ``<kind>_lines/status=rejected``, so the two always add up to the input.
     """
     path = f"{output_dir}/{layout.kind}_lines"
-    return write_table(parse_csv_files(files, layout), path, ["status"])
+    with reading_uploads(files.sparkSession):
+        return write_table(parse_csv_files(files, layout), path, ["status"])
 
 
 def validate_feed(feed: DataFrame, rules: Mapping[str, Column], output_dir: str) -> DataFrame:
@@ -66,4 +68,4 @@ def publish_usage(
     # Unless a store had to be split, numbering has already brought its lines into one task.
     sort = lines.orderBy if split else lines.sortWithinPartitions
     write_csv_per_store(sort("store_id", "line_no"), path)
-    return read_csv(lines.sparkSession, path, lines.schema).select(*lines.columns)
+    return read_csv(lines.sparkSession, path, lines.schema, line_breaks=True).select(*lines.columns)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 from functools import reduce
 
@@ -25,6 +26,7 @@ from traywise.operators.scenarios import headline_column
 from traywise.runtime import checkpoint
 from traywise.sources import paths
 from traywise.sources.outputs import write_table
+from traywise.sources.tables import reading_uploads
 from traywise.sources.workbooks import PLANNER_FOLDER, REPORT_FOLDER, decode_workbooks
 
 log = logging.getLogger(__name__)
@@ -68,7 +70,7 @@ class Workflow:
                 log.info("Stage %s is already finished", stage)
             else:
                 try:
-                    write_table(getattr(self, stage)(), self._table(stage))
+                    self._write(stage)
                 except Exception as error:
                     log.exception("Stage %s failed", stage)
                     failures[stage] = error
@@ -153,5 +155,10 @@ class Workflow:
         forecasting.fit_and_save(rows, self.work_dir, self.settings)
         return rows
 
+    def _write(self, stage: str) -> None:
+        is_first = not STAGE_INPUTS[stage]
+        with reading_uploads(self.uploads.sparkSession) if is_first else nullcontext():
+            write_table(getattr(self, stage)(), self._table(stage))
+
     def _table(self, stage: str) -> str:
         return f"{self.work_dir}/stages/{stage}"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -34,6 +35,10 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# For each overridden setting of a session: how many blocks need it, and its original value.
+_OVERRIDES: dict[tuple[int, str], tuple[int, str]] = {}
+_OVERRIDE_LOCK = threading.Lock()
+
 
 def build_session(app_name: str, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and checkpoint folder come from ``spark-submit``."""
@@ -88,6 +93,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a session setting this value until the last block that asks for it has ended."""
+    key = (id(spark), name)
+    with _OVERRIDE_LOCK:
+        blocks, original = _OVERRIDES.get(key) or (0, spark.conf.get(name))
+        _OVERRIDES[key] = blocks + 1, original
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _OVERRIDE_LOCK:
+            blocks, original = _OVERRIDES.pop(key)
+            if blocks > 1:
+                _OVERRIDES[key] = blocks - 1, original
+            else:
+                spark.conf.set(name, original)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

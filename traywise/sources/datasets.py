@@ -47,5 +47,7 @@ def _read_by_header(spark: SparkSession, path: str, declared: StructType) -> Dat
         StructField(header, StringType() if name in whole else types.get(name, StringType()))
         for header, name in zip(headers, names)
     ]
-    rows = read_csv(spark, path, StructType(fields)).toDF(*names)
+    # Numbers and dates have no line breaks, and neither has the name of a spreadsheet's tab.
+    has_text = any(types.get(n, StringType()) == StringType() for n in names if n != "sheet")
+    rows = read_csv(spark, path, StructType(fields), line_breaks=has_text).toDF(*names)
     return rows.withColumns({name: parse_whole_number(trimmed(F.col(name))) for name in whole})

@@ -1,84 +1,155 @@
 """Folders of uploaded files, read into the same shape as the upload tables.
 
 Every store has a folder of its own directly under the input folder, named ``7`` or ``store_id=7``.
-Like all of Spark's readers, these skip names that begin with a dot or an underscore.
+Tasks list and open the files through Arrow's file systems. Spark's own file source will not do:
+it passes over empty files and names that begin with a dot or an underscore, and fails on a colon.
 """
 
 from __future__ import annotations
 
-from urllib.parse import unquote
+import re
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traywise.runtime import literal_rows
+from traywise.runtime import checkpoint, ship_with_tasks
 from traywise.sources import paths
 
+ship_with_tasks(__name__)
+
+_BYTES_PER_BATCH = 32 << 20
+_FILES_PER_TASK = 1_000
+_LISTING = "path string, is_folder boolean, modified_us bigint"
+
+# Hadoop keeps a checksum beside each file that it writes to a local disk.
+_CHECKSUM_FILE = r"(?s)(^|/)\.[^/]*\.crc\z"
+
 
 def read_workbook_folder(spark: SparkSession, input_dir: str, *folders: str) -> DataFrame:
     """Files at ``<input_dir>/<store>/<folder>/<name>``, with the columns of ``workbook_files``.
 
-    Given ``folders``, only files directly inside them are opened; otherwise all files are.
+    Given ``folders``, only files directly inside them are opened; otherwise all files are. A file
+    that cannot be opened has null content, which extraction reports as unreadable.
     """
-    uploads = _as_uploads(_read_files(spark, input_dir, parents=folders))
-    return uploads.where(F.col("folder").isin(*folders)) if folders else uploads
+    root = _locate(spark, input_dir)
+    uploads = _as_uploads(_list_files(spark, root), prefix="")
+    wanted = uploads.where(F.col("folder").isin(*folders)) if folders else uploads
+    return _with_content(root, wanted)
 
 
 def read_store_workbooks(spark: SparkSession, path: str, store_id: int, folder: str) -> DataFrame:
     """One file, or a folder's files, as if ``store_id`` had uploaded them to its ``folder``."""
-    placed = F.concat(F.lit(f"{store_id}/{folder}/"), "path")
-    return _as_uploads(_read_files(spark, path).withColumn("path", placed))
+    root = _locate(spark, path)
+    return _with_content(root, _as_uploads(_list_files(spark, root), prefix=f"{store_id}/{folder}/"))
 
 
 def read_csv_folder(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:
-    """Files at ``<input_dir>/<store>/*.csv``, with the columns of ``csv_files``."""
-    return (
-        _as_uploads(_read_files(spark, input_dir, "*.csv"))
-        .where(F.col("folder") == "")
-        .select(
-            "file_id",
-            "store_id",
-            F.lit(kind).alias("kind"),
-            "file_name",
-            "modified_at",
-            F.make_valid_utf8(F.col("file_bytes").cast("string")).alias("csv_text"),
-        )
+    """Files at ``<input_dir>/<store>/*.csv``, with the columns of ``csv_files``.
+
+    A file that cannot be opened is an error, because as an empty one it would restate its store.
+    """
+    root = _locate(spark, input_dir)
+    uploads = _as_uploads(_list_files(spark, root), prefix="")
+    files = _with_content(root, uploads.where("folder = '' AND endswith(file_name, '.csv')"))
+    failure = F.raise_error(F.format_string("Cannot open %s of store %d", "file_name", "store_id"))
+    text = F.coalesce(F.make_valid_utf8(F.col("file_bytes").cast("string")), failure)
+    return files.withColumns({"kind": F.lit(kind), "csv_text": text}).select(
+        "file_id", "store_id", "kind", "file_name", "modified_at", "csv_text"
     )
 
 
-def _read_files(
-    spark: SparkSession, root: str, name_pattern: str = "*", parents: tuple[str, ...] = ()
-) -> DataFrame:
-    """The ``path`` below ``root``, ``modified_at`` and ``file_bytes`` of the files there."""
-    paths.require(spark, root)
-    reader = spark.read.format("binaryFile")
-    scan = reader.load(root, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    names = literal_rows(spark, [(unquote(uri),) for uri in scan.inputFiles()], "path string")
-    if parents:
-        # A condition on file metadata is applied to the listing, before anything is opened.
-        scan = scan.where(F.element_at(F.split("_metadata.file_path", "/"), -2).isin(*parents))
-
-    relative = _relative_path(F.col("path"), paths.depth(spark, root)).alias("path")
-    modified_at = F.col("modificationTime").cast("timestamp_ntz").alias("modified_at")
-    filled = scan.select(relative, modified_at, F.col("content").alias("file_bytes"))
-    # The scan passes over files of zero bytes, but an empty upload is a fault worth reporting.
-    empty = names.select(relative).join(filled.select("path"), "path", "left_anti")
-    return filled.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
-
-
-def _as_uploads(files: DataFrame) -> DataFrame:
-    """Take each path apart into store, folder and name. Files of no store are left out."""
-    store = F.regexp_extract("path", r"^(?:store_id=)?(-?\d+)/", 1)
+def _locate(spark: SparkSession, path: str) -> _Root:
+    paths.require(spark, path)
+    address, absolute = paths.locate(spark, path)
+    address = re.sub("^s3[an]:", "s3:", address)
+    # In an object store, Arrow's paths begin with the bucket.
+    _, bucket = FileSystem.from_uri(address)
+    return _Root(address, (bucket.rstrip("/") + absolute).rstrip("/"))
+
+
+def _list_files(spark: SparkSession, root: _Root) -> DataFrame:
+    """Each file's ``path`` and its ``name`` below the root. The subfolders are dealt out."""
+    top = spark.range(0, 1, numPartitions=1).mapInArrow(root.list_top, _LISTING)
+    dealt = top.repartition(spark.sparkContext.defaultParallelism, "path")
+    files = dealt.mapInArrow(root.list_below, _LISTING)
+    inside = F.substr("path", F.lit(len(root.path) + 2))
+    name = F.coalesce(F.nullif(inside, F.lit("")), F.substring_index("path", "/", -1))
+    return files.where(~F.col("path").rlike(_CHECKSUM_FILE)).withColumn("name", name)
+
+
+def _with_content(root: _Root, files: DataFrame) -> DataFrame:
+    """Replace ``path`` by ``file_bytes``. Files are dealt anew, as a store may have very many."""
+    files = checkpoint(files)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    dealt = files.repartition(max(cores, files.count() // _FILES_PER_TASK), "path")
+    return dealt.mapInArrow(root.read, f"{files.drop('path').schema.toDDL()}, file_bytes binary")
+
+
+class _Root(NamedTuple):
+    """An input folder, or a single file, in a form that tasks can list and open."""
+
+    address: str
+    path: str
+
+    def _file_system(self) -> FileSystem:
+        return FileSystem.from_uri(self.address)[0]
+
+    def list_top(self, _: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = self._file_system(), self.path
+        root = file_system.get_file_info(path)
+        yield _listing([root] if root.is_file else file_system.get_file_info(FileSelector(path)))
+
+    def list_below(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system = self._file_system()
+        for batch in batches:
+            yield batch.filter(~batch["is_folder"].to_numpy(zero_copy_only=False))
+            for folder in batch["path"].filter(batch["is_folder"]).to_pylist():
+                entries = file_system.get_file_info(FileSelector(folder, recursive=True))
+                yield _listing([entry for entry in entries if entry.is_file])
+
+    def read(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system = self._file_system()
+        for batch in batches:
+            contents, size = [], 0
+            for done, path in enumerate(batch["path"].to_pylist(), start=1):
+                contents.append(_content(file_system, path))
+                size += len(contents[-1] or b"")
+                if size >= _BYTES_PER_BATCH or done == len(batch):
+                    files = batch[done - len(contents) : done].drop_columns("path")
+                    yield files.append_column("file_bytes", pa.array(contents, pa.binary()))
+                    contents, size = [], 0
+
+
+def _listing(entries: list[FileInfo]) -> pa.RecordBatch:
+    columns = [
+        pa.array([entry.path for entry in entries], pa.string()),
+        pa.array([entry.type == FileType.Directory for entry in entries], pa.bool_()),
+        pa.array([(entry.mtime_ns or 0) // 1000 for entry in entries], pa.int64()),
+    ]
+    return pa.record_batch(columns, ["path", "is_folder", "modified_us"])
+
+
+def _content(file_system: FileSystem, path: str) -> bytes | None:
+    try:
+        with file_system.open_input_stream(path, compression=None) as stream:
+            return stream.read()
+    except OSError:
+        return None
+
+
+def _as_uploads(files: DataFrame, prefix: str) -> DataFrame:
+    """Take each prefixed name apart into store, folder and file. Files of no store are left out."""
+    name = F.concat(F.lit(prefix), "name")
+    store = F.regexp_extract(name, r"^(?:store_id=)?(-?\d+)/", 1)
     return files.select(
-        F.xxhash64("path").alias("file_id"),
+        F.xxhash64(name).alias("file_id"),
         store.try_cast("bigint").alias("store_id"),
-        F.regexp_extract("path", r"(?s)^[^/]+/(.+)/[^/]+\z", 1).alias("folder"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        "modified_at",
-        "file_bytes",
+        F.regexp_extract(name, r"(?s)^[^/]+/(.+)/[^/]+\z", 1).alias("folder"),
+        F.substring_index(name, "/", -1).alias("file_name"),
+        F.timestamp_micros("modified_us").cast("timestamp_ntz").alias("modified_at"),
+        "path",
     ).where(F.col("store_id").isNotNull())
-
-
-def _relative_path(uri: Column, root_depth: int) -> Column:
-    """What is left of a file's address after its scheme, its host and the input folder."""
-    return F.regexp_replace(uri, rf"^[^:/]+:(?://[^/]*)?/(?:[^/]+/){{0,{root_depth}}}", "")

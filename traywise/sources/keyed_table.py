@@ -1,9 +1,10 @@
-"""Upserts on plain Parquet, for results that are kept up to date batch by batch."""
+"""Upserts on plain partitioned Parquet, for results that are kept up to date batch by batch."""
 
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,89 +14,115 @@ from traywise.operators.distribution import having_keys
 from traywise.operators.feeds import keep_last
 from traywise.runtime import literal_rows
 from traywise.sources import paths
-from traywise.sources.outputs import write_table
+from traywise.sources.outputs import write_partitions
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+# Ways to partition a table, as SQL over its keys. The calendar or the modulus bounds their number.
+BY_WEEK = "unix_date(business_date) DIV 7"
+BY_PERIOD = "report_year * 100L + week_no"
+BY_STORE = "pmod(store_id DIV 256, 1024)"
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+# A DataFrame from ``read`` stays valid until a partition of it has been compacted this many times.
+_KEPT_SNAPSHOTS = 3
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, stored as numbered folders of changed rows.
+    """A table with one row per key, stored as numbered, partitioned folders of changed rows.
 
     An upsert writes only the rows that it changes, into a new folder, and a reader takes each
     key's row from the newest complete folder that has one. So a stop in mid-write leaves the last
-    state readable, and writing the same rows again changes nothing. After ``compact_after``
-    upserts the folders are folded into a snapshot.
-
-    Rows are stored in the order of ``time_keys``. A batch concerns the last few weeks, so a lookup
-    for it skips the years before them by Parquet's statistics instead of reading them.
+    state readable, and writing the same rows again changes nothing. A lookup opens only the
+    partitions of its keys, and a partition that is spread over more than ``compact_after`` folders
+    is folded into a snapshot on its own.
 
-    Nothing is ever deleted, which keeps a DataFrame from :meth:`read` valid while the table moves
-    on; folders numbered below the newest snapshot are free for a retention rule to remove. A table
-    takes one writer at a time.
+    A writer removes the outdated folders that it wrote itself. Those of earlier runs are left to a
+    retention job, for which :meth:`outdated` lists them. A table takes one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...]
-    time_keys: tuple[str, ...] = ()
-    compact_after: int = 16
+    partition: str = "0"
+    compact_after: int = 8
+    _written: dict[str, set[int]] = field(default_factory=dict, init=False, compare=False)
 
     def read(self, during: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those in the span of time that the rows of ``during`` cover."""
-        folders = self._live_folders()
-        if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, _version bigint, _deleted boolean")
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        if during is not None:
-            for name, span in self._time_spans(during).items():
-                rows = rows.where(F.col(name).between(*span))
-        if len(folders) > 1:
-            rows = keep_last(rows, self.keys, ["_version"])
-        return rows.where(~F.col("_deleted")).select(*self._fields().names)
+        """The current rows, or only those in the partitions that the rows of ``during`` fall in."""
+        history = self._history()
+        if during is not None and history:
+            touched = {row[0] for row in during.selectExpr(self.partition).distinct().collect()}
+            history = {part: folders for part, folders in history.items() if part in touched}
+        return self._newest(history).where("NOT _deleted").drop("_deleted")
 
     def lookup(self, keys: DataFrame) -> DataFrame:
-        """The current rows that agree with ``keys``, a frame of some or all of the key columns."""
+        """The current rows that agree with ``keys``, whose columns must decide the partition."""
         return having_keys(self.read(during=keys), keys)
 
     def upsert(self, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Insert or replace ``rows``, at most one per key; those that meet ``delete_when`` go."""
-        folders = self._live_folders()
-        self._append(rows, delete_when, _CHANGES, folders)
-        if len(folders) >= self.compact_after:
-            in_time_order = self.read().repartitionByRange(*self.time_keys, *self.keys)
-            self._append(in_time_order, None, _SNAPSHOT, self._live_folders())
-
-    def _append(
-        self, rows: DataFrame, delete_when: Column | None, kind: str, folders: list[str]
-    ) -> None:
-        version = int(folders[-1].split("-")[0]) + 1 if folders else 1
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        stamped = rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self._fields()),
-            F.lit(version).cast("bigint").alias("_version"),
-            deleted.alias("_deleted"),
+        self._append(rows.withColumn("_deleted", deleted), _CHANGES)
+        history = self._history()
+        spread = {p: names for p, names in history.items() if len(_since(names)) > self.compact_after}
+        if spread:
+            self._append(self._newest(spread), _SNAPSHOT)
+            self._remove_own_outdated()
+
+    def outdated(self) -> list[tuple[str, int]]:
+        """The folders and partition numbers whose ``<folder>/_part=<number>`` no reader needs."""
+        return [
+            (folder, part)
+            for part, folders in self._history().items()
+            for folder in folders[: len(folders) - len(_since(folders, _KEPT_SNAPSHOTS))]
+        ]
+
+    def _append(self, rows: DataFrame, kind: str) -> None:
+        complete = paths.complete_subfolders(self.spark, self.path)
+        version = int(complete[-1].split("-")[0]) + 1 if complete else 1
+        typed = (F.col(each.name).cast(each.dataType) for each in StructType.fromDDL(self.schema))
+        stamped = rows.select(*typed, "_deleted").selectExpr(
+            "*", f"{version}L AS _version", f"bigint({self.partition}) AS _part"
         )
-        ordered = stamped.sortWithinPartitions(*self.time_keys) if self.time_keys else stamped
-        write_table(ordered, f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
-
-    def _time_spans(self, rows: DataFrame) -> dict[str, list[str]]:
-        """The least and the greatest value of each time key that ``rows`` have.
-
-        They are fetched as text, because PySpark cannot send a date before the year 1000 back.
-        """
-        names = [name for name in self.time_keys if name in rows.columns]
-        spans = [F.array(F.min(name), F.max(name)).cast("array<string>") for name in names]
-        return dict(zip(names, rows.agg(*spans).first())) if spans else {}
-
-    def _fields(self) -> StructType:
-        return StructType.fromDDL(self.schema)
-
-    def _live_folders(self) -> list[str]:
-        """The newest snapshot and all changes after it, oldest first."""
-        folders = paths.complete_subfolders(self.spark, self.path)
-        snapshots = [index for index, name in enumerate(folders) if _SNAPSHOT in name]
-        return folders[max(snapshots, default=0) :]
+        folder = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
+        write_partitions(stamped.hint("rebalance", "_part"), f"{self.path}/{folder}", ["_part"])
+        self._written[folder] = {part for _, part in self._partitions(folder)}
+
+    def _remove_own_outdated(self) -> None:
+        for folder, part in self.outdated():
+            if part in self._written.get(folder, ()):
+                self._written[folder].remove(part)
+                paths.remove(self.spark, f"{self.path}/{folder}/_part={part}")
+        for folder in [folder for folder, parts in self._written.items() if not parts]:
+            del self._written[folder]
+            paths.remove(self.spark, f"{self.path}/{folder}")
+
+    def _newest(self, history: dict[int, list[str]]) -> DataFrame:
+        """Each key's last row in these partitions, be it a deletion or not."""
+        live = [f"{self.path}/{f}/_part={p}" for p, names in history.items() for f in _since(names)]
+        schema = f"{self.schema}, _deleted boolean"
+        if not live:
+            return literal_rows(self.spark, [], schema)
+        rows = self.spark.read.schema(f"{schema}, _version bigint").parquet(*live)
+        rows = keep_last(rows, self.keys, ["_version"]) if len(live) > len(history) else rows
+        return rows.select(*StructType.fromDDL(schema).names)
+
+    def _history(self) -> dict[int, list[str]]:
+        """For each partition, the complete folders that have rows of it, oldest first."""
+        complete, history = set(paths.complete_subfolders(self.spark, self.path)), defaultdict(list)
+        for folder, part in self._partitions("*"):
+            if folder in complete:
+                history[part].append(folder)
+        return history
+
+    def _partitions(self, folders: str) -> list[tuple[str, int]]:
+        found = paths.matching(self.spark, self.path, f"{folders}/_part=*")
+        return [(folder, int(name.removeprefix("_part="))) for folder, name in found]
+
+
+def _since(folders: list[str], snapshots_back: int = 1) -> list[str]:
+    """A partition's folders from its newest snapshot on, or from an earlier one."""
+    starts = [index for index, name in enumerate(folders) if _SNAPSHOT in name]
+    return folders[starts[-snapshots_back] :] if len(starts) >= snapshots_back else folders

@@ -31,9 +31,14 @@ def ascending(names: Sequence[str]) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Store ``rows`` as the Parquet table at ``path``."""
+    _replacing(rows).partitionBy(*partition_by).parquet(path)
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the Parquet table at ``path`` and return a scan of that table."""
-    _replacing(rows).partitionBy(*partition_by).parquet(path)
+    write_partitions(rows, path, partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -57,7 +62,12 @@ def write_report(paragraphs: DataFrame, path: str) -> None:
     _replacing(paragraphs).text(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read CSV files whose headers list the schema's columns; any other header is an error."""
-    reader = spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(schema).csv(path)
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | str, *, line_breaks: bool
+) -> DataFrame:
+    """Read CSV files whose headers list the schema's columns; any other header is an error.
+
+    A file whose fields may hold ``line_breaks`` cannot be split, so one task reads all of it.
+    """
+    reader = spark.read.options(**CSV_DIALECT, enforceSchema=False, mode="FAILFAST")
+    return reader.option("multiLine", line_breaks).schema(schema).csv(path)

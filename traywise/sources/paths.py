@@ -1,4 +1,4 @@
-"""Read-only questions about paths, on whichever file system Spark resolves them to."""
+"""Operations on paths, on whichever file system Spark resolves them to."""
 
 from __future__ import annotations
 
@@ -27,10 +27,11 @@ def require(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"Input does not exist: {path}")
 
 
-def depth(spark: SparkSession, path: str) -> int:
-    """How many folders lie between the file system's root and the content of ``path``."""
+def locate(spark: SparkSession, path: str) -> tuple[str, str]:
+    """The address of the file system that holds ``path``, and the absolute path within it."""
     file_system, hadoop_path = _resolve(spark, path)
-    return file_system.makeQualified(hadoop_path).depth()
+    uri = file_system.makeQualified(hadoop_path).toUri()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}/", uri.getPath()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -44,9 +45,21 @@ def completed_at(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(marker).getModificationTime()
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[list[str]]:
+    """The paths below ``folder`` that match a glob pattern, sorted and split into their names."""
+    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, glob = _resolve(spark, f"{literal}/{pattern}")
+    depth = pattern.count("/") + 1
+    found = file_system.globStatus(glob) or []
+    return sorted(status.getPath().toString().split("/")[-depth:] for status in found)
+
+
 def complete_subfolders(spark: SparkSession, path: str) -> list[str]:
     """The sorted names of the completely written folders directly under ``path``."""
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-    file_system, pattern = _resolve(spark, f"{literal}/*/{SUCCESS_MARKER}")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+    return [name for name, _ in matching(spark, path, f"*/{SUCCESS_MARKER}")]
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its content. Only for one that the caller made itself in this run."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)

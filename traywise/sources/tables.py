@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from traywise.domain import METRICS, SHIFT_SALES, TRAY_COLUMNS
+from traywise.runtime import setting
 
 
 def doubles(names: Iterable[str]) -> str:
@@ -22,6 +24,7 @@ _CELLS = (
     "store_id bigint, file_name string, sheet_idx int, sheet string, row_no int, col_no int, "
     "text_value string, num_value double, ts_value timestamp_ntz"
 )
+_REPORTS = _feed(f"item string, {doubles(METRICS)}, week_no int, report_year int, file_name string")
 
 SCHEMAS = {
     "workbook_files": (
@@ -39,9 +42,8 @@ SCHEMAS = {
     ),
     "projected_sales": _feed(f"business_date date, {doubles(SHIFT_SALES)}"),
     "daily_usage": _feed("business_date date, total_sales double, bread_used_est double"),
-    "weekly_usage": _feed(
-        f"item string, {doubles(METRICS)}, week_no int, report_year int, file_name string"
-    ),
+    "weekly_usage": _REPORTS,
+    "ledger_usage": _REPORTS,
     "store_directory": "store_id bigint, store_name string, district string, market string",
     "tracked_items": "item string, category string",
     "tray_policies": "policy_id bigint, tray_value double, am_cover double, pm_cover double",
@@ -53,6 +55,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def reading_uploads(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block Parquet is read 32 rows at a time, since each may hold a whole file."""
+    return setting(spark, "spark.sql.parquet.columnarReaderBatchSize", "32")
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:

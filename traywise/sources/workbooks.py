@@ -94,7 +94,10 @@ def _entry_chunks(contents: pa.Array) -> Iterator[tuple[list[int], list[dict]]]:
         yield positions, entries
 
 
-def _file_entries(content: bytes) -> Iterator[dict]:
+def _file_entries(content: bytes | None) -> Iterator[dict]:
+    if content is None:
+        yield {"problem": "The file could not be opened"}
+        return
     try:
         sheets = xlsx.read_sheets(content)
     except xlsx.DAMAGE as error:

@@ -10,13 +10,17 @@ from traywise.functions.numbers import finite
 from traywise.operators.efficiency import WEEKLY_TOTALS
 from traywise.operators.feeds import VERSION, current_weeks, in_horizon
 from traywise.runtime import cached
-from traywise.sources.keyed_table import KeyedTable
+from traywise.sources.keyed_table import BY_WEEK, KeyedTable
 from traywise.sources.tables import doubles
 from traywise.streaming.live_table import LiveTable, keep_live
 
 # A day's record is due on the day after it.
 DUE_AFTER_DAYS = 1
 
+# Weekly totals have one row where the daily tables have seven, so their partitions span more.
+_BY_SEVEN_WEEKS = "week_no DIV 7"
+_BY_SENDING_WEEK = "unix_date(reported_day) DIV 7"
+
 _TOTALS_SCHEMA = (
     f"store_id bigint, week_no int, n_days bigint, {doubles(WEEKLY_TOTALS)}, "
     "projected_breads double"
@@ -50,7 +54,8 @@ def start_weekly_totals(
         F.size("days").alias("n_days"),
         *(_array_sum(F.col("days")[daily]).alias(name) for name, daily in WEEKLY_TOTALS.items()),
     ).withColumn("projected_breads", F.col("projected_total") * tray_size)
-    table = KeyedTable(totals.sparkSession, f"{folder}/weekly_totals", _TOTALS_SCHEMA, STORE_WEEK)
+    path = f"{folder}/weekly_totals"
+    table = KeyedTable(totals.sparkSession, path, _TOTALS_SCHEMA, STORE_WEEK, _BY_SEVEN_WEEKS)
     return keep_live(totals, table, interval)
 
 
@@ -88,7 +93,8 @@ def start_shortage_alerts(
         # A day that was never corrected cannot have an alert to withdraw.
         .where(is_short | F.col("corrected"))
     )
-    table = KeyedTable(days.sparkSession, f"{folder}/shortage_alerts", _ALERTS_SCHEMA, STORE_DAY)
+    path = f"{folder}/shortage_alerts"
+    table = KeyedTable(days.sparkSession, path, _ALERTS_SCHEMA, STORE_DAY, BY_WEEK)
     return keep_live(days, table, interval, lambda batch, _: table.upsert(batch, ~is_short))
 
 
@@ -101,7 +107,7 @@ def start_feed_lateness(
     remember the last batch that they include, so a repeated batch is not added again.
     """
     keys, path = ("market", "reported_day"), f"{folder}/feed_lateness"
-    table = KeyedTable(daily_sales.sparkSession, path, _LATENESS_SCHEMA, keys, ("reported_day",))
+    table = KeyedTable(daily_sales.sparkSession, path, _LATENESS_SCHEMA, keys, _BY_SENDING_WEEK)
 
     def add_counts(records: DataFrame, batch_id: int) -> None:
         with cached(_lateness_by_store(records)) as by_store:

@@ -9,7 +9,7 @@ from traywise.domain import DAYS_PER_WEEK, SHIFT_SALES, STORE_DAY
 from traywise.models.projection_rates import RateModel
 from traywise.operators.features import USAGE_COLUMNS, with_history
 from traywise.operators.feeds import VERSION, current_days
-from traywise.sources.keyed_table import KeyedTable
+from traywise.sources.keyed_table import BY_STORE, BY_WEEK, KeyedTable
 from traywise.streaming.live_table import LiveTable, keep_live
 
 _FEATURES_SCHEMA = (
@@ -34,7 +34,7 @@ def start_latest_features(
     seven records a store.
     """
     path = f"{folder}/latest_features"
-    table = KeyedTable(daily_usage.sparkSession, path, _FEATURES_SCHEMA, ("store_id",))
+    table = KeyedTable(daily_usage.sparkSession, path, _FEATURES_SCHEMA, ("store_id",), BY_STORE)
     store = Window.partitionBy("store_id")
     record = F.struct("business_date", *VERSION, *USAGE_COLUMNS)
 
@@ -58,6 +58,6 @@ def start_demand_scoring(
     spark = projected_sales.sparkSession
     model = RateModel.load(spark, model_path)
     unseen = F.col("business_date") >= F.lit(model.trained_before).cast("date")
-    table = KeyedTable(spark, f"{folder}/demand_scores", _SCORES_SCHEMA, STORE_DAY)
+    table = KeyedTable(spark, f"{folder}/demand_scores", _SCORES_SCHEMA, STORE_DAY, BY_WEEK)
     newest = current_days(projected_sales.where(unseen), *SHIFT_SALES)
     return keep_live(newest, table, interval, lambda batch, _: table.upsert(model.predict(batch)))

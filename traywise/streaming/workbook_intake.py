@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traywise.domain import METRICS, PERIOD, STORE_ITEM_PERIOD
+from traywise.domain import METRICS, STORE_ITEM_PERIOD
 from traywise.functions.dates import has_period
 from traywise.jobs.extraction import weekly_usage_in
 from traywise.operators.feeds import keep_last
 from traywise.runtime import cached
-from traywise.sources.keyed_table import KeyedTable
-from traywise.sources.tables import doubles
+from traywise.sources.keyed_table import BY_PERIOD, BY_STORE, KeyedTable
+from traywise.sources.tables import doubles, reading_uploads
 from traywise.sources.workbooks import (
     REPORT_FOLDER,
     decode_workbooks,
@@ -33,7 +33,8 @@ _QUARANTINE_SCHEMA = (
 
 def quarantine_table(spark: SparkSession, folder: str) -> KeyedTable:
     """Unreadable uploads, with a null item, and extracted rows whose file names no real week."""
-    return KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, ("file_id", "item"))
+    keys = ("store_id", "file_id", "item")
+    return KeyedTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA, keys, BY_STORE)
 
 
 def start_workbook_intake(
@@ -43,8 +44,8 @@ def start_workbook_intake(
 
     The checkpoint records which input is done, so a restart decodes no finished file again.
     """
-    spark = uploads.sparkSession
-    usage = KeyedTable(spark, f"{folder}/uploaded_usage", _USAGE_SCHEMA, STORE_ITEM_PERIOD, PERIOD)
+    spark, path = uploads.sparkSession, f"{folder}/uploaded_usage"
+    usage = KeyedTable(spark, path, _USAGE_SCHEMA, STORE_ITEM_PERIOD, BY_PERIOD)
     quarantine = quarantine_table(spark, folder)
 
     def take_in(batch: DataFrame, _: int) -> None:
@@ -60,4 +61,6 @@ def start_workbook_intake(
             unreadable = decoded_files(decoded).where(F.col("problem").isNotNull())
             quarantine.upsert(undated.unionByName(unreadable, allowMissingColumns=True))
 
-    return keep_live(uploads.where(is_workbook_in(REPORT_FOLDER)), usage, interval, take_in)
+    # A stream keeps the settings that it was started under.
+    with reading_uploads(spark):
+        return keep_live(uploads.where(is_workbook_in(REPORT_FOLDER)), usage, interval, take_in)
