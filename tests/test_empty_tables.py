@@ -11,6 +11,8 @@ from traywise.sources.tables import SCHEMAS
 NEED_WORKBOOKS = (
     "extract_weekly_usage",
     "extract_daily_sales",
+    "weekly_usage_preview",
+    "daily_sales_preview",
     "tray_policy_comparison",
     "run_all_stages",
 )

@@ -64,6 +64,7 @@ def test_negating_zero_gives_no_minus_sign(check):
 def test_periods_in_file_names(check):
     cases = {
         "Usage Week 7, 2025.xlsx": [7, 2025],
+        "Week\u00a07\u202f-\u30002025.xlsx": [7, 2025],
         "WEEK12-2025.xlsx": [12, 2025],
         "week12025.xlsx": [1, 2025],
         "Week 99 2025 replaces Week 1 2024.xlsx": [99, 2025],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from traywise.operators import efficiency, summaries
 from traywise.operators.distribution import having_keys, use_all_cores
 from traywise.plans.catalog import all_queries
+from traywise.sources.datasets import read_dataset
 from traywise.sources.outputs import write_csv
 from traywise.sources.tables import read_table
 
@@ -54,13 +55,41 @@ def test_no_query_pairs_all_rows_or_calls_python_per_row(spark, small_tables, na
 
 
 def test_filters_and_columns_reach_the_scans(spark, small_tables):
-    feeds = [read_table(spark, small_tables, name) for name in ("daily_sales", "weekly_usage")]
-    plan = plan_of(efficiency.summarize(efficiency.plan_efficiency(*feeds)))
+    plan = plan_of(all_queries()["efficiency_correlations"](spark, small_tables))
     assert "GreaterThanOrEqual(business_date,2025-01-01)" in plan
     assert "EqualTo(item,Sub Roll)" in plan
     assert not re.search("ReadSchema.*(sheet|file_name|actual_upk)", plan)
 
 
+def scans_and_shuffles(spark, rows) -> tuple[int, int]:
+    """How many of each a query really runs when nothing is broadcast."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        rows.collect()
+        final = plan_of(rows).split("== Initial Plan ==")[0]
+    return len(re.findall("Scan parquet", final)), len(re.findall(r"- Exchange \(", final))
+
+
+def test_the_comparison_scans_each_feed_once(spark, small_tables):
+    feeds = [read_table(spark, small_tables, name) for name in ("daily_sales", "weekly_usage")]
+    assert scans_and_shuffles(spark, efficiency.plan_efficiency(*feeds)) == (2, 6)
+
+
+def test_sales_and_trays_come_from_one_pass_over_the_planners(spark, small_tables):
+    enriched = all_queries()["enrich_daily_sales"](spark, small_tables)
+    assert scans_and_shuffles(spark, enriched) == (1, 3)
+
+
+def test_a_large_csv_file_is_split_unless_it_has_free_text(spark, tmp_path):
+    def tasks(header, line):
+        (tmp_path / header).write_text(f"{header}\n" + f"{line}\n" * 2_000)
+        rows = read_dataset(spark, str(tmp_path / header), "csv", "total_sales double, item string")
+        assert rows.count() == 2_000
+        return rows.rdd.getNumPartitions()
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        assert tasks("total_sales", "1234.5") > 1 == tasks("item", '"Sub\nRoll"')
+
+
 def test_the_submission_calendar_reads_no_file_content(spark, small_tables):
     calendar = all_queries()["report_submission_calendar"](spark, small_tables)
     assert "file_bytes" not in plan_of(calendar)

@@ -132,6 +132,53 @@ def test_folders_read_like_the_upload_table(spark, messy, store_folders):
     assert_same_rows(weekly.select(*columns), uploads.where(F.col("folder") == "weekly"))
 
 
+def test_every_file_in_a_folder_is_extracted_or_audited(spark, tmp_path):
+    report = workbook({"S": {1: {1: "Item", 2: "Actual Usage"}, 2: {1: "Sub Roll", 2: 5}}})
+    sound = ["Week 1 2025.xlsx", "_Week 2 2025.xlsx", ".Week 3 2025.xlsx", "Week 5 2025 10:30 %20.xlsx"]
+    files = dict.fromkeys([*sound, "gone.xlsx", ".gone.xlsx.crc"], report) | {"empty.xlsx": b""}
+    folder = tmp_path / "up loads" / "7" / "weekly"
+    folder.mkdir(parents=True)
+    for name, content in files.items():
+        (folder / name).write_bytes(content)
+    uploads = read_workbook_folder(spark, str(tmp_path / "up loads"), "weekly")
+    (folder / "gone.xlsx").unlink()
+
+    items, output = extraction.item_list(spark, ["Sub Roll"]), tmp_path / "out"
+    usage = extraction.extract_weekly_usage(uploads, items, str(output))
+    assert tuples(usage, "week_no", "actual_usage") == [(1, 5), (2, 5), (3, 5), (5, 5)]
+    audit = {line["file_name"]: line for line in csv_lines(output / "file_report")}
+    unreadable = dict.fromkeys(["gone.xlsx", "empty.xlsx"], "unsupported_format")
+    statuses = {name: line["status"] for name, line in audit.items()}
+    assert statuses == dict.fromkeys(sound, "extracted") | unreadable
+    assert "could not be opened" in audit["gone.xlsx"]["problem"]
+
+
+def test_previews_show_the_first_ten_rows(spark, messy, built_cells, tmp_path):
+    def first_ten(rows, group, order):
+        counts, shown = Counter(), []
+        for row in sorted(rows, key=lambda row: [(row[n] is None, row[n]) for n in order]):
+            key = tuple(row[name] for name in group)
+            counts[key] += 1
+            shown += [row | {"line_no": counts[key]}] if counts[key] <= 10 else []
+        return shown
+
+    order = ("report_year", "week_no", "file_name")
+    reports = first_ten(expected_usage(built_cells), ("store_id", "item"), order)
+    assert_same_rows(queries.weekly_usage_preview(spark, messy, str(tmp_path)), reports)
+    assert len(csv_lines(tmp_path / "weekly_usage_preview")) == len(reports)
+
+    days = run_sql(
+        "SELECT *, count(*) OVER store AS n_rows, min(business_date) OVER store AS first_date, "
+        f"max(business_date) OVER store AS last_date FROM ({sql_for('enrich_daily_sales')}) "
+        "WINDOW store AS (PARTITION BY store_id)",
+        built_cells,
+    )
+    shown = first_ten(days, ("store_id",), ("business_date",))
+    assert len(shown) < len(days)
+    assert_same_rows(queries.daily_sales_preview(spark, messy, str(tmp_path)), shown)
+    assert len(csv_lines(tmp_path / "daily_sales_preview")) == len(shown)
+
+
 @pytest.mark.parametrize("folder", ["weekly", "planning"])
 def test_a_fruitless_run_fails_and_leaves_earlier_output(spark, tmp_path, folder):
     def run(**upload):

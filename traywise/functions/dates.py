@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from traywise.domain import DAYS_PER_WEEK, LAST_WEEK, Horizon
 
 # How a report's file name states its week and year, and how people and CSV files state a day.
-FILE_PERIOD_PATTERN = r"(?i)week\s*(\d{1,2})\s*[, -]?\s*(\d{4})"
+_SPACES = r"\p{IsWhite_Space}*"
+FILE_PERIOD_PATTERN = rf"(?i)week{_SPACES}(\d{{1,2}}){_SPACES}[, -]?{_SPACES}(\d{{4}})"
 MONTH_DAY_PATTERN = r"^\d{1,2}/\d{1,2}\z"
 ISO_DATE_PATTERN = r"^(?!0000)\d{4}-\d{2}-\d{2}\z"
 

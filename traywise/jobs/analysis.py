@@ -51,7 +51,9 @@ def analyze_efficiency_from_csv(
 
     def load_newest(layout: CsvLayout) -> DataFrame:
         files = csv_files.where(F.col("kind") == layout.kind)
-        newest = feeds.keep_last(files, ["store_id"], ["modified_at", "file_id"])
+        names = files.select("store_id", "modified_at", "file_id")
+        chosen = feeds.keep_last(names, ["store_id"], ["modified_at", "file_id"])
+        newest = files.join(chosen.select("file_id"), "file_id", "left_semi")
         return accepted_lines(load_csv_files(newest, layout, output_dir), layout)
 
     days, reports = concurrently(

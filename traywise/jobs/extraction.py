@@ -9,14 +9,15 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from traywise.domain import PLAN_YEAR, PLANNER_SHEET
-from traywise.operators import planners, usage_reports
+from traywise.domain import METRICS, PERIOD, PLAN_YEAR, PLANNER_SHEET
+from traywise.operators import planners, summaries, usage_reports
 from traywise.operators.grid import rows_from_workbooks
 from traywise.runtime import checkpoint, concurrently, literal_rows
 from traywise.sources.outputs import write_csv, write_table
+from traywise.sources.tables import reading_uploads
 from traywise.sources.workbooks import (
     PLANNER_FOLDER,
     REPORT_FOLDER,
@@ -44,8 +45,9 @@ def item_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
 def extract_weekly_usage(uploads: DataFrame, items: DataFrame, output_dir: str) -> DataFrame:
     """Turn the weekly reports into one row per file and item.
 
-    Writes the CSV folders ``weekly_usage``, in each store's time order, and ``file_report``. The
-    report is written even if the job then fails for having found nothing, since it tells why.
+    Writes the CSV folders ``weekly_usage``, in each store's time order, ``weekly_usage_preview``
+    and ``file_report``. The report is written even if the job then fails for having found nothing,
+    since it tells why.
     """
     decoded = store_decoded(workbooks_in(uploads, REPORT_FOLDER), output_dir)
     found = checkpoint(weekly_usage_in(decoded, items, "file_id"))
@@ -54,8 +56,12 @@ def extract_weekly_usage(uploads: DataFrame, items: DataFrame, output_dir: str)
 
     def write_usage() -> None:
         require_rows(usage, "tracked item")
-        order = ["report_year", "week_no", "file_name", "item"]
-        write_csv(usage, f"{output_dir}/weekly_usage", order)
+        preview = preview_weekly_usage(usage)
+        concurrently(
+            uploads.sparkSession,
+            lambda: write_csv(usage, f"{output_dir}/weekly_usage", [*PERIOD, "file_name", "item"]),
+            lambda: write_csv(preview, f"{output_dir}/weekly_usage_preview", ["item", "line_no"]),
+        )
 
     concurrently(
         uploads.sparkSession,
@@ -68,7 +74,8 @@ def extract_weekly_usage(uploads: DataFrame, items: DataFrame, output_dir: str)
 def extract_daily_sales(uploads: DataFrame, output_dir: str, year: int = PLAN_YEAR) -> DataFrame:
     """Turn the planners into one row of sales and planned trays per store and day.
 
-    Writes the CSV folders ``daily_sales``, in each store's date order, and ``skipped_planners``.
+    Writes the CSV folders ``daily_sales``, in each store's date order, ``daily_sales_preview`` and
+    ``skipped_planners``.
     """
     decoded = store_decoded(workbooks_in(uploads, PLANNER_FOLDER), output_dir)
     days, _ = concurrently(
@@ -77,12 +84,35 @@ def extract_daily_sales(uploads: DataFrame, output_dir: str, year: int = PLAN_YE
         lambda: report_skipped_planners(decoded, output_dir),
     )
     require_rows(days, "week of sales")
-    write_csv(days, f"{output_dir}/daily_sales", ["business_date"])
-    extent = days.agg(F.count("*"), F.min("business_date"), F.max("business_date")).first()
+    extent, *_ = concurrently(
+        uploads.sparkSession,
+        days.agg(F.count("*"), F.min("business_date"), F.max("business_date")).first,
+        lambda: write_csv(days, f"{output_dir}/daily_sales", ["business_date"]),
+        lambda: write_csv(preview_days(days), f"{output_dir}/daily_sales_preview", ["line_no"]),
+    )
     log.info("Extracted %d store days from %s to %s", *extent)
     return days
 
 
+def preview_weekly_usage(usage: DataFrame) -> DataFrame:
+    """The first ten extracted reports of each store and item, for a person to check."""
+    shown = ["file_name", "week_no", "report_year", *METRICS]
+    return summaries.first_rows(usage, [*PERIOD, "file_name"], shown, per=("store_id", "item"))
+
+
+def preview_days(days: DataFrame) -> DataFrame:
+    """Each store's first ten extracted days, beside the size and span of its whole extract."""
+    store = Window.partitionBy("store_id")
+    measured = days.withColumns(
+        {
+            "n_rows": F.count("*").over(store),
+            "first_date": F.min("business_date").over(store),
+            "last_date": F.max("business_date").over(store),
+        }
+    )
+    return summaries.first_rows(measured, ["business_date"], measured.drop("store_id").columns)
+
+
 def store_cells(uploads: DataFrame, output_dir: str) -> DataFrame:
     """Decode every upload, whatever its name, into the tables ``cells`` and ``undecodable``."""
     decoded = store_decoded(uploads, output_dir)
@@ -120,7 +150,8 @@ def workbooks_in(uploads: DataFrame, *folders: str) -> DataFrame:
 
 def store_decoded(workbooks: DataFrame, output_dir: str) -> DataFrame:
     """Decode into a table. It is the costly step, and a job reads its result more than once."""
-    return write_table(decode_workbooks(workbooks), f"{output_dir}/decoded_workbooks")
+    with reading_uploads(workbooks.sparkSession):
+        return write_table(decode_workbooks(workbooks), f"{output_dir}/decoded_workbooks")
 
 
 def weekly_usage_in(decoded: DataFrame, items: DataFrame, *carried: str) -> DataFrame:

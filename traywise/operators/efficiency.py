@@ -63,9 +63,20 @@ def plan_efficiency(
     horizon: Horizon = Horizon(),
     tray_size: int = TRAY_SIZE,
 ) -> DataFrame:
-    """Compare the horizon's weekly plans with every usage report on the planned ``item``."""
-    plans = weekly_plans(daily_sales, horizon)
-    return compare_with_usage(plans, item_reports(weekly_usage, item), tray_size)
+    """Compare the horizon's weekly plans with every usage report on the planned ``item``.
+
+    The comparison reads the reports twice. Settling a feed on whole rows makes both reads the same
+    shuffle, so they are scanned once. :func:`compared_figures` narrows that scan.
+    """
+    reports = weekly_usage.where(F.col("item") == item)
+    reports = feeds.null_non_finite(reports.distinct() if feeds.is_feed(reports) else reports)
+    return compare_with_usage(weekly_plans(daily_sales, horizon), reports, tray_size)
+
+
+def compared_figures(weekly_usage: DataFrame) -> DataFrame:
+    """Reports without the columns that a comparison only passes on."""
+    passed_on = (name for name in (*METRICS, "file_name") if name not in CORRELATED_COLUMNS)
+    return weekly_usage.drop(*passed_on)
 
 
 def item_reports(weekly_usage: DataFrame, item: str) -> DataFrame:
@@ -144,9 +155,7 @@ def compare_with_usage(
         *identity,
         *STORE_WEEK,
         *WEEKLY_TOTALS,
-        *METRICS,
-        "report_year",
-        "file_name",
+        *(name for name in (*METRICS, "report_year", "file_name") if name in reports.columns),
         *(gap.alias(name) for name, gap in gaps.items()),
     )
 

@@ -8,7 +8,7 @@ several, so each operator says which entry wins, in order of file name and posit
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from traywise.domain import PLAN_YEAR, SHIFT_SALES, STORE_DAY, TRAY_COLUMNS
@@ -61,34 +61,37 @@ def daily_totals(rows: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
 
 def shift_plans(rows: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
     """The trays that managers planned. The last entry per store and date wins, even if blank."""
-    is_header = says(cell_at(AM_COLUMN)["label"], "am") & says(cell_at(PM_COLUMN)["label"], "pm")
-    am, pm = F.col("bread_am_projection"), F.col("bread_pm_projection")
-    side_rows = rows.withColumns(
-        {
-            "header_row": F.when(is_header, F.col("row_no")),
-            "business_date": _date_in(cell_at(TRAY_DATE_COLUMN), year),
-            "bread_am_projection": amount_in(cell_at(AM_COLUMN)),
-            "bread_in_process_by_11": amount_in(cell_at(IN_PROCESS_COLUMN)),
-            "bread_pm_projection": amount_in(cell_at(PM_COLUMN)),
-        }
-    ).where(F.col("header_row").isNotNull() | F.col("business_date").isNotNull())
-    top_down = within_sheet(rows).orderBy(F.col("row_no").cast("bigint"))
-    just_above = top_down.rangeBetween(-TRAY_TABLE_ROWS, -1)
-    entries = (
-        side_rows.withColumn("header_row", F.max("header_row").over(just_above))
-        .dropna(subset=["header_row", "business_date"])
-        .withColumn("bread_total_projection", am + pm)
-        .select(*STORE_DAY, *_PLACE, *TRAY_COLUMNS)
-    )
-    latest = keep_last(entries, STORE_DAY, _PLACE)
+    side_rows = _with_tray_cells(rows, year).where(_is_side_row())
+    entries = _with_header_above(side_rows, within_sheet(rows)).where(_is_tray_entry())
+    latest = keep_last(entries.select(*STORE_DAY, *_PLACE, *TRAY_COLUMNS), STORE_DAY, _PLACE)
     return latest.select(*STORE_DAY, *TRAY_COLUMNS, "file_name", "row_no")
 
 
 def daily_sales(rows: DataFrame, sheet: str, year: int = PLAN_YEAR) -> DataFrame:
-    """Each day that has sales, with the trays planned for it if there are any."""
-    days = daily_totals(rows, year).select(*STORE_DAY, "total_sales", F.lit(sheet).alias("sheet"))
-    plans = shift_plans(rows, year).select(*STORE_DAY, *TRAY_COLUMNS)
-    return days.join(plans, list(STORE_DAY), "left")
+    """Each day of :func:`daily_totals`, with its trays of :func:`shift_plans` if there are any.
+
+    Both kinds of entry come out of one pass over the sheet and meet in one aggregation.
+    """
+    marked = _with_tray_cells(_with_dates(rows), year)
+    marked = marked.where((F.size("dates") >= MIN_WEEK_DATES) | _is_total() | _is_side_row())
+    searched = _with_header_above(_with_total_below(marked, within_sheet(rows)), within_sheet(rows))
+
+    sales = F.coalesce(_days_with_totals(year), F.array())
+    no_sales = F.lit(None).cast("double").alias("total_sales")
+    trays = F.struct(F.lit(TRAY_DATE_COLUMN).alias("col_no"), "business_date", no_sales)
+    both = F.when(_is_tray_entry(), F.concat(sales, F.array(trays))).otherwise(sales)
+    entries = searched.select("store_id", *_PLACE, *TRAY_COLUMNS, F.inline(both))
+    is_sale = F.col("total_sales").isNotNull()
+    days = entries.groupBy(*STORE_DAY).agg(
+        F.min(F.when(is_sale, F.struct(*_PLACE, "col_no", "total_sales"))).alias("sale"),
+        F.max(F.when(~is_sale, F.struct(*_PLACE, *TRAY_COLUMNS))).alias("plan"),
+    )
+    return days.where("sale IS NOT NULL").select(
+        *STORE_DAY,
+        "sale.total_sales",
+        F.lit(sheet).alias("sheet"),
+        *(f"plan.{name}" for name in TRAY_COLUMNS),
+    )
 
 
 def projected_sales(rows: DataFrame) -> DataFrame:
@@ -157,21 +160,58 @@ def block_audit(rows: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
 
 def _date_rows(rows: DataFrame, min_dates: int) -> DataFrame:
     """Rows with enough date-like cells (``dates``), and the ``total`` line of those of a week."""
-    dates = F.map_filter("cells", lambda _, cell: looks_like_date(cell["day"], cell["label"]))
-    is_total = says(cell_at(LABEL_COLUMN)["label"], TOTAL_LABEL)
     has_dates = F.size("dates") >= min_dates
-    bottom_up = within_sheet(rows).orderBy(F.desc("row_no"))
+    marked = _with_dates(rows).where(has_dates | _is_total())
+    return _with_total_below(marked, within_sheet(rows)).where(has_dates)
+
+
+def _with_dates(rows: DataFrame) -> DataFrame:
+    dates = F.map_filter("cells", lambda _, cell: looks_like_date(cell["day"], cell["label"]))
+    return with_column_once(rows, "dates", dates)
+
+
+def _is_total() -> Column:
+    return says(cell_at(LABEL_COLUMN)["label"], TOTAL_LABEL)
+
+
+def _with_total_below(rows: DataFrame, sheet: WindowSpec) -> DataFrame:
+    bottom_up = sheet.orderBy(F.desc("row_no"))
     in_reach = F.col("total.row_no") - F.col("row_no") <= TOTAL_REACH
     return (
-        with_column_once(rows, "dates", dates)
-        .where(has_dates | is_total)
-        .withColumn("total", F.when(is_total, F.struct("row_no", "cells")))
+        rows.withColumn("total", F.when(_is_total(), F.struct("row_no", "cells")))
         .withColumn("total", F.last("total", ignorenulls=True).over(bottom_up))
-        .where(has_dates)
         .withColumn("total", F.when(in_reach & (F.size("dates") >= MIN_WEEK_DATES), F.col("total")))
     )
 
 
+def _with_tray_cells(rows: DataFrame, year: int) -> DataFrame:
+    """What each row says if it is read as a line of the side table, or as its header."""
+    is_header = says(cell_at(AM_COLUMN)["label"], "am") & says(cell_at(PM_COLUMN)["label"], "pm")
+    am, pm = F.col("bread_am_projection"), F.col("bread_pm_projection")
+    return rows.withColumns(
+        {
+            "header_row": F.when(is_header, F.col("row_no")),
+            "business_date": _date_in(cell_at(TRAY_DATE_COLUMN), year),
+            "bread_am_projection": amount_in(cell_at(AM_COLUMN)),
+            "bread_in_process_by_11": amount_in(cell_at(IN_PROCESS_COLUMN)),
+            "bread_pm_projection": amount_in(cell_at(PM_COLUMN)),
+        }
+    ).withColumn("bread_total_projection", am + pm)
+
+
+def _is_side_row() -> Column:
+    return F.col("header_row").isNotNull() | F.col("business_date").isNotNull()
+
+
+def _with_header_above(rows: DataFrame, sheet: WindowSpec) -> DataFrame:
+    just_above = sheet.orderBy(F.col("row_no").cast("bigint")).rangeBetween(-TRAY_TABLE_ROWS, -1)
+    return rows.withColumn("header_row", F.max("header_row").over(just_above))
+
+
+def _is_tray_entry() -> Column:
+    return F.col("header_row").isNotNull() & F.col("business_date").isNotNull()
+
+
 def _days_with_totals(year: int) -> Column:
     """A date row's real dates, each with the amount in the same column of its total line."""
     days = F.transform(

@@ -13,6 +13,7 @@ from traywise.domain import DAYS_PER_WEEK, PERIOD, SHIFT_SALES, STORE_DAY, STORE
 from traywise.operators.feeds import current_days, with_period
 
 MIN_STREAK_WEEKS = 2
+AUDIT_DECIMALS = 6
 
 # Three days either way reach every weekday on which a week could begin.
 MAX_WEEK_SHIFT = 3
@@ -44,6 +45,30 @@ def spread_usage_over_days(days: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def audit_estimates(estimates: DataFrame, own_figures: DataFrame) -> DataFrame:
+    """Per store and week, how far estimated daily usage lies from what the store itself noted.
+
+    ``mae`` is the mean daily difference. ``shape_mae`` is what remains of it once the estimates are
+    scaled to the store's weekly total, so it judges the split by sales apart from the stock count.
+    """
+    split, own = F.col("split"), F.col("own")
+    both = estimates.selectExpr(*STORE_DAY, "bread_used_est AS split").join(
+        own_figures.selectExpr(*STORE_DAY, "bread_used_est AS own"), list(STORE_DAY)
+    )
+    week = Window.partitionBy(*STORE_PERIOD)
+    levelled = F.try_divide(split * F.sum(own).over(week), F.sum(split).over(week))
+    shape_error = F.avg(F.abs(F.col("levelled") - own))
+    figures = {
+        "split_usage": F.sum(split),
+        "store_usage": F.sum(own),
+        "mae": F.avg(F.abs(split - own)),
+        "shape_mae": F.when(F.round(F.sum(split), AUDIT_DECIMALS) != 0, shape_error),
+    }
+    rounded = (F.round(figure, AUDIT_DECIMALS).alias(name) for name, figure in figures.items())
+    days = with_period(both.dropna()).withColumn("levelled", levelled)
+    return days.groupBy(*STORE_PERIOD).agg(F.count("*").alias("n_days"), *rounded)
+
+
 def reconcile_periods(days: DataFrame, reports: DataFrame, tray_size: int = TRAY_SIZE) -> DataFrame:
     """Every period with daily rows, a report or both, and how far the two can be compared."""
     plans = days.groupBy(*STORE_PERIOD).agg(
@@ -68,14 +93,16 @@ def reconcile_periods(days: DataFrame, reports: DataFrame, tray_size: int = TRAY
     )
 
 
-def week_alignment(days: DataFrame, reports: DataFrame) -> DataFrame:
+def week_alignment(
+    days: DataFrame, reports: DataFrame, max_shift: int = MAX_WEEK_SHIFT
+) -> DataFrame:
     """By how many days each store's reported weeks start later than all comparisons assume.
 
     A report states its week's sales, so the seven days that it covers are those whose sales add up
     to that figure. ``assumed_error`` and ``best_error`` are the median relative differences without
     a shift and with ``shift_days``, over the weeks that are complete under every shift.
     """
-    shifts = list(range(-MAX_WEEK_SHIFT, MAX_WEEK_SHIFT + 1))
+    shifts = list(range(-max_shift, max_shift + 1))
     shift, reported = F.col("shift_days"), F.col("adjusted_sales")
     moved = (
         days.dropna(subset=["total_sales"])

@@ -16,12 +16,16 @@ CORRELATION_DECIMALS = 3
 
 
 def first_rows(
-    rows: DataFrame, order: Sequence[str], columns: Sequence[str], limit: int = PREVIEW_ROWS
+    rows: DataFrame,
+    order: Sequence[str],
+    columns: Sequence[str],
+    limit: int = PREVIEW_ROWS,
+    per: Sequence[str] = ("store_id",),
 ) -> DataFrame:
-    """Each store's first rows in ``order``, nulls last. Tasks trim their rows before shuffling."""
-    ordered = Window.partitionBy("store_id").orderBy(*map(F.asc_nulls_last, order))
+    """Each group's first rows in ``order``, nulls last. Tasks trim their rows before shuffling."""
+    ordered = Window.partitionBy(*per).orderBy(*map(F.asc_nulls_last, order))
     numbered = rows.withColumn("line_no", F.row_number().over(ordered))
-    return numbered.where(F.col("line_no") <= limit).select("store_id", "line_no", *columns)
+    return numbered.where(F.col("line_no") <= limit).select(*per, "line_no", *columns)
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

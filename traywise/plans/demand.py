@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from traywise.domain import STORE_DAY
-from traywise.jobs import forecasting
+from traywise.jobs import forecasting, scorecard
 from traywise.models import folds
 from traywise.models.baselines import backtest_baselines
 from traywise.models.drift import feature_drift
@@ -17,7 +17,9 @@ from traywise.models.week_ahead import forecast_week
 from traywise.operators import demand_patterns
 from traywise.operators.features import FEATURES, LABEL, day_ahead_features, same_day_features
 from traywise.operators.feeds import current_days
+from traywise.operators.requirements import item_requirements
 from traywise.runtime import checkpoint, run_folder
+from traywise.sources.outputs import write_table
 from traywise.sources.tables import read_table
 
 
@@ -64,11 +66,32 @@ def causal_backtest(spark: SparkSession, data_dir: str, output_dir: str | None =
 def next_day_forecast(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Breads and trays for the day after each store's last, from the day-ahead model."""
+    """Breads and trays for the day after every store's last, and what each forecast rests on."""
     folder = output_dir or run_folder(spark, "next-day")
     return forecasting.forecast_next_day(_feed(spark, data_dir), folder)
 
 
+def model_plan_scorecard(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each store's surplus and shortage when its manager, either rule or the model plans."""
+    return scorecard.score_plans(
+        _feed(spark, data_dir),
+        read_table(spark, data_dir, "projected_sales"),
+        read_table(spark, data_dir, "daily_sales"),
+        output_dir or run_folder(spark, "scorecard"),
+    )
+
+
+def item_requirements_plan(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The units and cost of every item that each store must stock for its projected weeks."""
+    feeds = (read_table(spark, data_dir, name) for name in ("projected_sales", "weekly_usage"))
+    folder = output_dir or run_folder(spark, "requirements")
+    return write_table(item_requirements(*feeds), f"{folder}/item_requirements")
+
+
 def per_store_demand_models(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:

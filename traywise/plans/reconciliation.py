@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from traywise.domain import PERIOD, PLANNED_ITEM, SHIFT_SALES, TRAY_SIZE
+from traywise.domain import DAYS_PER_WEEK, PERIOD, PLANNED_ITEM, SHIFT_SALES, TRAY_SIZE
 from traywise.jobs import analysis
 from traywise.operators import efficiency, feeds, reconciliation, summaries
 from traywise.runtime import run_folder
@@ -73,6 +73,15 @@ def estimate_daily_usage(
     )
 
 
+def usage_label_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week's usage, shared out by sales, lies from the store's own daily figures."""
+    sales, usage = (read_table(spark, data_dir, name) for name in ("daily_sales", "weekly_usage"))
+    return reconciliation.audit_estimates(
+        analysis.daily_usage_from(sales, usage, PLANNED_ITEM),
+        feeds.current_days(read_table(spark, data_dir, "daily_usage"), "bread_used_est"),
+    )
+
+
 def coverage_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How complete each store's daily series is."""
     feed = read_table(spark, data_dir, "daily_sales")
@@ -94,6 +103,16 @@ def report_week_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ledger_week_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which days each store's ledger weeks cover, given that they may also be numbered one off."""
+    sales, ledger = (read_table(spark, data_dir, name) for name in ("daily_sales", "ledger_usage"))
+    return reconciliation.week_alignment(
+        feeds.current_days(sales, "total_sales"),
+        feeds.current_item_reports(ledger, PLANNED_ITEM, "adjusted_sales"),
+        max_shift=DAYS_PER_WEEK + reconciliation.MAX_WEEK_SHIFT,
+    )
+
+
 def walk_forward_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the usage per tray of a store's earlier weeks predicts each next one."""
     days = _period_days(spark, data_dir, "daily_sales", "bread_total_projection")
@@ -130,9 +149,8 @@ def morning_prep_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compared_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return efficiency.plan_efficiency(
-        read_table(spark, data_dir, "daily_sales"), read_table(spark, data_dir, "weekly_usage")
-    )
+    reports = efficiency.compared_figures(read_table(spark, data_dir, "weekly_usage"))
+    return efficiency.plan_efficiency(read_table(spark, data_dir, "daily_sales"), reports)
 
 
 def _period_days(spark: SparkSession, data_dir: str, table: str, *values: str) -> DataFrame:

@@ -3,7 +3,11 @@
 WITH lines AS (
     SELECT *,
         item_row AS row_no,
-        regexp_extract(file_name, '(?i)week\s*(\d{1,2})\s*[, -]?\s*(\d{4})', ['week', 'year'])
+        regexp_extract(
+            regexp_replace(file_name, '[\pZ\x0b\x85]', ' ', 'g'),
+            '(?i)week\s*(\d{1,2})\s*[, -]?\s*(\d{4})',
+            ['week', 'year']
+        )
             AS named
     FROM item_searches
     WHERE item_row IS NOT NULL

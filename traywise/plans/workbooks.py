@@ -31,6 +31,20 @@ def extract_daily_sales(
     return extraction.extract_daily_sales(uploads, output_dir or run_folder(spark, "daily-sales"))
 
 
+def weekly_usage_preview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The first ten extracted reports of each store and item, for a person to check."""
+    return extraction.preview_weekly_usage(extract_weekly_usage(spark, data_dir, output_dir))
+
+
+def daily_sales_preview(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Each store's first ten extracted days, with the size and span of its whole extract."""
+    return extraction.preview_days(extract_daily_sales(spark, data_dir, output_dir))
+
+
 def tray_policy_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
