@@ -10,8 +10,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from traywise.sources.tables import SCHEMAS
-
 
 def records(rows: DataFrame) -> list[dict]:
     return rows.toArrow().to_pylist()
@@ -38,11 +36,9 @@ def text_of(folder: Path) -> str:
 def run_sql(statement: str, data_dir: str) -> list[dict]:
     """Run DuckDB SQL over the tables of a data folder."""
     with duckdb.connect() as database:
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                source = path / "*.parquet" if path.is_dir() else path
-                database.read_parquet(str(source)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            source = path / "*.parquet" if path.is_dir() else path
+            database.read_parquet(str(source)).create_view(path.stem)
         result = database.execute(statement)
         names = [column[0] for column in result.description]
         return [dict(zip(names, row)) for row in result.fetchall()]
