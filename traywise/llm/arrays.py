@@ -89,11 +89,11 @@ def to_blobs(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:
     """
     sizes = np.full(len(values), values.shape[1]) if sizes is None else sizes
     offsets = (offsets_of(sizes) * values.itemsize).astype(np.int32)
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(values).ravel())]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+    data = pa.py_buffer(np.ascontiguousarray(values).ravel().view(np.uint8))
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), data])
 
 
-def from_blobs(column: pa.Array, dtype: type | str) -> tuple[np.ndarray, np.ndarray]:
+def from_blobs(column: pa.Array, dtype: type | np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The values and the run sizes of a binary or string column, without copying the values."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()

@@ -12,20 +12,23 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traywise.llm.arrays import (
     bites,
+    distinct_pairs,
     factorize,
     from_blobs,
     from_lists,
+    mix,
     numbers,
     ragged,
     runs,
     to_blobs,
     to_lists,
 )
+from traywise.llm.bundles import BUNDLES, Bundler
 from traywise.llm.grouping import Batches, map_groups
 from traywise.llm.scratch import Scratch
 from traywise.runtime import ship_with_tasks
@@ -36,6 +39,10 @@ ship_with_tasks(__name__)
 # A node that comes twice keeps its mark if either copy has one.
 SHORTLISTS = "owner long, nodes array<long>, scores array<double>, marks array<boolean>"
 
+_ENTRIES = "owner long, node long, score double, mark boolean"
+_MEMBERS = "hub long, node long, norm double, floor double, listed boolean, coarse binary"
+_MEMBER_OVERHEAD_BYTES = 40
+
 _FIRST_MEETINGS = 2
 _FAR_LINKS = 4
 _PAIRS_PER_STEP = 1 << 20
@@ -82,32 +89,27 @@ def build_graph(
 ) -> DataFrame:
     """A row for each distinct vector: ``node``, ``embedding``, ``norm``, ``direction``, ``links``.
 
-    ``vectors`` has ``vec_id`` and ``embedding``. Those that :func:`usable_vectors` refuses, or whose
-    length is not the commonest, take no part. A node links to its ``degree`` nearest, to as many
-    of those that list it, and to a few early acquaintances that tie distant clusters together.
+    ``vectors`` has ``vec_id`` and ``embedding``. Those that :func:`usable_vectors` refuses, or
+    whose length is not the commonest, take no part. A node links to its ``degree`` nearest, to as
+    many of those that list it, and to a few early acquaintances that tie distant clusters together.
     The descent ends when a round renews less than the share ``min_gain`` of all lists.
     """
     lengths = usable_vectors(vectors).groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
+    dimensions = commonest["length"] if commonest else 1
     with Scratch(vectors.sparkSession, "neighbour-graph") as scratch:
-        points = scratch.write(as_points(vectors, commonest["length"] if commonest else 1))
-        members = _chance_meetings(points, degree)
-        first = lists = scratch.write(merge_shortlists(_introduce(members, degree, degree), degree))
+        points = scratch.write(as_points(vectors, dimensions))
+        descent = _Descent(points, dimensions, degree)
+        first = lists = scratch.write(descent.start())
         for number in range(1, max_rounds + 1):
-            floors = lists.select(F.col("owner").alias("node"), floor_of(degree).alias("floor"))
-            known = points.select("node", "norm", "coarse").join(floors, "node")
-            members = _circles(lists, degree, seed=number).join(known, "node")
-            # While the lists are poor, nearly any stranger would do, so few offers are enough.
-            offers = _introduce(members, degree, min(2**number, degree))
-            old = lists.withColumn("marks", F.array_repeat(F.lit(True), F.size("nodes")))
-            merged = merge_shortlists(offers.union(old), degree)
-            lists = scratch.write(merged, replacing=None if lists is first else lists)
+            improved = descent.improve(lists, number)
+            lists = scratch.write(improved, replacing=None if lists is first else lists)
             if unmarked_share(lists) < min_gain:
                 break
-        far = first.select("owner", F.explode(F.slice("nodes", 1, _FAR_LINKS)))
-        edges = _circles(lists, degree, seed=0).union(far).where("hub <> node")
-        links = edges.groupBy("hub").agg(F.collect_set("node")).toDF("node", "links")
-        linked = points.drop("coarse").join(links, "node", "left")
+        far = first.select("owner", F.slice("nodes", 1, _FAR_LINKS))
+        edges = lists.select("owner", "nodes").union(far).union(descent.listers(lists))
+        links = edges.groupBy("owner").agg(F.array_distinct(F.flatten(F.collect_list("nodes"))))
+        linked = points.drop("coarse").join(links.toDF("node", "links"), "node", "left")
         return scratch.keep(linked.withColumn("links", F.coalesce("links", F.array())))
 
 
@@ -115,42 +117,26 @@ def merge_shortlists(shortlists: DataFrame, size: int) -> DataFrame:
     """One row per owner, with the best ``size`` distinct nodes of all its rows."""
 
     def merge(rows: pa.RecordBatch) -> Batches:
-        (nodes, sizes), (scores, _) = from_lists(rows["nodes"]), from_lists(rows["scores"])
-        given, marks_per_row = from_lists(rows["marks"])
-        marks = np.zeros(len(nodes), bool)
-        marks[np.repeat(marks_per_row > 0, sizes)] = given
-        yield shortlist(np.repeat(rows["owner"].to_numpy(), sizes), nodes, scores, size, marks)
+        yield shortlist(_entries_in(rows), size)
 
     return map_groups(shortlists, "owner", merge, SHORTLISTS)
 
 
-def shortlist(
-    owner: np.ndarray,
-    nodes: np.ndarray,
-    scores: np.ndarray,
-    size: int,
-    marks: np.ndarray | None = None,
+def entries(
+    owner: np.ndarray, nodes: np.ndarray, scores: np.ndarray, marks: np.ndarray | None = None
 ) -> pa.RecordBatch:
+    """Candidates for shortlists, one per row."""
+    marks = np.zeros(len(owner), bool) if marks is None else marks
+    return pa.record_batch({"owner": owner, "node": nodes, "score": scores, "mark": marks})
+
+
+def shortlist(candidates: pa.RecordBatch, size: int) -> pa.RecordBatch:
     """Each owner's best ``size`` distinct nodes, as rows of :data:`SHORTLISTS`."""
-    owner_code = factorize(owner)[0].astype(np.int64) << 32
-    pair, distinct = factorize(owner_code | factorize(nodes)[0])
-    entry = np.zeros(len(distinct), np.int64)
-    entry[pair] = np.arange(len(pair))
-    entry = entry[np.argsort(-scores[entry])]
-    entry = entry[np.sort(owner_code[entry] | np.arange(len(entry))) & 0xFFFFFFFF]
-    starts, sizes = runs(owner[entry])
-    best, sizes = entry[ragged(sizes)[1] < size], np.minimum(sizes, size)
-    if marks is None:
-        marked = pa.nulls(len(sizes), pa.list_(pa.bool_()))
-    else:
-        marked = to_lists(np.bincount(pair, marks)[pair[best]] > 0, sizes)
+    best = _best(candidates, size)
+    starts, sizes = runs(best["owner"].to_numpy())
+    lists = [to_lists(best[name], sizes) for name in ("node", "score", "mark")]
     return pa.record_batch(
-        {
-            "owner": owner[entry[starts]],
-            "nodes": to_lists(nodes[best], sizes),
-            "scores": to_lists(scores[best], sizes),
-            "marks": marked,
-        }
+        [best["owner"].take(starts), *lists], ["owner", "nodes", "scores", "marks"]
     )
 
 
@@ -165,35 +151,109 @@ def unmarked_share(shortlists: DataFrame) -> float:
     return marks.agg(F.avg((~F.col("mark")).cast("int"))).first()[0] or 0.0
 
 
-def _chance_meetings(points: DataFrame, degree: int) -> DataFrame:
-    """Every point in a few random groups, each about as large as a later circle."""
-    groups = max(ceil(points.count() / (2 * degree)), 1)
-    hubs = (
-        F.pmod(F.xxhash64("node", F.lit(meeting)), F.lit(groups)) + meeting * groups
-        for meeting in range(_FIRST_MEETINGS)
-    )
-    floor = F.lit(float("-inf")).alias("floor")
-    return points.select("node", "norm", "coarse", floor, F.explode(F.array(*hubs)).alias("hub"))
+class _Descent:
+    """The rounds of NN-descent. A circle is a ``hub`` with those that it lists or is listed by."""
 
+    def __init__(self, points: DataFrame, dimensions: int, degree: int) -> None:
+        self._points, self._degree = points.select("node", "norm", "coarse"), degree
+        self._count = points.count()
+        member_bytes = self._count * 2 * degree * (2 * dimensions + _MEMBER_OVERHEAD_BYTES)
+        self._by_hub = Bundler(points.sparkSession, _MEMBERS, member_bytes)
+        self._by_owner = Bundler(points.sparkSession, _ENTRIES, self._count * degree * 256)
 
-def _circles(lists: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Each ``hub`` with itself, the nodes that it lists, and a fresh draw of those that list it.
+    def start(self) -> DataFrame:
+        """First lists, from meeting in a few random groups about as large as a later circle."""
+        groups = max(ceil(self._count / (2 * self._degree)), 1)
+        hubs = (
+            F.pmod(F.xxhash64("node", F.lit(meeting)), F.lit(groups)) + meeting * groups
+            for meeting in range(_FIRST_MEETINGS)
+        )
+        members = self._points.withColumn("hub", F.explode(F.array(*hubs)))
+        members = members.withColumns({"floor": F.lit(float("-inf")), "listed": F.lit(True)})
+        return self._merge(self._introduce(members, offers=self._degree, seed=0))
 
-    The draw is NN-descent's own. It also keeps the circle of a node that everyone lists small.
-    """
-    listed = lists.select(F.col("owner").alias("hub"), F.explode(F.array_append("nodes", F.col("owner"))))
-    listing = lists.select(F.explode("nodes").alias("hub"), F.col("owner").alias("node"))
-    draw = Window.partitionBy("hub").orderBy(F.hash("hub", "node", F.lit(seed)), "node")
-    drawn = listing.withColumn("number", F.row_number().over(draw)).where(F.col("number") <= degree)
-    return drawn.drop("number").union(listed).distinct()
+    def improve(self, lists: DataFrame, number: int) -> DataFrame:
+        """The lists after this round, in which only the nodes that were there before are marked."""
+        known = self._points.join(lists.withColumnRenamed("owner", "node"), "node").select(
+            "node", "norm", "coarse", "nodes", floor_of(self._degree).alias("floor")
+        )
+        edges = lists.selectExpr("owner AS hub", "explode(array_append(nodes, owner)) AS node")
+        listed = edges.join(known.drop("nodes"), "node").withColumn("listed", F.lit(True))
+        listing = known.selectExpr("*", "explode(nodes) AS hub", "false AS listed").drop("nodes")
+        # While the lists are poor, nearly any stranger would do, so few offers are enough.
+        offers = self._introduce(listed.unionByName(listing), min(2**number, self._degree), number)
+        pack = self._by_owner.pack
+
+        def carry_over(batches: Batches) -> Batches:
+            for old in map(_entries_in, batches):
+                marks = np.ones(len(old), bool)
+                yield pack(entries(*numbers(old, "owner", "node", "score"), marks))
+
+        return self._merge(offers.union(lists.mapInArrow(carry_over, BUNDLES)))
+
+    def listers(self, lists: DataFrame) -> DataFrame:
+        """For each ``owner``, the ``nodes`` that list it, as far as they are among the nearest."""
+        pack, degree = self._by_owner.pack, self._degree
+
+        def turn(batches: Batches) -> Batches:
+            for edges in map(_entries_in, batches):
+                yield pack(_best(entries(*numbers(edges, "node", "owner", "score")), degree))
+
+        return self._merge(lists.mapInArrow(turn, BUNDLES)).select("owner", "nodes")
+
+    def _introduce(self, members: DataFrame, offers: int, seed: int) -> DataFrame:
+        by_hub, by_owner, degree = self._by_hub, self._by_owner, self._degree
+        draw = partial(_draw, degree=degree, seed=seed)
 
+        def meet(circles: pa.RecordBatch) -> Batches:
+            yield by_owner.pack(_best(_local_join(draw(circles), offers), degree))
 
-def _introduce(members: DataFrame, degree: int, offers: int) -> DataFrame:
-    return map_groups(members, "hub", partial(_local_join, degree=degree, offers=offers), SHORTLISTS)
+        dealt = members.mapInArrow(lambda batches: map(by_hub.pack, map(draw, batches)), BUNDLES)
+        return by_hub.map_buckets(dealt, meet, BUNDLES)
+
+    def _merge(self, bundles: DataFrame) -> DataFrame:
+        degree = self._degree
+        return self._by_owner.map_buckets(bundles, lambda met: [shortlist(met, degree)], SHORTLISTS)
+
+
+def _entries_in(shortlists: pa.RecordBatch) -> pa.RecordBatch:
+    (nodes, sizes), (scores, _) = from_lists(shortlists["nodes"]), from_lists(shortlists["scores"])
+    marks, _ = from_lists(shortlists["marks"])
+    return entries(np.repeat(shortlists["owner"].to_numpy(), sizes), nodes, scores, marks)
+
+
+def _top(group: np.ndarray, merit: np.ndarray, size: int) -> np.ndarray:
+    """The places of each group's ``size`` greatest merits, group by group and greatest first."""
+    order = np.argsort(-merit)
+    group, place, _ = distinct_pairs(factorize(group)[0][order], np.arange(len(order)))
+    return order[place[ragged(runs(group)[1])[1] < size]]
+
+
+def _best(candidates: pa.RecordBatch, size: int) -> pa.RecordBatch:
+    owner, node, score, mark = numbers(candidates, "owner", "node", "score", "mark")
+    pair, distinct = factorize(factorize(owner)[0].astype(np.int64) << 32 | factorize(node)[0])
+    once = np.zeros(len(distinct), np.int64)
+    once[pair] = np.arange(len(pair))
+    best = once[_top(owner[once], score[once], size)]
+    return entries(owner[best], node[best], score[best], np.bincount(pair, mark)[pair[best]] > 0)
+
+
+def _draw(members: pa.RecordBatch, degree: int, seed: int) -> pa.RecordBatch:
+    """All that a hub lists, and a fresh draw of ``degree`` of those that list it.
+
+    The draw is NN-descent's own. It goes by a hash, so making it in each batch before the shuffle
+    does not change it, and keeps the circle of a node that everyone lists from crowding a task.
+    """
+    hub, node, listed = numbers(members, "hub", "node", "listed")
+    listing, stays = np.flatnonzero(~listed), listed.copy()
+    lots = mix((3 * hub[listing] + node[listing] + seed).view(np.uint64)).view(np.int64)
+    stays[listing[_top(hub[listing], lots, degree)]] = True
+    return members.filter(stays)
 
 
-def _local_join(members: pa.RecordBatch, degree: int, offers: int) -> Batches:
+def _local_join(members: pa.RecordBatch, offers: int) -> pa.RecordBatch:
     """Offer each member of a circle the best few of the others, if they beat its floor."""
+    members = members.sort_by([("hub", "ascending"), ("node", "ascending")])
     hub, node, norm, floor = numbers(members, "hub", "node", "norm", "floor")
     directions = from_blobs(members["coarse"], np.float16)[0].reshape(len(hub), -1)
     starts, sizes = runs(hub)
@@ -202,13 +262,19 @@ def _local_join(members: pa.RecordBatch, degree: int, offers: int) -> Batches:
     for bite in bites(np.full(len(sizes), len(seats) ** 2), _PAIRS_PER_STEP):
         taken = seats < sizes[bite, None]
         row = np.where(taken, starts[bite, None] + seats, 0)
-        seated = directions[row].astype(np.float32)
-        scores = (seated @ seated.transpose(0, 2, 1)) * norm[row][:, None, :]
-        scores += np.where(taken, 0, -np.inf)[:, None, :]
+        # A node that both lists the hub and is listed by it has two seats side by side.
+        taken[:, 1:] &= node[row[:, 1:]] != node[row[:, :-1]]
+        seated = directions.take(row, axis=0).astype(np.float32)
+        unit = norm[row].max(axis=1, keepdims=True)
+        scaled = seated * (norm[row] / unit).astype(np.float32)[:, :, None]
+        scores = seated @ scaled.transpose(0, 2, 1)
+        scores += np.where(taken, np.float32(0), -np.inf)[:, None, :]
         scores[:, seats, seats] = -np.inf
-        bar = np.where(taken, floor[row], np.inf)
+        bar = np.where(taken, floor[row] / unit, np.inf).astype(np.float32)
         if offers < len(seats):
             bar = np.maximum(bar, np.sort(scores, axis=2)[:, :, -offers - 1])
-        circle, ours, theirs = np.nonzero(scores > bar[:, :, None])
-        found.append((node[row[circle, ours]], node[row[circle, theirs]], scores[circle, ours, theirs]))
-    yield shortlist(*map(np.concatenate, zip(*found)), degree)
+        good = np.flatnonzero(scores > bar[:, :, None])
+        circle, ours, theirs = np.unravel_index(good, scores.shape)
+        merits = scores.ravel()[good] * unit[circle, 0]
+        found.append(entries(node[row[circle, ours]], node[row[circle, theirs]], merits))
+    return pa.concat_batches(found)

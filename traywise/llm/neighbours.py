@@ -33,6 +33,7 @@ from traywise.llm.neighbour_graph import (
     SHORTLISTS,
     as_points,
     build_graph,
+    entries,
     floor_of,
     merge_shortlists,
     shortlist,
@@ -48,6 +49,7 @@ _ENTRY_POINTS = 128
 _SHARD_VALUES = 1 << 18
 _VALUES_PER_STEP = 1 << 20
 _MAX_BEAM = 8192
+_SINGLE_PRECISION = 1e-5
 
 # The search ends when no more than this share of all beam entries is still to be followed.
 _SETTLED_SHARE = 0.02
@@ -68,9 +70,9 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query, the ``k`` rows found with the largest inner product, but for its own id.
 
-    Both tables have ``vec_id`` and ``embedding``. ``graph`` is ``build_graph(vectors)`` if one is at
-    hand. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, which is computed from
-    the original vectors in double precision. Ties go to the smaller id.
+    Both tables have ``vec_id`` and ``embedding``. ``graph`` is ``build_graph(vectors)``, if that is
+    at hand. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, which is computed
+    from the original vectors in double precision. Ties go to the smaller id.
 
     Recall is measured against brute force on ``recall_queries`` of the queries. While it is below
     ``target_recall``, the beam is doubled, up to 8,192, and all queries search on.
@@ -84,12 +86,12 @@ def nearest_neighbours(
     with Scratch(vectors.sparkSession, "neighbour-search") as scratch:
         graph = scratch.write(graph)
         size = graph.count()
-        entries = graph.orderBy("node").select("node", "norm", "direction").take(_ENTRY_POINTS)
-        dimensions = len(entries[0].direction) // 4 if entries else 0
+        gates = graph.orderBy("node").select("node", "norm", "direction").take(_ENTRY_POINTS)
+        dimensions = len(gates[0].direction) // 4 if gates else 0
         asking = scratch.write(as_points(queries, dimensions))
         walk = _Walk(graph, asking, ceil(size * dimensions / _SHARD_VALUES) or 1, scratch)
-        beams = walk.start(entries, beam)
-        truth = _exact_nodes(graph, asking.orderBy("node").take(recall_queries), k + 1)
+        beams = walk.start(gates, beam)
+        truth = _exact_scores(graph, asking.orderBy("node").take(recall_queries), k + 1)
         while True:
             while unmarked_share(beams) > _SETTLED_SHARE:
                 beams = walk.hop(beams, beam)
@@ -106,18 +108,20 @@ class _Walk:
     def __init__(self, graph: DataFrame, asking: DataFrame, shards: int, scratch: Scratch) -> None:
         self._graph, self._scratch, self._shard_count = graph, scratch, shards
         self._asking = asking.select(F.col("node").alias("owner"), "direction")
-        dealt = graph.select(F.pmod("node", F.lit(shards)).alias("shard"), "node", "norm", "direction")
+        dealt = graph.select(
+            F.pmod("node", F.lit(shards)).alias("shard"), "node", "norm", "direction"
+        )
         self._shards = scratch.write(map_groups(dealt, "shard", _pack_shards, _MESSAGES))
 
-    def start(self, entries: Sequence[Row], beam: int) -> DataFrame:
+    def start(self, gates: Sequence[Row], beam: int) -> DataFrame:
         """Every query begins at the entry points, and at its own node if the graph has one."""
-        nodes, norms, directions = _unzip(entries)
+        nodes, norms, directions = _unzip(gates)
 
         def enter(batches: Batches) -> Batches:
             for batch in batches:
                 scores = (_directions(batch) @ directions.T) * norms
                 owner = np.repeat(batch["owner"].to_numpy(), len(nodes))
-                yield shortlist(owner, np.tile(nodes, len(batch)), scores.ravel(), beam)
+                yield shortlist(entries(owner, np.tile(nodes, len(batch)), scores.ravel()), beam)
 
         at_home = self._asking.select("owner").join(self._graph, F.col("owner") == F.col("node"))
         at_home = at_home.selectExpr("owner", "array(node)", "array(norm)", "array(false)")
@@ -134,7 +138,9 @@ class _Walk:
         parts = reached.unionByName(self._asking, True).unionByName(
             beams.select("owner", floor_of(beam).alias("floor")), True
         )
-        requests = map_groups(parts, "owner", partial(_request, shards=self._shard_count), _MESSAGES)
+        requests = map_groups(
+            parts, "owner", partial(_request, shards=self._shard_count), _MESSAGES
+        )
         queued = requests.union(self._shards).repartition("shard")
         answers = queued.sortWithinPartitions("shard", "owner").mapInArrow(
             partial(_answer, beam=beam), SHORTLISTS
@@ -213,11 +219,11 @@ def _answer(batches: Batches, beam: int) -> Batches:
                 scores = np.einsum("ij,ij->i", ours, directions.take(place, axis=0)) * norms[place]
                 good = np.flatnonzero(scores > from_lists(requests["values"])[0][request])
                 owner = requests["owner"].to_numpy()[request[good]]
-                yield shortlist(owner, nodes[good], scores[good], beam)
+                yield shortlist(entries(owner, nodes[good], scores[good]), beam)
 
 
-def _exact_nodes(graph: DataFrame, sample: Sequence[Row], count: int) -> dict[int, set[int]]:
-    """The true nearest ``count`` nodes of a few queries, each compared with every node."""
+def _exact_scores(graph: DataFrame, sample: Sequence[Row], count: int) -> dict[int, list[float]]:
+    """The scores of the true nearest ``count`` nodes of a few queries, by brute force."""
     if not sample:
         return {}
     asking, _, directions = _unzip(sample)
@@ -231,17 +237,25 @@ def _exact_nodes(graph: DataFrame, sample: Sequence[Row], count: int) -> dict[in
             scores = np.hstack([best_scores, scores])
             top = np.argsort(-scores, axis=1)[:, :count]
             best, best_scores = (np.take_along_axis(each, top, 1) for each in (nodes, scores))
-        yield shortlist(np.repeat(asking, best.shape[1]), best.ravel(), best_scores.ravel(), count)
+        owner = np.repeat(asking, best.shape[1])
+        yield shortlist(entries(owner, best.ravel(), best_scores.ravel()), count)
 
     found = graph.select("node", "norm", "direction").mapInArrow(compare, SHORTLISTS)
-    return {row.owner: set(row.nodes) for row in merge_shortlists(found, count).collect()}
+    return {row.owner: _scores_of_others(row) for row in merge_shortlists(found, count).collect()}
+
+
+def _scores_of_others(listed: Row) -> list[float]:
+    return [score for node, score in zip(listed.nodes, listed.scores) if node != listed.owner]
 
 
-def _recall(beams: DataFrame, truth: dict[int, set[int]]) -> float:
-    """The share of the true neighbours that the beams hold, not counting a query's own node."""
-    sampled = beams.where(F.col("owner").isin(list(truth))).select("owner", "nodes").collect()
-    hits = [node in row.nodes for row in sampled for node in truth[row.owner] - {row.owner}]
-    return float(np.mean(hits)) if hits else 1.0
+def _recall(beams: DataFrame, truth: dict[int, list[float]]) -> float:
+    """The share of the true neighbours, or of nodes that tie with them, that the beams hold."""
+    hits, wanted = 0, sum(map(len, truth.values()))
+    for row in beams.where(F.col("owner").isin(list(truth))).collect():
+        if true := truth[row.owner]:
+            bar = true[-1] - _SINGLE_PRECISION * abs(true[0])
+            hits += sum(score >= bar for score in _scores_of_others(row)[: len(true)])
+    return hits / wanted if wanted else 1.0
 
 
 def _rank_exactly(
@@ -260,7 +274,7 @@ def _rank_exactly(
         return nearest.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
 
     # Single precision may have misjudged the last places, so close runners-up are scored too.
-    bar = floor_of(k + 1) - 1e-5 * F.abs(F.get("scores", 0))
+    bar = floor_of(k + 1) - _SINGLE_PRECISION * F.abs(F.get("scores", 0))
     heads = F.filter("nodes", lambda _, place: (place < 2 * k) | (F.col("scores")[place] >= bar))
     pairs = (
         beams.select("owner", F.explode(heads).alias("node"))
@@ -273,7 +287,8 @@ def _rank_exactly(
     # Equal vectors tie, so only the first ids of a node can be among anyone's answers.
     ids = usable_vectors(vectors).select("node", "vec_id", F.lit(0.0).alias("score"))
     first_ids = best(ids, "node", k + 1).select("node", "vec_id")
-    answers = best(pairs.select("owner", "node", score.alias("score")).join(first_ids, "node"), "owner", k + 1)
+    scored = pairs.select("owner", "node", score.alias("score"))
+    answers = best(scored.join(first_ids, "node"), "owner", k + 1)
     askers = usable_vectors(queries).selectExpr("node AS owner", "vec_id AS query_id")
     others = askers.join(answers, "owner").where("query_id <> vec_id")
     return best(others, "query_id", k).select("query_id", "rank", "vec_id", "score")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from traywise.runtime import checkpoint, run_folder
+from traywise.runtime import checkpoint, run_folder, setting
+from traywise.sources import paths
 
 # Makes Spark delete a query's shuffle files when it ends, instead of at some garbage collection.
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,33 +31,20 @@ class Scratch:
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._remove(self._folder)
+        paths.remove(self._spark, self._folder)
 
     def write(self, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Compute ``rows`` into a table, and free the earlier table that it is ``replacing``."""
         path = f"{self._folder}/{next(self._numbers)}"
-        with self._freeing_shuffles():
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
             rows.write.parquet(path)
         if replacing is not None:
-            self._remove(self._paths.pop(replacing))
+            paths.remove(self._spark, self._paths.pop(replacing))
         table = self._spark.read.schema(rows.schema).parquet(path)
         self._paths[table] = path
         return table
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute a result that outlives this folder, as a checkpoint that Spark looks after."""
-        with self._freeing_shuffles():
+        with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
             return checkpoint(rows.select("*"))
-
-    @contextmanager
-    def _freeing_shuffles(self) -> Iterator[None]:
-        before = self._spark.conf.get(_SHUFFLE_CLEANUP)
-        self._spark.conf.set(_SHUFFLE_CLEANUP, "true")
-        try:
-            yield
-        finally:
-            self._spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-    def _remove(self, path: str) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(folder, True)
