@@ -19,7 +19,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from traywise.llm.arrays import (
@@ -34,9 +34,11 @@ from traywise.llm.arrays import (
     ragged,
     runs,
     to_blobs,
+    to_lists,
 )
+from traywise.llm.bundles import BUNDLES, Bundler
 from traywise.llm.documents import KEY, keyed_texts, unpack, with_findings
-from traywise.llm.grouping import Batches, map_groups, summed_table
+from traywise.llm.grouping import Batches, summed_table
 from traywise.llm.scratch import Scratch
 from traywise.llm.words import in_bites, sequence_hashes, split_at_spaces
 from traywise.operators.distribution import with_column_once
@@ -48,8 +50,10 @@ ship_with_tasks(__name__)
 # look more frequent, and so be lengthened further than it needs to be.
 _COUNTER_BITS = 20
 
+_ANCHORS = "anchor long, doc long, windows long, known boolean"
 _STRETCHES = "doc long, variant int, start int, symbols binary"
-_SUFFIXES = "prefix long, doc long, variant int, start int, symbols binary"
+_SUFFIXES = "prefix int, doc long, variant int, start int, symbols binary"
+_REPEATS = "doc long, variant int, start int"
 _SUFFIX_OVERHEAD_BYTES = 24
 
 
@@ -69,18 +73,31 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("A passage needs at least one word")
     texts = keyed_texts(docs)
-    with Scratch(docs.sparkSession, "substring-dedup") as scratch:
-        stretches = _stretches_that_may_repeat(texts, min_words, scratch)
-        crowded = _crowded_prefixes(stretches, min_words, subtree_suffixes)
-        waves = _count_waves(texts, stretches, min_words)
-        repeats = []
-        for wave in range(waves):
+    spark, text_bytes = docs.sparkSession, texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    with Scratch(spark, "substring-dedup") as scratch:
+        stretches = _stretches_that_may_repeat(texts, text_bytes, min_words, scratch)
+        counts = _count_prefixes(stretches, min_words)
+        crowded = spark.sparkContext.broadcast(counts > subtree_suffixes)
+
+        # The subtrees are grown in waves, so that none shuffles much more than the corpus weighs.
+        suffixes = float(counts.sum()) / min_words
+        suffix_bytes = suffixes * (4 * min_words + _SUFFIX_OVERHEAD_BYTES)
+        waves = ceil(min(suffix_bytes / (2 * text_bytes), min_words / 2)) or 1
+        by_prefix = Bundler(spark, _SUFFIXES, suffix_bytes / waves)
+        by_document = Bundler(spark, _REPEATS, suffixes * _SUFFIX_OVERHEAD_BYTES)
+
+        def grow(subtrees: pa.RecordBatch) -> Batches:
+            yield by_document.pack(_repeats_in_subtrees(subtrees, min_words))
+
+        def repeats_in(wave: int) -> DataFrame:
             deal = partial(_deal, depth=min_words, crowded=crowded, wave=wave, waves=waves)
-            suffixes = stretches.mapInArrow(deal, _SUFFIXES)
-            grow = partial(_repeats_in_subtrees, depth=min_words)
-            found = map_groups(suffixes, "prefix", grow, "doc long, variant int, start int")
-            repeats.append(scratch.write(found))
-        spans = scratch.keep(_maximal_spans(reduce(DataFrame.union, repeats), min_words))
+            dealt = stretches.mapInArrow(lambda rows: map(by_prefix.pack, deal(rows)), BUNDLES)
+            return scratch.write(by_prefix.map_buckets(dealt, grow, BUNDLES))
+
+        repeats = reduce(DataFrame.union, map(repeats_in, range(waves)))
+        schema = "doc long, variant int, spans array<struct<start: int, end: int>>"
+        merge = partial(_maximal_spans, depth=min_words)
+        spans = scratch.keep(by_document.map_buckets(repeats, merge, schema))
     return _cut_out(with_findings(docs, spans))
 
 
@@ -109,18 +126,36 @@ def _has_earlier_twin(suffixes: np.ndarray, doc: np.ndarray) -> np.ndarray:
     return later
 
 
-def _stretches_that_may_repeat(texts: DataFrame, depth: int, scratch: Scratch) -> DataFrame:
+def _stretches_that_may_repeat(
+    texts: DataFrame, text_bytes: int, depth: int, scratch: Scratch
+) -> DataFrame:
     """The parts of the texts, as word hashes, that hold every suffix that may reach ``depth``.
 
     A window's anchor is the run of half as many words in it that has the least hash. Equal windows
     have equal anchors, so a window whose anchor occurs nowhere else is a leaf. Neighbouring windows
     mostly share their anchor, which leaves about one row for every four words.
     """
-    schema = "anchor long, doc long, windows long, known boolean"
-    anchors = texts.select("doc", "text").mapInArrow(partial(_anchors, depth=depth), schema)
-    counted = anchors.withColumn("times", F.count("*").over(Window.partitionBy("anchor")))
-    suspects = counted.where("known OR times > 1").groupBy("doc")
-    suspects = scratch.write(suspects.agg(F.collect_set("windows").alias("windows")))
+    by_anchor = Bundler(texts.sparkSession, _ANCHORS, 16 * text_bytes / depth)
+    by_document = Bundler(texts.sparkSession, "doc long, windows long", 4 * text_bytes / depth)
+
+    def deal(batches: Batches) -> Batches:
+        return map(by_anchor.pack, _anchors(batches, depth))
+
+    def recurring(anchors: pa.RecordBatch) -> Batches:
+        anchor, known = numbers(anchors, "anchor", "known")
+        codes, _ = factorize(anchor)
+        yield by_document.pack(anchors.filter(known | (np.bincount(codes)[codes] > 1)))
+
+    def list_by_document(suspects: pa.RecordBatch) -> Batches:
+        doc, windows = numbers(suspects.sort_by("doc"), "doc", "windows")
+        starts, sizes = runs(doc)
+        yield pa.record_batch({"doc": doc[starts], "windows": to_lists(windows, sizes)})
+
+    # Where an anchor is sent depends on its batch, so a repeated task has to see the same batches.
+    anchors = texts.sortWithinPartitions(KEY).mapInArrow(deal, BUNDLES)
+    suspects = by_anchor.map_buckets(anchors, recurring, BUNDLES)
+    suspects = by_document.map_buckets(suspects, list_by_document, "doc long, windows array<long>")
+    suspects = scratch.write(suspects.withColumn("windows", F.array_distinct("windows")))
     stretches = texts.join(suspects, "doc").mapInArrow(partial(_stretches, depth=depth), _STRETCHES)
     return scratch.write(stretches.distinct(), replacing=suspects)
 
@@ -200,23 +235,15 @@ def _prefixes(suffixes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield hashes, (hashes >> 64 - _COUNTER_BITS).view(np.int64)
 
 
-def _crowded_prefixes(stretches: DataFrame, depth: int, limit: int) -> Broadcast:
-    """For each counter, whether its prefixes may start more than ``limit`` suffixes."""
+def _count_prefixes(stretches: DataFrame, depth: int) -> np.ndarray:
+    """For each counter, how many suffixes start with its prefixes of any length."""
 
     def count(table: np.ndarray, batches: Batches) -> None:
         for batch in in_bites(batches, "symbols"):
             for _, counter in _prefixes(_suffixes(batch, depth)[2]):
                 np.add.at(table, counter, 1.0)
 
-    counts = summed_table(stretches.select("symbols"), count, 1 << _COUNTER_BITS)
-    return stretches.sparkSession.sparkContext.broadcast(counts > limit)
-
-
-def _count_waves(texts: DataFrame, stretches: DataFrame, depth: int) -> int:
-    """In how many waves to grow the subtrees, so that none shuffles more than the corpus weighs."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
-    suffixes = stretches.agg(F.sum(F.octet_length("symbols") / 4 - depth + 1)).first()[0] or 1
-    return ceil(min(suffixes * (4 * depth + _SUFFIX_OVERHEAD_BYTES) / text_bytes, depth / 2))
+    return summed_table(stretches.select("symbols"), count, 1 << _COUNTER_BITS)
 
 
 def _deal(batches: Batches, depth: int, crowded: Broadcast, wave: int, waves: int) -> Batches:
@@ -239,7 +266,7 @@ def _deal(batches: Batches, depth: int, crowded: Broadcast, wave: int, waves: in
         settled = _has_earlier_twin(suffixes, doc)
         yield pa.record_batch(
             {
-                "prefix": np.where(settled, doc, prefix.view(np.int64)),
+                "prefix": np.where(settled, doc + ours, prefix.view(np.int64)).astype(np.int32),
                 "doc": doc,
                 "variant": variant,
                 "start": (first + start).astype(np.int32),
@@ -248,31 +275,24 @@ def _deal(batches: Batches, depth: int, crowded: Broadcast, wave: int, waves: in
         )
 
 
-def _repeats_in_subtrees(suffixes: pa.RecordBatch, depth: int) -> Batches:
+def _repeats_in_subtrees(suffixes: pa.RecordBatch, depth: int) -> pa.RecordBatch:
     symbols, sizes = from_blobs(suffixes["symbols"], np.uint32)
     repeated = sizes == 0
     unsettled = np.flatnonzero(sizes)
     doc = suffixes["doc"].to_numpy()[unsettled]
     repeated[unsettled] = _has_earlier_twin(symbols.reshape(-1, depth), doc)
-    yield suffixes.select([*KEY, "start"]).filter(repeated)
+    return suffixes.select([*KEY, "start"]).filter(repeated)
 
 
-def _maximal_spans(repeats: DataFrame, depth: int) -> DataFrame:
+def _maximal_spans(repeats: pa.RecordBatch, depth: int) -> Batches:
     """Merge each document's repeated windows where they overlap or touch."""
-    listed = repeats.groupBy(*KEY).agg(F.sort_array(F.collect_list("start")).alias("starts"))
-
-    def stands_clear(step: int) -> Column:
-        def is_clear(start: Column, place: Column) -> Column:
-            return F.coalesce(F.abs(F.get("starts", place + step) - start) > depth, F.lit(True))
-
-        return F.filter("starts", is_clear)
-
-    spans = F.zip_with(
-        stands_clear(-1),
-        stands_clear(1),
-        lambda first, last: F.struct(first.alias("start"), (last + depth).alias("end")),
-    )
-    return listed.select(*KEY, spans.alias("spans"))
+    ordered = repeats.sort_by([(name, "ascending") for name in (*KEY, "start")])
+    doc, variant, start = numbers(ordered, *KEY, "start")
+    first, windows = runs(doc, variant, np.cumsum(np.diff(start, prepend=0) > depth))
+    ends = start[first + windows - 1] + depth
+    spans = pa.StructArray.from_arrays([start[first], ends], ["start", "end"])
+    opens, counts = runs(doc[first], variant[first])
+    yield ordered.select(KEY).take(first[opens]).append_column("spans", to_lists(spans, counts))
 
 
 def _cut_out(found: DataFrame) -> DataFrame:
