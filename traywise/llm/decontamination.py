@@ -43,7 +43,7 @@ def find_contamination(
     have it, so a common instruction is weak evidence. An item shorter than a shingle is one.
 
     A copy that is whole, or cut at its ends, is always found. One that is edited in the middle is
-    found if any of its windows is within ``radius`` bits.
+    found if any of its windows is within ``radius`` bits, or (n - 3) / 2 bits for n words if less.
 
     Clean documents get false, an empty list and 0. Items without words match nothing, repeated
     items count once, and an item without an id flags documents without being listed. See
@@ -94,7 +94,9 @@ def _leaks(
 
         def places_by(part: int) -> DataFrame:
             share = indexed.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
+            # One common word can carry the vote in a short window, so these have to be nearer.
             near = within_radius(windows, share, F.col("size"), radius)
+            near = near.where("distance <= greatest((size - 3) / 2, 0)")
             return scratch.write(near.selectExpr(*KEY, "item", "length", "start - offset AS start"))
 
         places = reduce(DataFrame.union, map(places_by, range(parts))).groupBy(*KEY)
@@ -134,7 +136,7 @@ def _word_hashes(words: Column | str) -> Column:
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """Turn ``hashes`` into the ``start`` and fingerprint of each ``stride``-th window of ``size``."""
+    """The ``start`` and fingerprint of each ``stride``-th window of ``size`` of the ``hashes``."""
     starts = F.sequence(F.lit(0), F.size("hashes") - F.col("size"), "stride")
     placed = rows.where(F.size("hashes") >= F.col("size")).withColumn("start", F.explode(starts))
     windows = placed.withColumn("hashes", F.slice("hashes", F.col("start") + 1, F.col("size")))
@@ -161,7 +163,9 @@ def _shingles(words: str) -> Column:
 
 def _weighted_shingles(items: DataFrame) -> DataFrame:
     """Each item's distinct shingles, in ``tiers`` of equal inverse frequency among the items."""
-    shingles = items.select("item", F.explode(F.array_distinct(_shingles("words"))).alias("shingle"))
+    shingles = items.select(
+        "item", F.explode(F.array_distinct(_shingles("words"))).alias("shingle")
+    )
     weights = shingles.groupBy("shingle").agg(F.log1p(items.count() / F.count("*")).alias("weight"))
     tiers = shingles.join(weights, "shingle").groupBy("item", "weight")
     tiers = tiers.agg(F.collect_list("shingle").alias("shingles")).groupBy("item")

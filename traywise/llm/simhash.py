@@ -72,13 +72,15 @@ def block_flips(radius: int) -> list[int]:
 
 
 def within_radius(probes: DataFrame, indexed: DataFrame, table: Column, radius: int) -> DataFrame:
-    """Every probe with every indexed row of its ``table`` whose fingerprint is that near.
+    """Every probe with every indexed row of its ``table`` at a ``distance`` of at most ``radius``.
 
     A pair comes once for each block that finds it. ``indexed`` is broadcast, once for each block
     and flip, so the caller has to bound it. The probes are not shuffled.
     """
-    flipped = with_block_keys(indexed, table).withColumn("flip", F.explode(F.lit(block_flips(radius))))
+    flips = F.explode(F.lit(block_flips(radius)))
+    flipped = with_block_keys(indexed, table).withColumn("flip", flips)
     own = [name for name in indexed.columns if name not in probes.columns]
     index = flipped.selectExpr("block_key ^ flip AS block_key", "fingerprint AS indexed", *own)
     met = with_block_keys(probes, table).join(F.broadcast(index), "block_key")
-    return met.where(f"bit_count(fingerprint ^ indexed) <= {radius}").drop("block_key", "indexed")
+    measured = met.withColumn("distance", F.expr("bit_count(fingerprint ^ indexed)"))
+    return measured.where(F.col("distance") <= radius).drop("block_key", "indexed")
