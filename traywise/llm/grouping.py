@@ -55,17 +55,19 @@ def deal_into_cells(
     limit: int,
     scratch: Scratch,
     complete: bool = True,
+    weight: Column | None = None,
 ) -> DataFrame:
     """Split crowded groups into cells, in which members that ``asks`` meet those that ``answers``.
 
     A group of up to ``limit`` members is one ``cell``. A larger one is cut into slices of that
     size by ``identity``, and there is a cell for each slice of askers with each slice of members.
     Unless ``complete``, askers meet only their own slice and are marked as ``partial``, which is
-    a cheap first try when one answer is enough.
+    a cheap first try when one answer is enough. A member may count as several, by its ``weight``.
     """
+    weight = F.lit(1) if weight is None else weight
     sizes = members.groupBy(key).agg(
-        F.ceil(F.count("*") / limit).alias("slices"),
-        F.ceil(F.count_if("asks") / limit).alias("asker_slices"),
+        F.ceil(F.sum(weight) / limit).alias("slices"),
+        F.ceil(F.sum(F.when(F.col("asks"), weight)) / limit).alias("asker_slices"),
     )
     sliced = members.join(scratch.write(sizes.where("slices > 1")), key, "left")
     slices, asker_slices = (F.greatest(name, F.lit(1)) for name in ("slices", "asker_slices"))

@@ -1,9 +1,10 @@
 """Groups near-duplicate documents: ProbMinHash sketches, banding, and exact verification.
 
 A class is all that is connected through verified links, so a bucket of similar texts needs only
-enough links to hold it together. Each member is first compared with its bucket's pivot. Buckets
-that still hold several classes are then searched, best sketches first, until every pair that is
-not yet connected has been ruled out. No bucket is capped, and none is expanded into all pairs.
+enough links to hold it together. A task verifies pairs only while they are not yet connected, and
+returns no more links than it has texts. A crowded bucket is first cut into slices that are linked
+each on its own. Whatever is then still outside its largest class meets every slice. So no bucket
+is capped, and none is expanded into all pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,13 @@ from traywise.llm.arrays import from_blobs, numbers, runs, to_blobs
 from traywise.llm.components import connected_components
 from traywise.llm.documents import KEY, keyed_texts, unpack, with_findings
 from traywise.llm.grouping import Batches, deal_into_cells, map_groups
-from traywise.llm.probminhash import REGISTERS, probability_jaccard, sketches, weighted_shingles
+from traywise.llm.probminhash import (
+    REGISTERS,
+    probability_jaccard,
+    similarity_ceilings,
+    sketches,
+    weighted_shingles,
+)
 from traywise.llm.scratch import Scratch
 from traywise.llm.words import in_bites
 from traywise.operators.distribution import having_keys
@@ -33,8 +40,11 @@ _MISS_CHANCE = 1e-5
 # A pair whose sketches agree this many standard deviations less than the threshold is ruled out.
 _SKETCH_MARGIN = 4.75
 
-_FIRST_QUOTA, _QUOTA_GROWTH = 8, 512
+# A longer text counts as several when a task's share is measured.
+_USUAL_TEXT_BYTES = 2_048
+
 _ROUNDING = 1e-9
+_SIGNED = "doc long, variant int, node long, sketch binary"
 
 
 def near_duplicate_classes(
@@ -45,8 +55,7 @@ def near_duplicate_classes(
     Two documents are linked if the probability Jaccard of their weighted shingles (see
     ``probminhash``) is ``threshold`` or more. A class is named after its first document, which is
     its representative. Texts without words are copies of each other. See ``documents`` for odd
-    rows. ``cell_texts`` bounds how many members of a bucket meet in one task, and has no effect on
-    the result.
+    rows. ``cell_texts`` bounds how many members of a bucket meet in one task. It loses no link.
     """
     classes = _classes(docs, threshold, shingle_words, cell_texts)
     names = ("class_id", "class_size", "is_representative")
@@ -56,7 +65,7 @@ def near_duplicate_classes(
 def drop_near_duplicates(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, *, cell_texts: int = 2_000
 ) -> DataFrame:
-    """Exactly one row of each class of :func:`near_duplicate_classes`, with its columns as given."""
+    """Exactly one row of each class of :func:`near_duplicate_classes`, as it was given."""
     classes = _classes(docs, threshold, shingle_words, cell_texts)
     found = with_findings(docs, classes).where("is_representative")
     return unpack(found.dropDuplicates(KEY))
@@ -80,7 +89,7 @@ def _classes(docs: DataFrame, threshold: float, shingle_words: int, cell_texts:
 
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession, "near-dedup") as scratch:
-        signed = scratch.write(texts.mapInArrow(sign, "doc long, variant int, node long, sketch binary"))
+        signed = scratch.write(texts.mapInArrow(sign, _SIGNED))
         # Exact copies are one node from here on, however many there are.
         first = F.min(F.struct(*KEY, "sketch")).alias("first")
         nodes = scratch.write(signed.groupBy("node").agg(first).select("node", "first.*"))
@@ -109,37 +118,39 @@ def _link(
     scratch: Scratch,
 ) -> DataFrame:
     """The components that verified links between nodes of one bucket make."""
-    width = band_registers(threshold)
-    members = _shared_buckets(nodes, width, scratch)
+    members = _shared_buckets(nodes, band_registers(threshold), scratch)
     involved = scratch.write(having_keys(nodes, members.select("node")))
-    node_texts = texts.join(involved.select(*KEY, "node"), KEY).select("node", "text")
-    node_texts = scratch.write(node_texts.distinct())
-    verify = partial(_verify, node_texts, threshold=threshold, shingle_words=shingle_words)
-
-    with_pivots = members.where("node <> pivot").select("node", F.col("pivot").alias("other"))
-    roots = connected_components(verify(with_pivots), scratch)
-    quota = _FIRST_QUOTA
-    while True:
-        undecided = _undecided(_with_roots(members, roots), scratch)
-        sketched = scratch.write(undecided.join(involved.select("node", "sketch"), "node"))
-        cells = deal_into_cells(sketched, "bucket", F.col("node"), cell_texts, scratch)
-        propose = partial(_propose, threshold=threshold, width=width, quota=quota)
-        pairs = scratch.write(map_groups(cells, "cell", propose, "node long, other long, cut boolean"))
-        if pairs.isEmpty():
-            return roots
-        roots = connected_components(roots.union(verify(pairs)), scratch)
-        if pairs.where("cut").isEmpty():
-            return roots
-        quota *= _QUOTA_GROWTH
+    contents = scratch.write(texts.join(involved, KEY).select("node", "sketch", "text").distinct())
+    connect = partial(_connect, threshold=threshold, shingle_words=shingle_words)
+
+    def meet(seats: DataFrame, complete: bool) -> tuple[DataFrame, DataFrame]:
+        # Similar texts share many buckets. Merging those with one pivot sends each text once.
+        seated = seats.select("pivot", "node", "root", "asks").distinct().join(contents, "node")
+        weight = F.greatest(F.octet_length("text") / _USUAL_TEXT_BYTES, F.lit(1))
+        cells = deal_into_cells(
+            scratch.write(seated), "pivot", F.col("node"), cell_texts, scratch, complete, weight
+        )
+        links = map_groups(cells, "cell", connect, "node long, root long")
+        return links, cells.where("partial").select("pivot")
+
+    links, crowded = meet(members.selectExpr("*", "node AS root", "true AS asks"), complete=False)
+    roots = connected_components(links, scratch)
+    if crowded.isEmpty():
+        return roots
+    unfinished = _with_roots(having_keys(members, crowded).drop("pivot"), roots)
+    links, _ = meet(_undecided(scratch.write(unfinished), scratch), complete=True)
+    return connected_components(roots.union(links), scratch)
 
 
 def _shared_buckets(nodes: DataFrame, width: int, scratch: Scratch) -> DataFrame:
     """Each node in each of its buckets that holds others too, with the bucket's least as pivot."""
     bands = nodes.selectExpr("*", f"explode(sequence(0, {REGISTERS // width - 1})) AS band")
     members = bands.selectExpr(
-        "node", "band", f"xxhash64(band, substring(sketch, band * {width} + 1, {width})) AS bucket"
+        "node", f"xxhash64(band, substring(sketch, band * {width} + 1, {width})) AS bucket"
+    )
+    buckets = members.groupBy("bucket").agg(
+        F.count("*").alias("size"), F.min("node").alias("pivot")
     )
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("pivot"))
     shared = scratch.write(buckets.where("size > 1").drop("size"))
     return scratch.write(members.join(shared, "bucket"))
 
@@ -152,52 +163,38 @@ def _undecided(members: DataFrame, scratch: Scratch) -> DataFrame:
     """The members of buckets with several classes. All outside the largest class have to ask."""
     classes = members.groupBy("bucket", "root").count()
     buckets = classes.groupBy("bucket").agg(
-        F.count("*").alias("classes"), F.max(F.struct("count", "root"))["root"].alias("largest")
+        F.count("*").alias("classes"), F.max(F.struct("count", "root"))["root"].alias("pivot")
     )
     mixed = members.join(scratch.write(buckets.where("classes > 1")), "bucket")
-    return mixed.selectExpr("bucket", "band", "node", "root", "root <> largest AS asks")
+    return mixed.selectExpr("pivot", "node", "root", "root <> pivot AS asks")
 
 
-def _propose(cells: pa.RecordBatch, threshold: float, width: int, quota: int) -> Batches:
-    """Each asker's ``quota`` likeliest partners in other classes, and whether that ``cut`` any.
-
-    Two nodes may share many buckets, so only that of their first common band proposes them.
-    """
-    cell, band, node, root, asks = numbers(cells, "cell", "band", "node", "root", "asks")
+def _connect(cells: pa.RecordBatch, threshold: float, shingle_words: int) -> Batches:
+    """Just enough verified links to connect each asker with all similar texts of its cell."""
+    cell, node, root, asks, answers = numbers(cells, "cell", "node", "root", "asks", "answers")
     sketch = from_blobs(cells["sketch"], np.uint8)[0].reshape(-1, REGISTERS)
+    parts = (weighted_shingles(bite["text"], shingle_words) for bite in in_bites([cells]))
+    shingles = [own for part in parts for own in part.each()]
     deviation = (REGISTERS * threshold * (1 - threshold)) ** 0.5
     least_agreement = REGISTERS * threshold - _SKETCH_MARGIN * deviation
+    least_similarity = threshold - _ROUNDING
+
+    root, waiting, linked = root.copy(), answers.copy(), np.zeros(len(cell), bool)
     for start, size in zip(*runs(cell)):
         here = np.arange(start, start + size)
-        answering, ours, theirs, cut = here[~asks[here]], [], [], False
         for asker in here[asks[here]]:
-            others = answering[root[answering] != root[asker]]
-            same = sketch[others] == sketch[asker]
-            agreement = np.bitwise_count(same.view(np.uint64)).sum(axis=1)
-            likely = np.flatnonzero(agreement >= least_agreement)
-            if len(likely):
-                earlier = same[likely, : band[asker] * width].reshape(len(likely), -1, width)
-                likely = likely[~earlier.all(axis=2).any(axis=1)]
-                best = likely[np.argsort(agreement[likely])[::-1][:quota]]
-                ours.append(np.full(len(best), node[asker]))
-                theirs.append(node[others[best]])
-                cut |= len(likely) > quota
-        if ours:
-            ours, theirs = np.concatenate(ours), np.concatenate(theirs)
-            yield pa.record_batch({"node": ours, "other": theirs, "cut": np.full(len(ours), cut)})
-
-
-def _verify(texts: DataFrame, pairs: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """The pairs of ``node`` and ``other`` whose texts are similar enough."""
-
-    def keep_similar(batches: Batches) -> Batches:
-        for batch in in_bites(batches, "text", "other_text"):
-            both = pa.concat_arrays([batch["text"], batch["other_text"]]).dictionary_encode()
-            shingles = weighted_shingles(both.dictionary, shingle_words).each()
-            ours, theirs = both.indices.to_numpy().reshape(2, -1)
-            measured = [probability_jaccard(shingles[a], shingles[b]) for a, b in zip(ours, theirs)]
-            yield batch.select(["node", "other"]).filter(np.array(measured) >= threshold - _ROUNDING)
-
-    distinct = pairs.selectExpr("greatest(node, other) AS node", "least(node, other) AS other").distinct()
-    both = distinct.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
-    return both.mapInArrow(keep_similar, "node long, other long")
+            waiting[asker] = False
+            others = here[waiting[here] & (root[here] != root[asker])]
+            same = (sketch[others] == sketch[asker]).view(np.uint64)
+            others = others[np.bitwise_count(same).sum(axis=1) >= least_agreement]
+            if len(others) > 2:
+                ceilings = similarity_ceilings(shingles[asker], [shingles[n] for n in others])
+                others = others[ceilings >= least_similarity]
+            for other in others:
+                if root[other] == root[asker]:
+                    continue
+                if probability_jaccard(shingles[asker], shingles[other]) >= least_similarity:
+                    linked[[asker, other]] = True
+                    root[here[root[here] == root[other]]] = root[asker]
+    # Naming each linked node's class, instead of its partner, leaves the components little to do.
+    yield pa.record_batch({"node": node[linked], "root": root[linked]})

@@ -22,6 +22,9 @@ REGISTERS = 256
 
 _ARRIVALS_PER_STEP = 1 << 18
 
+# The hashes and the weights of one text's shingles.
+Weighted = tuple[np.ndarray, np.ndarray]
+
 
 class Shingles(NamedTuple):
     """The distinct shingles of several texts in a row, and how many belong to each text."""
@@ -35,7 +38,7 @@ class Shingles(NamedTuple):
         parts = mix(self.hashes + self.weights.astype(np.float32).view(np.uint32) * GOLDEN)
         return np.add.reduceat(parts, offsets_of(self.sizes)[:-1]).view(np.int64)
 
-    def each(self) -> list[tuple[np.ndarray, np.ndarray]]:
+    def each(self) -> list[Weighted]:
         """Each text's hashes and weights."""
         cuts = np.cumsum(self.sizes)[:-1]
         return list(zip(np.split(self.hashes, cuts), np.split(self.weights, cuts)))
@@ -88,9 +91,7 @@ def sketches(shingles: Shingles) -> np.ndarray:
     return (mix(~salted) >> 56).astype(np.uint8)
 
 
-def probability_jaccard(
-    ours: tuple[np.ndarray, np.ndarray], theirs: tuple[np.ndarray, np.ndarray]
-) -> float:
+def probability_jaccard(ours: Weighted, theirs: Weighted) -> float:
     """The sum over shared shingles i of 1 / sum over all j of max(x[j] / x[i], y[j] / y[i]).
 
     Sorting by x / y tells for all j at once which of the two is larger.
@@ -101,3 +102,17 @@ def probability_jaccard(
     x_after = ours[1].sum() - np.cumsum(x)
     y_so_far = theirs[1].sum() - y.sum() + np.cumsum(y)
     return float((1 / (x_after / x + y_so_far / y)).sum())
+
+
+def similarity_ceilings(ours: Weighted, others: list[Weighted]) -> np.ndarray:
+    """What the probability Jaccard with each of the others is at most, for all of them at once.
+
+    It is the measure with all shared shingles merged into one, and merging can only raise it.
+    """
+    hashes, weights = map(np.concatenate, zip(*others))
+    starts = offsets_of([len(own) for own, _ in others])[:-1]
+    place = pc.index_in(pa.array(hashes), pa.array(ours[0])).fill_null(-1).to_numpy()
+    our_share = np.add.reduceat(np.append(ours[1], 0)[place], starts) / ours[1].sum()
+    their_share = np.add.reduceat(weights * (place >= 0), starts) / np.add.reduceat(weights, starts)
+    both = our_share * their_share
+    return both / np.maximum(our_share + their_share - both, 1e-12)
