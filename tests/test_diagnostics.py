@@ -77,7 +77,8 @@ def test_drift_shows_only_in_the_column_that_moved(spark):
 
 def test_drift_is_exact_for_values_less_than_one_percent_apart(spark):
     random = np.random.default_rng(5)
-    earlier, recent = random.uniform(1000, 1003, 300).round(2), random.uniform(1001, 1004, 80).round(2)
+    earlier = random.uniform(1000, 1003, 300).round(2)
+    recent = random.uniform(1001, 1004, 80).round(2)
     days = [(day(1), x) for x in earlier] + [(day(2), x) for x in recent]
     rows = table(spark, "daily_usage", named("business_date total_sales", days))
     [found] = records(feature_drift(rows, ["total_sales"], first_recent=day(2)))

@@ -134,7 +134,12 @@ def test_folders_read_like_the_upload_table(spark, messy, store_folders):
 
 def test_every_file_in_a_folder_is_extracted_or_audited(spark, tmp_path):
     report = workbook({"S": {1: {1: "Item", 2: "Actual Usage"}, 2: {1: "Sub Roll", 2: 5}}})
-    sound = ["Week 1 2025.xlsx", "_Week 2 2025.xlsx", ".Week 3 2025.xlsx", "Week 5 2025 10:30 %20.xlsx"]
+    sound = [
+        "Week 1 2025.xlsx",
+        "_Week 2 2025.xlsx",
+        ".Week 3 2025.xlsx",
+        "Week 5 2025 10:30 %20.xlsx",
+    ]
     files = dict.fromkeys([*sound, "gone.xlsx", ".gone.xlsx.crc"], report) | {"empty.xlsx": b""}
     folder = tmp_path / "up loads" / "7" / "weekly"
     folder.mkdir(parents=True)

@@ -203,12 +203,22 @@ def test_the_rules_that_records_break(given):
             3: "no_period missing_usage negative_usage",
         },
     }.items():
-        expect(query, "record_id rule", [(n, r) for n, rules in broken.items() for r in rules.split()])
+        expect(
+            query, "record_id rule", [(n, r) for n, rules in broken.items() for r in rules.split()]
+        )
 
 
 def test_reconciliation_calibration_and_streaks(given):
     plans = weeks("bread_total_projection", {1: 1, 2: 1, 3: 1, 4: 2, 5: 1, 6: 1, 8: None})
-    usage = [(1, 80, 70), (2, 74, 84), (3, 84, None), (4, 170, 196), (5, 90, 70), (7, 1, 1), (8, 1, 1)]
+    usage = [
+        (1, 80, 70),
+        (2, 74, 84),
+        (3, 84, None),
+        (4, 170, 196),
+        (5, 90, 70),
+        (7, 1, 1),
+        (8, 1, 1),
+    ]
     expect = given(
         daily_sales=plans + days("bread_total_projection", {43: 2}),
         weekly_usage=reports("week_no actual_usage theoretical_usage", usage),
@@ -249,7 +259,9 @@ def test_the_three_effects_add_up_to_the_gap(given):
 
 
 def test_only_projections_sent_before_the_day_are_judged(given):
-    in_time = days(SHIFTS, {1: (60, 50), 8: (30, 40), 2: (3, 4), 3: (9, None)}, reported_at=midnight(0))
+    in_time = days(
+        SHIFTS, {1: (60, 50), 8: (30, 40), 2: (3, 4), 3: (9, None)}, reported_at=midnight(0)
+    )
     given(
         projected_sales=in_time + days(SHIFTS, {1: (50, 50)}, reported_at=midnight(1)),
         daily_sales=days("total_sales", {1: 100, 8: 100, 2: 0, 3: 5}),
@@ -274,15 +286,23 @@ def test_policies_are_ranked_calibrated_and_recognized(given):
     expect = given(
         projected_sales=weeks(SHIFTS, {1: (600, 600), 2: (600, 600), 3: (-1, 600)}),
         weekly_usage=reports("week_no actual_usage", [(1, 252), (2, 420), (3, 5)]),
-        daily_sales=days("bread_am_projection bread_pm_projection", {1: (2, 1), 2: (3, 2), 3: (2, 0.5)}),
-        tray_policies=named(POLICY, [(7, 275, 1, 0.5), (4, 300, 1, 0.5), (1, 0, 1, 1), (2, 600, 1, 0)]),
+        daily_sales=days(
+            "bread_am_projection bread_pm_projection", {1: (2, 1), 2: (3, 2), 3: (2, 0.5)}
+        ),
+        tray_policies=named(
+            POLICY, [(7, 275, 1, 0.5), (4, 300, 1, 0.5), (1, 0, 1, 1), (2, 600, 1, 0)]
+        ),
     )
     expect(
         "tray_policy_sweep",
         "policy_id n_weeks short_weeks surplus_breads short_breads policy_rank",
         [(4, 2, 1, 0, 168, 1), (7, 2, 0, 168, 0, 2), (2, 2, 2, 0, 504, 3)],
     )
-    expect("calibrate_tray_value", "n_weeks tray_value covered_weeks projected_breads", [(2, 299, 2, 840)])
+    expect(
+        "calibrate_tray_value",
+        "n_weeks tray_value covered_weeks projected_breads",
+        [(2, 299, 2, 840)],
+    )
     expect("plan_policy_adherence", "policy_id n_days matched_days extra_trays", [(4, 3, 1, 1.5)])
 
 
@@ -320,7 +340,9 @@ def test_peers_exclude_the_store_itself_and_ties_share_a_rank(given):
     usage = [(1, 10), (2, 20), (3, 20), (4, 7), (5, 1)]
     given(
         weekly_usage=reports("store_id actual_upk", usage, week_no=1),
-        store_directory=named("store_id district", [(1, "D"), (2, "D"), (3, "D"), (4, "d"), (5, None)]),
+        store_directory=named(
+            "store_id district", [(1, "D"), (2, "D"), (3, "D"), (4, "d"), (5, None)]
+        ),
     )(
         "upk_peer_benchmark",
         "store_id n_peers peer_upk upk_gap upk_rank",
@@ -388,7 +410,14 @@ def test_smoothing_takes_the_best_and_then_the_smallest_alpha(given):
 def test_requirements_use_the_latest_positive_earlier_rates(given):
     usage = [(2024, 50, 40, -4, -2), (2025, 1, 0, -2, -3), (2025, 2, 50, 0, 1), (2025, 4, 99, 1, 9)]
     columns = "report_year week_no avg_upk usage_variance usage_variance_usd"
-    projections = {1: (600, 400), 2: (500, 0), 3: (-1, 5), 8: (500, 500), 15: (1, None), 22: (1500, 500)}
+    projections = {
+        1: (600, 400),
+        2: (500, 0),
+        3: (-1, 5),
+        8: (500, 500),
+        15: (1, None),
+        22: (1500, 500),
+    }
     given(
         projected_sales=days(SHIFTS, projections),
         weekly_usage=reports(columns, usage) + reports("week_no item", [(2, "Wrap"), (99, "Cup")]),
@@ -433,6 +462,7 @@ def test_the_scorecard_sets_four_plans_against_usage(given):
 def test_a_ledger_that_numbers_its_weeks_one_off(given):
     sales = {n: 1000 + n * n % 97 for n in range(-20, 50)}
     totals = [(week, sum(sales[7 * week - back - 9] for back in range(7))) for week in (1, 2, 3)]
-    given(daily_sales=days("total_sales", sales), ledger_usage=reports("week_no adjusted_sales", totals))(
+    ledger = reports("week_no adjusted_sales", totals)
+    given(daily_sales=days("total_sales", sales), ledger_usage=ledger)(
         "ledger_week_alignment", "n_weeks shift_days best_error", [(3, -9, 0)]
     )

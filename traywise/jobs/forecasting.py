@@ -146,7 +146,9 @@ def forecast_next_day(
         .when(F.col("recent_mean").isNotNull(), "recent_mean")
         .otherwise("no_usage")
     )
-    best = stores.withColumns({"basis": basis, "prediction": F.coalesce("prediction", "recent_mean")})
+    best = stores.withColumns(
+        {"basis": basis, "prediction": F.coalesce("prediction", "recent_mean")}
+    )
     forecasts = best.select(*STORE_DAY, "prediction", _predicted_trays(tray_size), "basis")
     return write_table(forecasts, f"{output_dir}/next_day")
 

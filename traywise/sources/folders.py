@@ -44,7 +44,9 @@ def read_workbook_folder(spark: SparkSession, input_dir: str, *folders: str) ->
 def read_store_workbooks(spark: SparkSession, path: str, store_id: int, folder: str) -> DataFrame:
     """One file, or a folder's files, as if ``store_id`` had uploaded them to its ``folder``."""
     root = _locate(spark, path)
-    return _with_content(root, _as_uploads(_list_files(spark, root), prefix=f"{store_id}/{folder}/"))
+    return _with_content(
+        root, _as_uploads(_list_files(spark, root), prefix=f"{store_id}/{folder}/")
+    )
 
 
 def read_csv_folder(spark: SparkSession, input_dir: str, kind: str) -> DataFrame:

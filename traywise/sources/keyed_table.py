@@ -66,7 +66,9 @@ class KeyedTable:
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         self._append(rows.withColumn("_deleted", deleted), _CHANGES)
         history = self._history()
-        spread = {p: names for p, names in history.items() if len(_since(names)) > self.compact_after}
+        spread = {
+            p: names for p, names in history.items() if len(_since(names)) > self.compact_after
+        }
         if spread:
             self._append(self._newest(spread), _SNAPSHOT)
             self._remove_own_outdated()
