@@ -21,6 +21,7 @@ from traywise.llm.arrays import (
     distinct_pairs,
     factorize,
     from_blobs,
+    from_lists,
     mix,
     numbers,
     offsets_of,
@@ -30,8 +31,9 @@ from traywise.llm.arrays import (
     to_blobs,
     to_lists,
 )
+from traywise.llm.bundles import BUNDLES, Bundler
 from traywise.llm.documents import KEY, keyed_texts, or_empty, unpack, with_findings
-from traywise.llm.grouping import Batches, deal_into_cells, map_groups, summed_table
+from traywise.llm.grouping import Batches, deal_into_cells, summed_table
 from traywise.llm.scratch import Scratch
 from traywise.llm.words import in_bites, split_at_spaces
 from traywise.operators.distribution import having_keys, with_column_once
@@ -47,13 +49,20 @@ _VARIANT, _NUMBER = "int(place >> 32)", "int(place & 4294967295)"
 # exact, so words that share a counter cost only some speed.
 _RARITY_BITS = 22
 
+# A word's commonness is one byte, whose top bit says that the word could crowd a task.
+_COMMON = 128
+
 _MAX_BITMAP_WORDS = 64
 _PAIRS_PER_STEP = 1 << 18
-_FIRST_QUOTA, _QUOTA_GROWTH = 4, 32
+_FIRST_QUOTA, _QUOTA_GROWTH = 16, 32
 
-_LINE_SETS = (
-    "set_a long, set_b long, doc long, place long, size int, bitmap binary, prefix array<int>"
+_FIRSTS = "doc long, place long, size int, bitmap binary, prefix array<int>"
+_LINE_SETS = "set_a long, set_b long, doc long, place long, size int, sketch binary"
+_POSTINGS = (
+    "cell long, doc long, place long, size int, at int, bitmap binary, "
+    "asks boolean, answers boolean, partial boolean"
 )
+_POSTING_BYTES = 64
 _PROPOSALS = "doc long, place long, other_doc long, other_place long, unfinished boolean"
 
 
@@ -76,28 +85,56 @@ def remove_repeated_lines(
     ratio = Fraction(threshold).limit_denominator(10_000)
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
-        firsts = scratch.write(_first_line_of_each_set(texts, ratio))
+        counts = _word_counts(texts)
+        firsts = scratch.write(_first_line_of_each_set(texts, counts, ratio, cell_lines))
         matched = _later_matches(texts, firsts, ratio, cell_lines, scratch)
         survivors = firsts.select(_LINE).join(matched, _LINE, "left_anti")
         kept = scratch.keep(_numbers_by_document(survivors))
     return _rewrite(with_findings(docs, kept))
 
 
-def _first_line_of_each_set(texts: DataFrame, ratio: Fraction) -> DataFrame:
-    """The earliest line with each set of words. Its exact copies need no join to be removed."""
-
+def _word_counts(texts: DataFrame) -> np.ndarray:
     def count(table: np.ndarray, batches: Batches) -> None:
         for batch in in_bites(batches):
             np.add.at(table, _counter_of(split_at_spaces(batch["text"]).hashes()), 1.0)
 
-    counts = summed_table(texts.select("text"), count, 1 << _RARITY_BITS)
-    commonness = texts.sparkSession.sparkContext.broadcast((6 * np.log1p(counts)).astype(np.uint8))
+    return summed_table(texts.select("text"), count, 1 << _RARITY_BITS)
+
+
+def _first_line_of_each_set(
+    texts: DataFrame, counts: np.ndarray, ratio: Fraction, cell_lines: int
+) -> DataFrame:
+    """The earliest line with each set of words. Its exact copies need no join to be removed."""
+    spark = texts.sparkSession
+    grades = np.where(counts > cell_lines, _COMMON, 0) + np.minimum(5 * np.log1p(counts), 127)
+    commonness = spark.sparkContext.broadcast(grades.astype(np.uint8))
+    by_set = Bundler(spark, _LINE_SETS, 4 * counts.sum())
 
     def describe(batches: Batches) -> Batches:
-        return (_line_sets(batch, commonness.value, ratio) for batch in in_bites(batches))
+        for batch in in_bites(batches):
+            yield by_set.pack(_earliest(_line_sets(batch, commonness.value, ratio)))
+
+    def settle(lines: pa.RecordBatch) -> Batches:
+        lines = _earliest(lines)
+        parts, sizes = from_blobs(lines["sketch"], np.int32)
+        prefix_sizes = _prefix_size(lines["size"].to_numpy().astype(np.int64), ratio)
+        in_prefix = _leads(sizes, prefix_sizes)
+        bitmaps = to_blobs(parts[~in_prefix], sizes - prefix_sizes)
+        lines = lines.select([*_LINE, "size"]).append_column("bitmap", bitmaps)
+        yield lines.append_column("prefix", to_lists(parts[in_prefix], prefix_sizes))
+
+    return by_set.map_buckets(texts.mapInArrow(describe, BUNDLES), settle, _FIRSTS)
+
 
-    first = F.min(F.struct(*_LINE, "size", "bitmap", "prefix")).alias("first")
-    return texts.mapInArrow(describe, _LINE_SETS).groupBy("set_a", "set_b").agg(first).select("first.*")
+def _earliest(lines: pa.RecordBatch) -> pa.RecordBatch:
+    ordered = lines.sort_by([(name, "ascending") for name in ("set_a", "set_b", *_LINE)])
+    return ordered.take(runs(*numbers(ordered, "set_a", "set_b"))[0])
+
+
+def _leads(sizes: np.ndarray, lead_sizes: np.ndarray) -> np.ndarray:
+    """For consecutive runs of these sizes, whether each element is among the first of its run."""
+    run, place = ragged(sizes)
+    return place < lead_sizes[run]
 
 
 def _counter_of(hashes: np.ndarray) -> np.ndarray:
@@ -105,7 +142,10 @@ def _counter_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def _line_sets(batch: pa.RecordBatch, commonness: np.ndarray, ratio: Fraction) -> pa.RecordBatch:
-    """For each line with words: a 128-bit hash of their set, its size, bitmap and rarest words."""
+    """For each line with words: a 128-bit hash of their set, its size, and a sketch.
+
+    The sketch is the line's prefix, 32 bits a word and negative for common words, then its bitmap.
+    """
     words = split_at_spaces(batch["text"])
     line_ends = np.flatnonzero(words.data == ord("\n"))
     line_of_word = owners(np.diff(np.searchsorted(words.starts, line_ends), prepend=0))
@@ -128,9 +168,14 @@ def _line_sets(batch: pa.RecordBatch, commonness: np.ndarray, ratio: Fraction) -
     bits += np.repeat(64 * offsets_of(widths)[:-1], sizes)
     bitmaps = np.packbits(np.bincount(bits, minlength=64 * widths.sum()).astype(np.uint8) & 1)
 
-    prefix_sizes = sizes - _smallest_partner(sizes, ratio) + 1
+    prefix_sizes = _prefix_size(sizes, ratio)
     owner, position = ragged(prefix_sizes)
-    prefixes = (tokens[starts[owner] + position] & 0x7FFFFFFF).astype(np.int32)
+    rarest = tokens[starts[owner] + position]
+    prefixes = (rarest & 0x7FFFFFFF).astype(np.int32)
+    in_prefix = _leads(prefix_sizes + 2 * widths, prefix_sizes)
+    sketches = np.empty(len(in_prefix), np.int32)
+    sketches[in_prefix] = np.where(commonness[_counter_of(rarest)] >= _COMMON, ~prefixes, prefixes)
+    sketches[~in_prefix] = bitmaps.view(np.int32)
     doc, variant = (column[text_of_line[line]] for column in numbers(batch, *KEY))
     return pa.record_batch(
         {
@@ -139,8 +184,7 @@ def _line_sets(batch: pa.RecordBatch, commonness: np.ndarray, ratio: Fraction) -
             "doc": doc,
             "place": variant.astype(np.int64) << 32 | number[line],
             "size": sizes.astype(np.int32),
-            "bitmap": to_blobs(bitmaps, 8 * widths),
-            "prefix": to_lists(prefixes, prefix_sizes),
+            "sketch": to_blobs(sketches, prefix_sizes + 2 * widths),
         }
     )
 
@@ -149,6 +193,10 @@ def _smallest_partner(sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
     return -(-sizes * ratio.numerator // ratio.denominator)
 
 
+def _prefix_size(sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
+    return sizes - _smallest_partner(sizes, ratio) + 1
+
+
 def _later_matches(
     texts: DataFrame, lines: DataFrame, ratio: Fraction, cell_lines: int, scratch: Scratch
 ) -> DataFrame:
@@ -158,23 +206,44 @@ def _later_matches(
     near copies costs a few pairs a member instead of all pairs. A line whose partners all failed
     although it had more goes round again with a larger quota, until no line is left in doubt.
     """
-    postings = lines.select(*_LINE, "size", "bitmap", F.posexplode("prefix").alias("at", "word"))
-    members, quota, matched = postings.withColumn("asks", F.lit(True)), _FIRST_QUOTA, []
+    n_postings = lines.agg(F.sum(F.col("size") * float(1 - ratio) + 1)).first()[0] or 0
+    by_cell = Bundler(lines.sparkSession, _POSTINGS, n_postings * _POSTING_BYTES)
+
+    def in_cells(postings: DataFrame, complete: bool) -> DataFrame:
+        cells = deal_into_cells(postings, "word", F.xxhash64(*_LINE), cell_lines, scratch, complete)
+        return by_cell.pack_table(cells)
+
+    rare = lines.mapInArrow(lambda rows: map(by_cell.pack, map(_rare_postings, rows)), BUNDLES)
+    common = _postings(lines.where(F.array_min("prefix") < 0)).where("word < 0")
+    bundles = rare.union(in_cells(common.withColumn("asks", F.lit(True)), complete=False))
+    quota, matched = _FIRST_QUOTA, []
     while True:
-        cells = deal_into_cells(
-            members, "word", F.xxhash64(*_LINE), cell_lines, scratch, complete=bool(matched)
-        )
         propose = partial(_propose, ratio=ratio, quota=quota)
-        proposals = scratch.write(map_groups(cells.drop("word"), "cell", propose, _PROPOSALS))
+        proposals = scratch.write(by_cell.map_buckets(bundles, propose, _PROPOSALS))
         matched.append(_verify(texts, proposals.where("NOT unfinished"), ratio, scratch))
         unfinished = proposals.where("unfinished").select(*_LINE, F.lit(True).alias("asks"))
         in_doubt = scratch.write(unfinished.distinct().join(matched[-1], _LINE, "left_anti"))
         if in_doubt.isEmpty():
             return reduce(DataFrame.union, matched)
         their_words = lines.join(in_doubt, _LINE).select(F.explode("prefix").alias("word"))
-        members = having_keys(postings, scratch.write(their_words.distinct()))
-        members = members.join(in_doubt, _LINE, "left").fillna(False)
-        quota *= _QUOTA_GROWTH
+        members = having_keys(_postings(lines), scratch.write(their_words))
+        members = scratch.write(members.join(in_doubt, _LINE, "left").fillna(False))
+        bundles, quota = in_cells(members, complete=True), quota * _QUOTA_GROWTH
+
+
+def _postings(lines: DataFrame) -> DataFrame:
+    """Each line once for each ``word`` of its prefix, with the position that the word is ``at``."""
+    return lines.select(*_LINE, "size", "bitmap", F.posexplode("prefix").alias("at", "word"))
+
+
+def _rare_postings(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """The postings of words too rare to crowd a task, which are nearly all. Each word is a cell."""
+    word, sizes = from_lists(lines["prefix"])
+    line, at = (places[word >= 0] for places in ragged(sizes))
+    yes = np.ones(len(line), bool)
+    own = {name: lines[name].take(line) for name in (*_LINE, "size", "bitmap")}
+    roles = {"asks": yes, "answers": yes, "partial": ~yes}
+    return pa.record_batch({"cell": word[word >= 0], "at": at, **own, **roles})
 
 
 def _propose(postings: pa.RecordBatch, ratio: Fraction, quota: int) -> Batches:
@@ -191,7 +260,7 @@ def _propose(postings: pa.RecordBatch, ratio: Fraction, quota: int) -> Batches:
     bitmaps = _Bitmaps(postings["bitmap"])
 
     # With a cell's lines sorted by size, the length filter is a range of them.
-    group = owners(runs(cell)[1]) << 32
+    group = factorize(cell)[0].astype(np.int64) << 32
     index = np.flatnonzero(answers)
     index = index[np.argsort((group | size)[index])]
     sorted_keys, sorted_folds = (group | size)[index], bitmaps.folds[index]
@@ -268,14 +337,17 @@ def _verify(texts: DataFrame, pairs: DataFrame, ratio: Fraction, scratch: Scratc
     lines = scratch.write(lines.distinct())
     others = lines.toDF("other_doc", "other_place", "other_line")
     both = pairs.distinct().join(others, ["other_doc", "other_place"]).join(lines, _LINE)
-    ours, theirs = (
-        F.regexp_extract_all(name, F.lit(r"\S+"), 0).alias(name) for name in ("line", "other_line")
-    )
-    sets = both.select(*_LINE, F.inline(F.array(F.struct(ours, theirs))))
-    shared = F.size(F.array_intersect("line", "other_line")).cast("long")
-    either = F.size(F.array_union("line", "other_line")).cast("long")
-    similar = sets.where(shared * ratio.denominator >= either * ratio.numerator)
-    return scratch.write(similar.select(_LINE).distinct())
+
+    def is_similar(line: pa.Scalar, other: pa.Scalar) -> bool:
+        ours, theirs = (set(text.as_buffer().to_pybytes().split()) for text in (line, other))
+        shared = len(ours & theirs)
+        return shared * ratio.denominator >= (len(ours) + len(theirs) - shared) * ratio.numerator
+
+    def keep_similar(batches: Batches) -> Batches:
+        for batch in batches:
+            yield batch.select(_LINE).filter([*map(is_similar, batch["line"], batch["other_line"])])
+
+    return scratch.write(both.mapInArrow(keep_similar, "doc long, place long"))
 
 
 def _numbers_by_document(lines: DataFrame) -> DataFrame:
