@@ -56,7 +56,7 @@ def test_neighbours_of_the_sample_embeddings(spark, tables):
 
 def test_personal_data_is_counted_and_digested(spark, tmp_path):
     # The address and the numbers are made up for the test.
-    texts = ["😀 a@b.example +378282246310005 999.1.1.1", None]
+    texts = ["😀 a@b.example +378282246310005, 999.1.1.1", None]
     data_dir = write_tables(tmp_path, documents={"doc_id": [1, 2], "text": texts})
     spans = "email:2:13,phone:14:30,card:15:30"
     assert sorted(queries.personal_data(spark, data_dir).drop("text").collect()) == [

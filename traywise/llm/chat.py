@@ -1,7 +1,7 @@
 """Formats conversations for training, and reads them back, with Spark expressions alone.
 
-A turn is ``<|im_start|>``, its role, a line feed, its text, ``<|im_end|>`` and a line feed. Anything
-in a role or text that could pass for such a marker is escaped, so no message can forge a turn.
+A turn is ``<|im_start|>``, its role, a line feed, its text, ``<|im_end|>`` and a line feed. What
+could pass for such a marker in a role or text is escaped, so no message can forge a turn.
 """
 
 from __future__ import annotations

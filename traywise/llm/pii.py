@@ -16,7 +16,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from traywise.llm.documents import KEY, TERM_CHARACTERS, keyed_texts, terms_of, unpack, with_findings
+from traywise.llm.documents import (
+    KEY,
+    TERM_CHARACTERS,
+    keyed_texts,
+    terms_of,
+    unpack,
+    with_findings,
+)
 from traywise.llm.scratch import Scratch
 from traywise.operators.distribution import with_column_once
 
@@ -149,8 +156,11 @@ def _disclosures(
     scratch: Scratch,
 ) -> DataFrame:
     """How much each ``form``, a term or its generalisation, discloses about each entity near it."""
-    forms = near.select(*KEY, "copies", "entity", F.explode(F.array("term", "broader")).alias("form"))
-    meetings = forms.distinct().groupBy("entity", "form").agg(
+    forms = near.select(
+        *KEY, "copies", "entity", F.explode(F.array("term", "broader")).alias("form")
+    )
+    meetings = forms.distinct().groupBy("entity", "form")
+    meetings = meetings.agg(
         F.sum("copies").alias("with_both"), F.count_distinct("variant").alias("texts")
     )
     holders = mentions.select(*KEY, "copies", "entity").distinct()
@@ -170,7 +180,9 @@ def _disclosures(
 def _replacements(near: DataFrame, revealing: DataFrame) -> DataFrame:
     """For each document, a map from its revealing terms to what is to stand for them."""
     risky = near.join(revealing.withColumnRenamed("form", "term"), ["entity", "term"], "left_semi")
-    judged = risky.join(revealing.withColumnRenamed("form", "broader"), ["entity", "broader"], "left")
+    judged = risky.join(
+        revealing.withColumnRenamed("form", "broader"), ["entity", "broader"], "left"
+    )
     safe_form = F.when(F.count("disclosure") == 0, F.col("broader"))
     terms = judged.groupBy(*KEY, "term", "broader").agg(
         F.coalesce(safe_form, F.lit(REMOVED)).alias("replacement")
@@ -224,7 +236,9 @@ def _redact(found: DataFrame) -> DataFrame:
         return F.when(span["start"] >= span["covered"], part)
 
     def published(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end", "replacement")))
+        return F.struct(
+            *(span[name].alias(name) for name in ("kind", "start", "end", "replacement"))
+        )
 
     tail = between(F.array_max(spans["end"]), F.size("characters"))
     clean = F.concat(F.array_join(F.transform(spans, up_to_end_of), ""), tail)

@@ -124,7 +124,9 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         read_masked_text(F.col("formatted"), F.col("loss_mask")).alias("masked"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
-    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    lines = F.transform(
+        "turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+    )
     return chats.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),

@@ -53,19 +53,22 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         leaves = _rooted(levels).join(
             settled.select("tree", F.col("parent_id").alias("message_id")), _MESSAGE, "left_anti"
         )
-        order = Window.partitionBy("tree").orderBy(F.desc("path_score"), F.desc("depth"), "message_id")
+        order = Window.partitionBy("tree").orderBy(
+            F.desc("path_score"), F.desc("depth"), "message_id"
+        )
         ranked = leaves.withColumn("path_score", F.col("total") / F.col("depth")).select(
             *_MESSAGE,
             F.row_number().over(order).alias("branch"),
             "path_score",
             F.col("depth").alias("position"),
         )
-        steps = scratch.write(ranked if branches is None else ranked.where(F.col("branch") <= branches))
+        steps = scratch.write(
+            ranked if branches is None else ranked.where(F.col("branch") <= branches)
+        )
         for power in reversed(range(len(levels) - 1)):
             jumps = levels[power].where("above IS NOT NULL").select(*_MESSAGE, "above")
-            reached = steps.join(jumps, _MESSAGE).selectExpr(
-                "tree", "above AS message_id", "branch", "path_score", f"position - {2**power} AS position"
-            )
+            moves = {"message_id": F.col("above"), "position": F.col("position") - 2**power}
+            reached = steps.join(jumps, _MESSAGE).withColumns(moves).drop("above")
             steps = steps.union(scratch.write(reached))
         return scratch.keep(
             steps.join(settled, _MESSAGE).select(
