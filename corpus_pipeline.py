@@ -38,7 +38,7 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
         recounted = F.when(F.col("n_removed") > 0, F.length("text"))
         row = row.withField("n_chars", recounted.otherwise(F.col("given.n_chars")))
     kept = cleaned.where("n_removed = 0 OR n_removed < n_lines")
-    return kept.select(F.inline(F.array(row)))
+    return kept.select(row.alias("row")).select("row.*")
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
