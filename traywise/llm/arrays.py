@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from traywise.runtime import ship_with_tasks
@@ -53,8 +54,7 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def factorize(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each value's number among the distinct values, and those values in order of appearance."""
-    encoded = pa.array(values).dictionary_encode()
-    return encoded.indices.to_numpy(), encoded.dictionary.to_numpy()
+    return pd.factorize(values)
 
 
 def distinct_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, ...]:

@@ -52,9 +52,12 @@ _RARITY_BITS = 22
 # A word's commonness is one byte, whose top bit says that the word could crowd a task.
 _COMMON = 128
 
+# The line numbers of this many pairs take at most 150 MB. More are joined through a shuffle.
+_MAX_BROADCAST_PAIRS = 1_000_000
+
 _MAX_BITMAP_WORDS = 64
 _PAIRS_PER_STEP = 1 << 18
-_FIRST_QUOTA, _QUOTA_GROWTH = 16, 32
+_FIRST_QUOTA, _QUOTA_GROWTH = 16, 64
 
 _FIRSTS = "doc long, place long, size int, bitmap binary, prefix array<int>"
 _LINE_SETS = "set_a long, set_b long, doc long, place long, size int, sketch binary"
@@ -87,7 +90,9 @@ def remove_repeated_lines(
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         counts = _word_counts(texts)
         firsts = scratch.write(_first_line_of_each_set(texts, counts, ratio, cell_lines))
-        matched = _later_matches(texts, firsts, ratio, cell_lines, scratch)
+        postings = float(counts.sum()) * max(1 - threshold, 0.1)
+        by_cell = Bundler(docs.sparkSession, _POSTINGS, postings * _POSTING_BYTES)
+        matched = _later_matches(texts, firsts, ratio, cell_lines, by_cell, scratch)
         survivors = firsts.select(_LINE).join(matched, _LINE, "left_anti")
         kept = scratch.keep(_numbers_by_document(survivors))
     return _rewrite(with_findings(docs, kept))
@@ -198,7 +203,12 @@ def _prefix_size(sizes: np.ndarray, ratio: Fraction) -> np.ndarray:
 
 
 def _later_matches(
-    texts: DataFrame, lines: DataFrame, ratio: Fraction, cell_lines: int, scratch: Scratch
+    texts: DataFrame,
+    lines: DataFrame,
+    ratio: Fraction,
+    cell_lines: int,
+    by_cell: Bundler,
+    scratch: Scratch,
 ) -> DataFrame:
     """The lines that match an earlier one.
 
@@ -206,8 +216,6 @@ def _later_matches(
     near copies costs a few pairs a member instead of all pairs. A line whose partners all failed
     although it had more goes round again with a larger quota, until no line is left in doubt.
     """
-    n_postings = lines.agg(F.sum(F.col("size") * float(1 - ratio) + 1)).first()[0] or 0
-    by_cell = Bundler(lines.sparkSession, _POSTINGS, n_postings * _POSTING_BYTES)
 
     def in_cells(postings: DataFrame, complete: bool) -> DataFrame:
         cells = deal_into_cells(postings, "word", F.xxhash64(*_LINE), cell_lines, scratch, complete)
@@ -219,10 +227,10 @@ def _later_matches(
     quota, matched = _FIRST_QUOTA, []
     while True:
         propose = partial(_propose, ratio=ratio, quota=quota)
-        proposals = scratch.write(by_cell.map_buckets(bundles, propose, _PROPOSALS))
+        proposals = scratch.write(by_cell.map_buckets(bundles, propose, _PROPOSALS).distinct())
         matched.append(_verify(texts, proposals.where("NOT unfinished"), ratio, scratch))
         unfinished = proposals.where("unfinished").select(*_LINE, F.lit(True).alias("asks"))
-        in_doubt = scratch.write(unfinished.distinct().join(matched[-1], _LINE, "left_anti"))
+        in_doubt = scratch.write(unfinished.join(matched[-1], _LINE, "left_anti"))
         if in_doubt.isEmpty():
             return reduce(DataFrame.union, matched)
         their_words = lines.join(in_doubt, _LINE).select(F.explode("prefix").alias("word"))
@@ -262,7 +270,9 @@ def _propose(postings: pa.RecordBatch, ratio: Fraction, quota: int) -> Batches:
     # With a cell's lines sorted by size, the length filter is a range of them.
     group = factorize(cell)[0].astype(np.int64) << 32
     index = np.flatnonzero(answers)
-    index = index[np.argsort((group | size)[index])]
+    # Ordering ties by their bitmaps has a line propose the same partners under all its words.
+    ties = (bitmaps.folds >> 56).view(np.int64)
+    index = index[np.argsort(((group | size) << 8 | ties)[index])]
     sorted_keys, sorted_folds = (group | size)[index], bitmaps.folds[index]
     cursor = np.searchsorted(sorted_keys, group | _smallest_partner(size, ratio))
     stop = np.searchsorted(sorted_keys, group | largest_partner, side="right")
@@ -273,7 +283,7 @@ def _propose(postings: pa.RecordBatch, ratio: Fraction, quota: int) -> Batches:
         return pa.record_batch(columns, [*_LINE, "other_doc", "other_place", "unfinished"])
 
     found = np.zeros(len(cell), np.int64)
-    active = np.flatnonzero(asks & (cursor < stop))
+    active = np.flatnonzero(asks & (cursor < stop) & (loosest > 0))
     while len(active):
         steps = np.minimum(stop[active] - cursor[active], max(_PAIRS_PER_STEP // len(active), 8))
         offsets = offsets_of(steps)
@@ -287,7 +297,9 @@ def _propose(postings: pa.RecordBatch, ratio: Fraction, quota: int) -> Batches:
         )
         fits = np.flatnonzero(earlier & (size[line] <= largest_partner[other]))
         line, other = line[fits], other[fits]
-        fits = bitmaps.distance(line, other) * plus <= (size[line] + size[other]) * minus
+        # No two of the sets are equal, so two of the same size differ in at least two words.
+        apart = np.maximum(bitmaps.distance(line, other), 2 * (size[line] == size[other]))
+        fits = apart * plus <= (size[line] + size[other]) * minus
         line, other = line[fits], other[fits]
 
         starts, counts = runs(line)
@@ -328,7 +340,9 @@ class _Bitmaps:
 def _verify(texts: DataFrame, pairs: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
     """The lines that reach the threshold with at least one of their proposed partners."""
     wanted = pairs.select(_LINE).union(pairs.select("other_doc", "other_place"))
-    holders = texts.join(scratch.write(_numbers_by_document(wanted)), KEY)
+    wanted = _numbers_by_document(wanted)
+    are_few = pairs.count() <= _MAX_BROADCAST_PAIRS
+    holders = texts.join(F.broadcast(wanted) if are_few else wanted, KEY)
     lines = with_column_once(holders, "lines", F.split("text", "\n")).selectExpr(
         "doc",
         "inline(transform(numbers, n -> "
@@ -336,7 +350,7 @@ def _verify(texts: DataFrame, pairs: DataFrame, ratio: Fraction, scratch: Scratc
     )
     lines = scratch.write(lines.distinct())
     others = lines.toDF("other_doc", "other_place", "other_line")
-    both = pairs.distinct().join(others, ["other_doc", "other_place"]).join(lines, _LINE)
+    both = pairs.join(others, ["other_doc", "other_place"]).join(lines, _LINE)
 
     def is_similar(line: pa.Scalar, other: pa.Scalar) -> bool:
         ours, theirs = (set(text.as_buffer().to_pybytes().split()) for text in (line, other))

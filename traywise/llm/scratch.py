@@ -37,7 +37,8 @@ class Scratch:
         """Compute ``rows`` into a table, and free the earlier table that it is ``replacing``."""
         path = f"{self._folder}/{next(self._numbers)}"
         with setting(self._spark, _SHUFFLE_CLEANUP, "true"):
-            rows.write.parquet(path)
+            # Most columns are hashes, for which trying a dictionary only costs time.
+            rows.write.option("parquet.enable.dictionary", "false").parquet(path)
         if replacing is not None:
             paths.remove(self._spark, self._paths.pop(replacing))
         table = self._spark.read.schema(rows.schema).parquet(path)
