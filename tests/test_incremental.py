@@ -80,6 +80,11 @@ def test_small_batches_leave_other_weeks_alone_and_few_folders(spark, tmp_path):
     assert stored.outdated() == [(earlier_run.name, week_of(100))]
 
 
+def test_an_empty_batch_leaves_no_folder(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), SCHEMA, ("key",)).upsert(literal_rows(spark, [], SCHEMA))
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_half_written_upsert_is_never_read(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), SCHEMA, ("key",))
     for value in (1, 2):

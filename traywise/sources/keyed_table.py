@@ -66,12 +66,12 @@ class KeyedTable:
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
         self._append(rows.withColumn("_deleted", deleted), _CHANGES)
         history = self._history()
-        spread = {
-            p: names for p, names in history.items() if len(_since(names)) > self.compact_after
-        }
-        if spread:
-            self._append(self._newest(spread), _SNAPSHOT)
+        if spread := [part for part in history if len(_since(history[part])) > self.compact_after]:
+            self._append(self._newest({part: history[part] for part in spread}), _SNAPSHOT)
             self._remove_own_outdated()
+        for folder in [folder for folder, parts in self._written.items() if not parts]:
+            del self._written[folder]
+            paths.remove(self.spark, f"{self.path}/{folder}")
 
     def outdated(self) -> list[tuple[str, int]]:
         """The folders and partition numbers whose ``<folder>/_part=<number>`` no reader needs."""
@@ -97,9 +97,6 @@ class KeyedTable:
             if part in self._written.get(folder, ()):
                 self._written[folder].remove(part)
                 paths.remove(self.spark, f"{self.path}/{folder}/_part={part}")
-        for folder in [folder for folder, parts in self._written.items() if not parts]:
-            del self._written[folder]
-            paths.remove(self.spark, f"{self.path}/{folder}")
 
     def _newest(self, history: dict[int, list[str]]) -> DataFrame:
         """Each key's last row in these partitions, be it a deletion or not."""
