@@ -1,11 +1,12 @@
-"""Connected components by alternating large and small stars (Kiveris and others, 2014).
+"""Connected components by hooking, shortcutting and moving edges (Liu and Tarjan, 2019).
 
-Each step is an aggregate and a join, so a node with very many links needs no task of its own.
+Each round is an aggregate and two joins, so a node with very many links needs no task of its own.
+The number of edges never grows, and the number of rounds is polylogarithmic.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from traywise.llm.scratch import Scratch
@@ -16,35 +17,25 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     A node that is itself the smallest of its component has no row.
     """
-    ends = links.columns
-    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = scratch.write(edges.where("node <> root").distinct())
-    while not _are_stars(edges):
-        edges = scratch.write(_large_star(_small_star(edges)).distinct(), replacing=edges)
+    edges, parents = scratch.write(_downhill(links, *links.columns)), None
+    while not (parents := scratch.write(_unsettled(edges), replacing=parents)).isEmpty():
+        both = edges.join(parents.toDF("node", "above_node"), "node", "left")
+        both = both.join(parents.toDF("root", "above_root"), "root", "left")
+        # A node's edge to its parent skips to the grandparent. Its others pass to the parent.
+        ours = F.when(F.col("above_node") != F.col("root"), F.col("above_node"))
+        moved = _downhill(both, F.coalesce(ours, "node"), F.coalesce("above_root", "root"))
+        edges = scratch.write(moved, replacing=edges)
     return edges
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node, and its smaller neighbours, on the smallest of those."""
-    smallest = _smallest_below(edges)
-    siblings = edges.join(smallest, "node").where("root <> smallest").select("root", "smallest")
-    return smallest.union(siblings).toDF("node", "root")
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's larger neighbours on its smallest neighbour."""
-    joined = edges.join(_smallest_below(edges).toDF("root", "smallest"), "root", "left")
-    return joined.select("node", F.coalesce("smallest", "root").alias("root"))
-
-
-def _smallest_below(edges: DataFrame) -> DataFrame:
-    # Grouping by a struct leaves the next join its own shuffle, in which Spark can split hot keys.
-    grouped = edges.groupBy(F.struct("node").alias("key")).agg(F.min("root").alias("smallest"))
-    return grouped.select("key.node", "smallest")
+def _downhill(links: DataFrame, *ends: Column | str) -> DataFrame:
+    """The distinct links, each from its larger end to its smaller."""
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
+    return edges.where("node <> root").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that hangs on another is in no further edge."""
-    ends = edges.selectExpr("posexplode(array(root, node)) AS (hangs, node)")
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("hangs").alias("hangs"))
-    return degrees.where("hangs = 1 AND edges > 1").isEmpty()
+def _unsettled(edges: DataFrame) -> DataFrame:
+    """The nodes that hang on another and are in further edges, with their smallest neighbour."""
+    ends = edges.selectExpr("inline(array(struct(node, root), struct(root AS node, NULL AS root)))")
+    nodes = ends.groupBy("node").agg(F.min("root").alias("parent"), F.count("*").alias("edges"))
+    return nodes.where("parent IS NOT NULL AND edges > 1").drop("edges")

@@ -119,7 +119,7 @@ def _link(
 ) -> DataFrame:
     """The components that verified links between nodes of one bucket make."""
     members = _shared_buckets(nodes, band_registers(threshold), scratch)
-    involved = scratch.write(having_keys(nodes, members.select("node")))
+    involved = nodes.join(members, "node", "left_semi")
     contents = scratch.write(texts.join(involved, KEY).select("node", "sketch", "text").distinct())
     connect = partial(_connect, threshold=threshold, shingle_words=shingle_words)
 
@@ -195,6 +195,7 @@ def _connect(cells: pa.RecordBatch, threshold: float, shingle_words: int) -> Bat
                     continue
                 if probability_jaccard(shingles[asker], shingles[other]) >= least_similarity:
                     linked[[asker, other]] = True
-                    root[here[root[here] == root[other]]] = root[asker]
+                    smaller, larger = sorted(root[[asker, other]])
+                    root[here[root[here] == larger]] = smaller
     # Naming each linked node's class, instead of its partner, leaves the components little to do.
     yield pa.record_batch({"node": node[linked], "root": root[linked]})
