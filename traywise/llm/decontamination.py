@@ -16,7 +16,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from traywise.llm.documents import KEY, keyed_texts, or_empty, terms_of, unpack, with_findings
+from traywise.llm.documents import (
+    KEY,
+    keyed_texts,
+    or_empty,
+    terms_of,
+    texts_at,
+    unpack,
+    with_findings,
+)
 from traywise.llm.scratch import Scratch
 from traywise.llm.simhash import BLOCKS, MAX_WINDOW_WORDS, block_flips, with_simhash, within_radius
 from traywise.operators.distribution import with_column_once
@@ -99,9 +107,10 @@ def _leaks(
             near = near.where("distance <= greatest((size - 3) / 2, 0)")
             return scratch.write(near.selectExpr(*KEY, "item", "length", "start - offset AS start"))
 
-        places = reduce(DataFrame.union, map(places_by, range(parts))).groupBy(*KEY)
-        places = places.agg(F.collect_set(F.struct("item", "length", "start")).alias("places"))
-        measured = _similarities(texts.join(scratch.write(places), KEY), _weighted_shingles(items))
+        hits = reduce(DataFrame.union, map(places_by, range(parts)))
+        places = F.collect_set(F.struct("item", "length", "start")).alias("places")
+        suspects = texts_at(texts, hits.groupBy(*KEY).agg(places), hits.count())
+        measured = _similarities(suspects, _weighted_shingles(items))
         leaks = measured.where(F.col("similarity") >= threshold - _ROUNDING).groupBy(*KEY)
         item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
         return scratch.keep(

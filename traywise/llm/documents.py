@@ -23,6 +23,9 @@ TERM_CHARACTERS = r"a-z\p{L}\p{M}\p{N}"
 
 _FIRST_STAND_IN_ID = 1 << 62
 
+# A hash table of this many keys with a few numbers each takes about 150 MB.
+_MAX_BROADCAST_PLACES = 2_000_000
+
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null read as empty."""
@@ -39,6 +42,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*_key(), or_empty("text").alias("text"))
 
 
+def texts_at(texts: DataFrame, wanted: DataFrame, places: int) -> DataFrame:
+    """Join keyed texts with what is ``wanted`` of them, which is at most this many ``places``.
+
+    Few places are broadcast, so that the corpus stays where it is. More go through a shuffle.
+    """
+    return texts.join(F.broadcast(wanted) if places <= _MAX_BROADCAST_PLACES else wanted, KEY)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """Each input row, as the struct ``row``, beside what was found for its key, if anything."""
     return docs.select(F.struct("*").alias("row"), *_key()).join(findings, KEY, "left")

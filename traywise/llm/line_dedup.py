@@ -32,7 +32,7 @@ from traywise.llm.arrays import (
     to_lists,
 )
 from traywise.llm.bundles import BUNDLES, Bundler
-from traywise.llm.documents import KEY, keyed_texts, or_empty, unpack, with_findings
+from traywise.llm.documents import KEY, keyed_texts, or_empty, texts_at, unpack, with_findings
 from traywise.llm.grouping import Batches, deal_into_cells, summed_table
 from traywise.llm.scratch import Scratch
 from traywise.llm.words import in_bites, split_at_spaces
@@ -52,12 +52,9 @@ _RARITY_BITS = 22
 # A word's commonness is one byte, whose top bit says that the word could crowd a task.
 _COMMON = 128
 
-# The line numbers of this many pairs take at most 150 MB. More are joined through a shuffle.
-_MAX_BROADCAST_PAIRS = 1_000_000
-
 _MAX_BITMAP_WORDS = 64
 _PAIRS_PER_STEP = 1 << 18
-_FIRST_QUOTA, _QUOTA_GROWTH = 16, 64
+_FIRST_QUOTA, _QUOTA_GROWTH = 3, 256
 
 _FIRSTS = "doc long, place long, size int, bitmap binary, prefix array<int>"
 _LINE_SETS = "set_a long, set_b long, doc long, place long, size int, sketch binary"
@@ -340,9 +337,7 @@ class _Bitmaps:
 def _verify(texts: DataFrame, pairs: DataFrame, ratio: Fraction, scratch: Scratch) -> DataFrame:
     """The lines that reach the threshold with at least one of their proposed partners."""
     wanted = pairs.select(_LINE).union(pairs.select("other_doc", "other_place"))
-    wanted = _numbers_by_document(wanted)
-    are_few = pairs.count() <= _MAX_BROADCAST_PAIRS
-    holders = texts.join(F.broadcast(wanted) if are_few else wanted, KEY)
+    holders = texts_at(texts, _numbers_by_document(wanted), 2 * pairs.count())
     lines = with_column_once(holders, "lines", F.split("text", "\n")).selectExpr(
         "doc",
         "inline(transform(numbers, n -> "
