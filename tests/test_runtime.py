@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from unittest.mock import MagicMock
 
 import pytest
@@ -38,3 +39,15 @@ def test_concurrent_actions_keep_their_order_and_their_errors(spark):
     assert runtime.concurrently(spark, spark.range(3).count, lambda: "done") == [3, "done"]
     with pytest.raises(ZeroDivisionError):
         runtime.concurrently(spark, spark.range(3).count, lambda: 1 / 0)
+
+
+def test_a_setting_is_restored_when_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.sql.parquet.columnarReaderBatchSize"
+    original = spark.conf.get(name)
+    first, second = ExitStack(), ExitStack()
+    for block in (first, second):
+        block.enter_context(runtime.setting(spark, name, "7"))
+    first.close()
+    assert spark.conf.get(name) == "7"
+    second.close()
+    assert spark.conf.get(name) == original
