@@ -2,7 +2,7 @@
 
 A table of documents has a ``doc_id`` and a ``text``. These rules hold for every operator on it:
 
-* A null text counts as an empty one.
+* A null text counts as an empty one, and a text is read whole however long it is.
 * Rows that agree in id and text are one document, and each of them gets that document's result.
 * Rows that share only their id are different documents, ordered by a checksum of their texts.
 * Documents without an id come after all others.

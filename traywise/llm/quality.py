@@ -102,7 +102,8 @@ def fit_quality(
 
     texts = labelled_texts(docs, labels, label, max_examples)
     pooled = texts.mapInArrow(pool, "label int, features binary").distinct()
-    sample = pooled.withColumn("order", F.xxhash64("label", "features")).toArrow().sort_by("order")
+    hashed = pooled.withColumn("order", F.xxhash64("label", "features"))
+    sample = hashed.limit(max_examples).toArrow().sort_by("order")
     flat, _ = from_blobs(sample["features"].combine_chunks(), np.float32)
     features, targets = flat.reshape(-1, _pooled_width(vectors)), sample["label"].to_numpy()
 

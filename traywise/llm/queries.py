@@ -47,14 +47,14 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being toxic."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_toxicity(docs, training_labels(spark, data_dir))
-    return _verdicts(score_toxicity(docs, model), "toxicity", TOXIC_FROM)
+    return _predictions(score_toxicity(docs, model), "toxicity", TOXIC_FROM)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being of good quality."""
     docs = read_table(spark, data_dir, "documents")
     model = fit_quality(docs, training_labels(spark, data_dir))
-    return _verdicts(score_quality(docs, model), "quality", GOOD_QUALITY_FROM)
+    return _predictions(score_quality(docs, model), "quality", GOOD_QUALITY_FROM)
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
-def _verdicts(scored: DataFrame, score: str, positive_from: float) -> DataFrame:
+def _predictions(scored: DataFrame, score: str, positive_from: float) -> DataFrame:
     return scored.select(
         "doc_id",
         is_held_out(F.col("doc_id")).alias("held_out"),

@@ -88,7 +88,8 @@ def fit_toxicity(
                 slots = to_blobs(slot.astype(np.uint16), np.bincount(row, minlength=len(batch)))
                 yield batch.drop_columns("terms").append_column("slots", slots)
 
-        sample = examples.mapInArrow(narrow, "family long, label int, slots binary").toArrow()
+        narrowed = examples.mapInArrow(narrow, "family long, label int, slots binary")
+        sample = narrowed.limit(max_examples).toArrow()
     sample = sample.sort_by([("family", "ascending"), ("label", "ascending")])
     slots, sizes = from_blobs(sample["slots"].combine_chunks(), np.uint16)
     return _fit(terms, evidence, slots, sizes, sample["label"].to_numpy(), rank)

@@ -22,10 +22,11 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, limit: int) -> DataFrame:
-    """The ``text`` and 0 or 1 ``label`` of at most ``limit`` documents, chosen by a hash of the id.
+    """The ``text`` and 0 or 1 ``label`` of the rows of at most ``limit`` ids, chosen by a hash.
 
     Null ids and labels are ignored. A document that is labelled both ways counts as 1. The limit
-    is also what bounds the broadcast, which spares the corpus a shuffle.
+    also bounds the broadcast, which spares the corpus a shuffle. Many rows may share an id, so
+    apply it again before collecting.
     """
     known = labels.select("doc_id", (F.col(label).cast("int") != 0).cast("int").alias("label"))
     settled = known.dropna().groupBy("doc_id").agg(F.max("label").alias("label"))
