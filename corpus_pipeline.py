@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return documents again. The operators' docstrings say what becomes of odd rows.
+but the last return documents again, with all the columns that they were given.
+
+Texts are read whole, and a null one counts as empty. Repeated rows, and documents without words,
+come down to one row each in the near-duplicate stage, where ties go to the smaller id. Documents
+without an id are judged like any other. Empty tables give an empty result.
 """
 
 from __future__ import annotations
