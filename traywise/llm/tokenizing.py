@@ -20,15 +20,20 @@ from traywise.runtime import ship_with_tasks
 ship_with_tasks(__name__)
 
 # How many words' ids each Python worker remembers, at some 130 bytes each.
-_REMEMBERED_WORDS = 800_000
+_REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 40
 
-# Shows whether a tokenizer gives a word the same ids whatever stands beside it.
-_PROBE = "It's  a test,\tof 12.5% (or   \n\nso)... Café! ́x; a.b:c?\r\n end "
+# Shows whether a tokenizer ignores case and gives a word the same ids whatever stands beside it.
+_PROBE = "It's  a TEST,\tof 12.5% (or   \n\nso)... CAFÉ! ×? a.b:c?\r\n\x0b\x0c End "
 
-_ASCII_LETTERS = np.array([bytes([value]).isalpha() for value in range(256)])
-_ASCII_SPACES = np.array([bytes([value]).isspace() for value in range(256)])
-_WORD_ENDERS = _ASCII_SPACES | np.isin(np.arange(256), list(b".,;:!?#$%&*"))
+_BYTES = [bytes([value]) for value in range(256)]
+_FOLDED = np.frombuffer(b"".join(b" " if b.isspace() else b.lower() for b in _BYTES), np.uint8)
+_IS_LETTER = np.array([byte.isalpha() for byte in _BYTES])
+_ENDS_A_WORD = np.array([byte in b" .,;:!?#$%&*" for byte in _BYTES])
+
+# The first UTF-8 byte of the accented Latin-1 letters, and the second bytes of the multiplication
+# and division signs that lie among them.
+_LATIN_LEAD, _TIMES, _DIVIDE = 0xC3, 0x97, 0xB7
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
@@ -45,8 +50,8 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = pa.array([_PROBE])
-    by_word = np.array_equal(*(_encode(probe, tokenizer, {}, way)[0] for way in (True, False)))
+    probed, _ = _encode(pa.array([_PROBE]), tokenizer, {}, by_word=True)
+    by_word = probed.tobytes() == _ids(_PROBE, tokenizer)
     # A worker keeps a broadcast value between tasks, and with it the words that it has looked up.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
@@ -82,13 +87,14 @@ def _encode(
     text_offsets = offsets_of(sizes)
     cuts = np.zeros(len(data) + 1, bool)
     if by_word:
-        enders = np.flatnonzero(_WORD_ENDERS[data[1:]]) + 1
-        here, before = data[enders], data[enders - 1]
-        cuts[enders] = _ASCII_LETTERS[before] | _ASCII_SPACES[here] & ~_ASCII_SPACES[before]
-        for token in tokenizer.get_added_tokens_decoder().values():
-            if _WORD_ENDERS[list(token.content.encode())].any() or token.lstrip or token.rstrip:
-                holds_token = pc.match_substring(texts, token.content, ignore_case=True)
-                cuts[:-1] &= ~np.repeat(holds_token.to_numpy(zero_copy_only=False), sizes)
+        given, data = data, _fold(data)
+        cuts[_word_edges(data)] = True
+        # Case matters in an added token, and decides whether a combining accent joins its letter.
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        delicate = "|".join([r"[\x{300}-\x{36f}]", *(rf"(?i:\Q{token}\E)" for token in added)])
+        for text in np.flatnonzero(pc.match_substring_regex(texts, delicate)):
+            whole = slice(text_offsets[text], text_offsets[text + 1])
+            data[whole], cuts[whole] = given[whole], False
     cuts[text_offsets] = True
     edges = np.flatnonzero(cuts)
     words = to_blobs(data, np.diff(edges)).dictionary_encode()
@@ -98,14 +104,33 @@ def _encode(
     return ids, np.diff(offsets_of(counts)[np.searchsorted(edges, text_offsets)])
 
 
+def _fold(data: np.ndarray) -> np.ndarray:
+    """UTF-8 with its Latin-1 letters in lower case and its ASCII white space as spaces."""
+    folded = _FOLDED.take(data)
+    seconds = np.flatnonzero(data[:-1] == _LATIN_LEAD) + 1
+    folded[seconds[(data[seconds] < 0x9F) & (data[seconds] != _TIMES)]] += 0x20
+    return folded
+
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """The places of all spaces, and of the punctuation that follows a letter."""
+    places = np.flatnonzero(_ENDS_A_WORD.take(data[2:])) + 2
+    before = data[places - 1]
+    after_accent = (data[places - 2] == _LATIN_LEAD) & (before != _TIMES) & (before != _DIVIDE)
+    return places[(data[places] == ord(" ")) | _IS_LETTER[before] | after_accent]
+
+
 def _look_up(words: list[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
     if len(known) > _REMEMBERED_WORDS:
         known.clear()
     found = list(map(known.get, words))
     for place in [place for place, ids in enumerate(found) if ids is None]:
         word = words[place]
-        encoding = tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False)
-        found[place] = array("I", encoding.ids).tobytes()
+        found[place] = _ids(word.decode(errors="replace"), tokenizer)
         if len(word) <= _LONGEST_REMEMBERED_WORD:
             known[word] = found[place]
     return found
+
+
+def _ids(text: str, tokenizer: Tokenizer) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
