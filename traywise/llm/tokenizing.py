@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from array import array
 from pathlib import Path
 
@@ -19,12 +20,14 @@ from traywise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Spelling = dict[int, str]
+
 # How many words' ids each Python worker remembers, at some 130 bytes each.
 _REMEMBERED_WORDS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 40
 
 # Shows whether a tokenizer ignores case and gives a word the same ids whatever stands beside it.
-_PROBE = "It's  a TEST,\tof 12.5% (or   \n\nso)... CAFÉ! ×? a.b:c?\r\n\x0b\x0c End "
+_PROBE = "It's  a TEST,\tof 12.5% (or   \n\nso)... CAFÉ! ×? a.b:c? Straße àí\r\n\x0b\x0c End "
 
 _BYTES = [bytes([value]) for value in range(256)]
 _FOLDED = np.frombuffer(b"".join(b" " if b.isspace() else b.lower() for b in _BYTES), np.uint8)
@@ -35,6 +38,8 @@ _ENDS_A_WORD = np.array([byte in b" .,;:!?#$%&*" for byte in _BYTES])
 # and division signs that lie among them.
 _LATIN_LEAD, _TIMES, _DIVIDE = 0xC3, 0x97, 0xB7
 
+_PLAIN_WORD = re.compile(" ?([a-zß-öø-ÿ]+)")
+
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each text, append ``end_id``, and cut the ids after every ``capacity`` of them.
@@ -50,14 +55,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     tokenizer = Tokenizer.from_str(Path(tokenizer_file).read_text(encoding="utf-8"))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probed, _ = _encode(pa.array([_PROBE]), tokenizer, {}, by_word=True)
-    by_word = probed.tobytes() == _ids(_PROBE, tokenizer)
+    spelling = _spelling_of(tokenizer)
     # A worker keeps a broadcast value between tasks, and with it the words that it has looked up.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
 
     def cut(batches: Batches) -> Batches:
         for batch in in_bites(batches):
-            ids, sizes = _encode(batch["text"], *shared.value, by_word)
+            ids, sizes = _encode(batch["text"], *shared.value, spelling)
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             row, piece = ragged(sizes // capacity + 1)
             lengths = np.minimum(sizes[row] + 1 - piece * capacity, capacity)
@@ -75,8 +79,21 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int, end_id:
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
+def _spelling_of(tokenizer: Tokenizer) -> Spelling | None:
+    """How the tokenizer's model spells each plain letter; None if it needs to see whole texts."""
+    if tokenizer.pre_tokenizer is None:
+        return None
+    spelling = {
+        code: "".join(part for part, _ in tokenizer.pre_tokenizer.pre_tokenize_str(chr(code)))
+        for code in range(256)
+        if _PLAIN_WORD.fullmatch(chr(code))
+    }
+    probed, _ = _encode(pa.array([_PROBE]), tokenizer, {}, spelling)
+    return spelling if probed.tobytes() == _ids(_PROBE, tokenizer, None) else None
+
+
 def _encode(
-    texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes], by_word: bool
+    texts: pa.Array, tokenizer: Tokenizer, known: dict[bytes, bytes], spelling: Spelling | None
 ) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts in a row, and how many belong to each text.
 
@@ -86,7 +103,7 @@ def _encode(
     data, sizes = from_blobs(texts, np.uint8)
     text_offsets = offsets_of(sizes)
     cuts = np.zeros(len(data) + 1, bool)
-    if by_word:
+    if spelling:
         given, data = data, _fold(data)
         cuts[_word_edges(data)] = True
         # Case matters in an added token, and decides whether a combining accent joins its letter.
@@ -99,7 +116,7 @@ def _encode(
     edges = np.flatnonzero(cuts)
     words = to_blobs(data, np.diff(edges)).dictionary_encode()
     distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = pa.array(_look_up(distinct, tokenizer, known), pa.large_binary())
+    encoded = pa.array(_look_up(distinct, tokenizer, known, spelling), pa.large_binary())
     ids, counts = from_blobs(encoded.take(words.indices), np.uint32)
     return ids, np.diff(offsets_of(counts)[np.searchsorted(edges, text_offsets)])
 
@@ -120,17 +137,24 @@ def _word_edges(data: np.ndarray) -> np.ndarray:
     return places[(data[places] == ord(" ")) | _IS_LETTER[before] | after_accent]
 
 
-def _look_up(words: list[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes]) -> list[bytes]:
+def _look_up(
+    words: list[bytes], tokenizer: Tokenizer, known: dict[bytes, bytes], spelling: Spelling | None
+) -> list[bytes]:
     if len(known) > _REMEMBERED_WORDS:
         known.clear()
     found = list(map(known.get, words))
     for place in [place for place, ids in enumerate(found) if ids is None]:
         word = words[place]
-        found[place] = _ids(word.decode(errors="replace"), tokenizer)
+        found[place] = _ids(word.decode(errors="replace"), tokenizer, spelling)
         if len(word) <= _LONGEST_REMEMBERED_WORD:
             known[word] = found[place]
     return found
 
 
-def _ids(text: str, tokenizer: Tokenizer) -> bytes:
-    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+def _ids(text: str, tokenizer: Tokenizer, spelling: Spelling | None) -> bytes:
+    """A plain word needs no normalizing or splitting, which are most of the tokenizer's work."""
+    if spelling and (plain := _PLAIN_WORD.fullmatch(text)):
+        ids = [token.id for token in tokenizer.model.tokenize(plain[1].translate(spelling))]
+    else:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+    return array("I", ids).tobytes()
