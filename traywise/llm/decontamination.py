@@ -102,7 +102,7 @@ def _leaks(
 
         def places_by(part: int) -> DataFrame:
             share = indexed.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
-            # One common word can carry the vote in a short window, so these have to be nearer.
+            # Common words make up much of a short window, so these have to be nearer.
             near = within_radius(windows, share, F.col("size"), radius)
             near = near.where("distance <= greatest((size - 3) / 2, 0)")
             return scratch.write(near.selectExpr(*KEY, "item", "length", "start - offset AS start"))
@@ -148,8 +148,9 @@ def _fingerprints(rows: DataFrame) -> DataFrame:
     """The ``start`` and fingerprint of each ``stride``-th window of ``size`` of the ``hashes``."""
     starts = F.sequence(F.lit(0), F.size("hashes") - F.col("size"), "stride")
     placed = rows.where(F.size("hashes") >= F.col("size")).withColumn("start", F.explode(starts))
-    windows = placed.withColumn("hashes", F.slice("hashes", F.col("start") + 1, F.col("size")))
-    return with_simhash(windows.drop("stride"), "hashes")
+    # Each word votes once, or windows would look alike just for being full of the same common one.
+    window = F.array_distinct(F.slice("hashes", F.col("start") + 1, F.col("size")))
+    return with_simhash(placed.withColumn("hashes", window).drop("stride"), "hashes")
 
 
 def _item_fingerprints(items: DataFrame) -> DataFrame:
