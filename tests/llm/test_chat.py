@@ -109,5 +109,17 @@ def test_any_turns_can_be_read_back(spark):
     }
 
 
+def test_the_mask_of_a_very_long_conversation_is_read_by_code_points(spark):
+    draw = random.Random(3)
+    text = "".join(draw.choices("ab \r\né文😀", k=1 << 21))
+    edges = sorted(draw.choices(range(len(text)), k=40_000))
+    spans = [(0, 0), (0, 1024), (1023, 1025), (1024, 1024), (1024, 5000), (9, len(text))]
+    spans += zip(edges[::2], edges[1::2])
+    mask = [{"start": start, "end": end} for start, end in spans]
+    chat = literal_rows(spark, [(text, mask)], "t string, m array<struct<start: long, end: long>>")
+    masked = chat.select(read_masked_text(F.col("t"), F.col("m"))).first()[0]
+    assert masked == "".join(text[start:end] for start, end in spans)
+
+
 def test_an_empty_table(spark):
     assert format_reply_trees(chain_turns(literal_rows(spark, [], TURNS))).collect() == []

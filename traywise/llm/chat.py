@@ -19,6 +19,10 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
 _ROLE_ESCAPES = (*_TEXT_ESCAPES, ("\n", "&#10;"))
 
+# A place in UTF-8 is found by counting from the start. Reading spans from blocks of this many code
+# points keeps a conversation of very many turns from taking quadratic time.
+_BLOCK_CHARS = 1024
+
 
 def format_reply_trees(
     messages: DataFrame, branches: int | None = 1, trained_role: str = "assistant"
@@ -68,11 +72,18 @@ def read_turns(formatted: Column) -> Column:
 def read_masked_text(formatted: Column, loss_mask: Column) -> Column:
     """All text under the loss mask, unescaped, with nothing between the turns."""
 
-    def read(span: Column) -> Column:
-        start, size = span["start"] + 1, span["end"] - span["start"]
-        return _unescape(F.substring(formatted, start.cast("int"), size.cast("int")))
+    def read(blocks: Column, span: Column) -> Column:
+        start, size = span["start"].cast("int"), (span["end"] - span["start"]).cast("int")
+        first, skipped = (start / _BLOCK_CHARS).cast("int"), start % _BLOCK_CHARS
+        touched = F.slice(blocks, first + 1, F.ceil((skipped + size) / _BLOCK_CHARS).cast("int"))
+        return _unescape(F.substring(F.array_join(touched, ""), skipped + 1, size))
+
+    def read_all(blocks: Column) -> Column:
+        return F.array_join(F.transform(loss_mask, lambda span: read(blocks, span)), "")
 
-    return F.array_join(F.transform(loss_mask, read), "")
+    # As the argument of a lambda, the blocks are cut once and not again for every span.
+    blocks = F.regexp_extract_all(formatted, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+    return F.transform(F.array(blocks), read_all)[0]
 
 
 def _escape(text: Column | str, escapes: tuple[tuple[str, str], ...]) -> Column:
