@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, edited, odd_rows, prose, tally
+from tests.llm.corpus import documents, edited, odd_rows, prose, tally, words
 from traywise.llm.decontamination import drop_contaminated, find_contamination
 from traywise.llm.simhash import MAX_WINDOW_WORDS, with_simhash, within_radius
 from traywise.runtime import literal_rows
@@ -84,6 +84,43 @@ def test_whole_cut_and_edited_items_are_found(spark):
         assert row.similarity == pytest.approx(similarity)
 
 
+def shingles(run):
+    return {tuple(run[at : at + 5]) for at in range(len(run) - 4)}
+
+
+def best_similarity(text, item, weights):
+    """The item's similarity by brute force, at the best of all places in the text."""
+    own, room = shingles(item), len(item) + 2 * math.ceil(len(item) / 4)
+    held = (own & shingles(text[at : at + room]) for at in range(len(text)))
+    return max(sum(map(weights.get, part)) for part in held) / sum(map(weights.get, own))
+
+
+@pytest.mark.parametrize("shared_words", [0, 12])
+def test_edited_copies_are_found_exactly_as_by_brute_force(spark, shared_words):
+    items = [words(shared_words, 999) + words(14 + n % 50, n) for n in range(150)]
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    weights = {shingle: math.log1p(len(items) / count) for shingle, count in holders.items()}
+    rows, expected = [], {}
+    # The corrupted copies are made up for the test: evenly spaced edits, which spoil most windows.
+    for item_id, item in enumerate(items):
+        for edits, removed, added in [(1, 0, 3), (1, 1, 1), (1, 1, 0), (2, 0, 2), (2, 1, 1)]:
+            copy = list(item)
+            for edit in range(edits, 0, -1):
+                at = len(item) * edit // (edits + 1)
+                copy[at : at + removed] = [f"x{len(rows)}x{edit}x{n}" for n in range(added)]
+            text = words(len(rows) % 11, 1000 + len(rows)) + copy + words(5, 5000 + len(rows))
+            if (similarity := best_similarity(text, item, weights)) >= 0.8 - 1e-9:
+                expected[len(rows), item_id] = similarity
+            rows.append((len(rows), " ".join(text)))
+
+    known = benchmark(spark, enumerate(map(" ".join, items)))
+    leaks = find_contamination(documents(spark, rows), known).collect()
+    found = {(row.doc_id, item_id): row.similarity for row in leaks for item_id in row.item_ids}
+    assert 300 < len(expected) < len(rows)
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected)
+
+
 def test_a_shared_instruction_weighs_little_and_the_index_may_come_in_parts(spark):
     instruction = prose(40, 1)
     items = [(n or None, f"{instruction} {prose(6, 10 + n)}") for n in range(8)]

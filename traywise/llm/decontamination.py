@@ -1,11 +1,12 @@
 """Finds the documents that hold a benchmark item, with Spark expressions alone.
 
-Windows of about the items' sizes slide over every document and get a SimHash. A multi-index over
+Windows sized to suit the items slide over every document and get a SimHash. A multi-index over
 the items' fingerprints returns all windows within a Hamming radius, each of which says where the
 item would start. The words there are then compared with the whole item, shingle by shingle.
 
-The items are indexed at every offset, which lets the windows over the far larger corpus advance
-by a quarter of their size.
+Both the items and the documents have a window at every word. An item's windows are short enough
+for one to fit between the edits of any copy that reaches the threshold, so finding such a copy does
+not depend on how the hashes fall.
 """
 
 from __future__ import annotations
@@ -50,8 +51,9 @@ def find_contamination(
     place of the document, and counts from ``threshold`` on. A shingle weighs less the more items
     have it, so a common instruction is weak evidence. An item shorter than a shingle is one.
 
-    A copy that is whole, or cut at its ends, is always found. One that is edited in the middle is
-    found if any of its windows is within ``radius`` bits, or (n - 3) / 2 bits for n words if less.
+    A place has room for a quarter of the item's length in inserted words. A copy that keeps enough
+    shingles is always found, whether it is whole, cut at its ends, or has words changed, inserted
+    or left out. Every place with a window within ``radius`` bits of one of the item's is compared.
 
     Clean documents get false, an empty list and 0. Items without words match nothing, repeated
     items count once, and an item without an id flags documents without being listed. See
@@ -93,7 +95,8 @@ def _leaks(
         raise ValueError("The threshold must be above 0 and at most 1")
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession, "decontamination") as scratch:
-        items = scratch.write(_items(benchmark, threshold, shingle_words))
+        items = scratch.write(_items(benchmark, shingle_words))
+        items = scratch.write(_with_window_size(_weighted_shingles(items), threshold))
         indexed = scratch.write(_item_fingerprints(items))
         per_size = dict(indexed.groupBy("size").count().collect())
         index_rows = sum(per_size.values()) * BLOCKS * len(block_flips(radius))
@@ -102,15 +105,13 @@ def _leaks(
 
         def places_by(part: int) -> DataFrame:
             share = indexed.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
-            # Common words make up much of a short window, so these have to be nearer.
             near = within_radius(windows, share, F.col("size"), radius)
-            near = near.where("distance <= greatest((size - 3) / 2, 0)")
             return scratch.write(near.selectExpr(*KEY, "item", "length", "start - offset AS start"))
 
-        hits = reduce(DataFrame.union, map(places_by, range(parts)))
+        hits = scratch.write(reduce(DataFrame.union, map(places_by, range(parts))).distinct())
         places = F.collect_set(F.struct("item", "length", "start")).alias("places")
         suspects = texts_at(texts, hits.groupBy(*KEY).agg(places), hits.count())
-        measured = _similarities(suspects, _weighted_shingles(items))
+        measured = _similarities(suspects, items.select("item", "item_ids", "width", "tiers"))
         leaks = measured.where(F.col("similarity") >= threshold - _ROUNDING).groupBy(*KEY)
         item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
         return scratch.keep(
@@ -118,51 +119,65 @@ def _leaks(
         )
 
 
-def _stride(size: int) -> int:
-    return ceil(size / 4)
-
-
-def _items(benchmark: DataFrame, threshold: float, shingle_words: int) -> DataFrame:
-    """The distinct items, each with the largest window that is sure to fall inside a cut copy."""
+def _items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """The distinct items, each with its ``length`` and the ``width`` of its shingles."""
     distinct = benchmark.groupBy(terms_of(or_empty("text")).alias("words")).agg(
         F.collect_set("item_id").alias("item_ids")
     )
     length = F.size("words")
-    width = F.least(length, F.lit(shingle_words))
-    shortest_copy = F.ceil((length - width + 1) * threshold - _ROUNDING) + width - 1
-    fitting = (F.when(shortest_copy >= size + _stride(size) - 1, size) for size in WINDOW_SIZES)
     return distinct.where(length > 0).select(
         "*",
         F.xxhash64("words").alias("item"),
         length.alias("length"),
-        width.alias("width"),
-        F.greatest(F.lit(1), *fitting).alias("size"),
+        F.least(length, F.lit(shingle_words)).alias("width"),
     )
 
 
+def _with_window_size(items: DataFrame, threshold: float) -> DataFrame:
+    """Add the ``size`` of the largest window that is sure to fit in an unedited stretch of a copy.
+
+    A copy keeps no fewer shingles than it takes of the heaviest to reach the threshold. Between
+    two stretches it loses at least ``width - 1``, which bounds how many stretches it can have.
+    """
+    weights = F.transform("tiers", lambda tier: F.array_repeat(tier.weight, F.size(tier.shingles)))
+    weights = F.reverse(F.flatten(weights))
+    wanted = F.aggregate(weights, F.lit(0.0), lambda a, b: a + b) * (threshold - _ROUNDING)
+
+    def take(state: Column, weight: Column) -> Column:
+        taken = state["taken"] + (state["missing"] > 0).cast("int")
+        return F.struct((state["missing"] - weight).alias("missing"), taken.alias("taken"))
+
+    nothing = F.struct(wanted.alias("missing"), F.lit(0).alias("taken"))
+    fewest = F.greatest(F.aggregate(weights, nothing, take)["taken"], F.lit(1))
+    kept, overlap = F.col("kept"), F.col("width") - 1
+    breaks = F.floor(F.try_divide(F.col("length") - overlap - kept, overlap))
+    longest_stretch = F.ceil(kept / F.least(breaks + 1, kept)) + overlap
+    size = F.greatest(*(F.when(longest_stretch >= size, size) for size in WINDOW_SIZES))
+    return with_column_once(items, "kept", fewest).withColumn("size", size).drop("kept")
+
+
 def _word_hashes(words: Column | str) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def _fingerprints(rows: DataFrame) -> DataFrame:
-    """The ``start`` and fingerprint of each ``stride``-th window of ``size`` of the ``hashes``."""
-    starts = F.sequence(F.lit(0), F.size("hashes") - F.col("size"), "stride")
+    """The ``start`` and fingerprint of every window of ``size`` of the ``hashes``."""
+    starts = F.sequence(F.lit(0), F.size("hashes") - F.col("size"))
     placed = rows.where(F.size("hashes") >= F.col("size")).withColumn("start", F.explode(starts))
     # Each word votes once, or windows would look alike just for being full of the same common one.
     window = F.array_distinct(F.slice("hashes", F.col("start") + 1, F.col("size")))
-    return with_simhash(placed.withColumn("hashes", window).drop("stride"), "hashes")
+    return with_simhash(placed.withColumn("hashes", window), "hashes")
 
 
 def _item_fingerprints(items: DataFrame) -> DataFrame:
     hashed = with_column_once(items, "hashes", _word_hashes("words"))
-    every_offset = hashed.select("item", "length", "size", "hashes", F.lit(1).alias("stride"))
-    return _fingerprints(every_offset).withColumnRenamed("start", "offset")
+    windows = _fingerprints(hashed.select("item", "length", "size", "hashes"))
+    return windows.withColumnRenamed("start", "offset")
 
 
 def _document_fingerprints(texts: DataFrame, sizes: list[int]) -> DataFrame:
-    shapes = (F.struct(F.lit(n).alias("size"), F.lit(_stride(n)).alias("stride")) for n in sizes)
     hashed = texts.select(*KEY, _word_hashes(terms_of("text")).alias("hashes"))
-    return _fingerprints(hashed.select("*", F.inline(F.array(*shapes))))
+    return _fingerprints(hashed.withColumn("size", F.explode(F.lit(sizes))))
 
 
 def _shingles(words: str) -> Column:
@@ -180,7 +195,7 @@ def _weighted_shingles(items: DataFrame) -> DataFrame:
     tiers = shingles.join(weights, "shingle").groupBy("item", "weight")
     tiers = tiers.agg(F.collect_list("shingle").alias("shingles")).groupBy("item")
     tiers = tiers.agg(F.sort_array(F.collect_list(F.struct("weight", "shingles"))).alias("tiers"))
-    return items.select("item", "item_ids", "width").join(tiers, "item")
+    return items.join(tiers, "item")
 
 
 def _similarities(suspects: DataFrame, items: DataFrame) -> DataFrame:
