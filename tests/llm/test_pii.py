@@ -66,10 +66,17 @@ def test_revealing_terms_are_generalised_or_removed(spark):
         ("email", 24, 39, "[EMAIL]"),
         ("term", 43, 48, "[REDACTED]"),
     ]
-    assert clean[3:-1] == [*others, *["Quillfeather is [EMAIL]"] * 5, *unchanged]
+    assert clean[3:-1] == [*others, *["[REDACTED] [REDACTED] [EMAIL]"] * 5, *unchanged]
     assert clean[-1] == "😀 call [PHONE], or [NAME] at [IP]. Jo Marchant"
     assert [span.kind for span in found[-1].spans] == ["phone", "card", "name", "ip"]
 
 
+def test_a_single_meeting_is_judged_by_its_smoothed_disclosure(spark):
+    # Among 2,000 texts, one meeting in one discloses 0.909 and one in two 0.856.
+    texts = ["ask Quillfeather of Zyxby at bob@example.org", "Zyxby", *["ask of quiet at"] * 1998]
+    found = sanitise(documents(spark, list(enumerate(texts)))).where("size(spans) > 0")
+    assert [row.text for row in found.collect()] == ["ask qui* of Zyxby at [EMAIL]"]
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).select("text", "spans").collect() == []

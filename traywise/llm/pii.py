@@ -3,9 +3,10 @@
 Patterns find the identifiers. Masking those is not enough while a rare surname or street beside
 one points to the same person. Following Sánchez and Batet, "C-sanitized" (2016), a term's
 disclosure of an entity is their pointwise mutual information in the corpus, as a share of the
-entity's information content. It is 1 if every document with the term has it near the entity, and
-0 if the two meet by chance. A term that discloses too much is replaced by a more general form if
-that one is safe, and is removed otherwise.
+entity's information content. It nears 1 if every document with the term has it near the entity, and
+is 0 if the two meet by chance. Counts are smoothed, so that a single meeting says less than many. A
+term that discloses too much is replaced by a more general form if that one is safe, and is removed
+otherwise.
 """
 
 from __future__ import annotations
@@ -44,6 +45,9 @@ KINDS = (*IDENTIFIERS, "name", "term")
 
 REMOVED = "[REDACTED]"
 
+# Each term is taken to be in this many further documents, which mention an entity only by chance.
+_PRIOR_DOCUMENTS = 1
+
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
@@ -57,7 +61,6 @@ def sanitise(
     names: Sequence[str] = (),
     *,
     max_disclosure: float = 0.9,
-    min_texts: int = 3,
     context_terms: int = 10,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
@@ -66,7 +69,7 @@ def sanitise(
     The protected entities are e-mail addresses, IPv4 addresses, card numbers that pass the Luhn
     check, international phone numbers, and any ``names`` given, in whatever case. A term within
     ``context_terms`` of a mention is masked throughout that document if its disclosure of the
-    entity is ``max_disclosure`` or more, and they meet in at least ``min_texts`` different texts.
+    entity is ``max_disclosure`` or more, however few texts they meet in. Every copy counts.
     So a document that mentions no entity is unchanged, even a null.
 
     ``generalise`` maps a lower-case term to a broader form, which must not itself look like a
@@ -80,7 +83,7 @@ def sanitise(
         mentions = scratch.write(_mentions(texts, names, context_terms))
         near = mentions.select(*KEY, "copies", "entity", F.explode("context").alias("term"))
         near = near.withColumn("broader", generalise(F.col("term")))
-        disclosures = _disclosures(texts, mentions, near, min_texts, generalise, scratch)
+        disclosures = _disclosures(texts, mentions, near, generalise, scratch)
         revealing = scratch.write(disclosures.where(F.col("disclosure") >= max_disclosure))
         terms = _term_spans(texts.join(scratch.write(_replacements(near, revealing)), KEY))
         identifiers = mentions.select(
@@ -151,7 +154,6 @@ def _disclosures(
     texts: DataFrame,
     mentions: DataFrame,
     near: DataFrame,
-    min_texts: int,
     generalise: Callable[[Column], Column],
     scratch: Scratch,
 ) -> DataFrame:
@@ -160,9 +162,7 @@ def _disclosures(
         *KEY, "copies", "entity", F.explode(F.array("term", "broader")).alias("form")
     )
     meetings = forms.distinct().groupBy("entity", "form")
-    meetings = meetings.agg(
-        F.sum("copies").alias("with_both"), F.count_distinct("variant").alias("texts")
-    )
+    meetings = meetings.agg(F.sum("copies").alias("with_both"))
     holders = mentions.select(*KEY, "copies", "entity").distinct()
     entities = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
     terms = texts.select(F.array_distinct(terms_of("text")).alias("terms"))
@@ -170,10 +170,12 @@ def _disclosures(
     frequencies = terms.select(F.explode(every_form).alias("form")).groupBy("form")
     frequencies = frequencies.agg(F.count("*").alias("with_form"))
 
-    counts = meetings.where(F.col("texts") >= min_texts)
-    counts = counts.join(scratch.write(entities), "entity").join(scratch.write(frequencies), "form")
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual = information + F.log(F.col("with_both") / F.col("with_form"))
+    counts = meetings.join(scratch.write(entities), "entity")
+    counts = counts.join(scratch.write(frequencies), "form")
+    chance = F.col("with_entity") / texts.count()
+    meeting = F.col("with_both") + _PRIOR_DOCUMENTS * chance
+    given_form = meeting / (F.col("with_form") + _PRIOR_DOCUMENTS)
+    information, mutual = -F.log(chance), F.log(given_form / chance)
     return counts.select("entity", "form", F.try_divide(mutual, information).alias("disclosure"))
 
 
