@@ -78,5 +78,18 @@ def test_a_single_meeting_is_judged_by_its_smoothed_disclosure(spark):
     assert [row.text for row in found.collect()] == ["ask qui* of Zyxby at [EMAIL]"]
 
 
+def test_terms_count_anywhere_in_a_document_with_the_entity(spark):
+    body = prose(40, 1)
+    cases = {
+        f"Dear Quillfeather, {body} bob@example.org": f"Dear qui*, {body} [EMAIL]",
+        "Hollingworth, 42 Elm Street, card 4111 1111 1111 1111": "hol*, 42 Elm Street, card [CARD]",
+        f"10.0.0.1 or 10.0.0.2 {body} Zyxby": f"[IP] or [IP] {body} [REDACTED]",
+        "card x378282246310005": "card [REDACTED]",
+    }
+    others = [f"Dear quiet holiday {body} 42 Elm Street or card x37"] * 100
+    found = sanitise(documents(spark, list(enumerate([*cases] * 4 + others))))
+    assert [row.text for row in sorted(found.collect())] == [*cases.values()] * 4 + others
+
+
 def test_an_empty_table(spark):
     assert sanitise(documents(spark, [])).select("text", "spans").collect() == []

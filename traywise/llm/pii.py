@@ -1,9 +1,9 @@
 """Sanitises personal data, and the terms that would give it away, with Spark expressions alone.
 
-Patterns find the identifiers. Masking those is not enough while a rare surname or street beside
-one points to the same person. Following Sánchez and Batet, "C-sanitized" (2016), a term's
+Patterns find the identifiers. Masking those is not enough while a rare surname or street in the
+same text points to the same person. Following Sánchez and Batet, "C-sanitized" (2016), a term's
 disclosure of an entity is their pointwise mutual information in the corpus, as a share of the
-entity's information content. It nears 1 if every document with the term has it near the entity, and
+entity's information content. It nears 1 if every document with the term mentions the entity, and
 is 0 if the two meet by chance. Counts are smoothed, so that a single meeting says less than many. A
 term that discloses too much is replaced by a more general form if that one is safe, and is removed
 otherwise.
@@ -22,6 +22,7 @@ from traywise.llm.documents import (
     TERM_CHARACTERS,
     keyed_texts,
     terms_of,
+    texts_at,
     unpack,
     with_findings,
 )
@@ -61,31 +62,31 @@ def sanitise(
     names: Sequence[str] = (),
     *,
     max_disclosure: float = 0.9,
-    context_terms: int = 10,
     generalise: Callable[[Column], Column] = first_letters,
 ) -> DataFrame:
     """Replace personal data in ``text``, and list what was replaced in ``spans``.
 
     The protected entities are e-mail addresses, IPv4 addresses, card numbers that pass the Luhn
-    check, international phone numbers, and any ``names`` given, in whatever case. A term within
-    ``context_terms`` of a mention is masked throughout that document if its disclosure of the
+    check, international phone numbers, and any ``names`` given, in whatever case. A term anywhere in
+    a document that mentions an entity is masked throughout that document if its disclosure of the
     entity is ``max_disclosure`` or more, however few texts they meet in. Every copy counts.
     So a document that mentions no entity is unchanged, even a null.
 
     ``generalise`` maps a lower-case term to a broader form, which must not itself look like a
     term. A span has a ``kind`` from :data:`KINDS`, a ``start`` and an exclusive ``end`` in code
     points of the input, and its ``replacement``. Spans are sorted by start, then kind. Where
-    identifiers overlap, all are listed and the first one's replacement covers them. See
+    spans overlap, all identifiers are listed and the first span's replacement covers them. See
     ``documents`` for odd rows.
     """
     texts = keyed_texts(docs)
     with Scratch(docs.sparkSession, "pii") as scratch:
-        mentions = scratch.write(_mentions(texts, names, context_terms))
-        near = mentions.select(*KEY, "copies", "entity", F.explode("context").alias("term"))
-        near = near.withColumn("broader", generalise(F.col("term")))
-        disclosures = _disclosures(texts, mentions, near, generalise, scratch)
+        mentions = scratch.write(_mentions(texts, names))
+        holders = scratch.write(_holders(mentions, scratch))
+        held = scratch.write(texts_at(texts, holders, mentions.count()).dropDuplicates(KEY))
+        disclosures = _disclosures(texts, held, generalise, scratch)
         revealing = scratch.write(disclosures.where(F.col("disclosure") >= max_disclosure))
-        terms = _term_spans(texts.join(scratch.write(_replacements(near, revealing)), KEY))
+        replacements = scratch.write(_replacements(held, revealing, generalise))
+        terms = _term_spans(held.join(replacements, KEY))
         identifiers = mentions.select(
             *KEY, "start", "end", "kind", F.format_string("[%s]", F.upper("kind"))
         )
@@ -93,8 +94,8 @@ def sanitise(
     return _redact(with_findings(docs, spans))
 
 
-def _mentions(texts: DataFrame, names: Sequence[str], context_terms: int) -> DataFrame:
-    """Each entity mention with its place, the terms around it, and its document's ``copies``."""
+def _mentions(texts: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each entity mention with its place and its document's ``copies``."""
     patterns = dict(IDENTIFIERS)
     if listed := "|".join(map(re.escape, sorted(filter(None, names), key=len, reverse=True))):
         patterns["name"] = ("", f"(?iu)(?<![{TERM_CHARACTERS}])(?:{listed})(?![{TERM_CHARACTERS}])")
@@ -111,11 +112,8 @@ def _mentions(texts: DataFrame, names: Sequence[str], context_terms: int) -> Dat
     found = with_column_once(found, "gaps", F.split(text, F.col("pattern")))
 
     def describe(value: Column, number: Column) -> Column:
-        before, after = F.col("gaps")[number], F.col("gaps")[number + 1]
-        sides = (F.reverse(terms_of(before)), terms_of(after))
-        context = F.array_union(*(F.slice(side, 1, context_terms) for side in sides))
-        step = F.length(before) + F.length(value)
-        fields = {"number": number, "value": value, "step": step, "context": context}
+        step = F.length(F.col("gaps")[number]) + F.length(value)
+        fields = {"number": number, "value": value, "step": step}
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
     matches = found.select(*KEY, "kind", F.inline(F.transform("values", describe)))
@@ -138,7 +136,6 @@ def _mentions(texts: DataFrame, names: Sequence[str], context_terms: int) -> Dat
         (F.col("end") - F.length(value)).alias("start"),
         "end",
         F.xxhash64(kind, spelling).alias("entity"),
-        "context",
     )
 
 
@@ -150,28 +147,37 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
+def _holders(mentions: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each document that mentions any ``entities``, with the number of documents that have each.
+
+    Entities of the very same documents have the same counts, so they go by one number. A long list
+    of addresses that occur nowhere else is thus paired with its terms once, not once per address.
+    """
+    pairs = scratch.write(mentions.select(*KEY, "copies", "entity").distinct())
+    counted = F.struct(
+        F.bit_xor(F.xxhash64(*KEY)).alias("entity"), F.sum("copies").alias("with_entity")
+    )
+    entities = scratch.write(pairs.groupBy("entity").agg(counted.alias("counted")))
+    holders = pairs.join(entities, "entity").groupBy(*KEY, "copies")
+    return holders.agg(F.collect_set("counted").alias("entities"))
+
+
 def _disclosures(
-    texts: DataFrame,
-    mentions: DataFrame,
-    near: DataFrame,
-    generalise: Callable[[Column], Column],
-    scratch: Scratch,
+    texts: DataFrame, held: DataFrame, generalise: Callable[[Column], Column], scratch: Scratch
 ) -> DataFrame:
-    """How much each ``form``, a term or its generalisation, discloses about each entity near it."""
-    forms = near.select(
-        *KEY, "copies", "entity", F.explode(F.array("term", "broader")).alias("form")
-    )
-    meetings = forms.distinct().groupBy("entity", "form")
+    """How much each ``form``, a term or its generalisation, discloses of each entity it meets."""
+
+    def forms_of(rows: DataFrame, *kept: str) -> DataFrame:
+        terms = rows.select(*kept, F.array_distinct(terms_of("text")).alias("terms"))
+        every_form = F.concat("terms", F.array_distinct(F.transform("terms", generalise)))
+        return terms.select(*kept, F.explode(every_form).alias("form"))
+
+    pairs = forms_of(held, "copies", "entities").select("copies", "form", F.inline("entities"))
+    meetings = pairs.groupBy("entity", "with_entity", "form")
     meetings = meetings.agg(F.sum("copies").alias("with_both"))
-    holders = mentions.select(*KEY, "copies", "entity").distinct()
-    entities = holders.groupBy("entity").agg(F.sum("copies").alias("with_entity"))
-    terms = texts.select(F.array_distinct(terms_of("text")).alias("terms"))
-    every_form = F.concat("terms", F.array_distinct(F.transform("terms", generalise)))
-    frequencies = terms.select(F.explode(every_form).alias("form")).groupBy("form")
-    frequencies = frequencies.agg(F.count("*").alias("with_form"))
-
-    counts = meetings.join(scratch.write(entities), "entity")
-    counts = counts.join(scratch.write(frequencies), "form")
+    frequencies = forms_of(texts).groupBy("form").agg(F.count("*").alias("with_form"))
+
+    counts = scratch.write(meetings).join(scratch.write(frequencies), "form")
     chance = F.col("with_entity") / texts.count()
     meeting = F.col("with_both") + _PRIOR_DOCUMENTS * chance
     given_form = meeting / (F.col("with_form") + _PRIOR_DOCUMENTS)
@@ -179,10 +185,14 @@ def _disclosures(
     return counts.select("entity", "form", F.try_divide(mutual, information).alias("disclosure"))
 
 
-def _replacements(near: DataFrame, revealing: DataFrame) -> DataFrame:
+def _replacements(
+    held: DataFrame, revealing: DataFrame, generalise: Callable[[Column], Column]
+) -> DataFrame:
     """For each document, a map from its revealing terms to what is to stand for them."""
-    risky = near.join(revealing.withColumnRenamed("form", "term"), ["entity", "term"], "left_semi")
-    judged = risky.join(
+    met = held.select(*KEY, "entities", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
+    met = met.select(*KEY, "term", F.explode("entities.entity").alias("entity"))
+    risky = met.join(revealing.withColumnRenamed("form", "term"), ["entity", "term"], "left_semi")
+    judged = risky.withColumn("broader", generalise(F.col("term"))).join(
         revealing.withColumnRenamed("form", "broader"), ["entity", "broader"], "left"
     )
     safe_form = F.when(F.count("disclosure") == 0, F.col("broader"))
@@ -206,7 +216,7 @@ def _term_spans(texts: DataFrame) -> DataFrame:
         )
 
     listed = F.posexplode(F.zip_with(words, gaps, describe)).alias("number", "word")
-    steps = texts.dropDuplicates(KEY).select(*KEY, listed).select(*KEY, "number", "word.*")
+    steps = texts.select(*KEY, listed).select(*KEY, "number", "word.*")
     placed = steps.withColumn("end", F.sum("step").over(Window.partitionBy(*KEY).orderBy("number")))
     return placed.where("replacement IS NOT NULL").selectExpr(
         *KEY, "`end` - size AS start", "`end`", "'term' AS kind", "replacement"
@@ -219,6 +229,10 @@ def _by_document(spans: DataFrame) -> DataFrame:
     ordered = Window.partitionBy(*KEY).orderBy("start", "rank")
     covered = F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     ranked = ranked.withColumn("covered", F.coalesce(covered, F.lit(0)))
+    # The generalisation of a term that runs into an identifier could show a part of that.
+    runs_on = (F.col("kind") == "term") & (F.lead("start").over(ordered) < F.col("end"))
+    replacement = F.when(runs_on, REMOVED).otherwise(F.col("replacement"))
+    ranked = ranked.withColumn("replacement", replacement)
     span = F.struct("start", "rank", "end", "kind", "replacement", "covered")
     needed = ranked.where("kind <> 'term' OR `end` > covered")
     return needed.groupBy(*KEY).agg(F.sort_array(F.collect_list(span)).alias("spans"))
