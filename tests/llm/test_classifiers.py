@@ -49,6 +49,15 @@ def test_pairs_of_terms_are_learnt_that_weights_alone_miss(spark):
     assert held_out_accuracy(linear, "toxicity", truth) < 0.8
 
 
+def test_a_long_toxic_vocabulary_is_learnt_whole(spark):
+    # 150 kinds of text have ten insults of their own each, and as many have ten harmless words.
+    rows = [(n, f"{prose(10, n % 300, 10**9)} {prose(8, 1000 + n, 10**9)}") for n in range(6300)]
+    labels = literal_rows(spark, [(n, n % 2) for n in range(6000)], "doc_id long, toxic int")
+    model = fit_toxicity(documents(spark, rows), labels)
+    held_out = score_toxicity(documents(spark, rows[6000:]), model).collect()
+    assert sum(abs(row.toxicity - row.doc_id % 2) < 0.1 for row in held_out) == 300
+
+
 def test_junk_is_told_from_prose(spark):
     draw = random.Random(2)
     spoilers = [" | ".join, "### ".join, lambda plain: " ".join(plain[:1] * len(plain))]

@@ -45,6 +45,9 @@ _SURE_EVIDENCE = 30.0
 # The priors' standard deviations for a term without any evidence and for one with sure evidence.
 _WEIGHT_SPREAD, _FACTOR_SPREAD = (0.05, 5.0), (0.05, 0.35)
 
+# Terms in less than this share of the texts are so many that, without evidence, each may do less.
+_COMMON_SHARE = 0.1
+
 _STEPS, _BATCH, _RATE = 600, 256, 0.05
 
 
@@ -63,14 +66,15 @@ def fit_toxicity(
     label: str = "toxic",
     *,
     max_examples: int = 50_000,
-    max_terms: int = 1024,
+    max_terms: int | None = None,
     rank: int = 4,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that have a 0 or 1 ``label`` in ``labels``.
 
-    Spark counts each term by label and picks ``max_terms`` of them: half for their evidence about
-    the label, and half for being frequent, as terms that matter only in pairs have to be. Only the
-    examples' picked terms, two bytes each, are collected for the fit. Copies of a text count once.
+    Spark counts each term by label, and every term of the examples gets a weight and a vector. The
+    examples' distinct terms, four bytes each, are collected for the fit. For a smaller model, give
+    ``max_terms``: half are picked for their evidence about the label, and half for being frequent,
+    as terms that matter only in pairs have to be. Copies of a text count once.
     ``rank`` is the length of a term's vector, and 0 gives a linear model.
     Without any labelled document, every text scores 0.5.
     """
@@ -79,20 +83,20 @@ def fit_toxicity(
         hashed = texts.mapInArrow(_with_terms, "label int, terms array<int>")
         family = F.xxhash64(F.slice("terms", 1, _FAMILY_TERMS)).alias("family")
         examples = scratch.write(hashed.groupBy(family, "label").agg(F.min("terms").alias("terms")))
-        terms, evidence = _pick_terms(examples, max_terms)
+        terms, evidence, shares = _pick_terms(examples, max_terms)
 
         def narrow(batches: Batches) -> Batches:
             for batch in batches:
                 hashes, sizes = from_lists(batch["terms"])
                 row, slot = _slots(owners(sizes), hashes, terms)
-                slots = to_blobs(slot.astype(np.uint16), np.bincount(row, minlength=len(batch)))
+                slots = to_blobs(slot.astype(np.uint32), np.bincount(row, minlength=len(batch)))
                 yield batch.drop_columns("terms").append_column("slots", slots)
 
         narrowed = examples.mapInArrow(narrow, "family long, label int, slots binary")
         sample = narrowed.limit(max_examples).toArrow()
     sample = sample.sort_by([("family", "ascending"), ("label", "ascending")])
-    slots, sizes = from_blobs(sample["slots"].combine_chunks(), np.uint16)
-    return _fit(terms, evidence, slots, sizes, sample["label"].to_numpy(), rank)
+    slots, sizes = from_blobs(sample["slots"].combine_chunks(), np.uint32)
+    return _fit(terms, evidence, shares, slots, sizes, sample["label"].to_numpy(), rank)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -144,16 +148,15 @@ def _slots(row: np.ndarray, hashes: np.ndarray, terms: np.ndarray) -> tuple[np.n
     return distinct_pairs(row[known], slot[known])[:2]
 
 
-def _pick_terms(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``limit`` term hashes, and each one's G statistic against the label."""
-    if not 2 <= limit <= 1 << 16:
-        raise ValueError("max_terms must be from 2 to 65536")
+def _pick_terms(examples: DataFrame, limit: int | None) -> tuple[np.ndarray, ...]:
+    """All term hashes or at most ``limit``, their G statistics, and their shares of the texts."""
+    if limit is not None and limit < 2:
+        raise ValueError("max_terms must be at least 2")
     total, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     counts = (
         examples.select("label", F.explode("terms").alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("texts"), F.sum("label").alias("toxic"))
-        .where("texts > 1")
     )
 
     def likelihood(hits: Column, texts: Column) -> Column:
@@ -164,11 +167,15 @@ def _pick_terms(examples: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray
         toxic - F.col("toxic"), total - F.col("texts")
     )
     rated = counts.withColumn("evidence", 2 * (apart - likelihood(F.lit(toxic), F.lit(total))))
-    telling, frequent = (
-        rated.orderBy(F.desc(merit), "term").limit(limit // 2) for merit in ("evidence", "texts")
-    )
-    picked = sorted({(row.term, row.evidence) for row in telling.union(frequent).collect()})
-    return np.array([term for term, _ in picked], np.int32), np.array([g for _, g in picked])
+    if limit is not None:
+        telling, frequent = (
+            rated.where("texts > 1").orderBy(F.desc(merit), "term").limit(limit // 2)
+            for merit in ("evidence", "texts")
+        )
+        rated = telling.union(frequent).distinct()
+    picked = rated.select("term", "evidence", "texts").toArrow().sort_by("term")
+    terms, evidence, texts = (column.to_numpy() for column in picked.columns)
+    return terms, evidence, texts / max(total, 1)
 
 
 def _logits(
@@ -186,35 +193,50 @@ def _logits(
 def _fit(
     terms: np.ndarray,
     evidence: np.ndarray,
+    shares: np.ndarray,
     slots: np.ndarray,
     sizes: np.ndarray,
     labels: np.ndarray,
     rank: int,
 ) -> ToxicityModel:
-    """Minimize the log loss under normal priors, which are tight for terms of little evidence."""
+    """Minimize the log loss under normal priors, which are tight for terms of little evidence.
+
+    A tight prior also shortens a term's steps, or the jitter of the many rare terms would drown
+    the few that tell something.
+    """
     random = np.random.default_rng(0)
-    factors = random.normal(0, 0.01, (rank, len(terms)))
-    model = ToxicityModel(terms, np.array([prior_logit(labels)]), np.zeros(len(terms)), factors)
+    factors = random.normal(0, 0.01, (rank, len(terms))).astype(np.float32)
+    bias, weights = np.array([prior_logit(labels)]), np.zeros(len(terms), np.float32)
     if not len(labels):
-        return model
+        return ToxicityModel(terms, bias, weights, factors)
     offsets = offsets_of(sizes)
     trust = np.clip(evidence / _SURE_EVIDENCE, 0, 1) ** 2
-    weight_pull = 1 / (len(labels) * np.interp(trust, (0, 1), _WEIGHT_SPREAD) ** 2)
-    factor_pull = 1 / (len(labels) * np.interp(trust, (0, 1), _FACTOR_SPREAD) ** 2)
+    support = np.sqrt(np.minimum(shares / _COMMON_SHARE, 1))
+
+    def pull_and_pace(unsure: float, sure: float) -> np.ndarray:
+        spread = (1 - trust) * unsure * support + trust * sure
+        return np.array([1 / (len(labels) * spread**2), np.minimum(spread / unsure, 1)], np.float32)
+
+    weight_pull, weight_pace = pull_and_pace(*_WEIGHT_SPREAD)
+    factor_pull, factor_pace = pull_and_pace(*_FACTOR_SPREAD)
+
+    def current() -> ToxicityModel:
+        return ToxicityModel(terms, bias, weights * weight_pace, factors * factor_pace)
 
     def gradients() -> list[np.ndarray]:
+        model = current()
         chosen = random.integers(len(labels), size=_BATCH)
         row, place = ragged(sizes[chosen])
         slot = slots[offsets[chosen][row] + place].astype(np.intp)
         logits, sums = _logits(model, row, slot, _BATCH)
         errors = (sigmoid(logits) - labels[chosen]) / _BATCH
-        by_term = np.bincount(slot, errors[row], len(terms))
-        pulled = [np.bincount(slot, (errors * part)[row], len(terms)) for part in sums]
-        return [
-            errors.sum(keepdims=True),
-            by_term + weight_pull * model.weights,
-            np.reshape(pulled, factors.shape) + (factor_pull - by_term) * factors,
-        ]
-
-    descend([model.bias, model.weights, factors], gradients, _STEPS, _RATE)
-    return model
+        by_term = np.bincount(slot, errors[row], len(terms)).astype(np.float32)
+        by_factor = (factor_pull - by_term) * model.factors
+        for gradient, part in zip(by_factor, sums):
+            np.add.at(gradient, slot, (errors * part).astype(np.float32)[row])
+        by_factor *= factor_pace
+        by_weight = (by_term + weight_pull * model.weights) * weight_pace
+        return [errors.sum(keepdims=True), by_weight, by_factor]
+
+    descend([bias, weights, factors], gradients, _STEPS, _RATE)
+    return current()
