@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from traywise.llm.neighbour_graph import build_graph, entries, shortlist
+from traywise.llm import neighbours
+from traywise.llm.neighbour_graph import as_points, build_graph, entries, shortlist
 from traywise.llm.neighbours import nearest_neighbours
 from traywise.runtime import literal_rows
 
@@ -47,6 +48,21 @@ def test_recall_with_uneven_norms_and_a_third_of_all_rows_alike(spark):
     assert np.mean([row.vec_id in truth[row.query_id] for row in rows]) >= 0.9
 
 
+def test_a_graph_that_leads_nowhere_still_gives_the_true_neighbours(spark, monkeypatch):
+    # Scaled down, so that a small table reaches the widest beam and fills several shards.
+    monkeypatch.setattr(neighbours, "_MAX_BEAM", 10)
+    monkeypatch.setattr(neighbours, "_SHARD_VALUES", 2000)
+    matrix = np.random.default_rng(2).normal(size=(600, 8)).astype(np.float32)
+    vectors = table(spark, enumerate(matrix.tolist()))
+    graph = as_points(vectors, 8).selectExpr("*", "array(node) AS links")
+    rows = sorted(nearest_neighbours(vectors, vectors, 5, graph=graph, beam=10).collect())
+    exact = matrix.astype(float) @ matrix.astype(float).T
+    np.fill_diagonal(exact, -np.inf)
+    truth = np.argsort(-exact, axis=1)[:, :5]
+    assert np.mean([row.vec_id in truth[row.query_id] for row in rows]) == 1
+    assert [row.vec_id for row in rows] == truth.ravel().tolist()
+
+
 def test_ties_repeats_and_vectors_that_take_no_part(spark):
     usable = [
         (0, [1.0, 0.0]),

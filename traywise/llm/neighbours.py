@@ -49,6 +49,7 @@ _ENTRY_POINTS = 128
 _SHARD_VALUES = 1 << 18
 _VALUES_PER_STEP = 1 << 20
 _MAX_BEAM = 8192
+_BLOCK_QUERIES = 256
 _SINGLE_PRECISION = 1e-5
 
 # The search ends when no more than this share of all beam entries is still to be followed.
@@ -75,14 +76,15 @@ def nearest_neighbours(
     from the original vectors in double precision. Ties go to the smaller id.
 
     Recall is measured against brute force on ``recall_queries`` of the queries. While it is below
-    ``target_recall``, the beam is doubled, up to 8,192, and all queries search on.
+    ``target_recall``, the beam is doubled, up to 8,192, and all queries search on. If the widest
+    beam still falls short, every query is compared with every vector, block by block.
 
     Vectors that the graph leaves out are neither queries nor answers, so empty tables give no rows.
     Repeated rows count once, and an id with several vectors is as near as the nearest of them.
     Other columns are ignored.
     """
     graph = build_graph(vectors) if graph is None else graph
-    beam = max(beam, 2 * k)
+    beam = first_beam = max(beam, 2 * k)
     with Scratch(vectors.sparkSession, "neighbour-search") as scratch:
         graph = scratch.write(graph)
         size = graph.count()
@@ -95,11 +97,15 @@ def nearest_neighbours(
         while True:
             while unmarked_share(beams) > _SETTLED_SHARE:
                 beams = walk.hop(beams, beam)
-            if beam >= min(size, _MAX_BEAM) or _recall(beams, truth) >= target_recall:
-                return scratch.keep(_rank_exactly(beams, graph, asking, queries, vectors, k))
+            if _recall(beams, truth) >= target_recall:
+                break
+            if beam >= min(size, _MAX_BEAM):
+                beams = scratch.write(walk.visit_all(first_beam), replacing=beams)
+                break
             beam *= 2
             unmarked = beams.withColumn("marks", F.array_repeat(F.lit(False), F.size("nodes")))
             beams = scratch.write(unmarked, replacing=beams)
+        return scratch.keep(_rank_exactly(beams, graph, asking, queries, vectors, k))
 
 
 class _Walk:
@@ -150,6 +156,15 @@ class _Walk:
         moved = moving.select("owner", "nodes", "scores", marks)
         return self._scratch.write(merge_shortlists(answers.union(moved), beam), replacing=beams)
 
+    def visit_all(self, beam: int) -> DataFrame:
+        """The exact beams, from each block of queries against each shard. No link is needed."""
+        blocks = ceil(self._asking.count() / _BLOCK_QUERIES) or 1
+        dealt = self._asking.groupBy(F.pmod("owner", F.lit(blocks)).alias("block"))
+        packed = dealt.agg(F.collect_list(F.struct("owner", "direction")).alias("queries"))
+        pairs = self._shards.crossJoin(self._scratch.write(packed))
+        answers = pairs.mapInArrow(partial(_answer_blocks, beam=beam), SHORTLISTS)
+        return merge_shortlists(answers, beam)
+
 
 def _directions(rows: pa.RecordBatch) -> np.ndarray:
     return from_blobs(rows["direction"], np.float32)[0].reshape(len(rows), -1)
@@ -222,6 +237,19 @@ def _answer(batches: Batches, beam: int) -> Batches:
                 yield shortlist(entries(owner, nodes[good], scores[good]), beam)
 
 
+def _answer_blocks(batches: Batches, beam: int) -> Batches:
+    """Score all the ``queries`` of each row against all the nodes of its shard."""
+    for pair in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+        queries = pa.RecordBatch.from_struct_array(pair["queries"].flatten())
+        held, norms = from_lists(pair["nodes"])[0], from_lists(pair["values"])[0]
+        directions = _directions(pair).reshape(len(held), -1)
+        for bite in bites(np.full(len(queries), len(held)), _VALUES_PER_STEP):
+            asking = queries[bite]
+            scores = (_directions(asking) @ directions.T) * norms
+            owner = np.repeat(asking["owner"].to_numpy(), len(held))
+            yield shortlist(entries(owner, np.tile(held, len(asking)), scores.ravel()), beam)
+
+
 def _exact_scores(graph: DataFrame, sample: Sequence[Row], count: int) -> dict[int, list[float]]:
     """The scores of the true nearest ``count`` nodes of a few queries, by brute force."""
     if not sample:
