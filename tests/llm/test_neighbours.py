@@ -48,6 +48,17 @@ def test_recall_with_uneven_norms_and_a_third_of_all_rows_alike(spark):
     assert np.mean([row.vec_id in truth[row.query_id] for row in rows]) >= 0.9
 
 
+def test_one_round_links_most_true_neighbours(spark):
+    matrix = np.random.default_rng(3).normal(size=(6000, 24))
+    matrix = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+    graph = build_graph(table(spark, enumerate(matrix.tolist())), degree=12, max_rounds=1).collect()
+    stored = np.array([row.embedding for row in graph])
+    truth = np.argsort(-stored[:300] @ stored.T, axis=1)[:, 1:11]
+    linked = [graph[other].node in row.links for row, true in zip(graph, truth) for other in true]
+    assert len(graph) == 6000
+    assert np.mean(linked) >= 0.9
+
+
 def test_a_graph_that_leads_nowhere_still_gives_the_true_neighbours(spark, monkeypatch):
     # Scaled down, so that a small table reaches the widest beam and fills several shards.
     monkeypatch.setattr(neighbours, "_MAX_BEAM", 10)

@@ -1,8 +1,11 @@
 """Builds a graph of nearest neighbours by NN-descent (Dong, Charikar and Li, 2011).
 
-A neighbour's neighbour is likely to be a neighbour too. Starting from chance acquaintances, every
-round joins each node with those that it lists or is listed by, compares these with each other, and
-lets every node keep the best that it has met. Nearness is the inner product.
+A neighbour's neighbour is likely to be a neighbour too. Every round joins each node with those that
+it lists or is listed by, compares these with each other, and lets every node keep the best that it
+has met. Nearness is the inner product.
+
+From chance acquaintances alone, a larger table takes more rounds and ends with poorer lists. So
+before the first round, each node also meets the nodes around the pivots that are nearest to it.
 """
 
 from __future__ import annotations
@@ -42,10 +45,16 @@ SHORTLISTS = "owner long, nodes array<long>, scores array<double>, marks array<b
 _ENTRIES = "owner long, node long, score double, mark boolean"
 _MEMBERS = "hub long, node long, norm double, floor double, listed boolean, coarse binary"
 _MEMBER_OVERHEAD_BYTES = 40
+_VISITS = "region long, node long, norm double, resident boolean, coarse binary"
 
 _FIRST_MEETINGS = 2
 _FAR_LINKS = 4
 _PAIRS_PER_STEP = 1 << 20
+_BYTES_PER_PACKING = 6 << 20
+
+_MAX_PIVOTS = 1 << 14
+_REGION_NODES = 2048
+_REGIONS_VISITED = 24
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
@@ -67,7 +76,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 def as_points(vectors: DataFrame, dimensions: int) -> DataFrame:
     """Each distinct usable vector of this length, with its ``norm`` and its ``direction``.
 
-    The direction is in single precision, and again in half precision as ``coarse``.
+    The direction is in single precision, and again with a byte per component as ``coarse``.
     """
 
     def describe(batches: Batches) -> Batches:
@@ -77,7 +86,8 @@ def as_points(vectors: DataFrame, dimensions: int) -> DataFrame:
             directions = (matrix / norms[:, None]).astype(np.float32)
             batch = batch.append_column("norm", pa.array(norms))
             batch = batch.append_column("direction", to_blobs(directions))
-            yield batch.append_column("coarse", to_blobs(directions.astype(np.float16)))
+            coarse = np.rint(directions * (127 / np.abs(directions).max(axis=1, keepdims=True)))
+            yield batch.append_column("coarse", to_blobs(coarse.astype(np.int8)))
 
     fitting = usable_vectors(vectors).where(F.size("embedding") == dimensions)
     schema = "node long, embedding array<double>, norm double, direction binary, coarse binary"
@@ -92,7 +102,8 @@ def build_graph(
     ``vectors`` has ``vec_id`` and ``embedding``. Those that :func:`usable_vectors` refuses, or
     whose length is not the commonest, take no part. A node links to its ``degree`` nearest, to as
     many of those that list it, and to a few early acquaintances that tie distant clusters together.
-    The descent ends when a round renews less than the share ``min_gain`` of all lists.
+    The descent ends when a round renews less than the share ``min_gain`` of all lists. The pivots
+    that guide its start are a sample of at most 16,384 nodes, chosen by their hashes.
     """
     lengths = usable_vectors(vectors).groupBy(F.size("embedding").alias("length")).count()
     commonest = lengths.orderBy(F.desc("count"), "length").first()
@@ -100,10 +111,10 @@ def build_graph(
     with Scratch(vectors.sparkSession, "neighbour-graph") as scratch:
         points = scratch.write(as_points(vectors, dimensions))
         descent = _Descent(points, dimensions, degree)
-        first = lists = scratch.write(descent.start())
+        first = scratch.write(descent.start())
+        lists = scratch.write(descent.look_around(first, scratch))
         for number in range(1, max_rounds + 1):
-            improved = descent.improve(lists, number)
-            lists = scratch.write(improved, replacing=None if lists is first else lists)
+            lists = scratch.write(descent.improve(lists, number), replacing=lists)
             if unmarked_share(lists) < min_gain:
                 break
         far = first.select("owner", F.slice("nodes", 1, _FAR_LINKS))
@@ -157,7 +168,7 @@ class _Descent:
     def __init__(self, points: DataFrame, dimensions: int, degree: int) -> None:
         self._points, self._degree = points.select("node", "norm", "coarse"), degree
         self._count = points.count()
-        member_bytes = self._count * 2 * degree * (2 * dimensions + _MEMBER_OVERHEAD_BYTES)
+        member_bytes = self._count * 2 * degree * (dimensions + _MEMBER_OVERHEAD_BYTES)
         self._by_hub = Bundler(points.sparkSession, _MEMBERS, member_bytes)
         self._by_owner = Bundler(points.sparkSession, _ENTRIES, self._count * degree * 256)
 
@@ -172,6 +183,31 @@ class _Descent:
         members = members.withColumns({"floor": F.lit(float("-inf")), "listed": F.lit(True)})
         return self._merge(self._introduce(members, offers=self._degree, seed=0))
 
+    def look_around(self, lists: DataFrame, scratch: Scratch) -> DataFrame:
+        """The lists after each node has met the residents of the regions nearest to it.
+
+        A node resides in the region of its nearest pivot. A crowded region is cut into cells by a
+        hash, so that neither a cell nor the work for a node grows with the table.
+        """
+        wanted = ceil(max(self._count**0.5 / 2, self._count / _REGION_NODES))
+        if not wanted:
+            return lists
+        sample = self._points.orderBy("node").limit(min(wanted, _MAX_PIVOTS)).toArrow()
+        pivots = _coarse_directions(pa.concat_batches(sample.to_batches()))
+        visits = self._points.mapInArrow(partial(_visit, pivots=pivots), _VISITS)
+        crowd = F.greatest(F.count_if("resident"), F.count("*") / _REGIONS_VISITED)
+        cuts = visits.groupBy("region").agg(F.ceil(crowd / (2 * _REGION_NODES)).alias("cells"))
+        cell = F.xxhash64("region", F.pmod(F.xxhash64("node", "region"), F.col("cells")))
+        dealt = visits.join(F.broadcast(scratch.write(cuts)), "region").withColumn("cell", cell)
+        pack, degree = self._by_owner.pack, self._degree
+
+        def meet(cells: pa.RecordBatch) -> Batches:
+            for start, size in zip(*runs(cells["cell"].to_numpy())):
+                yield pack(_meet_residents(cells.slice(start, size), ceil(degree / 4)))
+
+        offers = map_groups(dealt.drop("region", "cells"), "cell", meet, BUNDLES)
+        return self._merge(offers.union(self._carry_over(lists)))
+
     def improve(self, lists: DataFrame, number: int) -> DataFrame:
         """The lists after this round, in which only the nodes that were there before are marked."""
         known = self._points.join(lists.withColumnRenamed("owner", "node"), "node").select(
@@ -182,14 +218,7 @@ class _Descent:
         listing = known.selectExpr("*", "explode(nodes) AS hub", "false AS listed").drop("nodes")
         # While the lists are poor, nearly any stranger would do, so few offers are enough.
         offers = self._introduce(listed.unionByName(listing), min(2**number, self._degree), number)
-        pack = self._by_owner.pack
-
-        def carry_over(batches: Batches) -> Batches:
-            for old in map(_entries_in, batches):
-                marks = np.ones(len(old), bool)
-                yield pack(entries(*numbers(old, "owner", "node", "score"), marks))
-
-        return self._merge(offers.union(lists.mapInArrow(carry_over, BUNDLES)))
+        return self._merge(offers.union(self._carry_over(lists)))
 
     def listers(self, lists: DataFrame) -> DataFrame:
         """For each ``owner``, the ``nodes`` that list it, as far as they are among the nearest."""
@@ -201,6 +230,16 @@ class _Descent:
 
         return self._merge(lists.mapInArrow(turn, BUNDLES)).select("owner", "nodes")
 
+    def _carry_over(self, lists: DataFrame) -> DataFrame:
+        pack = self._by_owner.pack
+
+        def mark(batches: Batches) -> Batches:
+            for old in map(_entries_in, batches):
+                marks = np.ones(len(old), bool)
+                yield pack(entries(*numbers(old, "owner", "node", "score"), marks))
+
+        return lists.mapInArrow(mark, BUNDLES)
+
     def _introduce(self, members: DataFrame, offers: int, seed: int) -> DataFrame:
         by_hub, by_owner, degree = self._by_hub, self._by_owner, self._degree
         draw = partial(_draw, degree=degree, seed=seed)
@@ -208,14 +247,74 @@ class _Descent:
         def meet(circles: pa.RecordBatch) -> Batches:
             yield by_owner.pack(_best(_local_join(draw(circles), offers), degree))
 
-        dealt = members.mapInArrow(lambda batches: map(by_hub.pack, map(draw, batches)), BUNDLES)
-        return by_hub.map_buckets(dealt, meet, BUNDLES)
+        def deal(batches: Batches) -> Batches:
+            return map(by_hub.pack, map(draw, _enlarged(batches)))
+
+        return by_hub.map_buckets(members.mapInArrow(deal, BUNDLES), meet, BUNDLES)
 
     def _merge(self, bundles: DataFrame) -> DataFrame:
         degree = self._degree
         return self._by_owner.map_buckets(bundles, lambda met: [shortlist(met, degree)], SHORTLISTS)
 
 
+def _enlarged(batches: Batches) -> Batches:
+    """The same rows in batches that have several for each bucket, even if there are many."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= _BYTES_PER_PACKING:
+            yield pa.concat_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def _coarse_directions(rows: pa.RecordBatch) -> np.ndarray:
+    directions = from_blobs(rows["coarse"], np.int8)[0].reshape(len(rows), -1).astype(np.float32)
+    directions /= np.sqrt(np.einsum("ij,ij->i", directions, directions))[:, None]
+    return directions
+
+
+def _visit(batches: Batches, pivots: np.ndarray) -> Batches:
+    """A row for each point and each of its nearest pivots."""
+    count = min(_REGIONS_VISITED, len(pivots))
+    for batch in batches:
+        for bite in bites(np.full(len(batch), len(pivots)), _PAIRS_PER_STEP):
+            points = batch[bite]
+            nearest = np.argsort(-_coarse_directions(points) @ pivots.T, axis=1)[:, :count]
+            point, place = ragged(np.full(len(points), count))
+            yield pa.record_batch(
+                {
+                    "region": nearest.ravel(),
+                    "node": points["node"].take(point),
+                    "norm": points["norm"].take(point),
+                    "resident": place == 0,
+                    "coarse": points["coarse"].take(point),
+                }
+            )
+
+
+def _meet_residents(cell: pa.RecordBatch, offers: int) -> pa.RecordBatch:
+    """Offer each visitor of a cell the best few of its residents."""
+    cell = cell.sort_by("node")
+    node, norm, resident = numbers(cell, "node", "norm", "resident")
+    hosts = np.flatnonzero(resident)
+    if not len(hosts):
+        return entries(node[:0], node[:0], norm[:0])
+    directions, unit = _coarse_directions(cell), norm[hosts].max()
+    scaled = directions[hosts] * (norm[hosts] / unit).astype(np.float32)[:, None]
+    found, last = [], max(len(hosts) - offers, 0)
+    for bite in bites(np.full(len(cell), len(hosts)), _PAIRS_PER_STEP):
+        scores = directions[bite] @ scaled.T
+        good = np.flatnonzero(scores >= np.partition(scores, last, axis=1)[:, last, None])
+        if len(good) > offers * len(scores):
+            good = good[_top(good // len(hosts), scores.ravel()[good], offers)]
+        ours, theirs = node[bite][good // len(hosts)], node[hosts[good % len(hosts)]]
+        found.append(entries(ours, theirs, scores.ravel()[good] * unit).filter(ours != theirs))
+    return pa.concat_batches(found)
+
+
 def _entries_in(shortlists: pa.RecordBatch) -> pa.RecordBatch:
     (nodes, sizes), (scores, _) = from_lists(shortlists["nodes"]), from_lists(shortlists["scores"])
     marks, _ = from_lists(shortlists["marks"])
@@ -255,7 +354,7 @@ def _local_join(members: pa.RecordBatch, offers: int) -> pa.RecordBatch:
     """Offer each member of a circle the best few of the others, if they beat its floor."""
     members = members.sort_by([("hub", "ascending"), ("node", "ascending")])
     hub, node, norm, floor = numbers(members, "hub", "node", "norm", "floor")
-    directions = from_blobs(members["coarse"], np.float16)[0].reshape(len(hub), -1)
+    directions = _coarse_directions(members)
     starts, sizes = runs(hub)
     seats = np.arange(sizes.max())
     found = []
@@ -264,7 +363,7 @@ def _local_join(members: pa.RecordBatch, offers: int) -> pa.RecordBatch:
         row = np.where(taken, starts[bite, None] + seats, 0)
         # A node that both lists the hub and is listed by it has two seats side by side.
         taken[:, 1:] &= node[row[:, 1:]] != node[row[:, :-1]]
-        seated = directions.take(row, axis=0).astype(np.float32)
+        seated = directions.take(row, axis=0)
         unit = norm[row].max(axis=1, keepdims=True)
         scaled = seated * (norm[row] / unit).astype(np.float32)[:, :, None]
         scores = seated @ scaled.transpose(0, 2, 1)

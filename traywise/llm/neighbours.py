@@ -12,6 +12,7 @@ from functools import partial
 from math import ceil
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -45,8 +46,10 @@ from traywise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# At every hop a query sends its direction to nearly every shard, so shards are few and large.
+_SHARD_VALUES = 1 << 20
+
 _ENTRY_POINTS = 128
-_SHARD_VALUES = 1 << 18
 _VALUES_PER_STEP = 1 << 20
 _MAX_BEAM = 8192
 _BLOCK_QUERIES = 256
@@ -76,7 +79,7 @@ def nearest_neighbours(
     from the original vectors in double precision. Ties go to the smaller id.
 
     Recall is measured against brute force on ``recall_queries`` of the queries. While it is below
-    ``target_recall``, the beam is doubled, up to 8,192, and all queries search on. If the widest
+    ``target_recall``, the beam is widened, up to 8,192, and all queries search on. If the widest
     beam still falls short, every query is compared with every vector, block by block.
 
     Vectors that the graph leaves out are neither queries nor answers, so empty tables give no rows.
@@ -91,18 +94,20 @@ def nearest_neighbours(
         gates = graph.orderBy("node").select("node", "norm", "direction").take(_ENTRY_POINTS)
         dimensions = len(gates[0].direction) // 4 if gates else 0
         asking = scratch.write(as_points(queries, dimensions))
-        walk = _Walk(graph, asking, ceil(size * dimensions / _SHARD_VALUES) or 1, scratch)
+        cores = vectors.sparkSession.sparkContext.defaultParallelism
+        walk = _Walk(graph, asking, max(ceil(size * dimensions / _SHARD_VALUES), cores), scratch)
         beams = walk.start(gates, beam)
         truth = _exact_scores(graph, asking.orderBy("node").take(recall_queries), k + 1)
         while True:
             while unmarked_share(beams) > _SETTLED_SHARE:
                 beams = walk.hop(beams, beam)
-            if _recall(beams, truth) >= target_recall:
+            recall = _recall(beams, truth)
+            if recall >= target_recall:
                 break
             if beam >= min(size, _MAX_BEAM):
                 beams = scratch.write(walk.visit_all(first_beam), replacing=beams)
                 break
-            beam *= 2
+            beam = _widened(beam, recall, target_recall)
             unmarked = beams.withColumn("marks", F.array_repeat(F.lit(False), F.size("nodes")))
             beams = scratch.write(unmarked, replacing=beams)
         return scratch.keep(_rank_exactly(beams, graph, asking, queries, vectors, k))
@@ -166,6 +171,12 @@ class _Walk:
         return merge_shortlists(answers, beam)
 
 
+def _widened(beam: int, recall: float, target: float) -> int:
+    """Twice the beam, or four times if even two independent searches would miss too much."""
+    factor = 2 if (1 - recall) ** 2 <= 1 - target else 4
+    return min(factor * beam, _MAX_BEAM)
+
+
 def _directions(rows: pa.RecordBatch) -> np.ndarray:
     return from_blobs(rows["direction"], np.float32)[0].reshape(len(rows), -1)
 
@@ -199,9 +210,11 @@ def _request(parts: pa.RecordBatch, shards: int) -> Batches:
     asking, floors = (parts.filter(parts[name].is_valid()) for name in ("direction", "floor"))
     links, sizes = from_lists(parts["links"])
     codes, nodes = factorize(links)
-    by_shard = np.argsort(nodes % shards)
+    by_shard = np.argsort((nodes % shards).astype(np.min_scalar_type(shards)), kind="stable")
+    ranks = np.empty(len(nodes), np.int32)
+    ranks[by_shard] = np.arange(len(nodes))
     query = np.repeat(owners(runs(parts["owner"].to_numpy())[1]), sizes)
-    query, rank, _ = distinct_pairs(query, np.argsort(by_shard)[codes])
+    query, rank, _ = distinct_pairs(query, ranks[codes])
     nodes = nodes[by_shard]
     shard = (nodes % shards)[rank]
     starts, sizes = runs(query, shard)
@@ -223,13 +236,13 @@ def _answer(batches: Batches, beam: int) -> Batches:
         for start, size in zip(*runs(batch["shard"].to_numpy(), is_request)):
             rows = batch.slice(start, size)
             if not is_request[start]:
-                held, norms = from_lists(rows["nodes"])[0], from_lists(rows["values"])[0]
+                held, norms = pd.Index(from_lists(rows["nodes"])[0]), from_lists(rows["values"])[0]
                 directions = _directions(rows).reshape(len(held), -1)
                 continue
             for bite in bites(from_lists(rows["nodes"])[1] * directions.shape[1], _VALUES_PER_STEP):
                 requests = rows[bite]
                 nodes, sizes = from_lists(requests["nodes"])
-                request, place = owners(sizes), np.searchsorted(held, nodes)
+                request, place = owners(sizes), held.get_indexer(nodes)
                 ours = np.repeat(_directions(requests), sizes, axis=0)
                 scores = np.einsum("ij,ij->i", ours, directions.take(place, axis=0)) * norms[place]
                 good = np.flatnonzero(scores > from_lists(requests["values"])[0][request])
