@@ -5,12 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from tests.building import day, table
 from tests.comparing import assert_same_rows, records, run_sql, text_of, tuples
 from traywise.jobs import forecasting
-from traywise.models import boosting, evaluation, folds, small_trees
+from traywise.models import binned_trees, boosting, evaluation, folds, small_trees
 from traywise.models.boosting import BoostingSettings
 from traywise.operators.features import (
     FEATURES,
@@ -182,6 +184,24 @@ def test_a_later_tree_adds_the_learning_rate_of_its_fit(spark):
     assert [value for (value,) in fitted] == pytest.approx([9, 10.5, 100.5])
 
 
+def noisy_rows(spark, n_rows):
+    random = np.random.default_rng(4)
+    rows = pd.DataFrame({"a": random.normal(size=n_rows), "b": random.integers(0, 7, n_rows) / 1})
+    rows[LABEL] = np.sin(2 * rows["a"]) * rows["b"] + random.normal(size=n_rows)
+    return rows, spark.createDataFrame(rows)
+
+
+def test_histograms_of_many_tasks_give_the_trees_of_mllib(spark):
+    local, rows = noisy_rows(spark, 2000)
+    columns = [local[name].to_numpy() for name in "ab"]
+    edges = [binned_trees.bin_edges(column, 32) for column in columns]
+    trees = binned_trees.boost(rows.repartition(3), edges, n_trees=50, depth=2, rate=0.1)
+    vectors = VectorAssembler(inputCols=["a", "b"], outputCol="features").transform(rows)
+    mllib = GBTRegressor(labelCol=LABEL, maxIter=50, maxDepth=2, stepSize=0.05, maxBins=32)
+    expected = [row.prediction for row in mllib.fit(vectors).transform(vectors).collect()]
+    assert sum(tree.predict(columns) for tree in trees) == pytest.approx(expected)
+
+
 def test_donors_are_a_permutation(spark):
     rows = table(spark, "daily_usage", rising_series(300))
     pairs = tuples(evaluation.with_donors(rows, [LABEL], 4, seed=1), LABEL, f"donor.{LABEL}")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 
@@ -14,13 +13,13 @@ from pyspark.sql import functions as F
 from traywise.llm.arrays import from_blobs, numbers, to_blobs
 from traywise.llm.scratch import Scratch
 from traywise.runtime import ship_with_tasks
+from traywise.workers import exempt_modules_from_collection
 
 ship_with_tasks(__name__)
 
 Batches = Iterator[pa.RecordBatch]
 
 _GROUP_BATCH_BYTES = 8 << 20
-_OBJECTS_OF_A_TASK = 20_000
 _STRIPE_CELLS = 1 << 16
 _TASKS_PER_PARTIAL_SUM = 512
 _STRIPES = "stripe long, bunch long, cells binary"
@@ -36,7 +35,7 @@ def map_groups(
     """
 
     def run(batches: Batches) -> Batches:
-        _exempt_modules_from_collection()
+        exempt_modules_from_collection()
         held: list[pa.RecordBatch] = []
         for batch in batches:
             keys = batch[key].to_numpy()
@@ -126,15 +125,6 @@ def summed_table(
     return total.reshape(-1)[:cells]
 
 
-def _exempt_modules_from_collection() -> None:
-    """A worker collects garbage after every task, and spends 50 ms on the objects of its imports.
-
-    That is more than a small task's work, so they are set aside the first time they are seen.
-    """
-    if len(gc.get_objects()) > _OBJECTS_OF_A_TASK:
-        gc.freeze()
-
-
 def _sum_stripes(batches: Batches) -> Batches:
     def stripes() -> Iterable[tuple[int, np.ndarray]]:
         for batch in batches:

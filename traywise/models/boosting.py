@@ -1,22 +1,29 @@
-"""The chain-wide demand model: gradient-boosted trees, trained by MLlib on all stores' rows."""
+"""The chain-wide demand model: gradient-boosted trees, trained on all stores' rows."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import DataFrame
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass
+from itertools import accumulate
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.param import Param, Params
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from traywise.models.binned_trees import Tree, bin_edges, boost
 from traywise.operators.features import LABEL
 
-# MLlib caches every partition anew for each tree, at a fixed cost that dwarfs a small task's work.
-_MIN_ROWS_PER_TASK = 50_000
-_MAX_ROWS_PER_TASK = 2_000_000
+_MIN_ROWS_FOR_EDGES = 10_000
+
+# Every tree level starts a task per partition, at a fixed cost that dwarfs a small task's work.
+_MIN_ROWS_PER_TASK = 1_500_000
+_MAX_ROWS_PER_TASK = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -30,15 +37,49 @@ class BoostingSettings:
     max_bins: int = 128
 
 
+class BoostedTrees(Transformer, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """A pipeline stage that adds the sum of its trees as ``prediction``."""
+
+    trees = Param(Params._dummy(), "trees", "each tree's splits and leaf values")
+    settings = Param(Params._dummy(), "settings", "the settings that the trees were grown with")
+
+    def getTrees(self) -> list[Tree]:
+        return [Tree(*tree) for tree in self.getOrDefault(self.trees)]
+
+    def getMaxDepth(self) -> int:
+        return self.getOrDefault(self.settings)["max_depth"]
+
+    @property
+    def getNumTrees(self) -> int:
+        return len(self.getTrees())
+
+    def _transform(self, rows: DataFrame) -> DataFrame:
+        trees = self.getTrees()
+
+        @F.arrow_udf("double")
+        def predict(*features: pa.Array) -> pa.Array:
+            columns = [feature.to_numpy(zero_copy_only=False) for feature in features]
+            if np.isnan(columns).any():
+                raise ValueError("The features to score must not be null or NaN")
+            return pa.array(sum(tree.predict(columns) for tree in trees))
+
+        return rows.withColumn("prediction", predict(*_as_doubles(*self.getInputCols())))
+
+
 def fit_model(
     rows: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> PipelineModel:
     """Fit a pipeline that predicts the label from ``features`` and remembers their names.
 
-    MLlib picks its split candidates from a sample that depends on how rows are laid out. They are
-    therefore arranged by their own values, which makes the model a function of these rows alone.
-    The rows are read twice, so pass a checkpoint or a stored table.
+    Every row counts in every tree. Only the edges of the bins come from a sample, of ``max_bins``
+    squared rows and at least 10,000. Rows are sampled and arranged by their own values, which makes
+    the model a function of these rows alone. They are read three times, so pass a checkpoint or a
+    stored table.
     """
+    if settings.n_trees < 1 or settings.max_depth < 0 or settings.max_bins < 2:
+        raise ValueError("A model needs a tree, two bins and a depth that is not negative")
+    if not 0 < settings.learning_rate <= 2:
+        raise ValueError("The learning rate must be above 0 and at most 2")
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("There are no rows to train on")
@@ -46,19 +87,19 @@ def fit_model(
     n_tasks = max(
         min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
     )
-    trees = GBTRegressor(
-        labelCol=LABEL,
-        lossType="squared",
-        maxIter=settings.n_trees,
-        maxDepth=settings.max_depth,
-        # MLlib fits each later tree to the gradient of the squared error, twice the residual.
-        stepSize=settings.learning_rate / 2,
-        seed=settings.seed,
-        maxBins=settings.max_bins,
-    )
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    dealt = rows.repartition(n_tasks, *rows.columns).select(*features, LABEL)
-    return Pipeline(stages=[assembler, trees]).fit(dealt.sortWithinPartitions(*dealt.columns))
+    columns = _as_doubles(*features, LABEL)
+    shuffled = rows.orderBy(F.xxhash64(F.lit(settings.seed), *rows.columns))
+    n_sampled = max(settings.max_bins**2, _MIN_ROWS_FOR_EDGES)
+    sample = shuffled.limit(n_sampled).select(columns).toArrow()
+    edges = [bin_edges(sample[name].to_numpy(), settings.max_bins) for name in features]
+    dealt = rows.repartition(n_tasks, *rows.columns).select(columns)
+    dealt = dealt.sortWithinPartitions(F.xxhash64(*dealt.columns))
+    trees = boost(dealt, edges, settings.n_trees, settings.max_depth, settings.learning_rate)
+    stage = BoostedTrees()
+    stage.set(stage.inputCols, list(features))
+    stage.set(stage.trees, trees)
+    stage.set(stage.settings, asdict(settings))
+    return PipelineModel([stage])
 
 
 def fit_and_score(
@@ -85,8 +126,20 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def errors_by_tree_count(model: PipelineModel, rows: DataFrame) -> list[float]:
     """The mean absolute error on ``rows`` of the first tree, of the first two, and so on."""
-    assembler, trees = model.stages
-    return trees.evaluateEachIteration(assembler.transform(rows), "absolute")
+    trees = model.stages[-1].getTrees()
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            *columns, labels = (column.to_numpy(zero_copy_only=False) for column in batch.columns)
+            predictions = accumulate(tree.predict(columns) for tree in trees)
+            errors = [np.abs(predicted - labels).sum() for predicted in predictions]
+            sizes = [len(batch)] * len(trees)
+            yield pa.record_batch({"tree": np.arange(len(trees)), "error": errors, "n_rows": sizes})
+
+    tested = rows.select(_as_doubles(*feature_names(model), LABEL))
+    parts = tested.mapInArrow(measure, "tree long, error double, n_rows long")
+    means = parts.groupBy("tree").agg(F.sum("error") / F.sum("n_rows"))
+    return [mean for _, mean in sorted(means.collect())]
 
 
 def save_model(model: PipelineModel, model_dir: str) -> None:
@@ -97,3 +150,7 @@ def save_model(model: PipelineModel, model_dir: str) -> None:
 def load_model(model_dir: str) -> PipelineModel:
     """The model that :func:`save_model` stored."""
     return PipelineModel.load(f"{model_dir}/demand_model")
+
+
+def _as_doubles(*names: str) -> list[Column]:
+    return [F.col(name).cast("double").alias(name) for name in names]
