@@ -255,3 +255,22 @@ def test_store_models_beat_repeating_yesterday(spark, tables, sample_features):
     assert len(tested) == errors["test_rows"].sum()
     assert len(errors) == folds.N_FOLDS * (sample_features.groupby("store_id").size() >= 6).sum()
     assert errors["mae"].mean() < naive.mean().mean() * 2 / 3
+
+
+@pytest.fixture
+def boosted_rows(monkeypatch):
+    """How many rows each fit has handed to the histogram booster."""
+    counts = []
+
+    def counting(rows, *settings):
+        counts.append(rows.count())
+        return binned_trees.boost(rows, *settings)
+
+    monkeypatch.setattr(boosting, "boost", counting)
+    return counts
+
+
+def test_each_day_ahead_fold_is_boosted_on_all_earlier_rows(spark, tmp_path, boosted_rows):
+    usage = table(spark, "daily_usage", rising_series(20))
+    forecasting.backtest_day_ahead(usage, str(tmp_path), FEW_TREES)
+    assert sorted(boosted_rows) == [3, 5, 7, 9, 11]
