@@ -274,3 +274,9 @@ def test_each_day_ahead_fold_is_boosted_on_all_earlier_rows(spark, tmp_path, boo
     usage = table(spark, "daily_usage", rising_series(20))
     forecasting.backtest_day_ahead(usage, str(tmp_path), FEW_TREES)
     assert sorted(boosted_rows) == [3, 5, 7, 9, 11]
+
+
+def test_each_tried_depth_is_boosted_on_all_earlier_rows(spark, tmp_path, boosted_rows):
+    usage = table(spark, "daily_usage", rising_series(40))
+    forecasting.tune_model(usage, str(tmp_path), depths=(1, 5), tree_counts=(2,))
+    assert boosted_rows == [6, 6]
