@@ -280,3 +280,9 @@ def test_each_tried_depth_is_boosted_on_all_earlier_rows(spark, tmp_path, booste
     usage = table(spark, "daily_usage", rising_series(40))
     forecasting.tune_model(usage, str(tmp_path), depths=(1, 5), tree_counts=(2,))
     assert boosted_rows == [6, 6]
+
+
+def test_the_next_day_is_boosted_on_all_known_rows(spark, tmp_path, boosted_rows):
+    usage = table(spark, "daily_usage", rising_series(20))
+    forecasting.forecast_next_day(usage, str(tmp_path), FEW_TREES)
+    assert boosted_rows == [13]
