@@ -233,6 +233,14 @@ def test_small_trees_match_an_exhaustive_search():
         assert model.predict(x[:size]) == pytest.approx(fitted)
 
 
+def test_small_trees_rank_their_features_only_once(monkeypatch):
+    calls, argsort = [], np.argsort
+    monkeypatch.setattr(np, "argsort", lambda *a, **k: calls.append(1) or argsort(*a, **k))
+    x = np.random.default_rng(3).normal(size=(60, 2))
+    small_trees.fit_on_first_rows(x, x.sum(axis=1), [30, 60], 10, 3, 0.1)
+    assert len(calls) == 1
+
+
 def test_store_models_are_separate_saved_and_usable(spark, tmp_path):
     others = rising_series(12, store_id=2) + rising_series(11, store_id=3) + rising_series(2, 4)
     usage, folder = table(spark, "daily_usage", rising_series(20) + others), str(tmp_path)

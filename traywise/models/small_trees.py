@@ -39,7 +39,8 @@ def fit_on_first_rows(
     rows = np.concatenate([np.arange(size) for size in sizes])
     model = np.repeat(np.arange(n_models), sizes)
     columns, position = np.ascontiguousarray(x[rows].T), np.arange(len(rows))
-    by_value = np.argsort(columns, axis=1, kind="stable")
+    search = _SplitSearch(columns, n_models << depth)
+    roots = search.arrange(model, n_models)
 
     baselines = np.bincount(model, y[rows]) / sizes
     residual = y[rows] - baselines[model]
@@ -49,11 +50,13 @@ def fit_on_first_rows(
     for tree in range(n_trees):
         node = model
         for level in range(depth):
-            feature, threshold = _best_splits(columns, by_value, residual, node, n_models << level)
+            layout = search.arrange(node, n_models << level) if level else roots
+            feature, threshold = search.best_splits(layout, residual, node)
             slots = slice(2**level - 1, 2 ** (level + 1) - 1)
             features[:, tree, slots] = feature.reshape(n_models, -1)
             thresholds[:, tree, slots] = threshold.reshape(n_models, -1)
-            node = 2 * node + (columns[feature[node], position] > threshold[node])
+            values = columns.take((feature * len(rows))[node] + position)
+            node = 2 * node + (values > threshold[node])
         step = rate * _node_means(residual, node, n_models << depth)
         leaves[:, tree] = step.reshape(n_models, -1)
         residual -= step[node]
@@ -64,34 +67,72 @@ def _node_means(values: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarra
     return np.bincount(node, values, n_nodes) / np.maximum(np.bincount(node, None, n_nodes), 1)
 
 
-def _best_splits(
-    columns: np.ndarray, by_value: np.ndarray, residual: np.ndarray, node: np.ndarray, n_nodes: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each node's feature and threshold of least squared error; infinity where none helps."""
-    # Per feature, the rows by node and then by value. Narrow integers get numpy's radix sort.
-    feature_start = np.arange(len(columns))[:, None] * len(node)
-    nodes_by_value = node.astype(np.min_scalar_type(n_nodes)).take(by_value)
-    order = by_value.take(feature_start + np.argsort(nodes_by_value, axis=1, kind="stable"))
-    values, owner = columns.take(feature_start + order), node[order[0]]
-    counts = np.bincount(node, None, n_nodes)
-    starts = np.cumsum(counts) - counts
-    n_left = np.arange(1, len(node) + 1) - starts[owner]
-    n_right = counts[owner] - n_left
-
-    # With each node's mean taken out, a running sum starts afresh at every node by itself.
-    centred = residual - _node_means(residual, node, n_nodes)[node]
-    left_sum = np.cumsum(centred.take(order), axis=1)
-    gain = left_sum**2 * ((n_right > 0) * counts[owner] / (n_left * np.maximum(n_right, 1)))
-    gain[:, :-1] *= values[:, :-1] < values[:, 1:]
-
-    best_at_cut = gain.max(axis=0)
-    best_of_node = np.zeros(n_nodes)
-    np.maximum.at(best_of_node, owner, best_at_cut)
-    cuts = np.flatnonzero((best_at_cut == best_of_node[owner]) & (best_at_cut > 0))
-    nodes, first = np.unique(owner[cuts], return_index=True)
-    cuts = cuts[first]
-    feature, threshold = np.zeros(n_nodes, dtype=np.int32), np.full(n_nodes, np.inf)
-    feature[nodes] = chosen = gain[:, cuts].argmax(axis=0)
-    below, above = values[chosen, cuts], values[chosen, cuts + 1]
-    threshold[nodes] = np.minimum((below + above) / 2, np.nextafter(above, below))
-    return feature, threshold
+class _Layout(NamedTuple):
+    """Per feature, the rows by node and then by value. A cut lies after each of those places."""
+
+    order: np.ndarray
+    values: np.ndarray
+    cut_weights: np.ndarray
+    divisors: np.ndarray
+    filled: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+
+
+class _SplitSearch:
+    """Finds exact splits in fixed columns, which are sorted once for all trees."""
+
+    def __init__(self, columns: np.ndarray, max_nodes: int) -> None:
+        self._by_value = np.argsort(columns, axis=1, kind="stable")
+        self._values = np.take_along_axis(columns, self._by_value, axis=1)
+        self._place_bits = columns.size.bit_length()
+        self._key = np.int32 if max_nodes << self._place_bits < 2**31 else np.int64
+        self._places = np.arange(columns.size, dtype=self._key).reshape(columns.shape)
+        self._ranks = np.arange(1.0, columns.shape[1] + 1)
+
+    def arrange(self, node: np.ndarray, n_nodes: int) -> _Layout:
+        """All that a search among these nodes needs, whatever the residuals are."""
+        # Keys that carry their own place get numpy's vectorized sort, which beats an argsort.
+        keys = (node.astype(self._key) << self._place_bits).take(self._by_value, mode="wrap")
+        keys |= self._places
+        keys.sort(axis=1)
+        keys &= (1 << self._place_bits) - 1
+        places = keys.astype(np.intp)
+        values = self._values.take(places, mode="wrap")
+        counts = np.bincount(node, None, n_nodes)
+        filled = counts.nonzero()[0]
+        sizes = counts[filled]
+        starts = sizes.cumsum() - sizes
+        n_rows = sizes.astype(float).repeat(sizes)
+        n_left = self._ranks - starts.astype(float).repeat(sizes)
+        n_pairs = n_left * (n_rows - n_left)
+        n_pairs[starts - 1] = np.inf
+        weights = np.empty(values.shape)
+        weights[:] = n_rows / n_pairs
+        in_line = values.ravel()
+        np.putmask(weights.ravel()[:-1], ~(in_line[:-1] < in_line[1:]), 0.0)
+        order = self._by_value.take(places, mode="wrap")
+        return _Layout(order, values, weights, np.maximum(counts, 1), filled, starts, sizes)
+
+    def best_splits(
+        self, layout: _Layout, residual: np.ndarray, node: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's feature and threshold of least squared error; infinity where none helps."""
+        n_nodes = len(layout.divisors)
+        # With each node's mean taken out, a running sum starts afresh at every node by itself.
+        centred = residual - (np.bincount(node, residual, n_nodes) / layout.divisors)[node]
+        gain = centred.take(layout.order, mode="wrap").cumsum(axis=1)
+        gain *= gain
+        gain *= layout.cut_weights
+
+        best_at_cut = np.fmax.reduce(gain, axis=0, initial=0.0)
+        best = np.maximum.reduceat(best_at_cut, layout.starts)
+        cuts = (best_at_cut == best.repeat(layout.sizes)).nonzero()[0]
+        helped = best.nonzero()[0]
+        nodes, cuts = layout.filled[helped], cuts[cuts.searchsorted(layout.starts[helped])]
+        feature, threshold = np.zeros(n_nodes, dtype=np.intp), np.full(n_nodes, np.inf)
+        feature[nodes] = chosen = gain.take(cuts, axis=1).argmax(axis=0)
+        places = chosen * len(node) + cuts
+        below, above = layout.values.take(places), layout.values.take(places + 1)
+        threshold[nodes] = np.minimum((below + above) / 2, np.nextafter(above, below))
+        return feature, threshold
