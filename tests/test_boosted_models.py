@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.building import day, table
 from tests.comparing import assert_same_rows, records, run_sql, text_of, tuples
-from traywise.jobs import forecasting
+from traywise.jobs import forecasting, scorecard
 from traywise.models import binned_trees, boosting, evaluation, folds, small_trees
 from traywise.models.boosting import BoostingSettings
 from traywise.operators.features import (
@@ -294,3 +294,10 @@ def test_the_next_day_is_boosted_on_all_known_rows(spark, tmp_path, boosted_rows
     usage = table(spark, "daily_usage", rising_series(20))
     forecasting.forecast_next_day(usage, str(tmp_path), FEW_TREES)
     assert boosted_rows == [13]
+
+
+def test_the_scorecard_is_boosted_once(spark, small_tables, tmp_path, boosted_rows):
+    names = ("daily_usage", "projected_sales", "daily_sales")
+    feeds = (read_table(spark, small_tables, name) for name in names)
+    assert not scorecard.score_plans(*feeds, str(tmp_path), settings=FEW_TREES).isEmpty()
+    assert len(boosted_rows) == 1
