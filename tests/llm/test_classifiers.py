@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from tests.llm.corpus import documents, odd_rows, prose, tally, words
 from traywise.llm.quality import fit_quality, fit_temperature, score_quality
 from traywise.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
-from traywise.llm.training import labelled_texts, sigmoid
+from traywise.llm.training import descend, labelled_texts, sigmoid
 from traywise.runtime import literal_rows
 
 TRAINED = 1200
@@ -58,6 +59,28 @@ def test_a_long_toxic_vocabulary_is_learnt_whole(spark):
     assert sum(abs(row.toxicity - row.doc_id % 2) < 0.1 for row in held_out) == 300
 
 
+def test_the_toxicity_fit_never_collects_its_examples_at_once(spark, monkeypatch):
+    docs = documents(spark, [(n, f"{prose(20, n, 10**9)} {'ab'[n % 2]}") for n in range(200)])
+    labels = labels_of(spark, [0, 1] * 100, "toxic")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(docs), "toArrow", lambda _: pytest.fail("A whole table was collected"))
+        whole = fit_toxicity(docs, labels)
+        patch.setattr("traywise.llm.toxicity._TERMS_PER_FETCH", 3000)
+        in_parts = fit_toxicity(docs, labels)
+    assert all(map(np.array_equal, whole, in_parts))
+    assert all(round(r.toxicity) == r.doc_id % 2 for r in score_toxicity(docs, whole).collect())
+
+
+def test_the_optimizer_needs_little_memory_beside_its_two_moments():
+    weights = np.ones((4, 500_000), np.float32)
+    tracemalloc.start()
+    descend([weights], lambda: [weights], steps=2, rate=0.1)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2.5 * weights.nbytes
+    assert weights.min() == weights.max() < 1
+
+
 def test_junk_is_told_from_prose(spark):
     draw = random.Random(2)
     spoilers = [" | ".join, "### ".join, lambda plain: " ".join(plain[:1] * len(plain))]

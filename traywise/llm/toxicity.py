@@ -7,21 +7,24 @@ group are toxic together though harmless apart, which no sum of single weights c
 
 from __future__ import annotations
 
-from typing import NamedTuple
+import tempfile
+from collections.abc import Iterable
+from itertools import islice
+from math import ceil
+from typing import BinaryIO, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from traywise.llm.arrays import (
     distinct_pairs,
-    from_blobs,
+    factorize,
     from_lists,
-    offsets_of,
+    numbers,
     owners,
-    ragged,
     to_blobs,
     to_lists,
 )
@@ -50,6 +53,11 @@ _COMMON_SHARE = 0.1
 
 _STEPS, _BATCH, _RATE = 600, 256, 0.05
 
+# The driver fetches the examples in parts of about this many terms.
+_TERMS_PER_FETCH = 1 << 20
+
+_RATED = np.dtype([("term", np.int32), ("evidence", np.float64), ("texts", np.uint32)])
+
 
 class ToxicityModel(NamedTuple):
     """A fitted machine. Entry i of ``weights`` and column i of ``factors`` are for ``terms[i]``."""
@@ -72,9 +80,10 @@ def fit_toxicity(
     """Learn from at most ``max_examples`` documents that have a 0 or 1 ``label`` in ``labels``.
 
     Spark counts each term by label, and every term of the examples gets a weight and a vector. The
-    examples' distinct terms, four bytes each, are collected for the fit. For a smaller model, give
-    ``max_terms``: half are picked for their evidence about the label, and half for being frequent,
-    as terms that matter only in pairs have to be. Copies of a text count once.
+    examples' distinct terms, four bytes each, are streamed to a temporary file, so that the fit
+    holds only the model and one batch in memory. For a smaller model, give ``max_terms``: half are
+    picked for their evidence about the label, and half for being frequent, as terms that matter
+    only in pairs have to be. Copies of a text count once.
     ``rank`` is the length of a term's vector, and 0 gives a linear model.
     Without any labelled document, every text scores 0.5.
     """
@@ -93,10 +102,11 @@ def fit_toxicity(
                 yield batch.drop_columns("terms").append_column("slots", slots)
 
         narrowed = examples.mapInArrow(narrow, "family long, label int, slots binary")
-        sample = narrowed.limit(max_examples).toArrow()
-    sample = sample.sort_by([("family", "ascending"), ("label", "ascending")])
-    slots, sizes = from_blobs(sample["slots"].combine_chunks(), np.uint32)
-    return _fit(terms, evidence, shares, slots, sizes, sample["label"].to_numpy(), rank)
+        n_terms = examples.agg(F.sum(F.size("terms"))).first()[0] or 1
+        parts = narrowed.repartition(ceil(n_terms / _TERMS_PER_FETCH))
+        with tempfile.TemporaryFile() as file:
+            sample = _Examples(islice(parts.toLocalIterator(), max_examples), file)
+            return _fit(terms, evidence, shares, sample, rank)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -113,6 +123,23 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(_toxicity(model) < threshold)
 
 
+class _Examples:
+    """Rows of family, label and slots in the order of the first two, with the slots in a file."""
+
+    def __init__(self, rows: Iterable[Row], file: BinaryIO) -> None:
+        index = sorted((row.family, row.label, file.tell(), file.write(row.slots)) for row in rows)
+        _, self.labels, self._starts, self._bytes = np.array(index, np.int64).reshape(-1, 4).T
+        self._file = file
+
+    def batch(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The terms of the chosen examples, as pairs of place in ``chosen`` and slot."""
+        parts = []
+        for start, size in zip(self._starts[chosen], self._bytes[chosen]):
+            self._file.seek(start)
+            parts.append(np.frombuffer(self._file.read(size), np.uint32))
+        return owners(np.array([*map(len, parts)])), np.concatenate(parts, dtype=np.intp)
+
+
 def _toxicity(model: ToxicityModel) -> Column:
     def score(texts: pa.Array) -> np.ndarray:
         row, slot = _slots(*_hashed_terms(texts), model.terms)
@@ -143,9 +170,12 @@ def _with_terms(batches: Batches) -> Batches:
 
 def _slots(row: np.ndarray, hashes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
     """Which of the model's terms each row holds, as sorted pairs of row and place in ``terms``."""
-    slot = pc.index_in(pa.array(hashes), pa.array(terms)).fill_null(-1).to_numpy()
-    known = np.flatnonzero(slot >= 0)
-    return distinct_pairs(row[known], slot[known])[:2]
+    codes, distinct = factorize(hashes)
+    slot = np.searchsorted(terms, distinct)
+    is_known = slot < len(terms)
+    is_known[is_known] = terms[slot[is_known]] == distinct[is_known]
+    known = np.flatnonzero(is_known[codes])
+    return distinct_pairs(row[known], slot[codes[known]])[:2]
 
 
 def _pick_terms(examples: DataFrame, limit: int | None) -> tuple[np.ndarray, ...]:
@@ -173,9 +203,16 @@ def _pick_terms(examples: DataFrame, limit: int | None) -> tuple[np.ndarray, ...
             for merit in ("evidence", "texts")
         )
         rated = telling.union(frequent).distinct()
-    picked = rated.select("term", "evidence", "texts").toArrow().sort_by("term")
-    terms, evidence, texts = (column.to_numpy() for column in picked.columns)
-    return terms, evidence, texts / max(total, 1)
+
+    def pack(batches: Batches) -> Batches:
+        for batch in batches:
+            records = np.rec.fromarrays(numbers(batch, *_RATED.names), _RATED)
+            yield pa.record_batch({"records": [records.tobytes()]})
+
+    packed = rated.mapInArrow(pack, "records binary").toLocalIterator()
+    picked = np.frombuffer(b"".join(row.records for row in packed), _RATED)
+    order = np.argsort(picked["term"])
+    return picked["term"][order], picked["evidence"][order], picked["texts"][order] / max(total, 1)
 
 
 def _logits(
@@ -186,34 +223,27 @@ def _logits(
     The sum over all pairs is half the squared sum less the squares, so it takes linear time.
     """
     sums = np.array([np.bincount(row, factor[slot], rows) for factor in model.factors])
-    own = model.weights - 0.5 * (model.factors**2).sum(axis=0)
+    own = model.weights - 0.5 * sum(factor**2 for factor in model.factors)
     return model.bias + np.bincount(row, own[slot], rows) + 0.5 * (sums**2).sum(axis=0), sums
 
 
 def _fit(
-    terms: np.ndarray,
-    evidence: np.ndarray,
-    shares: np.ndarray,
-    slots: np.ndarray,
-    sizes: np.ndarray,
-    labels: np.ndarray,
-    rank: int,
+    terms: np.ndarray, evidence: np.ndarray, shares: np.ndarray, examples: _Examples, rank: int
 ) -> ToxicityModel:
     """Minimize the log loss under normal priors, which are tight for terms of little evidence.
 
     A tight prior also shortens a term's steps, or the jitter of the many rare terms would drown
     the few that tell something.
     """
-    random = np.random.default_rng(0)
+    random, labels = np.random.default_rng(0), examples.labels
     factors = random.normal(0, 0.01, (rank, len(terms))).astype(np.float32)
     bias, weights = np.array([prior_logit(labels)]), np.zeros(len(terms), np.float32)
     if not len(labels):
         return ToxicityModel(terms, bias, weights, factors)
-    offsets = offsets_of(sizes)
-    trust = np.clip(evidence / _SURE_EVIDENCE, 0, 1) ** 2
-    support = np.sqrt(np.minimum(shares / _COMMON_SHARE, 1))
 
     def pull_and_pace(unsure: float, sure: float) -> np.ndarray:
+        trust = np.clip(evidence / _SURE_EVIDENCE, 0, 1) ** 2
+        support = np.sqrt(np.minimum(shares / _COMMON_SHARE, 1))
         spread = (1 - trust) * unsure * support + trust * sure
         return np.array([1 / (len(labels) * spread**2), np.minimum(spread / unsure, 1)], np.float32)
 
@@ -226,12 +256,11 @@ def _fit(
     def gradients() -> list[np.ndarray]:
         model = current()
         chosen = random.integers(len(labels), size=_BATCH)
-        row, place = ragged(sizes[chosen])
-        slot = slots[offsets[chosen][row] + place].astype(np.intp)
+        row, slot = examples.batch(chosen)
         logits, sums = _logits(model, row, slot, _BATCH)
         errors = (sigmoid(logits) - labels[chosen]) / _BATCH
         by_term = np.bincount(slot, errors[row], len(terms)).astype(np.float32)
-        by_factor = (factor_pull - by_term) * model.factors
+        by_factor = np.multiply(factor_pull - by_term, model.factors, out=model.factors)
         for gradient, part in zip(by_factor, sums):
             np.add.at(gradient, slot, (errors * part).astype(np.float32)[row])
         by_factor *= factor_pace

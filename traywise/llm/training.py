@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,8 @@ from traywise.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_COLUMNS_PER_UPDATE = 1 << 14
+
 
 def is_held_out(doc_id: Column) -> Column:
     """Whether a document is in the fifth whose labels are kept for evaluation. Null ids are not."""
@@ -57,7 +59,15 @@ def descend(
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):
         stride = rate * (1 - (step - 1) / steps) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
-        for parameter, mean, square, gradient in zip(parameters, means, squares, gradients()):
+        _update(zip(parameters, means, squares, gradients()), stride)
+
+
+def _update(states: Iterable[tuple[np.ndarray, ...]], stride: float) -> None:
+    """One step of Adam, a stripe at a time, so that a large model needs no temporary copies."""
+    for state in states:
+        for start in range(0, state[0].shape[-1], _COLUMNS_PER_UPDATE):
+            stripe = slice(start, start + _COLUMNS_PER_UPDATE)
+            parameter, mean, square, gradient = (whole[..., stripe] for whole in state)
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             parameter -= stride * mean / (np.sqrt(square) + 1e-8)
