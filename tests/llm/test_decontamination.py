@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import random
 from collections import Counter
+from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +55,17 @@ def test_the_index_returns_all_within_the_radius_and_nothing_else(spark, radius)
     }
 
 
+def test_rows_that_share_a_fingerprint_are_compared_once_and_all_returned(spark):
+    rows = [(n, n % 2, 0b111) for n in range(6)]
+    indexed = literal_rows(spark, rows, "item int, size int, fingerprint long")
+    probes = literal_rows(spark, [(1, 0)], "size int, fingerprint long")
+    near = within_radius(probes, indexed, F.col("size"), 7)
+    assert tally(near, "item", "distance") == {(1, 3): 3, (3, 3): 3, (5, 3): 3}
+    with redirect_stdout(io.StringIO()) as plan:
+        near.explain()
+    assert "collect_set(fingerprint" in plan.getvalue()
+
+
 def test_whole_cut_and_edited_items_are_found(spark):
     items = {size: prose(size, size) for size in (*range(1, 62), 400)}
     rows = [

@@ -101,11 +101,14 @@ def _leaks(
         per_size = dict(indexed.groupBy("size").count().collect())
         index_rows = sum(per_size.values()) * BLOCKS * len(block_flips(radius))
         parts = max(ceil(index_rows / max_index_rows), 1)
-        windows = _document_fingerprints(texts, sorted(per_size) or [MAX_WINDOW_WORDS])
+        sizes = sorted(per_size) or [MAX_WINDOW_WORDS]
+        windows = _document_fingerprints(texts, sizes)
+        # Numbering the sizes without gaps keeps the keys dense, which makes a lookup cheaper.
+        table = sum((F.col("size") > size).cast("int") for size in sizes)
 
         def places_by(part: int) -> DataFrame:
             share = indexed.where(F.pmod(F.xxhash64("item", "offset"), F.lit(parts)) == part)
-            near = within_radius(windows, share, F.col("size"), radius)
+            near = within_radius(windows, share, table, radius)
             return scratch.write(near.selectExpr(*KEY, "item", "length", "start - offset AS start"))
 
         hits = scratch.write(reduce(DataFrame.union, map(places_by, range(parts))).distinct())

@@ -74,13 +74,21 @@ def block_flips(radius: int) -> list[int]:
 def within_radius(probes: DataFrame, indexed: DataFrame, table: Column, radius: int) -> DataFrame:
     """Every probe with every indexed row of its ``table`` at a ``distance`` of at most ``radius``.
 
-    A pair comes once for each block that finds it. ``indexed`` is broadcast, once for each block
-    and flip, so the caller has to bound it. The probes are not shuffled.
+    A pair comes once for each block that finds it. ``indexed`` is broadcast, and so are its
+    fingerprints once for each block and flip, so the caller has to bound it. The probes are not
+    shuffled.
     """
     flips = F.explode(F.lit(block_flips(radius)))
     flipped = with_block_keys(indexed, table).withColumn("flip", flips)
-    own = [name for name in indexed.columns if name not in probes.columns]
-    index = flipped.selectExpr("block_key ^ flip AS block_key", "fingerprint AS indexed", *own)
+    # A key's fingerprints lie side by side, so a probe costs one lookup however many it meets.
+    index = flipped.groupBy(F.expr("block_key ^ flip").alias("block_key")).agg(
+        F.collect_set("fingerprint").alias("indexed")
+    )
     met = with_block_keys(probes, table).join(F.broadcast(index), "block_key")
+    met = met.withColumn("indexed", F.explode("indexed"))
     measured = met.withColumn("distance", F.expr("bit_count(fingerprint ^ indexed)"))
-    return measured.where(F.col("distance") <= radius).drop("block_key", "indexed")
+    near = measured.where(F.col("distance") <= radius).withColumn("block_table", table)
+    own = [name for name in indexed.columns if name not in probes.columns]
+    owners = indexed.select(table.alias("block_table"), F.col("fingerprint").alias("indexed"), *own)
+    found = near.join(F.broadcast(owners), ["block_table", "indexed"])
+    return found.select(*probes.columns, *own, "distance")
