@@ -60,7 +60,7 @@ def test_rows_that_share_a_fingerprint_are_compared_once_and_all_returned(spark)
     indexed = literal_rows(spark, rows, "item int, size int, fingerprint long")
     probes = literal_rows(spark, [(1, 0)], "size int, fingerprint long")
     near = within_radius(probes, indexed, F.col("size"), 7)
-    assert tally(near, "item", "distance") == {(1, 3): 3, (3, 3): 3, (5, 3): 3}
+    assert Counter(near.select("item", "distance").collect()) == {(1, 3): 3, (3, 3): 3, (5, 3): 3}
     with redirect_stdout(io.StringIO()) as plan:
         near.explain()
     assert "collect_set(fingerprint" in plan.getvalue()
