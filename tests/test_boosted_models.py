@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
@@ -301,3 +302,30 @@ def test_the_scorecard_is_boosted_once(spark, small_tables, tmp_path, boosted_ro
     feeds = (read_table(spark, small_tables, name) for name in names)
     assert not scorecard.score_plans(*feeds, str(tmp_path), settings=FEW_TREES).isEmpty()
     assert len(boosted_rows) == 1
+
+
+@pytest.fixture
+def counted_rows(monkeypatch):
+    """How many rows each of the booster's jobs has put into a histogram."""
+    counts, reduce = [], RDD.reduce
+
+    def counting(histograms, add):
+        total = reduce(histograms, add)
+        counts.append(total[0, 0].sum())
+        return total
+
+    monkeypatch.setattr(RDD, "reduce", counting)
+    return counts
+
+
+def test_a_large_fit_counts_few_of_its_rows_for_the_same_trees(spark, monkeypatch, counted_rows):
+    local, rows = noisy_rows(spark, 400_000)
+    edges = [binned_trees.bin_edges(local[name].to_numpy(), 32) for name in "ab"]
+    derived = binned_trees.boost(rows.coalesce(2), edges, n_trees=12, depth=3, rate=0.1)
+    assert np.mean(counted_rows) < len(local) / 2
+
+    monkeypatch.setattr(binned_trees, "_MIN_ROWS_TO_DERIVE", np.inf)
+    counted = binned_trees.boost(rows.coalesce(2), edges, n_trees=12, depth=3, rate=0.1)
+    for tree, expected in zip(derived, counted, strict=True):
+        assert tree.splits == expected.splits
+        assert tree.values == pytest.approx(expected.values, abs=1e-10)

@@ -3,14 +3,17 @@
 Rows are cached in blocks, as one small integer per feature and a residual. Each level of a tree is
 one job over those blocks, and only its histogram reaches the driver. The trees are those of MLlib's
 ``GBTRegressor``, which caches several objects for each row and builds them anew for every tree.
+
+Histograms add up, so a job need not count most rows. The larger side of a split is its parent less
+the smaller side, and the root of a tree follows from the leaves of the tree before it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import islice
-from operator import add
+from operator import add, or_
 from typing import NamedTuple
 
 import numpy as np
@@ -23,10 +26,13 @@ from traywise.workers import exempt_modules_from_collection
 
 ship_with_tasks(__name__)
 
-_BATCHES_PER_BLOCK = 4
+_BATCHES_PER_BLOCK = 8
+
+# A smaller leaf is cheap to count, and as a difference it would carry its parent's rounding errors.
+_MIN_ROWS_TO_DERIVE = 40_000
 
 # Applying a few recent trees in every pass is cheaper than caching new residuals after each.
-_TREES_PER_CACHING = 4
+_TREES_PER_CACHING = 10
 
 # A long chain of cached steps is slow to ship, so it starts afresh from the labels this often.
 _TREES_PER_CHAIN = 12 * _TREES_PER_CACHING
@@ -79,7 +85,7 @@ def boost(
     packed = rows.mapInArrow(partial(_pack, edges=edges, kind=kind), "bins binary, labels binary")
     level = StorageLevel.MEMORY_AND_DISK_DESER
     labelled = blocks = packed.rdd.map(partial(_unpack, kind=kind)).persist(level)
-    trees, applied, held = [], 0, []
+    trees, applied, held, histograms = [], 0, [], None
     try:
         for number in range(n_trees):
             if number - applied == _TREES_PER_CACHING:
@@ -87,7 +93,10 @@ def boost(
                 blocks = source.map(partial(_less, trees=trees[since:])).persist(level)
                 held.append(blocks)
                 applied = number
-            trees.append(_grow(blocks, trees[applied:], n_bins, depth, rate if number else 1.0))
+            recent = trees[applied:]
+            root = _root_histogram(blocks, recent, histograms, n_bins)
+            tree, histograms = _grow(blocks, recent, root, depth, rate if number else 1.0)
+            trees.append(tree)
             if len(held) > 1:
                 held.pop(0).unpersist()
     finally:
@@ -123,29 +132,88 @@ def _less(block: Block, trees: Sequence[Tree]) -> Block:
 
 
 def _histogram(
-    blocks: Iterable[Block], recent: Sequence[Tree], growing: Tree, n_bins: int
+    blocks: Iterable[Block], recent: Sequence[Tree], tree: Tree, wanted: Sequence[int], n_bins: int
 ) -> Iterator[np.ndarray]:
-    """The number of rows and the sum of their residuals, each by feature, leaf and bin."""
+    """The number of rows and the sum of their residuals, each by feature, wanted leaf and bin."""
     exempt_modules_from_collection()
-    total, n_cells = 0, (len(growing.splits) + 1) * n_bins
-    for block in blocks:
-        bins, residuals = _less(block, recent)
-        first_cells = growing.leaves(bins).astype(np.min_scalar_type(n_cells)) * n_bins
+    total, n_cells = 0, len(wanted) * n_bins
+    first_cell = np.zeros(len(tree.values), np.intp)
+    first_cell[wanted] = np.arange(0, n_cells, n_bins)
+    for bins, residuals in blocks:
+        leaves = tree.leaves(bins)
+        if len(wanted) < len(tree.values):
+            rows = np.flatnonzero(reduce(or_, (leaves == leaf for leaf in wanted)))
+            bins, residuals, leaves = (part.take(rows, -1) for part in (bins, residuals, leaves))
+        bins, residuals = _less((bins, residuals), recent)
+        first_cells = first_cell.take(leaves)
         found = np.empty((2, len(bins), n_cells))
         for feature, column in enumerate(bins):
-            cells = (first_cells + column).astype(np.intp)
+            cells = first_cells + column
             found[0, feature] = np.bincount(cells, None, n_cells)
             found[1, feature] = np.bincount(cells, residuals, n_cells)
         total += found.reshape(2, len(bins), -1, n_bins)
     yield total
 
 
-def _grow(blocks: RDD, recent: Sequence[Tree], n_bins: int, depth: int, weight: float) -> Tree:
-    """The tree for what the ``recent`` ones leave of the residuals. Its thresholds are bins."""
-    tree = Tree([], [0.0])
+def _count(
+    blocks: RDD, recent: Sequence[Tree], tree: Tree, wanted: Sequence[int], n_bins: int
+) -> np.ndarray:
+    count = partial(_histogram, recent=recent, tree=tree, wanted=wanted, n_bins=n_bins)
+    return blocks.mapPartitions(count).reduce(add)
+
+
+def _leaf_histograms(
+    blocks: RDD, recent: Sequence[Tree], tree: Tree, parents: np.ndarray
+) -> np.ndarray:
+    """The histograms of all leaves, given those of the leaves before the tree's newest level."""
+    n_parents, n_bins = parents.shape[2:]
+    wanted, derived = [], []
+    for new, (leaf, feature, cut) in enumerate(tree.splits[n_parents - 1 :], start=n_parents):
+        rows = parents[0, feature, leaf]
+        sizes = {leaf: rows[: cut + 1].sum(), new: rows[cut + 1 :].sum()}
+        smaller, larger = sorted(sizes, key=sizes.get)
+        wanted.append(smaller)
+        if sizes[larger] < _MIN_ROWS_TO_DERIVE:
+            wanted.append(larger)
+        else:
+            derived.append((larger, leaf, smaller))
+    histograms = np.zeros((*parents.shape[:2], len(tree.values), n_bins))
+    histograms[:, :, :n_parents] = parents
+    if wanted:
+        histograms[:, :, wanted] = _count(blocks, recent, tree, wanted, n_bins)
+    for larger, parent, smaller in derived:
+        rest = parents[:, :, parent] - histograms[:, :, smaller]
+        # Rounding must leave nothing in an empty bin, or it would decide between equal cuts.
+        histograms[:, :, larger] = np.where(rest[0] > 0, rest, 0)
+    return histograms
+
+
+def _root_histogram(
+    blocks: RDD, recent: Sequence[Tree], last_level: np.ndarray | None, n_bins: int
+) -> np.ndarray:
+    """The histogram of all rows after the ``recent`` trees, whose last was cut on ``last_level``.
+
+    It is counted afresh whenever residuals have just been cached, so rounding cannot pile up.
+    """
+    if not recent or last_level[0, 0].sum() < _MIN_ROWS_TO_DERIVE:
+        return _count(blocks, recent, Tree([], [0.0]), [0], n_bins)
+    *earlier, last = recent
+    rows, sums = _leaf_histograms(blocks, earlier, last, last_level)
+    left_over = sums - rows * np.array(last.values)[:, None]
+    return np.stack([rows, left_over]).sum(axis=2, keepdims=True)
+
+
+def _grow(
+    blocks: RDD, recent: Sequence[Tree], root: np.ndarray, depth: int, weight: float
+) -> tuple[Tree, np.ndarray]:
+    """The tree for what the ``recent`` ones leave of the residuals, and its last histograms.
+
+    Its thresholds are bins.
+    """
+    tree, histograms, n_bins = Tree([], [0.0]), root, root.shape[-1]
     for _ in range(max(depth, 1)):
-        count = partial(_histogram, recent=recent, growing=tree, n_bins=n_bins)
-        left = blocks.mapPartitions(count).reduce(add).cumsum(axis=3)
+        histograms = _leaf_histograms(blocks, recent, tree, histograms)
+        left = histograms.cumsum(axis=3)
         right = left[..., -1:] - left
         left_mean, right_mean = (sums / np.maximum(rows, 1) for rows, sums in (left, right))
         gains = (left_mean - right_mean) ** 2 * (left[0] * right[0])
@@ -160,4 +228,4 @@ def _grow(blocks: RDD, recent: Sequence[Tree], n_bins: int, depth: int, weight:
                 tree.values[leaf] = weight * float(left_mean[0, leaf, -1])
         if len(tree.values) == n_leaves:
             break
-    return tree
+    return tree, histograms

@@ -67,14 +67,17 @@ class BoostedTrees(Transformer, HasInputCols, DefaultParamsReadable, DefaultPara
 
 
 def fit_model(
-    rows: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
+    rows: DataFrame,
+    features: Sequence[str],
+    settings: BoostingSettings = BoostingSettings(),
+    core_share: float = 1.0,
 ) -> PipelineModel:
     """Fit a pipeline that predicts the label from ``features`` and remembers their names.
 
     Every row counts in every tree. Only the edges of the bins come from a sample, of ``max_bins``
     squared rows and at least 10,000. Rows are sampled and arranged by their own values, which makes
     the model a function of these rows alone. They are read three times, so pass a checkpoint or a
-    stored table.
+    stored table. Fits that run side by side each name the ``core_share`` that they are to fill.
     """
     if settings.n_trees < 1 or settings.max_depth < 0 or settings.max_bins < 2:
         raise ValueError("A model needs a tree, two bins and a depth that is not negative")
@@ -83,7 +86,7 @@ def fit_model(
     n_rows = rows.count()
     if n_rows == 0:
         raise ValueError("There are no rows to train on")
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism * core_share)
     n_tasks = max(
         min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
     )

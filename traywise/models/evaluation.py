@@ -49,7 +49,8 @@ def out_of_fold_predictions(
     """Every tested row with the prediction of a model of all rows before its fold."""
 
     def predict(fold: Fold) -> DataFrame:
-        model = fit_model(fold.training_set(rows), features, settings)
+        core_share = fold.train_rows / sum(other.train_rows for other in folds)
+        model = fit_model(fold.training_set(rows), features, settings, core_share)
         tested = score(model, fold.test_set(rows))
         return tested.select(*STORE_DAY, F.lit(fold.number).alias("fold"), LABEL, "prediction")
 
