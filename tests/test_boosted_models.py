@@ -329,3 +329,21 @@ def test_a_large_fit_counts_few_of_its_rows_for_the_same_trees(spark, monkeypatc
     for tree, expected in zip(derived, counted, strict=True):
         assert tree.splits == expected.splits
         assert tree.values == pytest.approx(expected.values, abs=1e-10)
+
+
+def test_a_winner_with_fewer_trees_is_not_fitted_again(spark, tmp_path, boosted_rows):
+    steady = table(spark, "daily_usage", [row | {LABEL: 50} for row in rising_series(40)])
+    forecasting.tune_model(steady, str(tmp_path), depths=(1,), tree_counts=(2, 3))
+    assert boosted_rows == [6]
+    assert boosting.load_model(str(tmp_path)).stages[-1].getNumTrees == 2
+
+
+def test_the_first_trees_are_the_model_of_a_shorter_fit(spark):
+    _, rows = noisy_rows(spark, 200)
+    longer = boosting.fit_model(rows, ["a", "b"], BoostingSettings(n_trees=5))
+    (cut,) = boosting.first_trees(longer, FEW_TREES.n_trees).stages
+    (fitted,) = boosting.fit_model(rows, ["a", "b"], FEW_TREES).stages
+    for name in ("trees", "settings", "inputCols"):
+        assert cut.getOrDefault(name) == fitted.getOrDefault(name)
+    with pytest.raises(ValueError, match="from 1 to 5"):
+        boosting.first_trees(longer, 6)

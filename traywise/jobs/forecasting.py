@@ -193,8 +193,7 @@ def tune_model(
     grid = [replace(settings, max_depth=d, n_trees=n) for d in depths for n in tree_counts]
     errors, models = evaluation.grid_errors(rows, FEATURES, holdout, grid)
     best = min(grid, key=lambda tried: (errors[tried], tried.max_depth, tried.n_trees))
-    model = models.get(best) or boosting.fit_model(holdout.training_set(rows), FEATURES, best)
-    boosting.save_model(model, model_dir)
+    boosting.save_model(models[best], model_dir)
     sizes = (holdout.train_rows, holdout.test_rows)
     report = [(s.max_depth, s.n_trees, *sizes, errors[s], s == best) for s in grid]
     return literal_rows(spark, report, _TUNING_SCHEMA)

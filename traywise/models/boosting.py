@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from itertools import accumulate
 
 import numpy as np
@@ -98,11 +98,16 @@ def fit_model(
     dealt = rows.repartition(n_tasks, *rows.columns).select(columns)
     dealt = dealt.sortWithinPartitions(F.xxhash64(*dealt.columns))
     trees = boost(dealt, edges, settings.n_trees, settings.max_depth, settings.learning_rate)
-    stage = BoostedTrees()
-    stage.set(stage.inputCols, list(features))
-    stage.set(stage.trees, trees)
-    stage.set(stage.settings, asdict(settings))
-    return PipelineModel([stage])
+    return _as_pipeline(trees, features, settings)
+
+
+def first_trees(model: PipelineModel, n_trees: int) -> PipelineModel:
+    """The model that the same fit would have given if it had stopped after ``n_trees``."""
+    stage = model.stages[-1]
+    if not 1 <= n_trees <= stage.getNumTrees:
+        raise ValueError(f"The number of trees must be from 1 to {stage.getNumTrees}")
+    settings = replace(BoostingSettings(**stage.getOrDefault(stage.settings)), n_trees=n_trees)
+    return _as_pipeline(stage.getTrees()[:n_trees], feature_names(model), settings)
 
 
 def fit_and_score(
@@ -155,5 +160,15 @@ def load_model(model_dir: str) -> PipelineModel:
     return PipelineModel.load(f"{model_dir}/demand_model")
 
 
+def _as_pipeline(
+    trees: list[Tree], features: Sequence[str], settings: BoostingSettings
+) -> PipelineModel:
+    stage = BoostedTrees()
+    stage.set(stage.inputCols, list(features))
+    stage.set(stage.trees, trees)
+    stage.set(stage.settings, asdict(settings))
+    return PipelineModel([stage])
+
+
 def _as_doubles(*names: str) -> list[Column]:
     return [F.col(name).cast("double").alias(name) for name in names]

@@ -21,6 +21,7 @@ from traywise.models.boosting import (
     BoostingSettings,
     errors_by_tree_count,
     feature_names,
+    first_trees,
     fit_model,
     score,
 )
@@ -74,7 +75,7 @@ def fold_errors(predictions: DataFrame, folds: Sequence[Fold]) -> DataFrame:
 def grid_errors(
     rows: DataFrame, features: Sequence[str], holdout: Fold, grid: Sequence[BoostingSettings]
 ) -> tuple[dict[BoostingSettings, float], dict[BoostingSettings, PipelineModel]]:
-    """The holdout error of every setting in ``grid``, and the models that were fitted on the way.
+    """The holdout error and the model of every setting in ``grid``.
 
     A boosted model's first trees are the model with fewer trees. So settings that differ only in
     their number of trees share one fit.
@@ -83,10 +84,20 @@ def grid_errors(
     longest = {settings: replace(settings, n_trees=most_trees) for settings in grid}
     to_fit = list(dict.fromkeys(longest.values()))
     training_set, test_set = holdout.training_set(rows), holdout.test_set(rows)
-    fits = [partial(fit_model, training_set, features, settings) for settings in to_fit]
-    models = dict(zip(to_fit, concurrently(rows.sparkSession, *fits)))
-    curves = {settings: errors_by_tree_count(model, test_set) for settings, model in models.items()}
-    return {settings: curves[longest[settings]][settings.n_trees - 1] for settings in grid}, models
+
+    def fit(settings: BoostingSettings) -> tuple[PipelineModel, list[float]]:
+        # The deepest fit has the most levels to count and ends alone, so it may fill every core.
+        core_share = settings.max_depth / max(1, *(other.max_depth for other in to_fit))
+        model = fit_model(training_set, features, settings, core_share)
+        return model, errors_by_tree_count(model, test_set)
+
+    fits = dict(zip(to_fit, concurrently(rows.sparkSession, *(partial(fit, s) for s in to_fit))))
+    errors, models = {}, {}
+    for settings in grid:
+        model, curve = fits[longest[settings]]
+        models[settings] = first_trees(model, settings.n_trees)
+        errors[settings] = curve[settings.n_trees - 1]
+    return errors, models
 
 
 def permutation_importance(model: PipelineModel, rows: DataFrame, seed: int) -> DataFrame:
