@@ -15,6 +15,7 @@ from tests.comparing import assert_same_rows, records, run_sql, text_of, tuples
 from traywise.jobs import forecasting, scorecard
 from traywise.models import binned_trees, boosting, evaluation, folds, small_trees
 from traywise.models.boosting import BoostingSettings
+from traywise.operators import features
 from traywise.operators.features import (
     FEATURES,
     LABEL,
@@ -347,3 +348,17 @@ def test_the_first_trees_are_the_model_of_a_shorter_fit(spark):
         assert cut.getOrDefault(name) == fitted.getOrDefault(name)
     with pytest.raises(ValueError, match="from 1 to 5"):
         boosting.first_trees(longer, 6)
+
+
+def test_the_next_day_looks_back_on_seven_rows_of_each_store(spark, monkeypatch):
+    sizes, with_history = [], features.with_history
+
+    def counting(days, rows_back):
+        sizes.append(days.count())
+        return with_history(days, rows_back)
+
+    monkeypatch.setattr(features, "with_history", counting)
+    usage = table(spark, "daily_usage", rising_series(40) + rising_series(29, store_id=2)[::2])
+    coming = tuples(next_day_features(usage), *DAY, "lag_1", "roll7")
+    assert coming == [(1, day(41), 400, 370), (2, day(30), 290, 230)]
+    assert sizes == [2 * (7 + 1)]

@@ -58,8 +58,11 @@ def next_days(days: DataFrame) -> DataFrame:
 
 def next_day_features(days: DataFrame) -> DataFrame:
     """:data:`CAUSAL_FEATURES` for the day after each store's last, where all of them are known."""
-    coming = next_days(days).select(*STORE_DAY, F.lit(True).alias("is_coming"))
-    extended = with_history(days.unionByName(coming, allowMissingColumns=True), rows_back=1)
+    newest_first = Window.partitionBy("store_id").orderBy(F.desc("business_date"))
+    ranked = days.withColumn("recency", F.row_number().over(newest_first))
+    last_week = ranked.where(F.col("recency") <= DAYS_PER_WEEK)
+    coming = next_days(last_week).select(*STORE_DAY, F.lit(True).alias("is_coming"))
+    extended = with_history(last_week.unionByName(coming, allowMissingColumns=True), rows_back=1)
     return extended.where("is_coming").select(*STORE_DAY, *CAUSAL_FEATURES).dropna()
 
 
