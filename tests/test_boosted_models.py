@@ -362,3 +362,23 @@ def test_the_next_day_looks_back_on_seven_rows_of_each_store(spark, monkeypatch)
     coming = tuples(next_day_features(usage), *DAY, "lag_1", "roll7")
     assert coming == [(1, day(41), 400, 370), (2, day(30), 290, 230)]
     assert sizes == [2 * (7 + 1)]
+
+
+def test_a_large_scorecard_does_not_count_all_rows_at_each_level(spark, tmp_path, counted_rows):
+    n_stores, n_days = 2100, 175
+    trays = F.weekday("business_date") + 1.0
+    feed = spark.range(n_stores * n_days).select(
+        F.col("id").alias("record_id"),
+        (F.col("id") % n_stores).alias("store_id"),
+        F.date_add(F.lit(day(1)), (F.col("id") / n_stores).cast("int")).alias("business_date"),
+        F.lit(day(200)).alias("reported_at"),
+        *(F.lit(550.0).alias(f"{shift}_projected_sales") for shift in ("am", "pm")),
+    )
+    feed = feed.withColumns(
+        {"total_sales": F.lit(1100.0), LABEL: 12 * trays - 6, "bread_total_projection": trays - 1}
+    )
+    card = scorecard.score_plans(feed, feed, feed, str(tmp_path), settings=FEW_TREES)
+    figures = tuples(card, "n_days", "manager_short", "model_trays", "model_surplus", "model_short")
+    assert figures == [(28, 28 * 6, 112, 28 * 6, 0)] * n_stores
+    assert counted_rows[0] == n_stores * (n_days - 7 - 28)
+    assert max(counted_rows[1:]) <= counted_rows[0] / 2
