@@ -382,3 +382,30 @@ def test_a_large_scorecard_does_not_count_all_rows_at_each_level(spark, tmp_path
     assert figures == [(28, 28 * 6, 112, 28 * 6, 0)] * n_stores
     assert counted_rows[0] == n_stores * (n_days - 7 - 28)
     assert max(counted_rows[1:]) <= counted_rows[0] / 2
+
+
+@pytest.mark.parametrize(("n_values", "most_ranked"), [(100_000, 40_000), (1, 100_000)])
+def test_few_rows_are_ranked_for_the_same_bin_edges(spark, monkeypatch, n_values, most_ranked):
+    rows = spark.range(100_000).select((F.col("id") % n_values).alias("x"), F.lit(1.0).alias(LABEL))
+    least = rows.orderBy(F.xxhash64(F.lit(FEW_TREES.seed), "x", LABEL)).limit(FEW_TREES.max_bins**2)
+    ranked, sampled, order_by = [], [], type(rows).orderBy
+
+    def ranking(candidates, *order):
+        ranked.append(candidates.count())
+        return order_by(candidates, *order)
+
+    def cutting(values, max_bins):
+        sampled.extend(values)
+        return binned_trees.bin_edges(values, max_bins)
+
+    monkeypatch.setattr(type(rows), "orderBy", ranking)
+    monkeypatch.setattr(boosting, "bin_edges", cutting)
+    boosting.fit_model(rows, ["x"], FEW_TREES)
+    assert sampled == [row.x for row in least.collect()]
+    assert ranked[0] < 40_000
+    assert sum(ranked) <= most_ranked
+
+
+def test_a_fit_beyond_one_wave_of_tasks_fills_its_last_wave():
+    millions = (1, 9, 48, 53, 97)
+    assert [boosting._task_count(n * 10**6, cores=12) for n in millions] == [1, 6, 12, 24, 36]

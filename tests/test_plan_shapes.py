@@ -10,11 +10,14 @@ from contextlib import contextmanager, redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_same_rows
+from traywise.jobs import scorecard
+from traywise.models.boosting import BoostingSettings
 from traywise.operators import efficiency, summaries
-from traywise.operators.distribution import having_keys, use_all_cores
+from traywise.operators.distribution import MAX_GROUP_ROWS, having_keys, use_all_cores
 from traywise.plans.catalog import all_queries
 from traywise.sources.datasets import read_dataset
-from traywise.sources.outputs import write_csv
+from traywise.sources.outputs import write_csv, write_table
 from traywise.sources.tables import read_table
 
 # Those that store their work or fit a model return a plan that only reads the outcome.
@@ -79,6 +82,38 @@ def test_sales_and_trays_come_from_one_pass_over_the_planners(spark, small_table
     assert scans_and_shuffles(spark, enriched) == (1, 3)
 
 
+@pytest.fixture
+def score_plans(spark, small_tables, tmp_path_factory, monkeypatch):
+    """Gives the scorecard of a usage feed, and the scans and shuffles behind its model's rows."""
+    plans = [read_table(spark, small_tables, name) for name in ("projected_sales", "daily_sales")]
+    shapes = []
+
+    def recording(rows, path):
+        if path.endswith("planning_features"):
+            shapes.append(scans_and_shuffles(spark, rows))
+        return write_table(rows, path)
+
+    def score(usage):
+        folder, brief = str(tmp_path_factory.mktemp("card")), BoostingSettings(n_trees=2)
+        return scorecard.score_plans(usage, *plans, folder, settings=brief), shapes.pop()
+
+    monkeypatch.setattr(scorecard, "write_table", recording)
+    return score
+
+
+def test_the_scorecards_features_shuffle_each_feed_once(spark, small_tables, score_plans):
+    _, shape = score_plans(read_table(spark, small_tables, "daily_usage"))
+    assert shape == (2, 2)
+
+
+def test_a_flood_of_copies_is_settled_before_its_store_moves(spark, small_tables, score_plans):
+    usage = read_table(spark, small_tables, "daily_usage")
+    copies = usage.where("record_id = 1").crossJoin(spark.range(MAX_GROUP_ROWS)).drop("id")
+    card, (_, shuffles) = score_plans(usage.union(copies))
+    assert shuffles == 3
+    assert_same_rows(card, score_plans(usage)[0])
+
+
 def test_a_large_csv_file_is_split_unless_it_has_free_text(spark, tmp_path):
     def tasks(header, line):
         (tmp_path / header).write_text(f"{header}\n" + f"{line}\n" * 2_000)

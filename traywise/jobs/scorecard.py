@@ -13,9 +13,10 @@ from traywise.jobs.forecasting import usage_days
 from traywise.models import boosting
 from traywise.models.boosting import BoostingSettings
 from traywise.models.folds import holdout_start
+from traywise.operators.distribution import gather_stores
 from traywise.operators.features import CAUSAL_FEATURES, LABEL, day_ahead_features
 from traywise.operators.feeds import current_days
-from traywise.runtime import checkpoint
+from traywise.runtime import setting
 from traywise.sources.outputs import write_table
 
 # The model is told the manager's sales projection, as the rules are, instead of yesterday's sales.
@@ -33,12 +34,11 @@ def score_plans(
     """Each store's surplus and shortage in the last 28 days under every way of planning.
 
     The model is fitted on the days before those. A day counts if all plans exist for it. Writes
-    each such day's prediction and trays to ``planned_days``, and the result to ``scorecard``.
+    each such day's prediction and trays to ``planned_days``, and the result to ``scorecard``. The
+    model's rows are kept in ``planning_features``.
     """
     am, pm = map(F.col, SHIFT_SALES)
-    projections = current_days(projected_sales, *SHIFT_SALES).select(*STORE_DAY, *SHIFT_SALES)
-    rows = day_ahead_features(usage_days(daily_usage)).join(projections.dropna(), list(STORE_DAY))
-    rows = checkpoint(rows.withColumn("projected_sales", am + pm))
+    rows = _store_features(daily_usage, projected_sales, f"{output_dir}/planning_features")
     held_out = F.col("business_date") >= F.lit(holdout_start(daily_usage)).cast("date")
     managers = current_days(daily_sales.where(held_out), "bread_total_projection").dropna()
     counted = rows.where(held_out).join(managers, list(STORE_DAY))
@@ -64,3 +64,14 @@ def score_plans(
         figures.append(F.sum(F.greatest(F.lit(0.0), gap)).alias(f"{plan}_surplus"))
         figures.append(F.sum(F.greatest(F.lit(0.0), -gap)).alias(f"{plan}_short"))
     return write_table(days.groupBy("store_id").agg(*figures), f"{output_dir}/scorecard")
+
+
+def _store_features(daily_usage: DataFrame, projected_sales: DataFrame, path: str) -> DataFrame:
+    """Store the day-ahead features of the days that have both shifts' projected sales."""
+    am, pm = map(F.col, SHIFT_SALES)
+    features = day_ahead_features(usage_days(gather_stores(daily_usage)))
+    projections = current_days(gather_stores(projected_sales), *SHIFT_SALES)
+    rows = features.join(projections.select(*STORE_DAY, *SHIFT_SALES).dropna(), list(STORE_DAY))
+    # Both sides lie by store already, and Spark would otherwise shuffle them by store and day.
+    with setting(rows.sparkSession, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
+        return write_table(rows.withColumn("projected_sales", am + pm), path)

@@ -87,15 +87,11 @@ def fit_model(
     if n_rows == 0:
         raise ValueError("There are no rows to train on")
     cores = math.ceil(rows.sparkSession.sparkContext.defaultParallelism * core_share)
-    n_tasks = max(
-        min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), cores), math.ceil(n_rows / _MAX_ROWS_PER_TASK)
-    )
     columns = _as_doubles(*features, LABEL)
-    shuffled = rows.orderBy(F.xxhash64(F.lit(settings.seed), *rows.columns))
     n_sampled = max(settings.max_bins**2, _MIN_ROWS_FOR_EDGES)
-    sample = shuffled.limit(n_sampled).select(columns).toArrow()
+    sample = _sample(rows, columns, n_sampled, n_rows, settings.seed)
     edges = [bin_edges(sample[name].to_numpy(), settings.max_bins) for name in features]
-    dealt = rows.repartition(n_tasks, *rows.columns).select(columns)
+    dealt = rows.repartition(_task_count(n_rows, cores), *rows.columns).select(columns)
     dealt = dealt.sortWithinPartitions(F.xxhash64(*dealt.columns))
     trees = boost(dealt, edges, settings.n_trees, settings.max_depth, settings.learning_rate)
     return _as_pipeline(trees, features, settings)
@@ -160,6 +156,32 @@ def load_model(model_dir: str) -> PipelineModel:
     return PipelineModel.load(f"{model_dir}/demand_model")
 
 
+def _sample(
+    rows: DataFrame, columns: list[Column], n_sampled: int, n_rows: int, seed: int
+) -> pa.Table:
+    """The ``columns`` of the ``n_sampled`` rows with the least hashes.
+
+    Every partition would send that many to one task. So only the range of hashes that should hold
+    twice the sample is ranked, and all rows only if it turns out to hold too few.
+    """
+    place = F.xxhash64(F.lit(seed), *rows.columns)
+
+    def least(candidates: DataFrame) -> pa.Table:
+        return candidates.orderBy(place).limit(n_sampled).select(columns).toArrow()
+
+    if 2 * n_sampled < n_rows:
+        sample = least(rows.where(place < 2**64 * 2 * n_sampled // n_rows - 2**63))
+        if len(sample) == n_sampled:
+            return sample
+    return least(rows)
+
+
+def _task_count(n_rows: int, cores: int) -> int:
+    """More tasks than cores come in whole waves, or most cores would idle at every tree level."""
+    waves = math.ceil(n_rows / (_MAX_ROWS_PER_TASK * cores))
+    return min(math.ceil(n_rows / _MIN_ROWS_PER_TASK), waves * cores)
+
+
 def _as_pipeline(
     trees: list[Tree], features: Sequence[str], settings: BoostingSettings
 ) -> PipelineModel:

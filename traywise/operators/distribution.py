@@ -47,6 +47,15 @@ def bring_together(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.withColumn("_home", F.xxhash64(*keys)).hint("rebalance", "_home").drop("_home")
 
 
+def gather_stores(feed: DataFrame) -> DataFrame:
+    """The same records by store, so that settling and per-store windows share a shuffle and a sort.
+
+    If a store has too many for one task, the feed stays as it is and is reduced before it moves.
+    """
+    too_large = feed.groupBy("store_id").count().where(F.col("count") > MAX_GROUP_ROWS)
+    return feed.repartition("store_id") if too_large.isEmpty() else feed
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that later filters depend on.
 

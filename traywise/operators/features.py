@@ -19,14 +19,13 @@ CAUSAL_FEATURES = ("sales_lag_1", "dow", "lag_1", "roll7", "sales_roll7")
 def with_history(days: DataFrame, rows_back: int = 0) -> DataFrame:
     """Add the weekday, the previous row's figures, and 7-row means that end ``rows_back`` ago."""
     in_time = Window.partitionBy("store_id").orderBy("business_date")
-    week = in_time.rowsBetween(1 - DAYS_PER_WEEK - rows_back, -rows_back)
     return days.withColumns(
         {
             "dow": F.weekday("business_date"),
             "lag_1": F.lag(LABEL).over(in_time),
             "sales_lag_1": F.lag("total_sales").over(in_time),
-            "roll7": _mean_of_full_week(LABEL, week),
-            "sales_roll7": _mean_of_full_week("total_sales", week),
+            "roll7": _mean_of_full_week(LABEL, in_time, rows_back),
+            "sales_roll7": _mean_of_full_week("total_sales", in_time, rows_back),
         }
     )
 
@@ -66,5 +65,8 @@ def next_day_features(days: DataFrame) -> DataFrame:
     return extended.where("is_coming").select(*STORE_DAY, *CAUSAL_FEATURES).dropna()
 
 
-def _mean_of_full_week(column: str, week: WindowSpec) -> Column:
-    return F.when(F.count(column).over(week) == DAYS_PER_WEEK, F.avg(column).over(week))
+def _mean_of_full_week(column: str, in_time: WindowSpec, rows_back: int) -> Column:
+    """Null unless all seven are known. Lags cost less than a frame that is summed anew per row."""
+    oldest_first = reversed(range(rows_back, rows_back + DAYS_PER_WEEK))
+    week = (F.lag(column, back).over(in_time) for back in oldest_first)
+    return sum(week, F.lit(0.0)) / DAYS_PER_WEEK
