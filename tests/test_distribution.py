@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from random import Random
 
 import pytest
@@ -41,6 +42,40 @@ def test_oversized_groups_are_noticed(spark):
     assert not distribution.has_oversized_group(rows, ["key"], limit=3)
 
 
+def counted_in_small_tasks(rows, task_rows):
+    return distribution.reduce_in_small_tasks(
+        rows, ["key"], lambda part: part.groupBy("key").count(), task_rows
+    )
+
+
+@pytest.mark.parametrize("task_rows", [10, 1_000])
+@pytest.mark.parametrize("keys", [[], [None], [*[None] * 40, *["hot"] * 50, "", "a", "a", "b"]])
+def test_small_tasks_keep_null_repeated_and_flooded_keys(spark, keys, task_rows):
+    rows = literal_rows(spark, [(key,) for key in keys], "key string")
+    expected = [{"key": key, "count": count} for key, count in Counter(keys).items()]
+    assert_same_rows(counted_in_small_tasks(rows, task_rows), expected)
+
+
+@pytest.mark.parametrize(
+    ("n_rows", "splits", "tasks"),
+    [(15_000, 4, 150), (30_000, 4, 200), (30_000, 120, 300), (200_000, 4, 2_000)],
+)
+def test_small_tasks_grow_in_number_with_the_rows(spark, n_rows, splits, tasks):
+    counted = counted_in_small_tasks(spark.range(0, n_rows, 1, splits).toDF("key"), task_rows=100)
+    assert counted.rdd.getNumPartitions() == max(tasks, spark.sparkContext.defaultParallelism)
+
+
+def test_a_flooded_key_is_reduced_where_it_is_read(spark):
+    def most_in_a_task(part):
+        by_task = part.groupBy("key", F.spark_partition_id()).count()
+        return by_task.groupBy("key").agg(F.max("count").alias("most"))
+
+    key = F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(0, 5_000, 1, 10).select(key.alias("key"))
+    reduced = distribution.reduce_in_small_tasks(rows, ["key"], most_in_a_task, task_rows=500)
+    assert max(tuples(reduced, "most")) == (100,)
+
+
 @pytest.mark.parametrize("n_options", [0, 3, 4])
 def test_with_each_for_short_and_long_lists(spark, n_options):
     listed = [(0.1 + 0.2, 'é"'), (None, ""), (1e-300, "b"), (2.0, None)][:n_options]

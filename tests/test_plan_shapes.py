@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_same_rows
-from traywise.jobs import scorecard
+from traywise.jobs import handoffs, scorecard
 from traywise.models.boosting import BoostingSettings
 from traywise.operators import efficiency, summaries
 from traywise.operators.distribution import MAX_GROUP_ROWS, having_keys, use_all_cores
@@ -82,6 +82,23 @@ def test_sales_and_trays_come_from_one_pass_over_the_planners(spark, small_table
     assert scans_and_shuffles(spark, enriched) == (1, 3)
 
 
+def steps_before_shuffle(rows, column: str) -> list[str]:
+    """For each scan that reads ``column``, the part of the plan between it and its shuffle."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    stages = printed.getvalue().split("- Exchange ")
+    scans = (re.search(rf"FileScan parquet \[[^\]]*\b{column}#", stage) for stage in stages)
+    return [scan.string[: scan.start()] for scan in scans if scan]
+
+
+def test_consolidation_holds_no_file_split_of_cells_or_records(spark, small_tables, monkeypatch):
+    monkeypatch.setattr(handoffs, "write_table", lambda rows, path: rows)
+    usage = all_queries()["consolidate_weekly_usage"](spark, small_tables)
+    for column in ("col_no", "record_id"):
+        [steps] = steps_before_shuffle(usage, column)
+        assert not re.search("Aggregate|Sort", steps)
+
+
 @pytest.fixture
 def score_plans(spark, small_tables, tmp_path_factory, monkeypatch):
     """Gives the scorecard of a usage feed, and the scans and shuffles behind its model's rows."""

consolidate_weekly_usage: shuffle rows before aggregating them

Symptom: On large inputs the tasks that read report_cells filled their memory and spilled to disk.
Evidence: The aggregates before the shuffle sorted each whole file split of cells and of feed records. The event log for 56 million cells shows all 1,084 MB of spill in the cells' scan stage, at 470 MB a task.
Fix: Count the keys, then deal the rows to tasks of about 250,000 and aggregate there. Keys with a flood of copies are still reduced before they move. Other queries that gather cells into sheet rows get the same plan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1091 -> 1000 s, shuffle 2.66 -> 2.38 GB, spill 1.01 -> 0.00 GB, read 0.75 -> 0.78 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 629 -> 487 MB; at 6 GB of input CPU 3888 -> 3730 s, shuffle 15.93 -> 14.23 GB, spill 4.47 -> 0.00 GB, read 4.53 -> 4.76 GB, longest task 114 -> 112 s, peak JVM execution memory of a task 629 -> 596 MB; with hot keys, at 1 GB of input CPU 1051 -> 924 s, shuffle 2.66 -> 2.38 GB, spill 1.01 -> 0.00 GB, read 0.75 -> 0.78 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 638 -> 487 MB.

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -17,6 +18,12 @@ MAX_GROUP_ROWS = 250_000
 # The longest list of options that is sent to every task as part of the plan.
 MAX_INLINE_OPTIONS = 1_000
 
+# Keys are counted in this many hash buckets, which bounds what the count holds and collects.
+_KEY_BUCKETS = 1_024
+
+# How many times its share of rows a task may be given so that a shuffle needs no buffer.
+_MAX_STRETCH = 8
+
 
 def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a scan whose rows are costly, unless it is large enough to occupy every core.
@@ -56,6 +63,43 @@ def gather_stores(feed: DataFrame) -> DataFrame:
     return feed.repartition("store_id") if too_large.isEmpty() else feed
 
 
+def reduce_in_small_tasks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    reduce: Callable[[DataFrame], DataFrame],
+    task_rows: int = MAX_GROUP_ROWS,
+) -> DataFrame:
+    """``reduce(rows)``, for an aggregation that only combines rows that agree in ``keys``.
+
+    Spark aggregates once before the shuffle, and where that hardly shrinks the data each task holds
+    its whole file split. Here the rows move first, to tasks of about ``task_rows`` each; only a key
+    with a flood of rows is reduced before it moves. The call runs a job that counts the keys.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(_KEY_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    n_rows = sum(sizes.values())
+    tasks = _receiving_tasks(rows, math.ceil(n_rows / task_rows))
+    flooded = [number for number, size in sizes.items() if size > n_rows / _KEY_BUCKETS + task_rows]
+    if not flooded:
+        return reduce(rows.repartition(tasks, *keys))
+    in_flood = bucket.isin(flooded)
+    others = rows.where(~in_flood).repartition(tasks, *keys)
+    return reduce(others).unionByName(reduce(rows.where(in_flood)))
+
+
+def _receiving_tasks(rows: DataFrame, wanted: int) -> int:
+    """How many tasks to shuffle ``rows`` to: the ``wanted`` number, and at least one per core.
+
+    Spark streams a shuffle to files only up to its bypass threshold; beyond it each sender buffers
+    its whole split. So the threshold is kept to for as long as a receiver holds far less than that.
+    """
+    context = rows.sparkSession.sparkContext
+    streamed = int(context.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    if streamed < wanted <= _MAX_STRETCH * streamed and 2 * rows.rdd.getNumPartitions() <= streamed:
+        wanted = streamed
+    return max(wanted, context.defaultParallelism)
+
+
 def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """``withColumn`` for a costly expression that later filters depend on.
 

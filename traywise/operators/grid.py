@@ -19,7 +19,7 @@ from traywise.domain import PLAN_YEAR
 from traywise.functions.dates import parse_cell_date
 from traywise.functions.numbers import finite, parse_amount, parse_metric
 from traywise.functions.text import trimmed
-from traywise.operators.distribution import with_column_once
+from traywise.operators.distribution import reduce_in_small_tasks, with_column_once
 
 FILE = ("store_id", "file_name")
 SHEET_ROW = (*FILE, "sheet_idx", "row_no")
@@ -27,7 +27,11 @@ CELL = (*SHEET_ROW, "col_no")
 
 
 def rows_from_cells(cells: DataFrame) -> DataFrame:
-    """Gather a table of single cells into sheet rows. Repeats merge before the shuffle."""
+    """Gather a table of single cells into sheet rows. A repeated cell counts once."""
+    return reduce_in_small_tasks(cells, SHEET_ROW, _gather_rows)
+
+
+def _gather_rows(cells: DataFrame) -> DataFrame:
     cell = _tidy_cell(F.col("text_value"), finite(F.col("num_value")), F.col("ts_value"))
     entries = F.collect_set(F.struct("col_no", cell))
     return cells.groupBy(*SHEET_ROW).agg(F.map_from_entries(entries).alias("cells"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from traywise.domain import PLANNED_ITEM
 from traywise.jobs import extraction, handoffs
 from traywise.operators import validation
-from traywise.operators.distribution import use_all_cores
+from traywise.operators.distribution import reduce_in_small_tasks, use_all_cores
 from traywise.operators.feeds import distinct_records
 from traywise.plans import cells
 from traywise.runtime import run_folder
@@ -66,7 +66,9 @@ def consolidate_weekly_usage(
     items = read_table(spark, data_dir, "tracked_items")
     csv_lines = parse_csv_files(_csv_files(spark, data_dir), WEEKLY_USAGE_CSV)
     sources = {
-        "feed": distinct_records(read_table(spark, data_dir, "weekly_usage")),
+        "feed": reduce_in_small_tasks(
+            read_table(spark, data_dir, "weekly_usage"), ["record_id"], distinct_records
+        ),
         "cells": cells.report_item_metrics(spark, data_dir),
         "workbook": extraction.weekly_usage_in(decode_workbooks(uploads), items),
         "csv": accepted_lines(csv_lines, WEEKLY_USAGE_CSV).withColumn("item", F.lit(PLANNED_ITEM)),
