@@ -41,3 +41,20 @@ def test_sheet_rows_have_each_cell_once(odd_cells):
 
 def test_no_cells_give_no_sheet_rows(spark):
     assert grid.rows_from_cells(table(spark, "report_cells", [])).isEmpty()
+
+
+def test_each_distinct_cell_is_read_once(spark, odd_cells):
+    rival = table(spark, "report_cells", [ODD_CELLS[0] | {"text_value": "1/2"}])
+    readings = grid.cell_readings(odd_cells.union(rival)).drop("store_id", "sheet_idx")
+    assert tuples(readings, "*") == [
+        (None, None, 1, "5%", None, 5, None),
+        (None, None, 2, None, 7, 7, day(3)),
+        ("a.xlsx", 1, 1, "$1,200", 1200, 1200, None),
+        ("a.xlsx", 1, 1, "1/2", None, None, day(2)),
+        ("a.xlsx", 1, 2, None, None, None, None),
+        ("a.xlsx", 2, 1, "", None, None, None),
+    ]
+
+
+def test_no_cells_give_no_readings(spark):
+    assert grid.cell_readings(table(spark, "report_cells", [])).isEmpty()

@@ -99,6 +99,12 @@ def test_consolidation_holds_no_file_split_of_cells_or_records(spark, small_tabl
         assert not re.search("Aggregate|Sort", steps)
 
 
+def test_parsing_holds_no_file_split_of_cells(spark, small_tables):
+    readings = all_queries()["parse_cell_values"](spark, small_tables)
+    report_steps, plan_steps = steps_before_shuffle(readings, "col_no")
+    assert not re.search("Aggregate|Sort", report_steps + plan_steps)
+
+
 @pytest.fixture
 def score_plans(spark, small_tables, tmp_path_factory, monkeypatch):
     """Gives the scorecard of a usage feed, and the scans and shuffles behind its model's rows."""

parse_cell_values: drop repeated cells in tasks of bounded size

Symptom: On large inputs, removing repeated cells spilled to disk on both sides of the shuffle.
Evidence: Each scan task kept its whole file split in a hash table to remove 0.7% of the rows, and the receiving tasks did not grow in number with the cells. The event log for 86 million cells shows 1,181 MB of spill before the shuffle and 1,239 MB after it.
Fix: Count the cells, deal them by sheet row to tasks of about 250,000 and remove the repeats there. A flood of copies is still merged before it moves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 720 -> 582 s, shuffle 2.36 -> 1.66 GB, spill 1.03 -> 0.00 GB, read 0.20 -> 0.23 GB, longest task 22 -> 5 s, peak JVM execution memory of a task 671 -> 168 MB; at 6 GB of input CPU 3532 -> 2374 s, shuffle 13.75 -> 9.95 GB, spill 8.96 -> 0.00 GB, read 1.17 -> 1.36 GB, longest task 30 -> 16 s, peak JVM execution memory of a task 1141 -> 872 MB; with hot keys, at 1 GB of input CPU 637 -> 573 s, shuffle 2.36 -> 1.66 GB, spill 1.03 -> 0.00 GB, read 0.20 -> 0.23 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 671 -> 168 MB.

@@ -85,7 +85,9 @@ def metric_in(cell: Column) -> Column:
 def cell_readings(cells: DataFrame, year: int = PLAN_YEAR) -> DataFrame:
     """Every distinct cell with each way of reading it: as label, amount, metric and date."""
     text, number = F.col("text_value"), F.col("num_value")
-    distinct = cells.select(*CELL, text, number, "ts_value").distinct()
+    values = cells.select(*CELL, text, number, "ts_value")
+    # The cells of a sheet row compress well together, and the file format bounds their number.
+    distinct = reduce_in_small_tasks(values, SHEET_ROW, lambda part: part.distinct())
     return distinct.withColumn("label", trimmed(text)).select(
         *CELL,
         "label",
